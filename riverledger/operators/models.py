@@ -114,8 +114,11 @@ def seasonal_profiles(monthly: DataFrame) -> DataFrame:
 
 def flow_regimes(monthly: DataFrame, regimes: int = REGIMES, seed: int = 1) -> DataFrame:
     """Group the rivers' seasonal profiles by k-means, giving each its distance from its group's mean."""
-    profiles, seen = materialize_measuring(seasonal_profiles(monthly), rivers=F.count("*"))
-    if seen["rivers"]:
+    profiles, seen = materialize_measuring(
+        seasonal_profiles(monthly), differ=F.min("monthly_shares") < F.max("monthly_shares")
+    )
+    # K-means needs two different points to start from.
+    if seen["differ"]:
         points = profiles.withColumn("features", array_to_vector(F.col("monthly_shares")))
         grouped = KMeans(k=regimes, seed=seed, predictionCol="regime_id", maxIter=50).fit(points).transform(points)
     else:
