@@ -13,11 +13,15 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from riverledger.sources import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The most narrow rows that are ever broadcast, which is a few tens of megabytes.
+BROADCAST_ROWS = 1_000_000
+
 _choosing_folder = threading.Lock()
 
 
@@ -47,6 +51,17 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def lookup(frame: DataFrame) -> DataFrame:
+    """`checkpoint` a narrow table that large ones are joined to, counting its rows on the way.
+
+    Up to `BROADCAST_ROWS` it is broadcast, so the large side is not shuffled by a key such as file or
+    region that few values dominate. Beyond that it is joined like any other table.
+    """
+    seen = Observation()
+    kept = checkpoint(frame.observe(seen, F.count("*").alias("rows")))
+    return F.broadcast(kept) if seen.get["rows"] <= BROADCAST_ROWS else kept
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` into a Parquet table of its own, which lasts until the application ends.
 

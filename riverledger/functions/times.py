@@ -11,6 +11,7 @@ HOUR_S = 3600
 DAY_S = 86400
 ONE_HOUR = timedelta(hours=1)
 ONE_DAY = timedelta(days=1)
+TOKEN_FORMAT = "%Y%m%d%H%M"
 
 # The thirty years that count as normal, both days included.
 BASELINE_START = date(1990, 1, 1)
@@ -42,6 +43,11 @@ def within_days(time: str, first: date, last: date) -> Column:
     return (F.col(time) >= instant(first)) & (F.col(time) < instant(last + ONE_DAY))
 
 
+def format_token(moment: datetime) -> str:
+    """`time_token` of a single time."""
+    return moment.strftime(TOKEN_FORMAT)
+
+
 def time_token(time: Column | str) -> Column:
     """A timestamp as `yyyyMMddHHmm`, the form that names a routing snapshot."""
     clock = (F.hour(time) * 100 + F.minute(time)).cast("string")

@@ -10,13 +10,23 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverledger.execution import checkpoint, concurrently, materialize_measuring
+from riverledger.execution import checkpoint, concurrently, lookup, materialize_measuring
 from riverledger.functions.times import DAILY, HOURLY, ONE_HOUR, instant
 from riverledger.operators import admission, series, staged, store_checks, strips
 from riverledger.sources.stores import SeriesStore
 from riverledger.sources.workspace import Workspace
 
 
+def judge_discharge(routed: DataFrame, hourly: DataFrame, high_water: datetime | None) -> tuple[DataFrame, DataFrame]:
+    """The verdict on each routed file, and the files' strips after `high_water`, where admitted ones lie."""
+    extents, packed = concurrently(
+        routed.sparkSession,
+        lambda: lookup(staged.file_extents(routed)),
+        lambda: checkpoint(staged.file_strips(routed.where(F.col("step_time") > instant(high_water)))),
+    )
+    return checkpoint(staged.judge_files(packed, extents, hourly, high_water)), packed
+
+
 def append_discharge(
     routed: DataFrame, hourly: SeriesStore, daily: SeriesStore, high_water: datetime | None, work: Workspace
 ) -> DataFrame:
@@ -25,19 +35,15 @@ def append_discharge(
     `high_water` is the last stored hour before this append. Passing the same one again after a stop
     also repairs an append that was cut off while its folders were being moved into place.
     """
-    # Only a file that lies wholly after the mark can be admitted, so earlier values need not be packed.
-    new_hours = routed.where(F.col("step_time") > instant(high_water))
-    extents, packed = concurrently(
+    verdicts, packed = judge_discharge(routed, hourly.read(), high_water)
+    names, _ = concurrently(
         work.spark,
-        lambda: checkpoint(staged.file_extents(routed)),
-        lambda: checkpoint(staged.file_strips(new_hours)),
+        lambda: admission.admitted_names(verdicts),
+        lambda: work.report("routed_files_set_aside", verdicts.where("verdict != 'admitted'")),
     )
-    verdicts = checkpoint(staged.judge_files(packed, extents, hourly.read(), high_water))
-    work.report("routed_files_set_aside", verdicts.where("verdict != 'admitted'"))
-
     added = {HOURLY: hourly.read().limit(0), DAILY: daily.read().limit(0)}
-    if not verdicts.where("verdict = 'admitted'").isEmpty():
-        accepted, first_hour = admission.admitted_rows(packed, verdicts), high_water + ONE_HOUR
+    if names:
+        accepted, first_hour = packed.where(F.col("file_name").isin(names)), high_water + ONE_HOUR
         added[DAILY] = daily.append(series.as_series(series.daily_means(accepted), "flow_date"), first_hour.date())
         added[HOURLY] = hourly.append(strips.unpack(accepted, HOURLY), first_hour, rebalance=False)
     return store_checks.for_each_store(added, lambda rows, _: rows)

@@ -14,6 +14,7 @@ from riverledger.operators import series, status, strips
 
 EXCEEDANCE_PERCENTS = (5, 10, 25, 50, 75, 90, 95)
 LOW_FLOW_DAYS = 7
+LOSS_TOLERANCE = 0.05
 RETURN_YEARS = (2, 5, 10, 25, 50, 100)
 MIN_FULL_YEARS = 10
 EULER_GAMMA = 0.5772156649
@@ -103,6 +104,35 @@ def low_flows(daily: DataFrame, days: int = LOW_FLOW_DAYS) -> DataFrame:
     )
 
 
+def baseline_means(monthly: DataFrame) -> DataFrame:
+    """Each river's `normal_q`: the mean of all its monthly values in the baseline years."""
+    return (
+        series.river_strips(series.slice_days(monthly), MONTHLY)
+        .groupBy("river_id")
+        .agg(F.try_divide(F.sum(strips.total(MONTHLY)), F.sum(F.bit_count("valid"))).alias("normal_q"))
+    )
+
+
+def losing_rivers(normals: DataFrame, links: DataFrame) -> DataFrame:
+    """The rivers whose normal flow falls short of their tributaries' by more than `LOSS_TOLERANCE`."""
+    rivers = links.join(normals.where("normal_q IS NOT NULL"), "river_id")
+    upstream = rivers.groupBy(F.col("next_id").alias("river_id")).agg(
+        F.count("*").alias("tributary_count"), F.sum("normal_q").alias("tributary_q")
+    )
+    return (
+        rivers.join(upstream, "river_id")
+        .selectExpr(
+            "river_id",
+            "vpu",
+            "tributary_count",
+            "tributary_q",
+            "normal_q",
+            "1 - try_divide(normal_q, tributary_q) AS lost_share",
+        )
+        .where(f"tributary_q > 0 AND lost_share > {LOSS_TOLERANCE}")
+    )
+
+
 def flood_peaks(hour_strips: DataFrame, monthly: DataFrame, per_region: int) -> DataFrame:
     """Each region's `per_region` rivers with the highest hourly peak relative to their baseline mean."""
     peaks = (
@@ -111,12 +141,7 @@ def flood_peaks(hour_strips: DataFrame, monthly: DataFrame, per_region: int) ->
         .groupBy("vpu", "river_id")
         .agg(F.expr("min(struct(-peak_q, peak_time)).peak_time AS peak_time"), F.max("peak_q").alias("peak_q"))
     )
-    normals = (
-        series.river_strips(series.slice_days(monthly), MONTHLY)
-        .groupBy("river_id")
-        .agg(F.try_divide(F.sum(strips.total(MONTHLY)), F.sum(F.bit_count("valid"))).alias("normal_q"))
-        .where("normal_q > 0")
-    )
+    normals = baseline_means(monthly).where("normal_q > 0")
     # Spark applies the limit on the rank before the shuffle too, so a large region sends only its leaders.
     ranking = Window.partitionBy("vpu").orderBy(F.desc("peak_ratio"), "river_id")
     return (

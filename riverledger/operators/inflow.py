@@ -6,7 +6,7 @@ with the weights, which multiplies rows, is made on these strips rather than on
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riverledger.functions.times import HOUR_S, HOURLY
@@ -17,10 +17,7 @@ RIVER = ["vpu", "river_id"]
 
 def cell_areas(weights: DataFrame, keys: Sequence[str] = RIVER) -> DataFrame:
     """The known area that each key has in each cell, and the number of `pieces` that it is made of."""
-    return (
-        weights.groupBy(*keys, "cell_id")
-        .agg(F.sum("area_m2").alias("area_m2"), F.count("area_m2").alias("pieces"))
-    )
+    return weights.groupBy(*keys, "cell_id").agg(F.sum("area_m2").alias("area_m2"), F.count("area_m2").alias("pieces"))
 
 
 def own_areas(weights: DataFrame) -> DataFrame:
@@ -28,26 +25,28 @@ def own_areas(weights: DataFrame) -> DataFrame:
     return weights.groupBy(RIVER).agg(F.sum("area_m2").alias("area_m2"))
 
 
-def inflow_terms(cell_strips: DataFrame, areas: DataFrame) -> DataFrame:
-    """The rows of `areas`, each with a strip per day of the inflow in m3/s that its cell gives it."""
-    inflow = strips.per_slot(f"slots[{{i}}] * area_m2 / {HOUR_S}", HOURLY)
-    return areas.join(cell_strips, "cell_id").withColumn("slots", inflow)
+def inflow_slots() -> Column:
+    """Aggregate strips of depths, each with the `area_m2` that it falls on, into a strip of inflows in m3/s."""
+    return strips.per_slot(f"sum(slots[{{i}}] * area_m2) / {HOUR_S}", HOURLY).alias("slots")
 
 
 def hourly_inflow(cell_strips: DataFrame, weights: DataFrame) -> DataFrame:
     """Each river's inflow per hour, with the number of its weight rows that could add nothing."""
     packed = (
-        inflow_terms(cell_strips, cell_areas(weights))
+        cell_strips.join(cell_areas(weights), "cell_id")
         .groupBy(*RIVER, "period")
         .agg(
             F.bit_or("present").alias("present"),
-            strips.per_slot("sum(slots[{i}])", HOURLY).alias("slots"),
-            strips.per_slot("sum(pieces * getbit(valid, {i}))", HOURLY).alias("used"),
+            inflow_slots(),
+            strips.per_slot("sum(pieces) FILTER (WHERE getbit(valid, {i}) = 1)", HOURLY).alias("used"),
         )
         .join(weights.groupBy(RIVER).agg(F.count("*").alias("weight_rows")), RIVER)
     )
     return strips.unpack(packed, HOURLY, "valid_time", "inflow").selectExpr(
-        *RIVER, "valid_time", "coalesce(inflow, 0D) AS inflow_m3s", "weight_rows - used[slot] AS skipped_weights"
+        *RIVER,
+        "valid_time",
+        "coalesce(inflow, 0D) AS inflow_m3s",
+        "weight_rows - coalesce(used[slot], 0) AS skipped_weights",
     )
 
 

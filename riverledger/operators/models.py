@@ -95,7 +95,7 @@ def dry_outlook(flows: DataFrame, first_forecast: date) -> DataFrame:
     )
     return (
         months.where(~is_training)
-        .join(chain, ["band", "has_been_dry"])
+        .join(F.broadcast(chain), ["band", "has_been_dry"])
         .select("basin_id", "month_start", "is_dry", "dry_probability")
     )
 
@@ -125,7 +125,7 @@ def flow_regimes(monthly: DataFrame, regimes: int = REGIMES, seed: int = 1) -> D
         grouped = profiles.withColumn("regime_id", F.lit(0))
     centres = grouped.groupBy("regime_id").agg(strips.per_slot("avg(monthly_shares[{i}])", MONTHLY).alias("centre"))
     squares = "zip_with(monthly_shares, centre, (share, mean) -> (share - mean) * (share - mean))"
-    return grouped.join(centres, "regime_id").selectExpr(
+    return grouped.join(F.broadcast(centres), "regime_id").selectExpr(
         "river_id",
         "monthly_shares",
         "regime_id",

@@ -42,11 +42,13 @@ def published_values(published: DataFrame) -> DataFrame:
 def compare_axes(stores: Stores, published: DataFrame) -> DataFrame:
     """Per store and axis (`time` or `river`), how the working store and its copy differ as sets."""
     local = for_each_store(stores, lambda rows, _: rows)
+    # Nearly all rivers of a chunk have the same steps, so there are few distinct lists to unpack.
+    step_lists = published.select("store_name", "step_times").distinct()
     members = union_all(
         [
             local.selectExpr("store_name", "'time' AS axis", "step_time", "true AS is_local"),
             local.selectExpr("store_name", "'river' AS axis", "river_id", "true AS is_local"),
-            published.selectExpr("store_name", "'time' AS axis", "explode(step_times) AS step_time", "false AS is_local"),
+            step_lists.selectExpr("store_name", "'time' AS axis", "explode(step_times) AS step_time", "false AS is_local"),
             published.selectExpr("store_name", "'river' AS axis", "river_id", "false AS is_local"),
         ]
     )
@@ -146,10 +148,11 @@ def _new_entries(published: DataFrame, inserts: DataFrame) -> DataFrame:
     inserts = inserts.withColumn("step", step)
     origins = (
         union_all([inserts.select("store_name", "step"), published.select("store_name", "time_chunk")])
+        .where(F.col("store_name").isin([cadence.name for cadence in CADENCES]))
         .groupBy("store_name")
         .agg(F.min("step").alias("first_step"), F.expr(f"greatest(max(time_chunk), {ARCHIVED_CHUNK}) AS last_chunk"))
     )
-    return inserts.join(origins, "store_name").selectExpr(
+    return inserts.join(F.broadcast(origins), "store_name").selectExpr(
         "store_name",
         f"int(last_chunk + 1 + (step - first_step) div {CHUNK_STEPS}) AS time_chunk",
         "river_id",

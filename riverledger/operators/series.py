@@ -2,7 +2,7 @@
 
 Once copies are dropped, a river has at most one row per step and a time axis one row per step. The
 calendar bounds both (a century has under a million hours), whatever the size of the archive, so
-windows over one river or over an axis stay small.
+windows over one river or over an axis stay small, and an axis can be broadcast.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riverledger import execution
 from riverledger.functions.times import (
     BASELINE_END,
     BASELINE_START,
@@ -26,9 +27,6 @@ from riverledger.functions.times import (
 from riverledger.operators import strips
 from riverledger.operators.running import rank_distinct
 
-# A list of river ids is broadcast only up to this length, which is a few tens of megabytes.
-BROADCAST_RIVERS = 1_000_000
-
 # The rivers per chunk of the by-river monthly layout.
 CHUNK_RIVERS = 250
 
@@ -72,7 +70,8 @@ def slice_steps(series: DataFrame, cadence: Cadence, start: int, stop: int) -> D
         .withColumns({"step_position": position, "length": length})
         .where((F.col("step_position") >= first) & (F.col("step_position") < end))
     )
-    return drop_copies(series, cadence).join(kept, "step_time").select("river_id", "step_time", "step_position", "q")
+    sliced = drop_copies(series, cadence).join(F.broadcast(kept), "step_time")
+    return sliced.select("river_id", "step_time", "step_position", "q")
 
 
 def river_strips(series: DataFrame, cadence: Cadence) -> DataFrame:
@@ -100,7 +99,7 @@ def strips_of_rivers(series: DataFrame, cadence: Cadence, rivers: DataFrame) ->
     A list that is counted and found short filters the scan, so that other rivers are never shuffled.
     A longer one is joined to the packed rows instead.
     """
-    if rivers.count() <= BROADCAST_RIVERS:
+    if rivers.count() <= execution.BROADCAST_ROWS:
         return river_strips(series.join(F.broadcast(rivers.select("river_id")), "river_id", "left_semi"), cadence)
     return river_strips(series, cadence).join(river_axis(rivers), "river_id")
 
@@ -177,11 +176,14 @@ def month_calendar(daily: DataFrame, stored: DataFrame) -> DataFrame:
 
 def due_months(daily: DataFrame, stored: DataFrame) -> list[date]:
     """The complete months of the daily store that are not among the `stored` months, ascending."""
-    return distinct_dates(month_calendar(daily, stored).where("verdict = 'due'"), "month_start")
+    return distinct_values(month_calendar(daily, stored).where("verdict = 'due'"), "month_start")
+
 
+def distinct_values(rows: DataFrame, column: str) -> list:
+    """The days, months or file names in a column, ascending. As literals they let scans skip whole folders.
 
-def distinct_dates(rows: DataFrame, column: str) -> list[date]:
-    """The dates in a column, ascending. As literals they let later scans skip whole folders."""
+    Only for columns that the calendar bounds.
+    """
     return sorted(rows.agg(F.collect_set(column)).first()[0])
 
 

@@ -146,4 +146,4 @@ def judge_files(packed: DataFrame, extents: DataFrame, hourly: DataFrame, high_w
                 WHEN row_count < river_count * step_count THEN 'absent_rows'
                 WHEN has_missing THEN 'missing_values' END"""
     )
-    return admission.judge_files(extents.join(contents, "file_name").withColumn("flaw", flaw), high_water)
+    return admission.judge_files(extents.join(contents, "file_name", "left").withColumn("flaw", flaw), high_water)

@@ -51,6 +51,26 @@ def recovery_sites(snapshots: DataFrame, network: DataFrame) -> DataFrame:
     return regions.select("vpu", F.when(all_local, LOCAL).otherwise(_published_first()).alias("site"))
 
 
+def snapshot_coverage(snapshots: DataFrame, network: DataFrame) -> DataFrame:
+    """Per region, how many rivers each copy has a value for, and for how many the two disagree."""
+    rivers = (
+        union_all([network.select("vpu", "river_id"), snapshots])
+        .groupBy("vpu", "river_id")
+        .agg(
+            F.expr(f"max(q) FILTER (WHERE site = '{LOCAL}' AND river_id IS NOT NULL) AS local_q"),
+            F.expr(f"max(q) FILTER (WHERE site = '{PUBLISHED}' AND river_id IS NOT NULL) AS published_q"),
+            F.expr("count_if(river_id IS NULL) AS strays"),
+        )
+    )
+    return rivers.groupBy("vpu").agg(
+        F.count("river_id").alias("river_count"),
+        F.count("local_q").alias("local_values"),
+        F.count("published_q").alias("published_values"),
+        F.expr("count_if(local_q != published_q) AS differing_values"),
+        F.sum("strays").alias("stray_values"),
+    )
+
+
 def river_state(snapshots: DataFrame, sites: DataFrame, network: DataFrame, moment: datetime | None) -> DataFrame:
     """Every river's `q` in its region's chosen snapshot. The other copy never fills a gap."""
     return (
@@ -150,15 +170,20 @@ def newest_state(usable: DataFrame) -> DataFrame:
     )
 
 
+def init_label(moment: datetime) -> str:
+    """The forecast model labels a state by its day alone, so that of 23:00 gets hour 00 of the same day."""
+    return f"{moment:%Y%m%d}00"
+
+
 def forecast_inits(state: DataFrame, moment: datetime) -> DataFrame:
     """The state at `moment` as starting flows for the forecast model, with CF attributes on the columns.
 
-    The model takes no negative flow and 32-bit ids, and labels a state by its day alone.
+    The model takes no negative flow and only 32-bit ids.
     """
     return state.select(
         "river_id",
         "vpu",
-        F.lit(f"{moment:%Y%m%d}00").alias("init_label"),
+        F.lit(init_label(moment)).alias("init_label"),
         F.col("river_id").try_cast("int").alias("rivid", metadata={"cf_role": "timeseries_id"}),
         instant(moment).alias("valid_time"),
         F.lit(0).alias("time_s", metadata={"units": f"seconds since {moment}", "calendar": "gregorian"}),

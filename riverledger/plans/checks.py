@@ -1,10 +1,11 @@
-"""Checks of the inputs, the staged files and the stores. They only read."""
+"""Checks of the inputs, the staged files and the stores. They change no store."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riverledger.functions.times import HOURLY
+from riverledger.jobs import append, ingest
 from riverledger.operators import basins, inflow, replica, runoff, series, sketches, staged, states, store_checks
 from riverledger.sources.inputs import Inputs
 
@@ -19,6 +20,13 @@ def region_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return states.check_regions(inputs["river_network"], inputs["grid_weights"], inputs["channel_states"], high_water)
 
 
+def state_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each region's local and published snapshot at the last stored hour with its rivers and each other."""
+    inputs = Inputs(spark, data_dir)
+    network, high_water = inputs["river_network"], series.last_step(inputs["hourly_discharge"])
+    return states.snapshot_coverage(states.snapshots_at(inputs["channel_states"], network, high_water), network)
+
+
 def weight_table_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each river's grid weights against the network and the runoff cells."""
     inputs = Inputs(spark, data_dir)
@@ -43,6 +51,19 @@ def runoff_continuity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return runoff.joint_timeline(inputs["runoff_grid"], inputs["hourly_discharge"])
 
 
+def runoff_handoff_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that the landed runoff goes on exactly one hour after the last stored hour."""
+    inputs = Inputs(spark, data_dir)
+    return runoff.handoff(inputs["runoff_grid"], series.last_step(inputs["hourly_discharge"]))
+
+
+def runoff_admission_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which runoff files would be admitted, skipped or refused, and why, without ingesting any."""
+    inputs = Inputs(spark, data_dir)
+    verdicts, _ = ingest.judge_runoff(inputs["runoff_grid"], series.last_step(inputs["hourly_discharge"]))
+    return verdicts
+
+
 def runoff_value_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the absent cells and the null, NaN and negative depths in every hour of every runoff file."""
     return runoff.step_values(Inputs(spark, data_dir).raw("runoff_grid"))
@@ -73,6 +94,14 @@ def staged_river_set_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged.river_differences(inputs["staged_discharge"], inputs["hourly_discharge"])
 
 
+def staged_admission_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which routed files would be appended, skipped or refused, and why, without appending any."""
+    inputs = Inputs(spark, data_dir)
+    hourly = inputs["hourly_discharge"]
+    verdicts, _ = append.judge_discharge(inputs["staged_discharge"], hourly, series.last_step(hourly))
+    return verdicts
+
+
 def staged_file_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every region's routed files in the order of processing, with the hours that each covers."""
     return staged.processing_order(Inputs(spark, data_dir)["staged_discharge"])

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riverledger.execution import concurrently
+from riverledger.execution import concurrently, materialize
 from riverledger.jobs.route import RoutingRun
-from riverledger.operators import blocks, inflow, network, runoff, series, states
+from riverledger.operators import blocks, flow_statistics, inflow, network, routing, runoff, series, states
 from riverledger.sources.inputs import Inputs
 from riverledger.sources.workspace import Workspace
 
@@ -32,6 +32,29 @@ def river_stream_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return blocks.stream_orders(blocks.plan_blocks(Inputs(spark, data_dir)["river_network"]))
 
 
+def routing_block_plan(spark: SparkSession, data_dir: str, block_rivers: int = blocks.BLOCK_RIVERS) -> DataFrame:
+    """Show how routing divides the network into tasks and waves, to help size a cluster."""
+    return blocks.block_sizes(blocks.plan_blocks(Inputs(spark, data_dir)["river_network"], block_rivers))
+
+
+def unroutable_region_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the regions that routing would skip, each with its reason, without routing anything."""
+    inputs = Inputs(spark, data_dir)
+    rivers = inputs["river_network"]
+    state = states.starting_state(inputs["channel_states"], rivers, series.last_step(inputs["hourly_discharge"]))
+    return routing.unroutable_regions(rivers, inputs["grid_weights"], state, blocks.plan_blocks(rivers))
+
+
+def confluence_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the rivers that carry less water in the long run than their tributaries bring.
+
+    Routing loses no water, so these point at flows stored under the wrong river or at changed links.
+    """
+    inputs = Inputs(spark, data_dir)
+    normals = materialize(flow_statistics.baseline_means(inputs["monthly_discharge"]))
+    return flow_statistics.losing_rivers(normals, network.with_links(inputs["river_network"]))
+
+
 def upstream_drainage_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accumulate catchment area down the network, to get the whole area that drains through each river."""
     return _drained_areas(Inputs(spark, data_dir)).withColumnsRenamed({"own": "own_area_m2", "total": "drained_area_m2"})

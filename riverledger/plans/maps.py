@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riverledger.execution import checkpoint, concurrently
-from riverledger.jobs import products
+from riverledger.execution import concurrently, lookup
+from riverledger.jobs import products, publish
 from riverledger.operators import maps, shapes
 from riverledger.plans.status import grade_new_months
 from riverledger.sources.inputs import Inputs
@@ -13,7 +13,7 @@ from riverledger.sources.workspace import Workspace
 def _graded_and_cover(data_dir: str, work: Workspace) -> list[DataFrame]:
     return concurrently(
         work.spark,
-        lambda: checkpoint(grade_new_months(work.spark, data_dir, work.root)),
+        lambda: lookup(grade_new_months(work.spark, data_dir, work.root)),
         lambda: products.build_pixel_cover(Inputs(work.spark, data_dir)["basin_shapes"], work),
     )
 
@@ -46,6 +46,17 @@ def status_map_tiles(spark: SparkSession, data_dir: str, work_dir: str | None =
     return maps.tile_inventory(_written_tiles(data_dir, Workspace.open(spark, work_dir)))
 
 
+def publish_status_maps(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, published_dir: str | None = None
+) -> DataFrame:
+    """Paint the new months, copy the maps that the published folder lacks or holds differently, and list its tiles."""
+    work = Workspace.open(spark, work_dir)
+    public = work.published(published_dir)
+    _written_tiles(data_dir, work)
+    publish.publish_folders(work.map_tiles, public.map_tiles, work.map_tiles.folder_values())
+    return maps.tile_inventory(public.map_tiles.read())
+
+
 def status_map_overviews(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Build the new months' maps at a half, a quarter and an eighth of the resolution, by majority of pixels."""
     return maps.overviews(maps.paint(*_graded_and_cover(data_dir, Workspace.open(spark, work_dir))))

@@ -120,7 +120,7 @@ def resume_routing_after_stop(spark: SparkSession, data_dir: str, work_dir: str
     """
     work = Workspace.open(spark, work_dir)
     run = _routing_run(Inputs(spark, data_dir), work)
-    run.route_pending(work, choose=route.lower_half)
+    run.route_pending(work, through_vpu=run.median_region())
     run.route_pending(work)
     return route.final_state_at(work, run.last_hour)
 

@@ -7,15 +7,25 @@ import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riverledger.execution import no_rows
+from riverledger.execution import lookup, no_rows
 from riverledger.sources import folders
 
+# The most tasks that write a table which has a few rows per river and a folder per region.
+REGION_WRITERS = 256
+
 _APPLIED = ".applied"
+_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _folder_value(name: str) -> str:
+    escaped = name.partition("=")[2]
+    return "" if escaped == _EMPTY_VALUE else unquote(escaped)
 
 
 @dataclass(frozen=True)
@@ -28,24 +38,35 @@ class Table:
     partitions: tuple[str, ...] = ()
     order: tuple[str, ...] = ()
 
-    def read(self) -> DataFrame:
-        """The table's rows as they are now, in the declared column order; none before the first write."""
-        if not folders.exists(self.spark, self.path):
+    def read(self, only: Iterable[object] | None = None) -> DataFrame:
+        """The table's rows as they are now, in the declared column order; none before the first write.
+
+        With `only`, values of the first partition column, the other folders are not even listed.
+        """
+        if only is None:
+            paths = [self.path] if folders.exists(self.spark, self.path) else []
+        else:
+            wanted = set(map(str, only))
+            paths = [f"{self.path}/{name}" for name in self.folder_names() if _folder_value(name) in wanted]
+        if not paths:
             return no_rows(self.spark, self.schema)
         fields = StructType.fromDDL(self.schema)
         # Spark reads the folder of an empty string back as null.
         text_keys = {f.name for f in fields if f.name in self.partitions and f.dataType.typeName() == "string"}
         columns = [f"coalesce({name}, '') AS {name}" if name in text_keys else name for name in fields.names]
-        return self.spark.read.schema(self.schema).parquet(self.path).selectExpr(*columns)
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths).selectExpr(*columns)
 
     def is_complete(self) -> bool:
         """Whether an `overwrite` has run to its end."""
         return folders.exists(self.spark, f"{self.path}/_SUCCESS")
 
+    def folder_names(self) -> list[str]:
+        """The folders of the first partition column, `<column>=<escaped value>`."""
+        return [name for name in folders.children(self.spark, self.path) if name.startswith(f"{self.partitions[0]}=")]
+
     def folder_values(self) -> list[str]:
-        """The values of the first partition column as the folders spell them, without opening a file."""
-        prefix = f"{self.partitions[0]}="
-        return [name.removeprefix(prefix) for name in folders.children(self.spark, self.path) if name.startswith(prefix)]
+        """The values of the first partition column, as text, without opening a file."""
+        return [_folder_value(name) for name in self.folder_names()]
 
     def folder_dates(self) -> list[date]:
         """`folder_values` of a table that is partitioned by a date, ascending."""
@@ -78,7 +99,7 @@ class Table:
         more than once.
         """
         self.finish_upserts()
-        touched = changes.select(*self.partitions).distinct()
+        touched = lookup(changes.select(*self.partitions).distinct())
         kept = self.read().join(touched, list(self.partitions), "left_semi").join(changes, list(keys), "left_anti")
         entry = self._journal_entry(uuid.uuid4().hex)
         entry.overwrite(kept.unionByName(changes))
@@ -106,7 +127,14 @@ class Table:
         Callers switch it off when they have arranged the rows already, while these were still packed.
         """
         rows = rows.to(StructType.fromDDL(self.schema))
-        if rebalance and self.partitions:
+        if rebalance and "vpu" in self.partitions:
+            # With a folder per region, opening files costs more than filling them. Ranges share the
+            # folders out among the tasks and still split a large region. They go by ids alone, since a
+            # sum that is computed again after a lost executor may differ in its last digit.
+            ids = [name for name, kind in rows.dtypes if kind == "bigint" and name not in self.partitions]
+            writers = min(self.spark.sparkContext.defaultParallelism, REGION_WRITERS)
+            rows = rows.repartitionByRange(writers, *self.partitions, *ids)
+        elif rebalance and self.partitions:
             rows = rows.hint("rebalance", *map(F.col, self.partitions))
         if self.order:
             rows = rows.sortWithinPartitions(*self.partitions, *self.order)

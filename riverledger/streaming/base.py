@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from riverledger.execution import checkpoint, no_rows
+from riverledger.execution import checkpoint
 from riverledger.operators import series
 from riverledger.sources import folders
 from riverledger.sources.inputs import SCHEMAS, clean_measures
@@ -72,19 +72,15 @@ class StripLog:
         """Log a batch's strips, and return the periods that they touch."""
         strips = checkpoint(strips)
         self.table.replace_partitions(strips.withColumn("batch_id", F.lit(batch_id)))
-        return series.distinct_dates(strips, "period")
+        return series.distinct_values(strips, "period")
 
     def periods(self) -> list[date]:
         """The periods with any strip, ascending."""
         return self.table.folder_dates()
 
     def read(self, periods: Iterable[date]) -> DataFrame:
-        """The strips of the given periods. Other periods' folders are not even listed."""
-        table = self.table
-        paths = [f"{table.path}/period={period}" for period in set(periods).intersection(self.periods())]
-        if not paths:
-            return no_rows(table.spark, table.schema)
-        return table.spark.read.schema(table.schema).option("basePath", table.path).parquet(*paths)
+        """The strips of the given periods."""
+        return self.table.read(periods)
 
     def read_from(self, first: date) -> DataFrame:
         """The strips of all periods from `first` on."""

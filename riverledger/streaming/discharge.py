@@ -54,7 +54,7 @@ class DischargeAppend(StreamJob):
 
 
 class HighFlowSpells(StreamJob):
-    """Keeps the spells of high flow, filed under the day on which they end.
+    """Keeps the spells of high flow, each filed under the day of the hour that ends it by not being high.
 
     A batch can only change spells from its earliest day on. These days are worked out again, going on
     from the spells that were running at the midnight before, so older history is never read.
@@ -77,12 +77,13 @@ class HighFlowSpells(StreamJob):
     def _rework(self, days: list[date]) -> None:
         eve = days[0] - ONE_DAY
         hours = spells.high_hours(staged.first_file_wins(self.log.read(days)), self.limits)
-        carried = self.running_at_midnight.read().where(F.col("flow_date") == eve).select(hours.columns)
+        carried = self.running_at_midnight.read([eve]).select(hours.columns)
         progress = checkpoint(spells.daily_progress(hours.unionByName(carried)))
         running = progress.where((F.col("flow_date") > eve) & (F.hour("last_time") == 23))
+        ended = progress.where("is_final").withColumn("flow_date", F.to_date(HOURLY.shift("last_time", 1)))
         concurrently(
             self.spark,
-            lambda: self.spells.replace_dates(progress.where("is_final"), [eve, *days]),
+            lambda: self.spells.replace_dates(ended, [*days, *(day + ONE_DAY for day in days)]),
             lambda: self.running_at_midnight.replace_dates(running, days),
         )
 

@@ -40,7 +40,7 @@ class MonthlyClose(_DailyFollower):
 
     def __init__(self, inputs: Inputs, root: str):
         super().__init__(inputs, root)
-        self.stored = series.distinct_dates(series.stored_months(inputs["monthly_discharge"]), "month_start")
+        self.stored = series.distinct_values(series.stored_months(inputs["monthly_discharge"]), "month_start")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         touched = self.log.record(series.river_strips(batch, DAILY), batch_id)

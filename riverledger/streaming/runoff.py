@@ -6,8 +6,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverledger.execution import checkpoint, concurrently
-from riverledger.functions.times import HOURLY, ONE_HOUR, instant, time_token
+from riverledger.execution import checkpoint, concurrently, lookup
+from riverledger.functions.times import HOURLY, ONE_HOUR, TOKEN_FORMAT, format_token, time_token
+from riverledger.jobs.route import routable_regions
 from riverledger.operators import inflow, routing, runoff, series, states, strips
 from riverledger.operators.blocks import BLOCK_RIVERS
 from riverledger.sources.inputs import Inputs
@@ -45,7 +46,7 @@ class RunoffAdmission(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         days = self.log.record(runoff.file_strips(batch, "latitude", "longitude"), batch_id)
         packed = checkpoint(strips.merge(self.log.read(days), ["file_name", "cell_id", "latitude", "longitude"], HOURLY))
-        verdicts = checkpoint(runoff.judge_days(packed, self.high_water))
+        verdicts = lookup(runoff.judge_days(packed, self.high_water))
         passed = verdicts.where("verdict = 'admitted'").selectExpr("file_name", "flow_date AS period")
         rows = runoff.runoff_rows(packed.join(passed, ["file_name", "period"]).hint("rebalance", "period"))
         concurrently(
@@ -81,23 +82,25 @@ class StreamRouting(StreamJob):
     """Routes each day once it is whole. Runoff has to arrive in time order, every hour within one batch.
 
     A batch starts from the latest snapshot before its own first hour, never from the newest one, so a
-    batch that is run again after a stop routes the same days to the same flows.
+    batch that is run again after a stop routes the same days to the same flows. Routed hours are never
+    revised: runoff for them fails the job.
     """
 
     source = "runoff_grid"
     discharge = declared("river_id bigint, step_time timestamp_ntz, vpu bigint, q double, flow_date date", "flow_date")
     daily_flows = declared("river_id bigint, flow_date date, vpu bigint, q_mean double, q_end double", "flow_date")
     snapshots = declared(
-        "river_id bigint, vpu bigint, state_time timestamp_ntz, q double, state_token string", "state_token"
+        "river_id bigint, vpu bigint, state_time timestamp_ntz, q double, batch_id bigint, state_token string",
+        "state_token",
     )
 
     def __init__(self, inputs: Inputs, root: str, block_rivers: int = BLOCK_RIVERS):
         super().__init__(inputs.spark, root)
-        network, self.weights = inputs["river_network"], inputs["grid_weights"]
+        network, weights = inputs["river_network"], inputs["grid_weights"]
         self.high_water = series.last_step(inputs["hourly_discharge"])
         state = states.starting_state(inputs["channel_states"], network, self.high_water)
-        self.regions = routing.prepare_regions(network, self.weights, state, block_rivers)
-        self.report("skipped_regions", self.regions.skipped)
+        self.channels, self.first_state, skipped = routable_regions(network, weights, state, block_rivers)
+        self.report("skipped_regions", skipped)
         self.log = StripLog(self.spark, f"{root}/log", _FILE_AND_CELL)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -109,23 +112,26 @@ class StreamRouting(StreamJob):
         )
         if not days:
             return
-        state_time, state = self._state_before(first_hour)
+        state_time, state = self._state_before(first_hour, batch_id)
         first_day = (state_time + ONE_HOUR).date()
         pending = checkpoint(runoff.latest_file_wins(self.log.read_from(first_day)))
         span = routing.routable_span(pending, state_time)
         if span is not None:
-            self._write(routing.route(self.regions.plan, self.weights, pending, state, span), span)
+            self._write(routing.route(self.channels, pending, state, span), span, batch_id)
         elif days[-1] > first_day:
             log.warning("batch %d is held back: no whole day continues the state at %s", batch_id, state_time)
 
-    def _state_before(self, hour: datetime) -> tuple[datetime, DataFrame]:
-        saved = [datetime.strptime(token, "%Y%m%d%H%M") for token in self.snapshots.folder_values()]
+    def _state_before(self, hour: datetime, batch_id: int) -> tuple[datetime, DataFrame]:
+        saved = [datetime.strptime(token, TOKEN_FORMAT) for token in self.snapshots.folder_values()]
+        overtaken = [format_token(moment) for moment in saved if moment >= hour]
+        if overtaken and not self.snapshots.read(overtaken).where(F.col("batch_id") < batch_id).isEmpty():
+            raise ValueError(f"Batch {batch_id} brings runoff for {hour}, which has been routed already.")
         latest = max((moment for moment in saved if moment < hour), default=None)
         if latest is None:
-            return self.high_water, self.regions.state
-        return latest, self.snapshots.read().where(F.col("state_token") == time_token(instant(latest)))
+            return self.high_water, self.first_state
+        return latest, self.snapshots.read([format_token(latest)])
 
-    def _write(self, flows: DataFrame, span: routing.Span) -> None:
+    def _write(self, flows: DataFrame, span: routing.Span, batch_id: int) -> None:
         """The snapshot comes last, so that no later batch starts after days that are not stored."""
         days = flows.withColumn("flow_date", F.col("period"))
         summary = days.withColumns({"q_mean": strips.mean(HOURLY), "q_end": F.element_at("slots", -1)})
@@ -135,9 +141,8 @@ class StreamRouting(StreamJob):
             lambda: self.discharge.replace_partitions(hours, rebalance=False),
             lambda: self.daily_flows.replace_partitions(summary),
         )
-        self.snapshots.replace_partitions(
-            routing.final_state(flows, span).withColumn("state_token", time_token("state_time"))
-        )
+        stamps = {"batch_id": F.lit(batch_id), "state_token": time_token("state_time")}
+        self.snapshots.replace_partitions(routing.final_state(flows, span).withColumns(stamps))
 
     def result(self) -> DataFrame:
         return self.daily_flows.read()

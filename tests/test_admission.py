@@ -72,6 +72,12 @@ def test_admitting_again_rewrites_nothing(table, work):
     assert files_in(work.admitted_runoff.path) == written
 
 
+def test_a_file_that_lands_again_with_more_days_is_admitted_anew(table, work):
+    ingest.admit_runoff(table("runoff_grid", runoff_file("f", hours(START, 30))), HIGH_WATER, work)
+    longer = table("runoff_grid", runoff_file("f", hours(START, 48)))
+    assert_same_rows(ingest.admit_runoff(longer, HIGH_WATER, work), longer)
+
+
 @pytest.mark.parametrize(
     ("second_file", "reason"),
     [

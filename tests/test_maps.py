@@ -143,7 +143,8 @@ def test_painted_pixels_come_back_from_the_tiles(spark, data_dir, canvas):
     assert_same_rows(plans.paint_status_maps(spark, data_dir), expected)
 
 
-def test_tile_inventory(spark, data_dir, canvas):
+@pytest.mark.parametrize("query", [plans.status_map_tiles, plans.publish_status_maps])
+def test_tile_inventory(spark, data_dir, canvas, query):
     tiles = defaultdict(list)
     for (month, row, col), (_, status) in canvas.items():
         tiles[f"{month:%Y-%m}", row // 512, col // 512].append(COLOURS[status])
@@ -151,7 +152,7 @@ def test_tile_inventory(spark, data_dir, canvas):
         (name, row, col, len(colours), (16 if row == 7 else 512) * (32 if col == 14 else 512) - len(colours), *map(sum, zip(*colours)))
         for (name, row, col), colours in tiles.items()
     ]
-    assert_same_rows(plans.status_map_tiles(spark, data_dir), expected)
+    assert_same_rows(query(spark, data_dir), expected)
 
 
 def test_overviews(spark, data_dir, canvas):

@@ -4,10 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from riverledger.operators import blocks, network, paths
-from riverledger.plans.catalog import QUERIES
-from riverledger.plans.drainage import river_stream_orders
+from riverledger.plans.catalog import QUERIES, plain_sql
+from riverledger.plans.drainage import river_stream_orders, routing_block_plan
 from tests import archives, brute_force
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 
 
 def chain(vpu, size, end=None):
@@ -64,4 +64,14 @@ def test_blocks_are_bounded_and_only_feed_later_waves(table, awkward):
             below = placed[river.next_id]
             assert river.wave < below.wave or (river.wave, river.block) == (below.wave, below.block)
     assert max(river.wave for river in placed.values() if river.vpu in (2, 3)) == 1
+    handovers = sum(river.wave != placed.get(river.next_id, river).wave for river in placed.values())
+    assert_same_rows(blocks.block_sizes(plan).agg(F.sum("river_count"), F.sum("handovers")), [(len(placed), handovers)])
     assert_same_rows(blocks.stream_orders(plan), brute_force.stream_orders(rivers))
+
+
+def test_a_small_region_is_a_single_block(spark, untidy_dir):
+    expected = f"""
+        SELECT vpu, 0 AS wave, 0::BIGINT AS block, count(*) AS river_count, max(hop_count) + 1 AS longest_path,
+            0::BIGINT AS handovers
+        FROM ({plain_sql("river_outlets")}) GROUP BY vpu"""
+    assert_same_rows(routing_block_plan(spark, untidy_dir), run_sql(expected, untidy_dir))

@@ -82,6 +82,7 @@ def test_seeding_goes_on_after_a_stop_and_spares_existing_stores(spark, table, u
     others = "store_name != 'hourly'"
     assert_same_rows(seeded.where(others), run_sql(f"FROM ({plain_sql('seed_working_stores')}) WHERE {others}", untidy_dir))
     assert work.store(DAILY).last_step() == datetime(2020, 3, 27)
+    assert_same_rows(work.monthly_by_river().read(), work.store(MONTHLY).read())
 
 
 def test_an_interrupted_publication_is_finished_and_then_nothing_is_sent(spark, untidy_dir, work):
@@ -124,7 +125,7 @@ def test_syncing_copies_only_the_partitions_that_differ(spark, table, tmp_path):
     target.overwrite(table(schema, [(1, 1, 1), (2, None, 5), (4, 8, 8), (4, 8, 8), (9, 1, 1)]))
     unchanged = files_in(f"{target.path}/part=1")
 
-    publish.sync_table(source, target)
+    publish.publish_folders(source, target, source.folder_values())
 
     assert_same_rows(target.read(), [*rows, (9, 1, 1)])
     assert files_in(f"{target.path}/part=1") == unchanged

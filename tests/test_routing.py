@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from riverledger.jobs import route
 from riverledger.kernels import block
-from riverledger.operators import blocks, routing, runoff, states, strips
+from riverledger.operators import routing, runoff, states, strips
 from riverledger.functions.times import HOURLY
 from riverledger.plans import drainage, streams, update
 from riverledger.sources.inputs import Inputs
@@ -39,7 +39,7 @@ def test_a_pulse_passes_a_confluence(table):
     state = table("river_id bigint, q double", [(1, 0.0), (2, 0.0), (3, 0.0)])
 
     span = routing.Span(HIGH_WATER, date(2020, 3, 31))
-    flows = routing.route(blocks.plan_blocks(network), weights, runoff.effective_strips(landed), state, span)
+    flows = routing.route(routing.prepare_channels(network, weights), runoff.effective_strips(landed), state, span)
 
     by_river = strips.unpack(flows, HOURLY).toPandas().pivot(index="river_id", columns="step_time", values="q").to_numpy()
     np.testing.assert_allclose(by_river[:, :4], [[8, 1.6, 0.32, 0.064], [4, 0.8, 0.16, 0.032], [2.4, 8.16, 3.168, 0.9408]])
@@ -73,16 +73,16 @@ def test_small_blocks_and_slabs_and_a_start_at_noon_change_nothing(spark, tmp_pa
     data_dir = archives.write(tables, tmp_path)
 
     run = routing_run(spark, data_dir, noon, block_rivers=16)
-    flows = routing.route(run.regions.plan, run.weights, run.cell_strips, run.regions.state, run.span, slab_days=3)
+    flows = routing.route(run.channels, run.cell_strips, run.state, run.span, slab_days=3)
 
-    assert run.regions.plan.waves >= 3 and len(list(run.span.slabs(3))) >= 2
+    assert run.channels.plan.waves >= 3 and len(list(run.span.slabs(3))) >= 2
     expected = expected_routing(data_dir)
     assert_same_rows(strips.unpack(flows, HOURLY).select("river_id", "step_time", "vpu", "q"), expected.flows, atol=1e-10)
-    assert_same_rows(routing.water_balance(flows, run.regions.plan, run.weights, run.cell_strips), expected.balances, atol=1e-6)
+    assert_same_rows(routing.water_balance(flows, run.channels, run.cell_strips), expected.balances, atol=1e-6)
 
 
 def test_skipped_regions_come_with_their_reason(spark, untidy_dir):
-    skipped = routing_run(spark, untidy_dir).regions.skipped.select("vpu", "obstacle")
+    skipped = routing_run(spark, untidy_dir).skipped.select("vpu", "obstacle")
     reasons = [(3, "cycle"), (4, "missing_parameters"), (5, "no_weights"), (6, "missing_state"), (8, "missing_state")]
     assert_same_rows(skipped, reasons)
 
@@ -109,7 +109,7 @@ def test_two_attempts_reach_the_same_state(spark, untidy_dir):
 def test_a_restart_routes_only_regions_without_a_snapshot(spark, untidy_dir, tmp_path):
     work = Workspace.open(spark, str(tmp_path))
     first = routing_run(spark, untidy_dir)
-    first.route_pending(work, choose=lambda regions: regions.where("vpu = 2"))
+    first.route_pending(work, through_vpu=1)
     finished = files_in(tmp_path)
     with stopping_at(Table, "replace_partitions", when=lambda table, *_: table == work.final_states), pytest.raises(Stop):
         first.route_pending(work)
@@ -153,12 +153,12 @@ def test_the_block_sweep_on_any_forest(seed, size, reach, skipped):
         for d in [2 * k * (1 - x) + 3600]
     ]
     rivers = archives.arrow("river_id bigint, vpu bigint, next_id bigint, c1 double, c2 double, c3 double, q double", reaches)
-    lateral = [(river, day, depths[24 * day : 24 * day + 24]) for river, *_ in network[::2] for day in (0, 1)]
-    inflow = archives.arrow("river_id bigint, day int, slots array<double>", lateral)
-    routed = block.muskingum(block.with_depths(rivers), inflow, 2, skipped).to_pylist()
+    lateral = [(river, hours[24 * day].date(), depths[24 * day : 24 * day + 24]) for river, *_ in network[::2] for day in (0, 1)]
+    inflow = archives.arrow("river_id bigint, period date, slots array<double>", lateral)
+    routed = block.muskingum(block.with_depths(rivers), inflow, hours[skipped], 2).to_pylist()
 
     flows = [
-        (row["river_id"], hours[24 * row["day"] + hour], 1, q)
+        (row["river_id"], hours[24 * (row["period"].day - 2) + hour], 1, q)
         for row in routed
         for hour, q in enumerate(row["slots"])
         if q is not None

@@ -5,6 +5,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from riverledger import execution
 from riverledger.functions.times import CADENCES, HOURLY, MONTHLY
 from riverledger.operators import running, series
 from riverledger.sources.inputs import Inputs
@@ -41,7 +42,7 @@ def test_only_the_latest_month_waits_for_its_last_day(table, last_day, stored, d
 def test_a_river_list_too_long_to_broadcast_selects_the_same_rows(spark, untidy_dir, monkeypatch):
     inputs = Inputs(spark, untidy_dir)
     broadcast = series.select_rivers(inputs["monthly_discharge"], MONTHLY, inputs["basin_rivers"])
-    monkeypatch.setattr(series, "BROADCAST_RIVERS", 3)
+    monkeypatch.setattr(execution, "BROADCAST_ROWS", 3)
     assert_same_rows(series.select_rivers(inputs["monthly_discharge"], MONTHLY, inputs["basin_rivers"]), broadcast)
 
 

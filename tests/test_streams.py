@@ -70,8 +70,11 @@ def start(spark, tmp_path):
         (RunningBasinStatus, "stream_basin_status"),
     ],
 )
-def test_order_and_restarts_do_not_matter(untidy, tmp_path, job_type, name):
-    assert_matches_sql(replay_with_a_stop(job_type, untidy, tmp_path).result(), name, untidy.folder)
+@pytest.mark.parametrize("in_time_order", [False, True])
+def test_order_and_restarts_do_not_matter(untidy, tmp_path, job_type, name, in_time_order):
+    time = HOURLY.number("valid_time" if job_type.source == "runoff_grid" else "step_time")
+    job = replay_with_a_stop(job_type, untidy, tmp_path, time if in_time_order else None)
+    assert_matches_sql(job.result(), name, untidy.folder)
 
 
 def test_runoff_admission_delivers_the_admitted_days(untidy, tmp_path):
@@ -108,6 +111,21 @@ def test_a_replayed_routing_batch_starts_from_the_snapshot_before_it(untidy, tmp
     assert_same_rows(job.discharge.read().drop("flow_date"), expected.flows, atol=1e-10)
 
 
+def test_routing_waits_at_a_gap_and_refuses_hours_that_it_has_routed(start, deliver):
+    job = start(
+        StreamRouting,
+        hourly_discharge=[(1, START - HOUR, 1.0)],
+        river_network=[(1, 7, 0, None, 3600.0, 0.25)],
+        grid_weights=[(1, 7, 5, 7200.0)],
+        channel_states=[(7, "local", "202004292300", 0, 1.0)],
+    )
+    runoff = [(5, time, 0.0, 0.0, 0.5, "a") for time in hours(START, 48)]
+    assert deliver(job, runoff[1:]).isEmpty()
+    assert_same_rows(deliver(job, runoff[:1]), [(1, day, 7, 1.0, 1.0) for day in (START.date(), date(2020, 5, 1))])
+    with pytest.raises(StreamingQueryException, match="routed already"):
+        deliver(job, runoff[30:31])
+
+
 def test_a_late_cell_withdraws_an_admitted_day(start, deliver):
     job = start(RunoffAdmission, hourly_discharge=[(1, START - HOUR, 1.0)])
     day = [(1, time, 0.0, 0.0, 0.5, "a") for time in hours(START, 24)]
@@ -133,10 +151,13 @@ def test_late_rows_join_and_split_spells(start, deliver):
     def flows(name, positions, q):
         return [(1, name, 1, time[n], 9.0 if n == 21 else q, START) for n in positions]
 
-    before, after = (1, time[20], time[47], 28, 9.0), (1, time[49], time[71], 23, 2.0)
-    assert_same_rows(deliver(job, flows("b", [*range(20, 48), *range(49, 72)], 2.0)), [before, after])
-    assert_same_rows(deliver(job, flows("b", [48], 3.0)), [(1, time[20], time[71], 52, 9.0)])
-    assert_same_rows(deliver(job, flows("a", [48], 1.0)), [before, after])
+    early, before, after = (1, time[2], time[2], 1, 2.0), (1, time[20], time[47], 28, 9.0), (1, time[49], time[71], 23, 2.0)
+    assert_same_rows(deliver(job, flows("b", [2, *range(20, 48), *range(49, 72)], 2.0)), [early, before, after])
+    assert_same_rows(deliver(job, flows("b", [48], 3.0)), [early, (1, time[20], time[71], 52, 9.0)])
+    assert_same_rows(deliver(job, flows("a", [48], 1.0)), [early, before, after])
+    # Work on the second day must leave alone what ended on the first.
+    halves = [(1, time[20], time[23], 4, 9.0), (1, time[25], time[47], 23, 2.0)]
+    assert_same_rows(deliver(job, flows("a", [24, *range(49, 72)], 0.0)), [early, *halves])
 
 
 def test_a_month_is_written_once_closed_and_again_for_late_rows(start, deliver):
