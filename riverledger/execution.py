@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
-from typing import Any
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from riverledger.sources import folders
 
+T = TypeVar("T")
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # The most narrow rows that are ever broadcast, which is a few tens of megabytes.
@@ -57,9 +59,8 @@ def lookup(frame: DataFrame) -> DataFrame:
     Up to `BROADCAST_ROWS` it is broadcast, so the large side is not shuffled by a key such as file or
     region that few values dominate. Beyond that it is joined like any other table.
     """
-    seen = Observation()
-    kept = checkpoint(frame.observe(seen, F.count("*").alias("rows")))
-    return F.broadcast(kept) if seen.get["rows"] <= BROADCAST_ROWS else kept
+    kept, seen = measuring(checkpoint, frame, rows=F.count("*"))
+    return F.broadcast(kept) if seen["rows"] <= BROADCAST_ROWS else kept
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -75,11 +76,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def materialize_measuring(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """`materialize`, also returning aggregates that are taken while the rows are written."""
+def measuring(action: Callable[[DataFrame], T], frame: DataFrame, **metrics: Column) -> tuple[T, dict[str, Any]]:
+    """The result of `action`, which must compute all of `frame` once, and aggregates taken on the way."""
     seen = Observation()
-    written = materialize(frame.observe(seen, *(metric.alias(name) for name, metric in metrics.items())))
-    return written, seen.get
+    result = action(frame.observe(seen, *(metric.alias(name) for name, metric in metrics.items())))
+    return result, seen.get
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -12,13 +12,13 @@ def sorted_values(value: Column | str) -> Column:
     return F.sort_array(F.collect_list(value))
 
 
-def quantile(ascending: str, percent: Column | int) -> Column:
-    """The linearly interpolated quantile at a whole `percent`; null for an empty array.
+def quantile(ascending: str, percent: int | str) -> Column:
+    """The linearly interpolated quantile at a whole `percent`, given as a number or in SQL; null for an empty array.
 
     The position is worked out in integers. A quantile that falls on a sample is therefore exactly
     that sample, which matters because flows that tie with a threshold change class.
     """
-    hundredths = (F.array_size(ascending) - 1) * percent
-    index, remainder = (hundredths / 100).cast("int"), hundredths % 100
-    below, above = F.get(ascending, index), F.get(ascending, index + 1)
-    return F.when(remainder == 0, below).otherwise(below + (above - below) * remainder / 100)
+    hundredths = f"(array_size({ascending}) - 1) * ({percent})"
+    below, above = (f"get({ascending}, int({hundredths} div 100) + {step})" for step in (0, 1))
+    remainder = f"({hundredths} % 100)"
+    return F.expr(f"if({remainder} = 0, {below}, {below} + ({above} - {below}) * {remainder} / 100)")

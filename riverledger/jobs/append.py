@@ -10,7 +10,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverledger.execution import checkpoint, concurrently, lookup, materialize_measuring
+from riverledger.execution import checkpoint, concurrently, lookup, measuring
 from riverledger.functions.times import DAILY, HOURLY, ONE_HOUR, instant
 from riverledger.operators import admission, series, staged, store_checks, strips
 from riverledger.sources.stores import SeriesStore
@@ -46,7 +46,7 @@ def append_discharge(
         accepted, first_hour = packed.where(F.col("file_name").isin(names)), high_water + ONE_HOUR
         added[DAILY] = daily.append(series.as_series(series.daily_means(accepted), "flow_date"), first_hour.date())
         added[HOURLY] = hourly.append(strips.unpack(accepted, HOURLY), first_hour, rebalance=False)
-    return store_checks.for_each_store(added, lambda rows, _: rows)
+    return store_checks.stacked(added)
 
 
 def verify_stores(hourly: SeriesStore, daily: SeriesStore, work: Workspace) -> None:
@@ -64,11 +64,10 @@ def backfill_daily(hourly: DataFrame, daily: SeriesStore) -> DataFrame:
     first_hour = hourly.agg(F.min("step_time")).first()[0]
     stored = daily.read(first_hour and first_hour.date()).selectExpr("river_id", "to_date(step_time) AS flow_date")
     means = series.whole_day_means(series.river_strips(hourly, HOURLY))
-    absent, seen = materialize_measuring(
-        means.join(stored.distinct(), ["river_id", "flow_date"], "left_anti"), first_day=F.min("flow_date").cast("string")
-    )
+    absent = means.join(stored.distinct(), ["river_id", "flow_date"], "left_anti")
+    absent, seen = measuring(checkpoint, absent, first_day=F.min("flow_date"))
     if seen["first_day"]:
-        daily.append(series.as_series(absent, "flow_date"), date.fromisoformat(seen["first_day"]))
+        daily.append(series.as_series(absent, "flow_date"), seen["first_day"])
     return absent
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riverledger.functions.quantiles import quantile, sorted_values
 from riverledger.functions.times import BASELINE_END, BASELINE_START, DAILY, DAY_S, HOURLY, MONTHLY, days_in_month
-from riverledger.operators import series, status, strips
+from riverledger.operators import series, strips
 
 EXCEEDANCE_PERCENTS = (5, 10, 25, 50, 75, 90, 95)
 LOW_FLOW_DAYS = 7
@@ -27,26 +27,16 @@ def _peak_slot() -> Column:
 
 def anomalies(monthly: DataFrame) -> DataFrame:
     """Every monthly value against the river's baseline for that calendar month, in percent and as a z-score."""
-    season = Window.partitionBy("river_id", F.month("month_start"))
-    baseline = F.when(F.col("month_start").between(BASELINE_START, BASELINE_END), F.col("q"))
-    varies = F.min("baseline_q").over(season) < F.max("baseline_q").over(season)
-    return (
-        status.river_flows(monthly)
-        .withColumn("baseline_q", baseline)
-        .withColumns(
-            {
-                "normal_q": F.avg("baseline_q").over(season),
-                "spread": F.when(varies, F.stddev_samp("baseline_q").over(season)),
-            }
-        )
-        .selectExpr(
-            "river_id",
-            "month_start",
-            "q",
-            "normal_q",
-            "try_divide(100 * q, normal_q) AS percent_of_normal",
-            "try_divide(q - normal_q, spread) AS z_score",
-        )
+    compared = series.with_seasonal(
+        monthly, BASELINE_START, BASELINE_END, normal_q="avg({q})", spread="stddev_samp({q})"
+    )
+    return compared.selectExpr(
+        "river_id",
+        "month_start",
+        "q",
+        "normal_q",
+        "try_divide(100 * q, normal_q) AS percent_of_normal",
+        "try_divide(q - normal_q, spread) AS z_score",
     )
 
 
@@ -72,14 +62,14 @@ def annual_summary(monthly: DataFrame) -> DataFrame:
 def duration_curves(daily: DataFrame) -> DataFrame:
     """Per river, the daily flow that is exceeded on each of `EXCEEDANCE_PERCENTS` of the days."""
     return (
-        series.by_river(daily, DAILY)
+        series.strips_by_river(daily, DAILY)
         .groupBy("river_id")
-        .agg(sorted_values("q").alias("flows"))
+        .agg(F.expr("sort_array(flatten(collect_list(array_compact(slots)))) AS flows"))
         .withColumn("exceedance_pct", F.explode(F.lit(list(EXCEEDANCE_PERCENTS))))
         .select(
             "river_id",
             "exceedance_pct",
-            quantile("flows", 100 - F.col("exceedance_pct")).alias("q"),
+            quantile("flows", "100 - exceedance_pct").alias("q"),
             F.size("flows").cast("long").alias("day_count"),
         )
     )
@@ -89,7 +79,7 @@ def low_flows(daily: DataFrame, days: int = LOW_FLOW_DAYS) -> DataFrame:
     """Per river and year, the lowest mean over `days` consecutive days that all have a value."""
     river = Window.partitionBy("river_id").orderBy("end_date")
     return (
-        series.by_river(daily, DAILY)
+        strips.unpack(series.strips_by_river(daily, DAILY), DAILY)
         .selectExpr("river_id", "date_add(period, slot) AS end_date", "q")
         .withColumns(
             {

@@ -1,7 +1,8 @@
 """From runoff depth on grid cells to water entering rivers, through the weight table.
 
 `cell_strips` is runoff in which every cell-hour occurs once (see `runoff.effective_strips`). The join
-with the weights, which multiplies rows, is made on these strips rather than on single hours.
+with the weights, which multiplies rows, is made on these strips rather than on single hours, and is
+salted where many rivers share a cell.
 """
 
 from collections.abc import Sequence
@@ -11,13 +12,16 @@ from pyspark.sql import functions as F
 
 from riverledger.functions.times import HOUR_S, HOURLY
 from riverledger.operators import strips
+from riverledger.operators.salting import salted_join
 
 RIVER = ["vpu", "river_id"]
 
 
 def cell_areas(weights: DataFrame, keys: Sequence[str] = RIVER) -> DataFrame:
-    """The known area that each key has in each cell, and the number of `pieces` that it is made of."""
-    return weights.groupBy(*keys, "cell_id").agg(F.sum("area_m2").alias("area_m2"), F.count("area_m2").alias("pieces"))
+    """Per key and cell, the number of `weight_rows`, of the `pieces` among them with a known area, and that area."""
+    return weights.groupBy(*keys, "cell_id").agg(
+        F.count("*").alias("weight_rows"), F.count("area_m2").alias("pieces"), F.sum("area_m2").alias("area_m2")
+    )
 
 
 def own_areas(weights: DataFrame) -> DataFrame:
@@ -33,7 +37,7 @@ def inflow_slots() -> Column:
 def hourly_inflow(cell_strips: DataFrame, weights: DataFrame) -> DataFrame:
     """Each river's inflow per hour, with the number of its weight rows that could add nothing."""
     packed = (
-        cell_strips.join(cell_areas(weights), "cell_id")
+        salted_join(cell_areas(weights), cell_strips, "cell_id")
         .groupBy(*RIVER, "period")
         .agg(
             F.bit_or("present").alias("present"),
@@ -54,7 +58,7 @@ def daily_volumes(cell_strips: DataFrame, areas: DataFrame, keys: Sequence[str]
     """The volume that runs off each key's `cell_areas` per day, and in how many hours any was known."""
     depths = cell_strips.where("valid != 0").select("cell_id", "period", "valid", strips.total(HOURLY).alias("depth"))
     return (
-        depths.join(areas.where("pieces > 0"), "cell_id")
+        salted_join(areas.where("pieces > 0"), depths, "cell_id")
         .groupBy(*keys, F.col("period").alias("flow_date"))
         .agg(F.expr("sum(depth * area_m2) AS volume_m3"), F.expr("bit_count(bit_or(valid)) AS hour_count"))
     )
@@ -65,7 +69,8 @@ def mean_inflow(cell_strips: DataFrame, weights: DataFrame) -> DataFrame:
     depths = cell_strips.groupBy("cell_id").agg(
         F.try_divide(F.sum(strips.total(HOURLY)), F.sum(F.bit_count("valid"))).alias("depth")
     )
-    return weights.join(depths, "cell_id").groupBy(RIVER).agg(F.expr(f"sum(depth * area_m2) / {HOUR_S} AS inflow_m3s"))
+    pieces = salted_join(cell_areas(weights), depths, "cell_id")
+    return pieces.groupBy(RIVER).agg(F.expr(f"sum(depth * area_m2) / {HOUR_S} AS inflow_m3s"))
 
 
 def basin_runoff(cell_strips: DataFrame, weights: DataFrame, listings: DataFrame) -> DataFrame:
@@ -90,12 +95,12 @@ def check_weights(weights: DataFrame, network: DataFrame, runoff: DataFrame) ->
     """Per river, its catchment area, the part of it that no runoff cell covers, and the first fault found."""
     cells = runoff.select("cell_id").distinct().withColumn("has_runoff", F.lit(True))
     rivers = (
-        weights.join(cells, "cell_id", "left")
+        salted_join(cell_areas(weights), cells, "cell_id", "left")
         .groupBy(RIVER)
         .agg(
-            F.count("*").alias("weight_rows"),
-            F.count("area_m2").alias("known_areas"),
-            F.count("has_runoff").alias("known_cells"),
+            F.sum("weight_rows").alias("weight_rows"),
+            F.expr("bool_or(pieces < weight_rows) AS lacks_area"),
+            F.expr("bool_or(has_runoff IS NULL) AS lacks_cell"),
             F.sum("area_m2").alias("area_m2"),
             F.expr("sum(area_m2) FILTER (WHERE has_runoff IS NULL) AS uncovered_m2"),
         )
@@ -110,8 +115,8 @@ def check_weights(weights: DataFrame, network: DataFrame, runoff: DataFrame) ->
             "uncovered_m2",
             """CASE WHEN in_network IS NULL THEN 'unknown_river'
                     WHEN weight_rows = 0 THEN 'no_weights'
-                    WHEN known_areas < weight_rows THEN 'missing_area'
-                    WHEN known_cells < weight_rows THEN 'unknown_cell'
+                    WHEN lacks_area THEN 'missing_area'
+                    WHEN lacks_cell THEN 'unknown_cell'
                     ELSE 'ok' END AS verdict""",
         )
     )

@@ -7,9 +7,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riverledger.execution import materialize, materialize_measuring
+from riverledger.execution import materialize, measuring
 from riverledger.functions.quantiles import quantile, sorted_values
-from riverledger.functions.times import BASELINE_START, MONTHLY
+from riverledger.functions.times import BASELINE_START, MONTHLY, ONE_DAY
 from riverledger.operators import series, status, strips
 
 # Before its own record says otherwise, a river keeps half of its anomaly from month to month. That
@@ -33,23 +33,21 @@ def forecast_flows(monthly: DataFrame, first_forecast: date) -> DataFrame:
     fitted on the earlier months only. A prediction sees nothing newer than the month before it.
     """
     river = Window.partitionBy("river_id")
-    season = Window.partitionBy("river_id", F.month("month_start"))
     is_training = F.col("month_start") < first_forecast
-    training_log = F.when(is_training, F.log1p("q"))
     paired = is_training & F.isnotnull("anomaly_before")
     agreement = F.sum(F.when(paired, F.expr("anomaly * anomaly_before")).otherwise(0.0)).over(river)
     evidence = F.sum(F.when(paired, F.expr("anomaly_before * anomaly_before")).otherwise(0.0)).over(river)
     standardized = "coalesce(try_divide(log1p(q) - log_mean, log_spread), 0D)"
+    months = series.with_seasonal(
+        monthly.where("q >= 0"),
+        date.min,
+        first_forecast - ONE_DAY,
+        normal_q="avg({q})",
+        log_mean="avg(log1p({q}))",
+        log_spread="stddev_pop(log1p({q}))",
+    )
     return (
-        status.river_flows(monthly.where("q >= 0"))
-        .withColumns(
-            {
-                "normal_q": F.avg(F.when(is_training, F.col("q"))).over(season),
-                "log_mean": F.avg(training_log).over(season),
-                "log_spread": F.stddev_pop(training_log).over(season),
-            }
-        )
-        .withColumn("anomaly", F.expr(f"greatest(-{ANOMALY_LIMIT}, least({standardized}, {ANOMALY_LIMIT}))"))
+        months.withColumn("anomaly", F.expr(f"greatest(-{ANOMALY_LIMIT}, least({standardized}, {ANOMALY_LIMIT}))"))
         .withColumn("anomaly_before", status.month_before("anomaly", "river_id"))
         .withColumn("persistence", (agreement + PRIOR_MONTHS * PRIOR_PERSISTENCE) / (evidence + PRIOR_MONTHS))
         .where(~is_training & F.isnotnull("anomaly_before") & F.isnotnull("normal_q"))
@@ -72,7 +70,8 @@ def dry_outlook(flows: DataFrame, first_forecast: date) -> DataFrame:
     """
     is_training = F.col("month_start") < first_forecast
     record = sorted_values(F.when(is_training & (F.col("month_start") >= BASELINE_START), F.col("q")))
-    mid_rank = "aggregate(record, 0D, (below, past) -> below + (1 + sign(q - past)) / 2) / size(record)"
+    # A flow that ties with a decile of the record has half passed it.
+    signs = " + ".join(f"sign(q - get(record, int(size(record) * {k} / {RANK_BANDS})))" for k in range(1, RANK_BANDS))
     months = materialize(
         flows.groupBy("basin_id", F.month("month_start"))
         .agg(record.alias("record"), F.collect_list(F.struct("month_start", "q")).alias("years"))
@@ -82,7 +81,7 @@ def dry_outlook(flows: DataFrame, first_forecast: date) -> DataFrame:
             "month_start",
             "q < dry_limit AS is_dry",
             "get(record, 0) < dry_limit AS has_been_dry",
-            f"if(dry_limit IS NULL, -1, least(int({RANK_BANDS} * {mid_rank}), {RANK_BANDS - 1})) AS band",
+            f"coalesce(int(({RANK_BANDS - 1} + {signs}) / 2), -1) AS band",
         )
         .withColumn("band", status.month_before("band", "basin_id"))
         .dropna(subset=["band", "is_dry"])
@@ -114,8 +113,8 @@ def seasonal_profiles(monthly: DataFrame) -> DataFrame:
 
 def flow_regimes(monthly: DataFrame, regimes: int = REGIMES, seed: int = 1) -> DataFrame:
     """Group the rivers' seasonal profiles by k-means, giving each its distance from its group's mean."""
-    profiles, seen = materialize_measuring(
-        seasonal_profiles(monthly), differ=F.min("monthly_shares") < F.max("monthly_shares")
+    profiles, seen = measuring(
+        materialize, seasonal_profiles(monthly), differ=F.min("monthly_shares") < F.max("monthly_shares")
     )
     # K-means needs two different points to start from.
     if seen["differ"]:

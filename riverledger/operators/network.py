@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from riverledger.execution import materialize
 from riverledger.operators import paths
 from riverledger.operators.running import with_preceding
+from riverledger.operators.salting import salted_join
 
 # The tributaries of one river are put in order in this many separate windows.
 SIBLING_BUCKETS = 256
@@ -66,10 +67,11 @@ def check_links(network: DataFrame) -> DataFrame:
 def trace_outlets(network: DataFrame) -> DataFrame:
     """Each river's outlet, the links and travel time to it, and the size of its drainage tree."""
     nodes = _as_nodes(with_links(network), "k_s")
-    traced = paths.follow(nodes, ["k_s"]).where("next IS NULL")
-    trees = traced.groupBy("last").agg(F.count("*").alias("tree_size")).join(nodes.selectExpr("node AS last", "vpu"), "last")
-    return traced.join(trees, "last").selectExpr(
-        "node AS river_id", "vpu", "last AS outlet_id", "int(length - 1) AS hop_count", "k_s AS travel_s", "tree_size"
+    traced = paths.follow(nodes, ["k_s"]).where("next IS NULL").withColumnRenamed("node", "river_id")
+    sizes = traced.groupBy("last").agg(F.count("*").alias("tree_size"))
+    trees = sizes.join(nodes.selectExpr("node AS last", "vpu"), "last")
+    return salted_join(traced, trees, "last").selectExpr(
+        "river_id", "vpu", "last AS outlet_id", "int(length - 1) AS hop_count", "k_s AS travel_s", "tree_size"
     )
 
 

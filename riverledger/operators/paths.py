@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverledger.execution import materialize_measuring
+from riverledger.execution import materialize, measuring
 
 STRIDE = 6
 
@@ -47,7 +47,7 @@ def follow(nodes: DataFrame, sums: Sequence[str] = ()) -> DataFrame:
                 *(_extended(name, f"{name} + ahead_{name}") for name in ("length", *sums)),
             )
         covered *= STRIDE
-        table, seen = materialize_measuring(walkers, longest=F.expr("max(if(next IS NULL, length, 0))"))
+        table, seen = measuring(materialize, walkers, longest=F.expr("max(if(next IS NULL, length, 0))"))
         # A longer path that ends would have a part of exactly the covered length that has ended now.
         if seen["longest"] != covered:
             return table
@@ -77,7 +77,7 @@ def accumulate(nodes: DataFrame, sums: Sequence[str]) -> DataFrame:
             )
         )
         covered *= STRIDE
-        table, seen = materialize_measuring(totals, longest=F.expr("max(if(next IS NULL, length, 0))"))
+        table, seen = measuring(materialize, totals, longest=F.expr("max(if(next IS NULL, length, 0))"))
         if seen["longest"] != covered:
             return table.where("next IS NULL").select("node", *sums)
 
@@ -93,7 +93,7 @@ def cycle_nodes(followed: DataFrame) -> DataFrame:
         walkers = table.join(table.selectExpr("next AS node").distinct(), "node")
         for _ in range(STRIDE - 1):
             walkers = _look_ahead(walkers, table, ["next"]).selectExpr("node", "ahead_next AS next")
-        table, seen = materialize_measuring(walkers, size=F.count("*"))
+        table, seen = measuring(materialize, walkers, size=F.count("*"))
         if seen["size"] in (0, size):
             return table.select("node")
         size = seen["size"]

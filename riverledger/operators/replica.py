@@ -41,16 +41,16 @@ def published_values(published: DataFrame) -> DataFrame:
 
 def compare_axes(stores: Stores, published: DataFrame) -> DataFrame:
     """Per store and axis (`time` or `river`), how the working store and its copy differ as sets."""
-    local = for_each_store(stores, lambda rows, _: rows)
     # Nearly all rivers of a chunk have the same steps, so there are few distinct lists to unpack.
     step_lists = published.select("store_name", "step_times").distinct()
+    sets = {
+        ("time", True): for_each_store(stores, lambda rows, _: series.time_axis(rows)),
+        ("river", True): for_each_store(stores, lambda rows, _: series.river_axis(rows)),
+        ("time", False): step_lists.selectExpr("store_name", "explode(step_times) AS step_time"),
+        ("river", False): published.select("store_name", "river_id"),
+    }
     members = union_all(
-        [
-            local.selectExpr("store_name", "'time' AS axis", "step_time", "true AS is_local"),
-            local.selectExpr("store_name", "'river' AS axis", "river_id", "true AS is_local"),
-            step_lists.selectExpr("store_name", "'time' AS axis", "explode(step_times) AS step_time", "false AS is_local"),
-            published.selectExpr("store_name", "'river' AS axis", "river_id", "false AS is_local"),
-        ]
+        rows.withColumns({"axis": F.lit(axis), "is_local": F.lit(is_local)}) for (axis, is_local), rows in sets.items()
     )
     counts = (
         members.groupBy("store_name", "axis", "step_time", "river_id")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverledger import execution
+from riverledger.functions.quantiles import sorted_values
 from riverledger.functions.times import (
     BASELINE_END,
     BASELINE_START,
@@ -84,13 +85,40 @@ def drop_copies(series: DataFrame, cadence: Cadence) -> DataFrame:
     return strips.unpack(river_strips(series, cadence), cadence).select("river_id", "step_time", "q")
 
 
-def by_river(series: DataFrame, cadence: Cadence) -> DataFrame:
-    """One row per river and step that has a value, with its `period` and `slot`, partitioned by river.
+def strips_by_river(series: DataFrame, cadence: Cadence) -> DataFrame:
+    """The strips of the steps that have a value, partitioned by river.
 
     The rows are moved while still packed. Groups and windows within a river need no further shuffle.
     """
-    packed = river_strips(series.where("q IS NOT NULL"), cadence).repartition("river_id")
-    return strips.unpack(packed, cadence).select("river_id", "step_time", "period", "slot", "q")
+    return river_strips(series.where("q IS NOT NULL"), cadence).repartition("river_id")
+
+
+def with_seasonal(monthly: DataFrame, first: date, last: date, **aggregates: str) -> DataFrame:
+    """Each river's monthly values as `month_start` and `q`, next to aggregates of the same calendar month.
+
+    An aggregate is SQL over `{q}`, and sees the months from `first` through `last`. It is taken on the
+    strips, which are a twelfth as many rows.
+    """
+    sampled = f"if(add_months(period, {{i}}) BETWEEN DATE '{first}' AND DATE '{last}', slots[{{i}}], null)"
+    years = strips_by_river(monthly, MONTHLY).withColumn("sampled", strips.per_slot(sampled, MONTHLY))
+    by_slot = {
+        name: strips.per_slot(aggregate.format(q="sampled[{i}]") + " OVER (PARTITION BY river_id)", MONTHLY)
+        for name, aggregate in aggregates.items()
+    }
+    return strips.unpack(years.withColumns(by_slot), MONTHLY).selectExpr(
+        "river_id", "add_months(period, slot) AS month_start", "q", *(f"{name}[slot] AS {name}" for name in aggregates)
+    )
+
+
+def baseline_records(monthly: DataFrame) -> DataFrame:
+    """Per river and `month_of_year`, the values of the baseline years as the ascending array `baseline`."""
+    return (
+        strips_by_river(slice_days(monthly), MONTHLY)
+        .groupBy("river_id")
+        .agg(strips.per_slot("sort_array(collect_list(slots[{i}]))", MONTHLY).alias("records"))
+        .select("river_id", F.posexplode_outer("records").alias("slot", "baseline"))
+        .selectExpr("river_id", "slot + 1 AS month_of_year", "baseline")
+    )
 
 
 def strips_of_rivers(series: DataFrame, cadence: Cadence, rivers: DataFrame) -> DataFrame:
@@ -201,9 +229,12 @@ def month_readiness(daily: DataFrame, monthly: DataFrame) -> DataFrame:
 
 def river_histories(monthly: DataFrame, chunk_rivers: int = CHUNK_RIVERS) -> DataFrame:
     """One row per river with all its months and values in time order, and the chunk that it falls in."""
-    months = strips.unpack(river_strips(monthly, MONTHLY).repartition("river_id"), MONTHLY)
-    histories = months.groupBy("river_id").agg(
-        F.expr("sort_array(collect_list(struct(add_months(period, slot) AS month_start, q))) AS months")
+    month = "if(getbit(present, {i}) = 1, struct(add_months(period, {i}) AS month_start, slots[{i}] AS q), null)"
+    histories = (
+        river_strips(monthly, MONTHLY)
+        .repartition("river_id")
+        .groupBy("river_id")
+        .agg(F.flatten(sorted_values(F.array_compact(strips.per_slot(month, MONTHLY)))).alias("months"))
     )
     return histories.join(rank_distinct(monthly, "river_id", "position"), "river_id").selectExpr(
         "river_id",

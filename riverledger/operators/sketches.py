@@ -32,13 +32,10 @@ def yearly_river_counts(stores: Stores) -> DataFrame:
     def rivers(condition: str) -> str:
         return f"theta_sketch_estimate(theta_sketch_agg(if({condition}, river_id, null), {SKETCH_BITS}))"
 
-    return (
-        for_each_store(stores, lambda rows, _: rows)
-        .groupBy("store_name", F.year("step_time").alias("flow_year"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.expr(f"{rivers('true')} AS river_count"),
-            F.expr(f"{rivers('q IS NULL')} AS missing_rivers"),
-            F.expr(f"{rivers('q <= 0')} AS dry_rivers"),
-        )
-    )
+    counts = [
+        F.count("*").alias("row_count"),
+        F.expr(f"{rivers('true')} AS river_count"),
+        F.expr(f"{rivers('q IS NULL')} AS missing_rivers"),
+        F.expr(f"{rivers('q <= 0')} AS dry_rivers"),
+    ]
+    return for_each_store(stores, lambda rows, _: rows.groupBy(F.year("step_time").alias("flow_year")).agg(*counts))

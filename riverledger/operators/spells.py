@@ -4,19 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverledger.functions.grading import THRESHOLDS
-from riverledger.functions.quantiles import quantile, sorted_values
-from riverledger.functions.times import HOURLY, MONTHLY
+from riverledger.functions.quantiles import quantile
+from riverledger.functions.times import HOURLY
 from riverledger.operators import series, strips
 
 
 def high_flow_limits(monthly: DataFrame) -> DataFrame:
     """Each river's 90th baseline percentile per calendar month, as `limit_q`."""
-    return (
-        series.by_river(series.slice_days(monthly), MONTHLY)
-        .groupBy("river_id", F.expr("slot + 1 AS month_of_year"))
-        .agg(sorted_values("q").alias("baseline"))
-        .select("river_id", "month_of_year", quantile("baseline", THRESHOLDS["p90"]).alias("limit_q"))
-    )
+    limit = quantile("baseline", THRESHOLDS["p90"]).alias("limit_q")
+    return series.baseline_records(monthly).select("river_id", "month_of_year", limit)
 
 
 def high_hours(hour_strips: DataFrame, limits: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 """Grading flows against their own history.
 
-`flows` has one row per key (a basin or a river) and `month_start`, with `q`. A key's values for one
-calendar month are therefore as many as there are years, and fit in an array.
+`flows` has one row per basin and `month_start`, with `q`. A basin's values for one calendar month are
+therefore as many as there are years, however many rivers it has, and fit in an array.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,21 +14,13 @@ from riverledger.functions.quantiles import quantile, sorted_values
 from riverledger.functions.times import BASELINE_END, BASELINE_START, MONTHLY
 from riverledger.operators import series
 
-NEIGHBOURS = list(zip(THRESHOLDS, list(THRESHOLDS)[1:]))
-
-
-def river_flows(monthly: DataFrame) -> DataFrame:
-    """The monthly store's values as `flows` keyed by river."""
-    return series.by_river(monthly, MONTHLY).selectExpr("river_id", "add_months(period, slot) AS month_start", "q")
+NEIGHBOURS = list(pairwise(THRESHOLDS))
 
 
-def _climatology(flows: DataFrame, key: str, *extra: Column) -> DataFrame:
-    """Per key and calendar month, the `raw_` quantiles of the baseline years and the repaired thresholds."""
-    in_baseline = F.col("month_start").between(BASELINE_START, BASELINE_END)
+def _with_thresholds(records: DataFrame) -> DataFrame:
+    """Add the `raw_` quantiles of each ascending `baseline` that has any value, and the repaired thresholds."""
     months = (
-        flows.groupBy(key, F.month("month_start").alias("month_of_year"))
-        .agg(sorted_values(F.when(in_baseline, F.col("q"))).alias("baseline"), *extra)
-        .where("size(baseline) > 0")
+        records.where("size(baseline) > 0")
         .withColumns({f"raw_{name}": quantile("baseline", percent) for name, percent in THRESHOLDS.items()})
         .withColumn("p10", F.col("raw_p10"))
     )
@@ -35,16 +29,28 @@ def _climatology(flows: DataFrame, key: str, *extra: Column) -> DataFrame:
     return months
 
 
-def thresholds(flows: DataFrame, key: str = "basin_id") -> DataFrame:
-    """The four strictly increasing thresholds per key and calendar month."""
-    return _climatology(flows, key).select(key, "month_of_year", *THRESHOLDS)
+def _climatology(flows: DataFrame, *extra: Column) -> DataFrame:
+    """Per basin and calendar month, its baseline flows, its thresholds and the `extra` aggregates."""
+    in_baseline = F.col("month_start").between(BASELINE_START, BASELINE_END)
+    seasons = flows.groupBy("basin_id", F.month("month_start").alias("month_of_year"))
+    return _with_thresholds(seasons.agg(sorted_values(F.when(in_baseline, F.col("q"))).alias("baseline"), *extra))
+
+
+def thresholds(flows: DataFrame) -> DataFrame:
+    """The four strictly increasing thresholds per basin and calendar month."""
+    return _climatology(flows).select("basin_id", "month_of_year", *THRESHOLDS)
+
+
+def river_thresholds(monthly: DataFrame) -> DataFrame:
+    """The same for every single river of the monthly store."""
+    return _with_thresholds(series.baseline_records(monthly)).select("river_id", "month_of_year", *THRESHOLDS)
 
 
 def repaired_thresholds(flows: DataFrame) -> DataFrame:
     """The basins and calendar months whose quantiles did not increase, before and after the repair."""
     repairs = " + ".join(f"int(raw_{upper} <= {lower})" for lower, upper in NEIGHBOURS)
     return (
-        _climatology(flows, "basin_id")
+        _climatology(flows)
         .selectExpr(
             "basin_id",
             "month_of_year",
@@ -79,7 +85,7 @@ def grade_history(flows: DataFrame) -> DataFrame:
     """
     years = F.collect_list(F.struct("month_start", "q")).alias("years")
     return (
-        _climatology(flows, "basin_id", years)
+        _climatology(flows, years)
         .select("basin_id", *THRESHOLDS, F.inline("years"))
         .select("basin_id", "month_start", "q", status_class().alias("status_class"))
     )

@@ -64,8 +64,7 @@ def grade_new_months(spark: SparkSession, data_dir: str, work_dir: str | None =
 def river_status_new_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade every single river in the newly completed months, on the scale used for basins."""
     inputs = Inputs(spark, data_dir)
-    limits = status.thresholds(status.river_flows(series.slice_days(inputs["monthly_discharge"])), "river_id")
-    return status.grade(_new_month_means(inputs), limits, "river_id")
+    return status.grade(_new_month_means(inputs), status.river_thresholds(inputs["monthly_discharge"]), "river_id")
 
 
 def basin_status_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,9 +17,11 @@ from riverledger.streaming.runoff import DailyInflow, RunoffAdmission, StreamRou
 from riverledger.streaming.snapshots import LatestState
 
 
-def _replayed(job: type[StreamJob], arrival: Column, spark: SparkSession, data_dir: str, work_dir: str | None) -> DataFrame:
-    inputs = Inputs(spark, data_dir)
-    return replay(job(inputs, f"{Workspace.open(spark, work_dir).root}/streams/{job.__name__}"), inputs, arrival)
+def _replayed(
+    job_type: type[StreamJob], arrival: Column, spark: SparkSession, data_dir: str, work_dir: str | None
+) -> DataFrame:
+    root = f"{Workspace.open(spark, work_dir).root}/streams/{job_type.__name__}"
+    return replay(job_type, Inputs(spark, data_dir), root, arrival).result()
 
 
 def stream_ingest_runoff(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

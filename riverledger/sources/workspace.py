@@ -3,10 +3,10 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverledger.execution import new_folder
+from riverledger.execution import measuring, new_folder
 from riverledger.functions.times import MONTHLY, Cadence
 from riverledger.sources.inputs import Inputs
 from riverledger.sources.stores import BY_MONTH, BY_RIVER, SeriesStore
@@ -38,10 +38,9 @@ class Folder:
     def report(self, name: str, findings: DataFrame) -> DataFrame:
         """Write `findings` to `reports/<name>`, log a warning if there are any, and return them as written."""
         table = Table(self.spark, f"{self.root}/reports/{name}", findings.schema.toNullable().toDDL())
-        seen = Observation()
-        table.overwrite(findings.observe(seen, F.count("*").alias("count")))
-        if seen.get["count"]:
-            log.warning("%s: %d, see %s", name.replace("_", " "), seen.get["count"], table.path)
+        _, seen = measuring(table.overwrite, findings, rows=F.count("*"))
+        if seen["rows"]:
+            log.warning("%s: %d, see %s", name.replace("_", " "), seen["rows"], table.path)
         return table.read()
 
 

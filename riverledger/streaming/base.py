@@ -9,14 +9,14 @@ that the batch touched. Both writes replace whole folders, so a batch that is ru
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
 from datetime import date
+from functools import partial
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from riverledger.execution import checkpoint
-from riverledger.operators import series
+from riverledger.execution import measuring
 from riverledger.sources import folders
 from riverledger.sources.inputs import SCHEMAS, clean_measures
 from riverledger.sources.tables import Table
@@ -70,9 +70,10 @@ class StripLog:
 
     def record(self, strips: DataFrame, batch_id: int) -> list[date]:
         """Log a batch's strips, and return the periods that they touch."""
-        strips = checkpoint(strips)
-        self.table.replace_partitions(strips.withColumn("batch_id", F.lit(batch_id)))
-        return series.distinct_values(strips, "period")
+        arranged = strips.hint("rebalance", "period").withColumn("batch_id", F.lit(batch_id))
+        write = partial(self.table.replace_partitions, rebalance=False)
+        _, seen = measuring(write, arranged, periods=F.collect_set("period"))
+        return sorted(seen["periods"])
 
     def periods(self) -> list[date]:
         """The periods with any strip, ascending."""

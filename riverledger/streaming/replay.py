@@ -1,8 +1,11 @@
 """Feeding a stored table to a streaming job, for instance to backfill its tables."""
 
+from typing import Any, TypeVar
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riverledger.execution import concurrently
 from riverledger.sources import folders
 from riverledger.sources.inputs import SCHEMAS, Inputs
 from riverledger.sources.tables import Table
@@ -10,24 +13,35 @@ from riverledger.streaming.base import StreamJob
 
 DELIVERIES = 3
 
+Job = TypeVar("Job", bound=StreamJob)
+
 
-def replay(job: StreamJob, inputs: Inputs, arrival: Column, deliveries: int = DELIVERIES) -> DataFrame:
-    """Land the job's source table in parts, in the order of the number `arrival`, and return the job's result.
+def replay(job_type: type[Job], inputs: Inputs, root: str, arrival: Column, **options: Any) -> Job:
+    """Create a job at `root`, land its source table in parts in the order of the number `arrival`, and return it.
 
     The job starts afresh from its checkpoint for each part. Called again after a stop, the replay goes
     on with the parts that have not landed.
     """
-    spark, landing = job.spark, f"{job.root}/landing"
-    waiting = Table(spark, f"{job.root}/waiting", f"{SCHEMAS[job.source]}, part int", ("part",))
-    if not waiting.is_complete():
-        rows = inputs.raw(job.source).withColumn("arrival", arrival)
-        shares = [part / deliveries for part in range(1, deliveries + 1)]
-        *cuts, _ = rows.select("arrival").distinct().agg(F.percentile_approx("arrival", shares)).first()[0] or [0]
-        part = sum(((F.col("arrival") > cut).cast("int") for cut in cuts), F.lit(0))
-        waiting.overwrite(rows.withColumn("part", part), rebalance=False)
-    else:
+    spark, landing = inputs.spark, f"{root}/landing"
+    waiting = Table(spark, f"{root}/waiting", f"{SCHEMAS[job_type.source]}, part int", ("part",))
+    if waiting.is_complete():
+        job = job_type(inputs, root, **options)
         job.catch_up(landing)
+    else:
+        job, _ = concurrently(
+            spark,
+            lambda: job_type(inputs, root, **options),
+            lambda: waiting.overwrite(_in_parts(inputs.raw(job_type.source), arrival), rebalance=False),
+        )
     for part in sorted(map(int, waiting.folder_values())):
         folders.move_into_place(spark, f"{waiting.path}/part={part}", f"{landing}/part-{part}")
         job.catch_up(landing)
-    return job.result()
+    return job
+
+
+def _in_parts(rows: DataFrame, arrival: Column) -> DataFrame:
+    """Give each `part` an equal share of the distinct arrival numbers. Rows that arrive together stay together."""
+    rows = rows.withColumn("arrival", arrival)
+    shares = [part / DELIVERIES for part in range(1, DELIVERIES)]
+    cuts = rows.select("arrival").distinct().agg(F.percentile_approx("arrival", shares)).first()[0] or []
+    return rows.withColumn("part", sum(((F.col("arrival") > cut).cast("int") for cut in cuts), F.lit(0)))

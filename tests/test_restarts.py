@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riverledger.functions.times import CADENCES, DAILY, HOURLY, MONTHLY
 from riverledger.jobs import publish
 from riverledger.operators import replica, series
-from riverledger.operators.store_checks import for_each_store
+from riverledger.operators.store_checks import stacked
 from riverledger.plans import update
 from riverledger.plans.catalog import plain_sql
 from riverledger.sources import folders
@@ -37,7 +37,7 @@ def test_a_stop_between_the_daily_and_the_hourly_append(spark, untidy_dir, work)
 
     update.append_routed_discharge(spark, untidy_dir, work.root)
 
-    appended = for_each_store({cadence: work.store(cadence).read() for cadence in (HOURLY, DAILY)}, lambda rows, _: rows)
+    appended = stacked({cadence: work.store(cadence).read() for cadence in (HOURLY, DAILY)})
     assert_matches_sql(appended, "append_routed_discharge", untidy_dir)
     assert not spark.read.parquet(f"{work.root}/reports/uneven_steps").where("store_name = 'daily'").isEmpty()
     written = files_in(work.stores.path)

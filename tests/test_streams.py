@@ -30,10 +30,8 @@ def replay_with_a_stop(job_type, inputs, root, arrival=None, **options):
         arrival = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(300))
     second_batch = stopping_at(job_type, "process", when=lambda _, __, batch_id: batch_id == 1, after=True)
     with second_batch, pytest.raises(StreamingQueryException):
-        replay(job_type(inputs, str(root), **options), inputs, arrival)
-    job = job_type(inputs, str(root), **options)
-    replay(job, inputs, arrival)
-    return job
+        replay(job_type, inputs, str(root), arrival, **options)
+    return replay(job_type, inputs, str(root), arrival, **options)
 
 
 @pytest.fixture
