@@ -56,7 +56,8 @@ def time_token(time: Column | str) -> Column:
 
 def token_time(token: str) -> Column:
     """The time that a snapshot token names; null unless it is twelve ASCII digits and a real time."""
-    fields = [F.substring(token, start, size).try_cast("int") for start, size in ((1, 4), (5, 2), (7, 2), (9, 2), (11, 2))]
+    places = (1, 4), (5, 2), (7, 2), (9, 2), (11, 2)
+    fields = [F.substring(token, start, size).try_cast("int") for start, size in places]
     return F.when(F.col(token).rlike(r"\A(?!0000)[0-9]{12}\z"), F.try_make_timestamp_ntz(*fields, F.lit(0)))
 
 

@@ -71,7 +71,9 @@ def backfill_daily(hourly: DataFrame, daily: SeriesStore) -> DataFrame:
     return absent
 
 
-def append_months(daily: SeriesStore, months: Sequence[date], by_month: SeriesStore, by_river: SeriesStore) -> DataFrame:
+def append_months(
+    daily: SeriesStore, months: Sequence[date], by_month: SeriesStore, by_river: SeriesStore
+) -> DataFrame:
     """Average `months` of the daily store, append them to both monthly layouts and return the means."""
     means = series.means_of_months(daily.read(min(months, default=None)), months)
     if months:

@@ -55,7 +55,9 @@ def annual_summary(monthly: DataFrame) -> DataFrame:
             F.expr("sum(q * seconds) / sum(seconds) AS mean_q"),
             F.max("q").alias("peak_q"),
         )
-        .selectExpr("river_id", "year(period) AS flow_year", "month_count", "volume_m3", "mean_q", "peak_q", "peak_month")
+        .selectExpr(
+            "river_id", "year(period) AS flow_year", "month_count", "volume_m3", "mean_q", "peak_q", "peak_month"
+        )
     )
 
 

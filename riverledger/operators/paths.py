@@ -29,6 +29,16 @@ def _extended(name: str, value: str) -> str:
     return f"if(next IS NULL, {name}, {value}) AS {name}"
 
 
+def _end_pass(table: DataFrame, covered: int) -> tuple[DataFrame, bool]:
+    """Write a pass's table, and tell whether every path that ends at all has ended.
+
+    If a longer path ended somewhere, its last `covered` nodes would be a path that has ended by now.
+    So cycles are told from long paths without following them any further.
+    """
+    written, seen = measuring(materialize, table, longest=F.expr("max(if(next IS NULL, length, 0))"))
+    return written, seen["longest"] != covered
+
+
 def follow(nodes: DataFrame, sums: Sequence[str] = ()) -> DataFrame:
     """Follow every node's path to its end.
 
@@ -39,7 +49,7 @@ def follow(nodes: DataFrame, sums: Sequence[str] = ()) -> DataFrame:
     table = nodes.selectExpr("node", "next", "node AS last", "1L AS length", *sums)
     covered = 1
     while True:
-        walkers = table
+        walkers = table.where("next IS NOT NULL")
         for _ in range(STRIDE - 1):
             walkers = _look_ahead(walkers, table, ["next", "last", "length", *sums]).selectExpr(
                 "node",
@@ -47,9 +57,8 @@ def follow(nodes: DataFrame, sums: Sequence[str] = ()) -> DataFrame:
                 *(_extended(name, f"{name} + ahead_{name}") for name in ("length", *sums)),
             )
         covered *= STRIDE
-        table, seen = measuring(materialize, walkers, longest=F.expr("max(if(next IS NULL, length, 0))"))
-        # A longer path that ends would have a part of exactly the covered length that has ended now.
-        if seen["longest"] != covered:
+        table, done = _end_pass(walkers.unionByName(table.where("next IS NULL")), covered)
+        if done:
             return table
 
 
@@ -65,7 +74,9 @@ def accumulate(nodes: DataFrame, sums: Sequence[str]) -> DataFrame:
         walkers = table.selectExpr("*", "array(node) AS stops")
         for _ in range(STRIDE - 1):
             walkers = _look_ahead(walkers, table, ["next"]).selectExpr(
-                "node", _extended("next", "ahead_next"), _extended("stops", "array_append(stops, next)"), "length", *sums
+                "node", _extended("next", "ahead_next"), _extended(
+                    "stops", "array_append(stops, next)"
+                ), "length", *sums
             )
         totals = (
             walkers.selectExpr("posexplode(stops) AS (stop, node)", "next", "length", *sums)
@@ -77,8 +88,8 @@ def accumulate(nodes: DataFrame, sums: Sequence[str]) -> DataFrame:
             )
         )
         covered *= STRIDE
-        table, seen = measuring(materialize, totals, longest=F.expr("max(if(next IS NULL, length, 0))"))
-        if seen["longest"] != covered:
+        table, done = _end_pass(totals, covered)
+        if done:
             return table.where("next IS NULL").select("node", *sums)
 
 

@@ -165,7 +165,9 @@ def handoff(runoff: DataFrame, high_water: datetime | None) -> DataFrame:
 
 def step_values(raw_runoff: DataFrame) -> DataFrame:
     """Per file and step, the counts of cells that are absent, null, NaN or negative."""
-    conditions = {"cell_count": "true", "null_count": "ro IS NULL", "nan_count": "isnan(ro)", "negative_count": "ro < 0"}
+    conditions = {
+        "cell_count": "true", "null_count": "ro IS NULL", "nan_count": "isnan(ro)", "negative_count": "ro < 0"
+    }
     cell_days = (
         strips.with_slots(raw_runoff, HOURLY, "valid_time")
         .groupBy("file_name", "cell_id", "period")

@@ -40,7 +40,9 @@ def with_slots(rows: DataFrame, cadence: Cadence, time: str = "step_time") -> Da
     return rows.withColumns({"period": cadence.period(time), "slot": cadence.slot(time)})
 
 
-def pack(rows: DataFrame, keys: Sequence[str], cadence: Cadence, time: str = "step_time", value: str = "q") -> DataFrame:
+def pack(
+    rows: DataFrame, keys: Sequence[str], cadence: Cadence, time: str = "step_time", value: str = "q"
+) -> DataFrame:
     """One strip per key and period. Rows of the same key and step must be copies of each other."""
     return (
         with_slots(rows, cadence, time)

@@ -57,7 +57,8 @@ def confluence_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upstream_drainage_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accumulate catchment area down the network, to get the whole area that drains through each river."""
-    return _drained_areas(Inputs(spark, data_dir)).withColumnsRenamed({"own": "own_area_m2", "total": "drained_area_m2"})
+    areas = _drained_areas(Inputs(spark, data_dir))
+    return areas.withColumnsRenamed({"own": "own_area_m2", "total": "drained_area_m2"})
 
 
 def steady_state_flow(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -41,8 +41,8 @@ def build_basin_thresholds(spark: SparkSession, data_dir: str, work_dir: str | N
 
     A threshold that is not above the one before it is lifted to 0.001 above that one.
     """
-    inputs = Inputs(spark, data_dir)
-    return products.build_thresholds(inputs["monthly_discharge"], inputs["basin_rivers"], Workspace.open(spark, work_dir))
+    inputs, work = Inputs(spark, data_dir), Workspace.open(spark, work_dir)
+    return products.build_thresholds(inputs["monthly_discharge"], inputs["basin_rivers"], work)
 
 
 def threshold_repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:

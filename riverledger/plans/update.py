@@ -91,13 +91,13 @@ def ingest_runoff(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 def _routing_run(inputs: Inputs, work: Workspace) -> route.RoutingRun:
     """Routing of all landed runoff from the saved state, with the regions read from their own folders."""
     high_water, _ = concurrently(
-        inputs.spark, lambda: series.last_step(inputs["hourly_discharge"]), lambda: prepare.install_regions(inputs, work)
+        inputs.spark, lambda: series.last_step(inputs["hourly_discharge"]), lambda: prepare.install_regions(
+            inputs, work
+        )
     )
     network, weights = work.region_network.read(), work.region_weights.read()
     state = states.starting_state(inputs["channel_states"], network, high_water)
-    run = route.RoutingRun(inputs["runoff_grid"], network, weights, state, high_water)
-    run.report(work)
-    return run
+    return route.RoutingRun(inputs["runoff_grid"], network, weights, state, high_water)
 
 
 def route_regions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -108,7 +108,7 @@ def route_regions(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     """
     work = Workspace.open(spark, work_dir)
     run = _routing_run(Inputs(spark, data_dir), work)
-    run.route_pending(work)
+    concurrently(spark, lambda: run.route_pending(work), lambda: run.report(work))
     return run.discharge(work).drop("file_name")
 
 
@@ -120,7 +120,7 @@ def resume_routing_after_stop(spark: SparkSession, data_dir: str, work_dir: str
     """
     work = Workspace.open(spark, work_dir)
     run = _routing_run(Inputs(spark, data_dir), work)
-    run.route_pending(work, through_vpu=run.median_region())
+    concurrently(spark, lambda: run.route_pending(work, through_vpu=run.median_region()), lambda: run.report(work))
     run.route_pending(work)
     return route.final_state_at(work, run.last_hour)
 

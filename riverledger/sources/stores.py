@@ -42,7 +42,8 @@ class SeriesStore:
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout, history: DataFrame | None = None):
-        schema = f"river_id bigint, step_time timestamp_ntz, q double, {layout.column} {layout.column_type}, load_id string"
+        folder_columns = f"{layout.column} {layout.column_type}, load_id string"
+        schema = f"river_id bigint, step_time timestamp_ntz, q double, {folder_columns}"
         self.table = Table(spark, path, schema, (layout.column, "load_id"), layout.order)
         self.layout = layout
         self.history = history

@@ -89,7 +89,7 @@ class Table:
         for folder, files in before.items():
             # Every write has its own file names, so a folder that still has the old ones got no row.
             if folders.children(self.spark, folder) == files:
-                self.read().drop(column).limit(0).write.mode("overwrite").parquet(folder)
+                no_rows(self.spark, self.schema).drop(column).write.mode("overwrite").parquet(folder)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Replace or add rows by key, rewriting only the partitions that change.

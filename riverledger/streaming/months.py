@@ -74,7 +74,8 @@ class RunningBasinStatus(_DailyFollower):
         untouched = [month for month in self.log.periods() if month not in touched]
         overtaken = [month for month in untouched[-1:] if month < touched[-1]]
         graded = status.grade(basins.sum_rivers(self.means({*touched, *overtaken}), self.pairs), self.limits)
-        self.basin_status.replace_partitions(graded.withColumn("provisional", F.col("month_start").isin(self.open_months())))
+        provisional = F.col("month_start").isin(self.open_months())
+        self.basin_status.replace_partitions(graded.withColumn("provisional", provisional))
 
     def result(self) -> DataFrame:
         return self.basin_status.read()

@@ -45,14 +45,16 @@ class RunoffAdmission(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         days = self.log.record(runoff.file_strips(batch, "latitude", "longitude"), batch_id)
-        packed = checkpoint(strips.merge(self.log.read(days), ["file_name", "cell_id", "latitude", "longitude"], HOURLY))
+        keys = ["file_name", "cell_id", "latitude", "longitude"]
+        packed = checkpoint(strips.merge(self.log.read(days), keys, HOURLY))
         verdicts = lookup(runoff.judge_days(packed, self.high_water))
         passed = verdicts.where("verdict = 'admitted'").selectExpr("file_name", "flow_date AS period")
         rows = runoff.runoff_rows(packed.join(passed, ["file_name", "period"]).hint("rebalance", "period"))
+        rows = rows.withColumn("flow_date", F.to_date("valid_time"))
         concurrently(
             self.spark,
             lambda: self.verdicts.replace_partitions(verdicts),
-            lambda: self.admitted.replace_dates(rows.withColumn("flow_date", F.to_date("valid_time")), days, rebalance=False),
+            lambda: self.admitted.replace_dates(rows, days, rebalance=False),
         )
 
     def result(self) -> DataFrame:

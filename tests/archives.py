@@ -135,7 +135,12 @@ def untidy(seed: int, high_water: datetime = datetime(2020, 3, 28, 23)) -> Table
     ]
     cells = list(range(500, 506))
     weights = [
-        (river, vpu, dice.choice([*cells, 999]), dice.choice((None, NAN)) if dice.random() < 0.1 else dice.uniform(1e5, 1e8))
+        (
+            river,
+            vpu,
+            dice.choice([*cells, 999]),
+            dice.choice((None, NAN)) if dice.random() < 0.1 else dice.uniform(1e5, 1e8),
+        )
         for river, vpu, *_ in network
         for _ in range(dice.randint(1, 3))
         if vpu != 5 and river != rivers[3]
@@ -173,7 +178,14 @@ def untidy(seed: int, high_water: datetime = datetime(2020, 3, 28, 23)) -> Table
     spans["part2.nc"] = (start, 48 - start.hour)
     spans["part3.nc"] = (day[0] - 5 * HOUR, 5)
     staged = [
-        (regions[river], f"Q_{name}", river, time, value(1.25, dirty.get(name, 0)), day[8] + (regions[river] + count) * HOUR)
+        (
+            regions[river],
+            f"Q_{name}",
+            river,
+            time,
+            value(1.25, dirty.get(name, 0)),
+            day[8] + (regions[river] + count) * HOUR,
+        )
         for name, (first, count) in spans.items()
         for time in hours(first, count)
         for river in rivers

@@ -87,7 +87,10 @@ class Routing:
         outlets = [river for river, below in downstream(rivers).items() if below is None]
 
         def storage(flows: dict[int, float]) -> float:
-            return sum(k * (x * sum(flows[r] for r in above[river]) + (1 - x) * flows[river]) for river, (k, x) in parameters.items())
+            return sum(
+                k * (x * sum(flows[r] for r in above[river]) + (1 - x) * flows[river])
+                for river, (k, x) in parameters.items()
+            )
 
         days = {}
         for time in self.hours:
@@ -96,7 +99,8 @@ class Routing:
             for river in order:
                 k, x = parameters[river]
                 d = 2 * k * (1 - x) + 3600
-                lateral = sum(self.depths[time].get(cell, 0) * area for cell, area in self.pieces.get((vpu, river), ())) / 3600
+                pieces = self.pieces.get((vpu, river), ())
+                lateral = sum(self.depths[time].get(cell, 0) * area for cell, area in pieces) / 3600
                 now, then = (sum(flows[r] for r in above[river]) + lateral for flows in (q, before))
                 q[river] = ((3600 - 2 * k * x) * now + (3600 + 2 * k * x) * then + (d - 7200) * before[river]) / d
                 self.flows.append((river, time, vpu, q[river]))
@@ -159,7 +163,10 @@ def pixels(blob: bytes | None) -> set[tuple[int, int]]:
     """The pixels in which a shape has any area, by cutting it to each pixel in exact decimal arithmetic."""
     covered = set()
     for polygon in polygons(blob) or []:
-        rings = [[((90 - Fraction(f"{y:.12f}")) * 20, (Fraction(f"{x:.12f}") + 180) * 20) for x, y in ring] for ring in polygon]
+        rings = [
+            [((90 - Fraction(f"{y:.12f}")) * 20, (Fraction(f"{x:.12f}") + 180) * 20) for x, y in ring]
+            for ring in polygon
+        ]
         for row in _spanned(rings[0], 0, 3600):
             bands = [_clip(ring, 0, row) for ring in rings]
             for col in _spanned(bands[0], 1, 7200):

@@ -35,7 +35,9 @@ def assert_same_rows(
     """Both hold the same rows. Tables must also agree in their column names and types."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     if isinstance(expected, list):
-        expected = pa.Table.from_pylist([dict(zip(actual.column_names, row, strict=True)) for row in expected], actual.schema)
+        expected = pa.Table.from_pylist(
+            [dict(zip(actual.column_names, row, strict=True)) for row in expected], actual.schema
+        )
     assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     actual, expected = _in_order(actual), _in_order(expected)

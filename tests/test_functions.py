@@ -14,7 +14,7 @@ def column(frame, expression):
 
 
 def test_natural_order(table):
-    ordered = ["", "2", "10", "Q", "Q0", "Q01", "Q1", "Q1a", "Q2.nc", "Q10.nc", "Q" + "9" * 30, "Q1" + "0" * 30, "Q.nc", "q1", "é"]
+    ordered = ["", *f"2 10 Q Q0 Q01 Q1 Q1a Q2.nc Q10.nc Q{10**30 - 1} Q{10**30} Q.nc q1 é".split()]
     shuffled = table("name string", [(name,) for name in sorted(ordered, reverse=True)])
     assert column(shuffled.orderBy(names.natural_key("name")), "name") == ordered
 
@@ -28,7 +28,8 @@ def test_file_names_correspond(table):
 def test_tokens_name_real_times_only(table):
     # The second of these times does not exist in the session's zone.
     real = {"202401312300": datetime(2024, 1, 31, 23), "202003080230": datetime(2020, 3, 8, 2, 30)}
-    unreal = ["202302290000", "202401312400", "202401312360", "20240131230", "202401312300\n", " 02401312300", "٢٠٢٤٠١٣١٢٣٠٠", ""]
+    impossible = ["202302290000", "202401312400", "202401312360"]
+    unreal = [*impossible, "20240131230", "202401312300\n", " 02401312300", "٢٠٢٤٠١٣١٢٣٠٠", ""]
     tokens = table("token string", [(token,) for token in [*real, *unreal]])
     assert column(tokens, times.token_time("token")) == [*real.values(), *[None] * len(unreal)]
     assert column(tokens, times.time_token(times.token_time("token")))[:2] == list(real)
@@ -51,7 +52,9 @@ def test_ties_go_up_and_a_missing_flow_is_driest(table):
 def test_threshold_repair(table):
     # Of 21 values, the 3rd, 6th, 16th and 19th are the four percentiles.
     records = {1: [0.0] * 21, 2: [1.0] * 3 + [1.0005] * 3 + [2.0] * 10 + [3.0] * 5, 3: [1e17] * 21}
-    rows = [(basin, datetime(1990 + n, 1, 1).date(), q) for basin, flows in records.items() for n, q in enumerate(flows)]
+    rows = [
+        (basin, datetime(1990 + n, 1, 1).date(), q) for basin, flows in records.items() for n, q in enumerate(flows)
+    ]
     limits = status.thresholds(table("basin_id bigint, month_start date, q double", rows))
     assert_same_rows(limits, [(1, 1, 0, 0.001, 0.002, 0.003), (2, 1, 1, 1.0005, 2, 3), (3, 1, *[1e17] * 4)])
     assert column(status.disordered(limits), "basin_id") == [3]

@@ -106,9 +106,12 @@ def test_cover_of_random_shapes(table):
     dice, blobs = random.Random(8), []
     for _ in range(25):
         lon, lat = dice.choice((-180, -33.3, 0, 179.9)), dice.choice((-90, 0.02, 61.7))
-        outer, hole, island = star(dice, lon, lat, 0.3, 0.6), star(dice, lon, lat, 0.08, 0.2), star(dice, lon + 0.4, lat, 0.01, 0.3)
+        outer, hole = star(dice, lon, lat, 0.3, 0.6), star(dice, lon, lat, 0.08, 0.2)
+        island = star(dice, lon + 0.4, lat, 0.01, 0.3)
         on_corners = [(round(x * 20) / 20, round(y * 20) / 20) for x, y in outer]
-        blobs += [polygon_wkb(on_corners), multi_wkb(polygon_wkb(outer[:1] + outer, hole, order=">"), polygon_wkb(island))]
+        blobs += [
+            polygon_wkb(on_corners), multi_wkb(polygon_wkb(outer[:1] + outer, hole, order=">"), polygon_wkb(island))
+        ]
     assert cover_of(table, blobs) == [sorted(brute_force.pixels(blob)) for blob in blobs]
 
 
@@ -117,7 +120,9 @@ def test_shape_descriptions(spark, data_dir, stored_shapes, tmp_path):
     for basin, _, blob in stored_shapes:
         polygons = brute_force.polygons(blob)
         if not polygons:
-            expected.append((basin, "absent" if blob is None else "unreadable" if polygons is None else "empty", *[None] * 8))
+            expected.append(
+                (basin, "absent" if blob is None else "unreadable" if polygons is None else "empty", *[None] * 8)
+            )
             continue
         lons, lats = zip(*(point for polygon in polygons for ring in polygon for point in ring))
         area = sum(brute_force.ring_area(outer) - sum(map(brute_force.ring_area, holes)) for outer, *holes in polygons)
@@ -148,10 +153,10 @@ def test_tile_inventory(spark, data_dir, canvas, query):
     tiles = defaultdict(list)
     for (month, row, col), (_, status) in canvas.items():
         tiles[f"{month:%Y-%m}", row // 512, col // 512].append(COLOURS[status])
-    expected = [
-        (name, row, col, len(colours), (16 if row == 7 else 512) * (32 if col == 14 else 512) - len(colours), *map(sum, zip(*colours)))
-        for (name, row, col), colours in tiles.items()
-    ]
+    expected = []
+    for (name, row, col), colours in tiles.items():
+        on_map = (16 if row == 7 else 512) * (32 if col == 14 else 512)
+        expected.append((name, row, col, len(colours), on_map - len(colours), *map(sum, zip(*colours))))
     assert_same_rows(query(spark, data_dir), expected)
 
 
@@ -189,7 +194,9 @@ def test_one_month_is_rewritten_alone_and_unpainted_pixels_read_as_zero(spark, t
 
     assert untouched and files_in(tmp_path / "map_tiles" / "map_name=2020-05") == untouched
     tiles = work.map_tiles.read()
-    points = table("month_start date, longitude double, latitude double", [(may, 0.5, 0.5), (june, 359.5, 0.5), (june, 2.0, 0.5)])
+    points = table(
+        "month_start date, longitude double, latitude double", [(may, 0.5, 0.5), (june, 359.5, 0.5), (june, 2.0, 0.5)]
+    )
     colours = maps.colours_at(tiles, points).select("longitude", "red", "green", "blue")
     assert_same_rows(colours, [(0.5, *COLOURS[1]), (359.5, *COLOURS[5]), (2.0, 0, 0, 0)])
     placement = tiles.select("origin_lon", "origin_lat", "resolution_deg", "crs", "nodata").distinct()

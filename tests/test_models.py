@@ -103,7 +103,9 @@ def test_regimes_are_tight_groups(spark, archive):
 
 @pytest.mark.parametrize("rivers", [0, 1, 3])
 def test_fewer_rivers_than_regimes(table, rivers):
-    monthly = table("monthly_discharge", [(river, time, 1.0) for river in range(rivers) for time in archives.months(2000, 2000)])
+    monthly = table(
+        "monthly_discharge", [(river, time, 1.0) for river in range(rivers) for time in archives.months(2000, 2000)]
+    )
     assert_same_rows(models.flow_regimes(monthly).select("centre_distance"), [(0.0,)] * rivers)
 
 
@@ -126,8 +128,12 @@ def assert_ranks(estimates, values, percents, error):
 )
 def test_quantile_estimates_are_close_in_rank(spark, request, folder, query, source, key, time, value, percents, error):
     data_dir = request.getfixturevalue(folder)
-    exact = f"SELECT {key}, {time}::DATE, list({value}) FROM ({plain_sql(source)}) WHERE {value} IS NOT NULL GROUP BY ALL"
-    groups = {(name, day): np.array(values) for name, day, values in map(dict.values, run_sql(exact, data_dir).to_pylist())}
+    exact = f"""
+        SELECT {key}, {time}::DATE, list({value})
+        FROM ({plain_sql(source)}) WHERE {value} IS NOT NULL GROUP BY ALL"""
+    groups = {
+        (name, day): np.array(values) for name, day, values in map(dict.values, run_sql(exact, data_dir).to_pylist())
+    }
     estimated = {(row[key], row["flow_date"]): row for row in query(spark, data_dir).toArrow().to_pylist()}
     assert estimated.keys() == groups.keys()
     for group, values in groups.items():
@@ -137,7 +143,10 @@ def test_quantile_estimates_are_close_in_rank(spark, request, folder, query, sou
 
 def test_quantile_sketches_merge_over_many_tasks(spark):
     hours = spark.range(0, 480_000, numPartitions=16).selectExpr(
-        "1 AS vpu", "id div 24 AS river_id", "make_timestamp_ntz(2020, 1, 1, id % 24, 0, 0) AS step_time", "double(hash(id)) AS q"
+        "1 AS vpu",
+        "id div 24 AS river_id",
+        "make_timestamp_ntz(2020, 1, 1, id % 24, 0, 0) AS step_time",
+        "double(hash(id)) AS q",
     )
     packed = strips.pack(hours, ["vpu", "river_id"], HOURLY).repartition(16)
     (estimates,) = sketches.daily_quantiles(packed, "vpu", (50, 90, 99), 0.0005).collect()

@@ -80,7 +80,9 @@ def test_seeding_goes_on_after_a_stop_and_spares_existing_stores(spark, table, u
 
     assert_same_rows(work.store(HOURLY).read(), [own_row])
     others = "store_name != 'hourly'"
-    assert_same_rows(seeded.where(others), run_sql(f"FROM ({plain_sql('seed_working_stores')}) WHERE {others}", untidy_dir))
+    assert_same_rows(
+        seeded.where(others), run_sql(f"FROM ({plain_sql('seed_working_stores')}) WHERE {others}", untidy_dir)
+    )
     assert work.store(DAILY).last_step() == datetime(2020, 3, 27)
     assert_same_rows(work.monthly_by_river().read(), work.store(MONTHLY).read())
 
@@ -100,7 +102,8 @@ def test_an_interrupted_publication_is_finished_and_then_nothing_is_sent(spark,
         WITH sent AS ({plain_sql("publish_stores")})
         SELECT {columns} FROM sent
         UNION ALL
-        SELECT {columns} FROM ({plain_sql("published_values")}) ANTI JOIN sent USING (store_name, river_id, step_time)"""
+        SELECT {columns} FROM ({plain_sql("published_values")})
+        ANTI JOIN sent USING (store_name, river_id, step_time)"""
     assert_same_rows(replica.published_values(copy.read()).drop("time_chunk"), run_sql(expected, untidy_dir))
     written = files_in(copy.path)
     update.publish_stores(spark, untidy_dir, work.root)

@@ -28,11 +28,15 @@ def expected_routing(data_dir):
 def routing_run(spark, data_dir, high_water=HIGH_WATER, **options):
     inputs = Inputs(spark, data_dir)
     state = states.starting_state(inputs["channel_states"], inputs["river_network"], high_water)
-    return route.RoutingRun(inputs["runoff_grid"], inputs["river_network"], inputs["grid_weights"], state, high_water, **options)
+    return route.RoutingRun(
+        inputs["runoff_grid"], inputs["river_network"], inputs["grid_weights"], state, high_water, **options
+    )
 
 
 def test_a_pulse_passes_a_confluence(table):
-    network = table("river_network", [(1, 1, 0, 3, 3600.0, 0.25), (2, 1, 1, 3, 3600.0, 0.25), (3, 1, 2, None, 3600.0, 0.25)])
+    network = table(
+        "river_network", [(1, 1, 0, 3, 3600.0, 0.25), (2, 1, 1, 3, 3600.0, 0.25), (3, 1, 2, None, 3600.0, 0.25)]
+    )
     weights = table("grid_weights", [(1, 1, 9, 36_000.0), (2, 1, 9, 18_000.0)])
     hours = archives.hours(datetime(2020, 3, 29), 72)
     landed = table("runoff_grid", [(9, time, 0.0, 0.0, float(time == hours[0]), "a") for time in hours])
@@ -41,8 +45,11 @@ def test_a_pulse_passes_a_confluence(table):
     span = routing.Span(HIGH_WATER, date(2020, 3, 31))
     flows = routing.route(routing.prepare_channels(network, weights), runoff.effective_strips(landed), state, span)
 
-    by_river = strips.unpack(flows, HOURLY).toPandas().pivot(index="river_id", columns="step_time", values="q").to_numpy()
-    np.testing.assert_allclose(by_river[:, :4], [[8, 1.6, 0.32, 0.064], [4, 0.8, 0.16, 0.032], [2.4, 8.16, 3.168, 0.9408]])
+    hourly = strips.unpack(flows, HOURLY).toPandas()
+    by_river = hourly.pivot(index="river_id", columns="step_time", values="q").to_numpy()
+    np.testing.assert_allclose(
+        by_river[:, :4], [[8, 1.6, 0.32, 0.064], [4, 0.8, 0.16, 0.032], [2.4, 8.16, 3.168, 0.9408]]
+    )
     assert by_river[2].sum() == pytest.approx(15)
 
 
@@ -77,7 +84,9 @@ def test_small_blocks_and_slabs_and_a_start_at_noon_change_nothing(spark, tmp_pa
 
     assert run.channels.plan.waves >= 3 and len(list(run.span.slabs(3))) >= 2
     expected = expected_routing(data_dir)
-    assert_same_rows(strips.unpack(flows, HOURLY).select("river_id", "step_time", "vpu", "q"), expected.flows, atol=1e-10)
+    assert_same_rows(
+        strips.unpack(flows, HOURLY).select("river_id", "step_time", "vpu", "q"), expected.flows, atol=1e-10
+    )
     assert_same_rows(routing.water_balance(flows, run.channels, run.cell_strips), expected.balances, atol=1e-6)
 
 
@@ -94,7 +103,7 @@ def test_runoff_that_starts_late_is_reported_and_not_routed(spark, tmp_path):
 
     assert update.route_regions(spark, data_dir, f"{tmp_path}/work").isEmpty()
     assert drainage.region_water_balance(spark, data_dir).isEmpty()
-    report = spark.read.parquet(f"{tmp_path}/work/reports/no_routable_runoff")
+    report = spark.read.parquet(f"{tmp_path}/work/reports/runoff_does_not_continue")
     assert_same_rows(report, [(HIGH_WATER, datetime(2020, 3, 29, 1), False)])
 
 
@@ -111,7 +120,8 @@ def test_a_restart_routes_only_regions_without_a_snapshot(spark, untidy_dir, tmp
     first = routing_run(spark, untidy_dir)
     first.route_pending(work, through_vpu=1)
     finished = files_in(tmp_path)
-    with stopping_at(Table, "replace_partitions", when=lambda table, *_: table == work.final_states), pytest.raises(Stop):
+    before_snapshots = stopping_at(Table, "replace_partitions", when=lambda table, *_: table == work.final_states)
+    with before_snapshots, pytest.raises(Stop):
         first.route_pending(work)
 
     second = routing_run(spark, untidy_dir)
@@ -152,8 +162,14 @@ def test_the_block_sweep_on_any_forest(seed, size, reach, skipped):
         for river, _, ordinal, below, k, x in network
         for d in [2 * k * (1 - x) + 3600]
     ]
-    rivers = archives.arrow("river_id bigint, vpu bigint, next_id bigint, c1 double, c2 double, c3 double, q double", reaches)
-    lateral = [(river, hours[24 * day].date(), depths[24 * day : 24 * day + 24]) for river, *_ in network[::2] for day in (0, 1)]
+    rivers = archives.arrow(
+        "river_id bigint, vpu bigint, next_id bigint, c1 double, c2 double, c3 double, q double", reaches
+    )
+    lateral = [
+        (river, hours[24 * day].date(), depths[24 * day : 24 * day + 24])
+        for river, *_ in network[::2]
+        for day in (0, 1)
+    ]
     inflow = archives.arrow("river_id bigint, period date, slots array<double>", lateral)
     routed = block.muskingum(block.with_depths(rivers), inflow, hours[skipped], 2).to_pylist()
 
@@ -163,4 +179,6 @@ def test_the_block_sweep_on_any_forest(seed, size, reach, skipped):
         for hour, q in enumerate(row["slots"])
         if q is not None
     ]
-    assert_same_rows(archives.arrow("river_id bigint, time timestamp_ntz, vpu bigint, q double", flows), expected.flows, 1e-10)
+    assert_same_rows(
+        archives.arrow("river_id bigint, time timestamp_ntz, vpu bigint, q double", flows), expected.flows, 1e-10
+    )

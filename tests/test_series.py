@@ -48,13 +48,17 @@ def test_a_river_list_too_long_to_broadcast_selects_the_same_rows(spark, untidy_
 
 def test_running_totals_carry_across_buckets_and_null_keys(table):
     dice = random.Random(1)
-    groups = {key: [(key, place, dice.randint(-5, 5)) for place in sorted(dice.sample(range(200), 60))] for key in (1, None)}
+    groups = {
+        key: [(key, place, dice.randint(-5, 5)) for place in sorted(dice.sample(range(200), 60))] for key in (1, None)
+    }
     rows = table("key int, place int, amount int", [row for rows in groups.values() for row in rows])
     totals = running.with_preceding(
         rows, "before", F.sum, F.col("amount"), keys=["key"], bucket=F.expr("place div 7"), order=["place"]
     )
     expected = [
-        (*row, before) for rows in groups.values() for row, before in zip(rows, [None, *accumulate(row[2] for row in rows)])
+        (*row, before) for rows in groups.values() for row, before in zip(
+            rows, [None, *accumulate(row[2] for row in rows)]
+        )
     ]
     assert_same_rows(totals, expected)
 
@@ -63,7 +67,9 @@ def test_ranks_span_many_ranges(spark, table):
     ids = sorted({-(2**63), 2**63 - 1, *random.Random(2).sample(range(10**6), 500)})
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     try:
-        ranked = running.rank_distinct(table("river_id bigint", [(river,) for river in ids * 2]), "river_id", "position")
+        ranked = running.rank_distinct(
+            table("river_id bigint", [(river,) for river in ids * 2]), "river_id", "position"
+        )
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert_same_rows(ranked, [(river, n) for n, river in enumerate(ids)])

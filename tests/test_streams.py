@@ -56,7 +56,11 @@ def deliver(tmp_path):
 @pytest.fixture
 def start(spark, tmp_path):
     """Create a job on the given static tables."""
-    return lambda job_type, **tables: job_type(Inputs(spark, archives.write(tables, tmp_path / "data")), f"{tmp_path}/job")
+
+    def create(job_type, **tables):
+        return job_type(Inputs(spark, archives.write(tables, tmp_path / "data")), f"{tmp_path}/job")
+
+    return create
 
 
 @pytest.mark.parametrize(
@@ -79,7 +83,8 @@ def test_runoff_admission_delivers_the_admitted_days(untidy, tmp_path):
     job = replay_with_a_stop(RunoffAdmission, untidy, tmp_path)
     assert_matches_sql(job.result(), "stream_ingest_runoff", untidy.folder)
     expected = f"""FROM (SELECT *, valid_time::DATE AS flow_date FROM ({plain_sql("runoff_values")}))
-        SEMI JOIN (FROM ({plain_sql("stream_ingest_runoff")}) WHERE verdict = 'admitted') USING (file_name, flow_date)"""
+        SEMI JOIN (FROM ({plain_sql("stream_ingest_runoff")}) WHERE verdict = 'admitted')
+        USING (file_name, flow_date)"""
     assert_same_rows(job.admitted.read(), run_sql(expected, untidy.folder))
 
 
@@ -149,7 +154,8 @@ def test_late_rows_join_and_split_spells(start, deliver):
     def flows(name, positions, q):
         return [(1, name, 1, time[n], 9.0 if n == 21 else q, START) for n in positions]
 
-    early, before, after = (1, time[2], time[2], 1, 2.0), (1, time[20], time[47], 28, 9.0), (1, time[49], time[71], 23, 2.0)
+    early = (1, time[2], time[2], 1, 2.0)
+    before, after = (1, time[20], time[47], 28, 9.0), (1, time[49], time[71], 23, 2.0)
     assert_same_rows(deliver(job, flows("b", [2, *range(20, 48), *range(49, 72)], 2.0)), [early, before, after])
     assert_same_rows(deliver(job, flows("b", [48], 3.0)), [early, (1, time[20], time[71], 52, 9.0)])
     assert_same_rows(deliver(job, flows("a", [48], 1.0)), [early, before, after])
@@ -162,7 +168,9 @@ def test_a_month_is_written_once_closed_and_again_for_late_rows(start, deliver):
     job, april = start(MonthlyClose, monthly_discharge=[]), date(2020, 4, 1)
     assert deliver(job, [(1, datetime(2020, 4, 29), 1.0)]).isEmpty()
     assert_same_rows(deliver(job, [(2, datetime(2020, 5, 3), 1.0)]), [(1, april, 1.0, 1)])
-    assert_same_rows(deliver(job, [(1, datetime(2020, 4, 2), 3.0), (1, datetime(2020, 4, 29), 1.0)]), [(1, april, 2.0, 2)])
+    assert_same_rows(
+        deliver(job, [(1, datetime(2020, 4, 2), 3.0), (1, datetime(2020, 4, 29), 1.0)]), [(1, april, 2.0, 2)]
+    )
 
 
 def test_a_later_month_makes_a_provisional_class_final(start, deliver):
