@@ -15,7 +15,7 @@ def _utc_time(text: str) -> datetime:
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
 
 
-_READERS: dict[type, Callable] = {int: int, date: date.fromisoformat, datetime: _utc_time}
+_READERS: dict[object, Callable] = {int: int, int | None: int, date: date.fromisoformat, datetime: _utc_time}
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -28,14 +28,20 @@ def judge_discharge(routed: DataFrame, hourly: DataFrame, high_water: datetime |
 
 
 def append_discharge(
-    routed: DataFrame, hourly: SeriesStore, daily: SeriesStore, high_water: datetime | None, work: Workspace
+    routed: DataFrame,
+    hourly: SeriesStore,
+    daily: SeriesStore,
+    high_water: datetime | None,
+    work: Workspace,
+    since: date | None = None,
 ) -> DataFrame:
     """Append the routed files that pass validation, and their daily means. Returns the rows added.
 
     `high_water` is the last stored hour before this append. Passing the same one again after a stop
-    also repairs an append that was cut off while its folders were being moved into place.
+    also repairs an append that was cut off while its folders were being moved into place. The files
+    must hold the rivers that the hourly store has, or that it has had from `since` on.
     """
-    verdicts, packed = judge_discharge(routed, hourly.read(), high_water)
+    verdicts, packed = judge_discharge(routed, hourly.read(since), high_water)
     names, _ = concurrently(
         work.spark,
         lambda: admission.admitted_names(verdicts),
@@ -49,9 +55,9 @@ def append_discharge(
     return store_checks.stacked(added)
 
 
-def verify_stores(hourly: SeriesStore, daily: SeriesStore, work: Workspace) -> None:
-    """Report breaks in the time axes and rivers with missing values."""
-    stores = {HOURLY: hourly.read(), DAILY: daily.read()}
+def verify_stores(hourly: SeriesStore, daily: SeriesStore, work: Workspace, since: date | None = None) -> None:
+    """Report breaks in the time axes and rivers with missing values, in the whole stores or from `since` on."""
+    stores = {HOURLY: hourly.read(since), DAILY: daily.read(since)}
     concurrently(
         work.spark,
         lambda: work.report("uneven_steps", store_checks.unbroken_runs(stores).where("skipped_steps IS NOT NULL")),

@@ -4,12 +4,14 @@ A published row holds one river's steps and values in one time chunk of one stor
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riverledger.execution import union_all
-from riverledger.functions.times import CADENCES, Cadence
+from riverledger.functions.quantiles import sorted_values
+from riverledger.functions.times import CADENCES, Cadence, instant, midnight
 from riverledger.operators import series, strips
 from riverledger.operators.store_checks import Stores, for_each_store
 
@@ -39,6 +41,18 @@ def published_values(published: DataFrame) -> DataFrame:
     )
 
 
+def steps_since(published: DataFrame, since: date | None) -> DataFrame:
+    """The published rows with only their steps from `since` on; all of them without `since`."""
+    if since is None:
+        return published
+    entries = F.arrays_zip("step_times", F.coalesce("q_values", F.array()).alias("q_values"))
+    return (
+        published.where(F.array_max("step_times") >= instant(since))
+        .withColumn("entries", F.filter(entries, lambda entry: entry["step_times"] >= instant(since)))
+        .select(*ROW_KEY, "entries.step_times", "entries.q_values")
+    )
+
+
 def compare_axes(stores: Stores, published: DataFrame) -> DataFrame:
     """Per store and axis (`time` or `river`), how the working store and its copy differ as sets."""
     # Nearly all rivers of a chunk have the same steps, so there are few distinct lists to unpack.
@@ -69,13 +83,13 @@ def compare_axes(stores: Stores, published: DataFrame) -> DataFrame:
     return compared.withColumn("ok", F.expr("only_local = 0 AND only_published = 0"))
 
 
-def changes_to_publish(stores: Stores, published: DataFrame) -> DataFrame:
-    """The working values that the copy lacks (`insert`) or holds differently (`update`).
+def differing_strips(stores: Stores, published: DataFrame) -> DataFrame:
+    """The strips of the working stores that have anything to send, next to the published `old_slots`.
 
-    Both sides are compared as strips, and only strips that differ are unpacked.
+    `present` leaves out archived steps, and `held` marks the steps that the copy has.
     """
 
-    def changes(rows: DataFrame, cadence: Cadence) -> DataFrame:
+    def compare(rows: DataFrame, cadence: Cadence) -> DataFrame:
         values = published_values(published.where(F.col("store_name") == cadence.name))
         copy = (
             strips.with_slots(values, cadence)
@@ -86,80 +100,86 @@ def changes_to_publish(stores: Stores, published: DataFrame) -> DataFrame:
                 strips.per_slot("max(q) FILTER (WHERE slot = {i})", cadence).alias("old_slots"),
             )
         )
-        differing = (
+        return (
             series.river_strips(rows, cadence)
             .join(copy, ["river_id", "period"], "left")
             .fillna(0, ["held", "archived"])
-            .withColumn("present", F.expr("present & ~archived"))
+            .selectExpr("river_id", "period", "present & ~archived AS present", "held", "slots", "old_slots")
             .where("present != 0 AND (present & ~held != 0 OR slots != old_slots)")
         )
-        return (
-            strips.unpack(differing, cadence)
-            .selectExpr(
-                "river_id",
-                "step_time",
-                "if(getbit(held, slot) = 1, 'update', 'insert') AS change_type",
-                "q",
-                "old_slots[slot] AS old_q",
-            )
-            .where("change_type = 'insert' OR q IS DISTINCT FROM old_q")
-        )
 
-    return for_each_store(stores, changes)
+    return for_each_store(stores, compare)
 
 
-def changed_chunks(published: DataFrame, changes: DataFrame) -> DataFrame:
-    """The published rows to write for `changes`: corrected rows for updates, rows of new chunks for inserts."""
-    entries = _corrected_entries(published, changes.where("change_type = 'update'")).unionByName(
-        _new_entries(published, changes.where("change_type = 'insert'"))
-    )
-    return (
-        entries.groupBy(ROW_KEY)
-        .agg(
-            F.expr("sort_array(collect_list(struct(entry, step_time, q))) AS entries"),
-            F.bool_or("changed").alias("changed"),
+def _by_store(differing: DataFrame) -> Stores:
+    return {c: differing.where(F.col("store_name") == c.name).drop("store_name") for c in CADENCES}
+
+
+def changed_values(differing: DataFrame) -> DataFrame:
+    """The single values of `differing_strips` that the copy lacks (`insert`) or holds differently (`update`)."""
+
+    def values(of_store: DataFrame, cadence: Cadence) -> DataFrame:
+        return strips.unpack(of_store, cadence).selectExpr(
+            "river_id",
+            "step_time",
+            "if(getbit(held, slot) = 1, 'update', 'insert') AS change_type",
+            "q",
+            "old_slots[slot] AS old_q",
         )
-        .where("changed")
-        .selectExpr(*ROW_KEY, "entries.step_time AS step_times", "entries.q AS q_values")
-    )
 
+    return for_each_store(_by_store(differing), values).where("change_type = 'insert' OR q IS DISTINCT FROM old_q")
 
-def _corrected_entries(published: DataFrame, updates: DataFrame) -> DataFrame:
-    """All entries of the chunks that an update may fall in, with the updates applied."""
-    spans = updates.groupBy("store_name", "river_id").agg(
-        F.min("step_time").alias("earliest"), F.max("step_time").alias("latest")
-    )
+
+def corrected_chunks(published: DataFrame, differing: DataFrame) -> DataFrame:
+    """The published rows that hold a value which has changed, with the new values in place."""
+    updates = changed_values(differing.withColumn("present", F.expr("present & held")).where("present != 0"))
+    earliest = updates.groupBy("store_name", "river_id").agg(F.min("step_time").alias("earliest"))
     candidates = (
         published.where(F.col("time_chunk") != ARCHIVED_CHUNK)
-        .join(spans, ["store_name", "river_id"])
-        .where("array_max(step_times) >= earliest AND array_min(step_times) <= latest")
+        .join(earliest, ["store_name", "river_id"])
+        .where("array_max(step_times) >= earliest")
     )
     corrections = updates.selectExpr("store_name", "river_id", "step_time", "q AS new_q", "true AS changed")
     return (
         unpack_chunks(candidates)
         .join(corrections, ["store_name", "river_id", "step_time"], "left")
-        .selectExpr(*ROW_KEY, "entry", "step_time", "if(changed, new_q, q) AS q", "changed")
+        .groupBy(ROW_KEY)
+        .agg(
+            sorted_values(F.expr("struct(entry, step_time, if(changed, new_q, q) AS q)")).alias("entries"),
+            F.bool_or("changed").alias("changed"),
+        )
+        .where("changed")
+        .selectExpr(*ROW_KEY, "entries.step_time AS step_times", "entries.q AS q_values")
     )
 
 
-def _new_entries(published: DataFrame, inserts: DataFrame) -> DataFrame:
-    """The inserted values, placed in chunks that are numbered on from each store's last one."""
-    step = F.coalesce(*(F.when(F.col("store_name") == c.name, c.number("step_time")) for c in CADENCES))
-    inserts = inserts.withColumn("step", step)
-    origins = (
+def new_chunks(published: DataFrame, differing: DataFrame) -> DataFrame:
+    """Rows for the steps that the copy lacks, in chunks that are numbered on from each store's last one."""
+
+    def as_lists(of_store: DataFrame, cadence: Cadence) -> DataFrame:
+        lacking = F.expr(f"filter(sequence(0, {cadence.width - 1}), i -> getbit(present & ~held, i) = 1)")
+        return of_store.withColumn("lacking", lacking).select(
+            "river_id",
+            cadence.number(midnight("period")).alias("step"),
+            # Periods are not split, so the last one to start in a chunk needs room to end there.
+            F.lit(CHUNK_STEPS - cadence.width + 1).alias("chunk_stride"),
+            F.transform("lacking", lambda slot: strips.slot_time(slot, cadence)).alias("step_times"),
+            F.expr("transform(lacking, slot -> slots[slot]) AS q_values"),
+        )
+
+    inserts = for_each_store(_by_store(differing.where("present & ~held != 0")), as_lists)
+    origin_per_store = (
         union_all([inserts.select("store_name", "step"), published.select("store_name", "time_chunk")])
         .where(F.col("store_name").isin([cadence.name for cadence in CADENCES]))
         .groupBy("store_name")
         .agg(F.min("step").alias("first_step"), F.expr(f"greatest(max(time_chunk), {ARCHIVED_CHUNK}) AS last_chunk"))
     )
-    return inserts.join(F.broadcast(origins), "store_name").selectExpr(
-        "store_name",
-        f"int(last_chunk + 1 + (step - first_step) div {CHUNK_STEPS}) AS time_chunk",
-        "river_id",
-        "step - first_step AS entry",
-        "step_time",
-        "q",
-        "true AS changed",
+    return (
+        inserts.join(F.broadcast(origin_per_store), "store_name")
+        .withColumn("time_chunk", F.expr("int(last_chunk + 1 + (step - first_step) div chunk_stride)"))
+        .groupBy(ROW_KEY)
+        .agg(sorted_values(F.struct("step", "step_times", "q_values")).alias("periods"))
+        .selectExpr(*ROW_KEY, "flatten(periods.step_times) AS step_times", "flatten(periods.q_values) AS q_values")
     )
 
 

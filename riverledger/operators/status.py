@@ -4,6 +4,8 @@
 therefore as many as there are years, however many rivers it has, and fit in an array.
 """
 
+from collections.abc import Sequence
+from datetime import date
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
@@ -91,6 +93,13 @@ def grade_history(flows: DataFrame) -> DataFrame:
     )
 
 
+def classes_by_month(graded: DataFrame, months: Sequence[date]) -> DataFrame:
+    """One row per graded basin, with its class in each of `months` as a column `class_YYYY_MM`."""
+    headings = [f"class_{month:%Y_%m}" for month in months]
+    headed = graded.withColumn("heading", F.date_format("month_start", "'class_'yyyy_MM"))
+    return headed.groupBy("basin_id").pivot("heading", headings).agg(F.max("status_class"))
+
+
 def dry_spells(graded: DataFrame) -> DataFrame:
     """Each basin's unbroken runs of months below normal."""
     rank = F.row_number().over(Window.partitionBy("basin_id").orderBy("month_start"))

@@ -14,39 +14,56 @@ DEFAULT_AS_OF = datetime(2020, 6, 26, 12)
 
 
 def region_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that every region has the parameters, weights and starting state that routing needs."""
+    """Tell for each region whether routing has all it needs: rivers, parameters, weights and starting flows."""
     inputs = Inputs(spark, data_dir)
     high_water = series.last_step(inputs["hourly_discharge"])
     return states.check_regions(inputs["river_network"], inputs["grid_weights"], inputs["channel_states"], high_water)
 
 
 def state_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each region's local and published snapshot at the last stored hour with its rivers and each other."""
+    """Compare each region's local and published snapshot at the last stored hour with its rivers and each other.
+
+    `stray_values` are at positions where the region has no river, as when it has been retired.
+    """
     inputs = Inputs(spark, data_dir)
     network, high_water = inputs["river_network"], series.last_step(inputs["hourly_discharge"])
     return states.snapshot_coverage(states.snapshots_at(inputs["channel_states"], network, high_water), network)
 
 
 def weight_table_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each river's grid weights against the network and the runoff cells."""
+    """Show where the weight table would lose water or feed rivers that don't exist.
+
+    Each river gets its catchment area, the part of it in cells without runoff, and its first fault as
+    `verdict`.
+    """
     inputs = Inputs(spark, data_dir)
     return inflow.check_weights(inputs["grid_weights"], inputs["river_network"], inputs["runoff_grid"])
 
 
 def basin_link_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each basin's rivers, history and outline, to explain why it would be missing from a map."""
+    """Explain holes in the status map: per basin, its rivers, its months of baseline history and its outline.
+
+    `unknown_rivers` have no monthly flow at all, and `shared_rivers` are listed by another basin too.
+    """
     inputs = Inputs(spark, data_dir)
     return basins.check_links(inputs["basin_rivers"], inputs["basin_shapes"], inputs["monthly_discharge"])
 
 
 def runoff_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each runoff file covers, and what is left once an unfinished last day is cut."""
+    """Take stock of the runoff files: their hours, their repeated rows and whether they landed out of turn.
+
+    A last day that stops before 23:00 is cut, which leaves a file `whole`, `trimmed` or `dropped`, unless
+    it was `empty` to begin with.
+    """
     inputs = Inputs(spark, data_dir)
     return runoff.file_report(inputs["runoff_grid"], inputs["runoff_files"])
 
 
 def runoff_continuity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that the stored hours and the landed runoff form one hourly axis without gap or overlap."""
+    """Lay the stored hours and the landed runoff end to end, and flag every gap and overlap.
+
+    A step is `ok` if exactly one source has it and it comes an hour after the step before.
+    """
     inputs = Inputs(spark, data_dir)
     return runoff.joint_timeline(inputs["runoff_grid"], inputs["hourly_discharge"])
 
@@ -65,31 +82,44 @@ def runoff_admission_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def runoff_value_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the absent cells and the null, NaN and negative depths in every hour of every runoff file."""
+    """Count, per runoff file and hour, the cells that are absent, null, NaN or negative.
+
+    A cell is absent if its file has it at another hour. Negative depths are counted but are no fault.
+    """
     return runoff.step_values(Inputs(spark, data_dir).raw("runoff_grid"))
 
 
 def approx_runoff_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each file's daily distribution of runoff depth, to catch wrong units and extreme values."""
+    """Sketch each runoff file's depths per day, in which wrong units or wild values stand out.
+
+    The count and the maximum are exact; the percentiles are right to within 0.05% in rank.
+    """
     packed = runoff.file_strips(Inputs(spark, data_dir)["runoff_grid"])
     quantiles = sketches.daily_quantiles(packed, "file_name", (50, 90, 99), rank_error=0.0005)
     return quantiles.withColumnRenamed("maximum", "max_ro")
 
 
 def staged_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that every region has delivered every routed file in full, and how late it did."""
+    """Tell for every routed file and region whether the delivery is `complete`, `uneven` or `absent`.
+
+    A region owes a value for each of its rivers at each of the file's steps. `delay_s` runs from the file's
+    first row anywhere to its last row in this region.
+    """
     inputs = Inputs(spark, data_dir)
     return staged.region_coverage(inputs["staged_discharge"], inputs["river_network"])
 
 
 def staged_overlap_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the routed files with hours that are stored already or that another file holds too."""
+    """Count each routed file's steps that the hourly store or another file has too; these would be stored twice."""
     inputs = Inputs(spark, data_dir)
     return staged.file_overlaps(inputs["staged_discharge"], inputs["hourly_discharge"])
 
 
 def staged_river_set_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the rivers by which each routed file differs from the hourly store."""
+    """Name the stored rivers that a routed file lacks and the rivers in it that the store doesn't know.
+
+    Ids are compared, so a swapped river shows even though the counts agree.
+    """
     inputs = Inputs(spark, data_dir)
     return staged.river_differences(inputs["staged_discharge"], inputs["hourly_discharge"])
 
@@ -103,12 +133,18 @@ def staged_admission_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staged_file_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every region's routed files in the order of processing, with the hours that each covers."""
+    """Number all regions' routed files as they are processed: by natural name order, then by region.
+
+    Each comes with its path, the runoff file behind it, and its first and last hour.
+    """
     return staged.processing_order(Inputs(spark, data_dir)["staged_discharge"])
 
 
 def approx_region_flow_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each region's daily distribution of routed flow, to spot implausible output before it is appended."""
+    """Sketch each region's routed flows per day, as a plausibility check before they are appended.
+
+    Where files overlap, the least name counts. The percentiles are right to within 0.2% in rank.
+    """
     packed = staged.effective_strips(Inputs(spark, data_dir)["staged_discharge"])
     return sketches.daily_quantiles(packed, "vpu", (10, 25, 75, 90), rank_error=0.002).drop("maximum")
 
@@ -116,47 +152,59 @@ def approx_region_flow_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def store_extents(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, lag_days: int = runoff.LAG_DAYS
 ) -> DataFrame:
-    """Report each store's time range and size, and whether its last step is still within the lag."""
+    """Measure each store: its first and last step, and its steps, rivers and values.
+
+    `is_dense` means that every river has every step, and `within_lag` that it is too early for an update.
+    """
     return store_checks.extents(Inputs(spark, data_dir).stores(), as_of, lag_days)
 
 
 def approx_store_river_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many rivers each store covers per year, and how many had missing values or ran dry."""
+    """Sketch, per store and year, how many rivers there are, how many miss a value and how many ran dry.
+
+    It takes one pass and shuffles only sketches. The estimates are exact up to 16,384 rivers.
+    """
     return sketches.yearly_river_counts(Inputs(spark, data_dir).stores())
 
 
 def discharge_value_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find every river with missing values, absent steps or repeated rows in any store."""
+    """List the rivers of each store that miss values, repeat rows, or lack steps that other rivers have."""
     return store_checks.faulty_rivers(Inputs(spark, data_dir).stores())
 
 
 def store_cadence_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each store's unbroken runs of steps; an evenly spaced store has exactly one."""
+    """Break each store's time axis into runs of consecutive steps; more than one run means a hole."""
     return store_checks.unbroken_runs(Inputs(spark, data_dir).stores())
 
 
 def river_gap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stretches in which a river lacks usable discharge, so that they can be computed again."""
+    """Find the holes in each river's series, with the values on either side, for recomputing or filling them.
+
+    It makes no difference whether a step has no row or a row without a value.
+    """
     return store_checks.for_each_store(Inputs(spark, data_dir).stores(), store_checks.gap_ranges)
 
 
 def store_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stored daily and monthly means that differ by over 1% from the finer store they came from."""
+    """Recompute daily and monthly means from the finer store, and list the stored ones that are off.
+
+    Only whole days and months are compared. Off is by more than 1%, or having a value on one side only.
+    """
     return store_checks.inconsistent_means(Inputs(spark, data_dir).stores())
 
 
 def month_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which months of the daily store are still open, already averaged or due for averaging."""
+    """Say of each month in the daily store whether it is `stored` as a mean, still `open`, or `due`."""
     inputs = Inputs(spark, data_dir)
     return series.month_readiness(inputs["daily_discharge"], inputs["monthly_discharge"])
 
 
 def hourly_step_slice(spark: SparkSession, data_dir: str, start: int = 24, stop: int = -1) -> DataFrame:
-    """Select steps of the hourly store by position on its time axis; by default all but the first 24 and the last."""
+    """Cut the hourly store like a Python slice of its time axis; by default without the first 24 steps and the last."""
     return series.slice_steps(Inputs(spark, data_dir)["hourly_discharge"], HOURLY, start, stop)
 
 
 def replica_axis_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that every working store has the same steps and rivers as its published copy."""
+    """Compare each working store with its published copy as a set of steps and as a set of rivers."""
     inputs = Inputs(spark, data_dir)
     return replica.compare_axes(inputs.stores(), inputs["published_series"])

@@ -18,17 +18,27 @@ def _numbered_rivers(inputs: Inputs) -> DataFrame:
 
 
 def network_link_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the broken links in the river network, and the rivers on or above a cycle."""
+    """Class each river's link and the path below it, since only regions without a cycle can be routed.
+
+    A link is `inside` the region, an `outlet`, `unknown` or to an `other_region`. A path `drains`, or the
+    river is `on_cycle` or `above_cycle`.
+    """
     return network.check_links(Inputs(spark, data_dir)["river_network"])
 
 
 def river_outlets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace every river to its outlet, giving the drainage trees and the travel time to the mouth."""
+    """Follow every river to the outlet of its drainage tree, counting the links and the travel time.
+
+    The time includes both ends, and is null if a river on the way has none.
+    """
     return network.trace_outlets(Inputs(spark, data_dir)["river_network"])
 
 
 def river_stream_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every river its level in the routing order, its Strahler order and its number of headwaters."""
+    """Give every river its routing level, its Strahler order and its number of headwaters.
+
+    The level is the length of the longest path down to the river, so tributaries always have a lower one.
+    """
     return blocks.stream_orders(blocks.plan_blocks(Inputs(spark, data_dir)["river_network"]))
 
 
@@ -56,13 +66,16 @@ def confluence_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upstream_drainage_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accumulate catchment area down the network, to get the whole area that drains through each river."""
+    """Give every river the area of its own catchment, and that of all the rivers that drain through it."""
     areas = _drained_areas(Inputs(spark, data_dir))
     return areas.withColumnsRenamed({"own": "own_area_m2", "total": "drained_area_m2"})
 
 
 def steady_state_flow(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Compute and write the flow that each river would settle at under mean runoff: a state for a cold start."""
+    """Make a starting state for regions that have none: the flows if every cell always had its mean runoff.
+
+    A river then carries its own inflow plus that of everything upstream. The state is written by region.
+    """
     inputs, work = Inputs(spark, data_dir), Workspace.open(spark, work_dir)
     lateral = inflow.mean_inflow(runoff.effective_strips(inputs["runoff_grid"]), inputs["grid_weights"])
     flows = network.accumulate_downstream(inputs["river_network"], lateral, "inflow_m3s")
@@ -71,7 +84,11 @@ def steady_state_flow(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def region_water_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show that routing conserves water: per region and day, inflow is outflow plus the change in storage."""
+    """Account for the routed water per region and day: what came in, what left and what the channels held.
+
+    Storage at the start plus inflow equals storage at the end plus outflow; anything else is a fault in
+    routing.
+    """
     inputs = Inputs(spark, data_dir)
     rivers, high_water = inputs["river_network"], series.last_step(inputs["hourly_discharge"])
     state = states.starting_state(inputs["channel_states"], rivers, high_water)
@@ -79,13 +96,16 @@ def region_water_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nested_basin_rivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the rivers that a basin's sum counts twice, because it also lists a river further downstream."""
+    """Find double counting in basin flows: listed rivers that drain through another river of the same basin.
+
+    Each comes with the nearest such river and the number of links to it.
+    """
     inputs = Inputs(spark, data_dir)
     return network.nested_rivers(inputs["basin_rivers"], _numbered_rivers(inputs))
 
 
 def basin_contributing_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure all the rivers and land upstream that feed each basin's flow, counting each once."""
+    """Size up what really feeds each basin: its listed rivers and everything upstream of them, each once."""
     inputs = Inputs(spark, data_dir)
     numbered, drained = concurrently(spark, lambda: _numbered_rivers(inputs), lambda: _drained_areas(inputs))
     return network.contributing_areas(inputs["basin_rivers"], numbered, drained)

@@ -12,78 +12,113 @@ FIRST_FORECAST = date(2015, 1, 1)
 
 
 def catchment_inflow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn gridded runoff depth into hourly inflow per river. Where files overlap, the greatest name counts."""
+    """Give each river's hourly inflow in m3/s: runoff depth times catchment area, summed over its cells.
+
+    Where files overlap, the greatest name counts. `skipped_weights` are the weight rows that lacked a depth
+    or an area in that hour.
+    """
     inputs = Inputs(spark, data_dir)
     return inflow.hourly_inflow(runoff.effective_strips(inputs["runoff_grid"]), inputs["grid_weights"])
 
 
 def basin_daily_runoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum the daily runoff volume and mean depth over the catchments of each basin's rivers, ahead of routing."""
+    """Preview each basin's water before it is routed: the daily volume and mean depth on its rivers' catchments."""
     inputs = Inputs(spark, data_dir)
     cell_strips = runoff.effective_strips(inputs["runoff_grid"])
     return inflow.basin_runoff(cell_strips, inputs["grid_weights"], basins.listings(inputs["basin_rivers"]))
 
 
 def staged_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce each routed file, over all regions, to daily means per river."""
+    """Average each routed file to days, per river, with the number of hours that had a row and a value."""
     packed = staged.file_strips(Inputs(spark, data_dir)["staged_discharge"])
     return series.daily_means(packed, ["file_name", "river_id"])
 
 
 def largest_flood_peaks(spark: SparkSession, data_dir: str, per_region: int = 10) -> DataFrame:
-    """Rank, per region, the rivers whose newly routed peak is highest relative to their long-term mean."""
+    """Pick out each region's worst floods in the staged discharge, by peak over the river's baseline mean.
+
+    Where files overlap, the least name counts. Rivers whose mean is not above 0 are not ranked.
+    """
     inputs = Inputs(spark, data_dir)
     packed = staged.effective_strips(inputs["staged_discharge"])
     return flow_statistics.flood_peaks(packed, inputs["monthly_discharge"], per_region)
 
 
 def monthly_flow_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Express every monthly flow relative to its river's normal for that calendar month."""
+    """Put every monthly flow in context: as a percentage of normal and as a z-score for its calendar month.
+
+    Normal is the river's mean over 1990 through 2019. A baseline that never varies gives no z-score.
+    """
     return flow_statistics.anomalies(Inputs(spark, data_dir)["monthly_discharge"])
 
 
 def annual_flow_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll the monthly store up to each river's yearly volume, mean flow and peak month."""
+    """Sum up each river's years: volume, mean flow weighted by month length, and the month of the peak.
+
+    Only months with a value count, and `month_count` says how many these were.
+    """
     return flow_statistics.annual_summary(Inputs(spark, data_dir)["monthly_discharge"])
 
 
 def outlet_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum the water that leaves each region through its outlets in every stored month."""
+    """Give each region's monthly export of water, as the flow and volume through its outlets.
+
+    `silent_outlets` had no value that month, so the total understates by their share.
+    """
     inputs = Inputs(spark, data_dir)
     return flow_statistics.outlet_volumes(inputs["monthly_discharge"], network.outlets(inputs["river_network"]))
 
 
 def flow_duration_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each river the daily flows that are exceeded on 5, 10, 25, 50, 75, 90 and 95 percent of the days."""
+    """Describe each river by the daily flows that it exceeds 5, 10, 25, 50, 75, 90 and 95 percent of the time."""
     return flow_statistics.duration_curves(Inputs(spark, data_dir)["daily_discharge"])
 
 
 def seven_day_low_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each river's lowest seven-day mean flow per year, the usual measure of low water."""
+    """Give each river's driest week per year: the least mean over seven consecutive days that all have a value.
+
+    A week belongs to the year in which it ends.
+    """
     return flow_statistics.low_flows(Inputs(spark, data_dir)["daily_discharge"])
 
 
 def fit_flow_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit Sen's slope to each river's yearly mean flow, to show where the baseline is drifting."""
+    """Test each river's yearly mean flow for drift, by Sen's slope and the Mann-Kendall statistic.
+
+    Only years with all twelve months count, and a river needs ten of them.
+    """
     return flow_statistics.trends(Inputs(spark, data_dir)["monthly_discharge"])
 
 
 def fit_return_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a Gumbel distribution to each river's yearly peaks, giving the flows expected once in 2 to 100 years."""
+    """Estimate the monthly flows that a river reaches once in 2, 5, 10, 25, 50 and 100 years.
+
+    A Gumbel distribution is fitted to the peaks of the years with all twelve months; a river needs ten of
+    them.
+    """
     return flow_statistics.return_levels(Inputs(spark, data_dir)["monthly_discharge"])
 
 
 def forecast_monthly_flow(spark: SparkSession, data_dir: str, first_forecast: date = FIRST_FORECAST) -> DataFrame:
-    """Predict each river's mean flow one month ahead, next to its seasonal normal and the flow that came."""
+    """Forecast each river's next month from its last one, next to the seasonal normal and the flow that came.
+
+    The model is fitted on the months before `first_forecast`. Negative flows are not used.
+    """
     return models.forecast_flows(Inputs(spark, data_dir)["monthly_discharge"], first_forecast)
 
 
 def dry_month_outlook(spark: SparkSession, data_dir: str, first_forecast: date = FIRST_FORECAST) -> DataFrame:
-    """Give each basin's probability that its next month will be below normal, next to whether it was."""
+    """Forecast the chance that a basin's next month is in its driest quarter, next to whether it was.
+
+    The model is fitted on the months before `first_forecast`.
+    """
     inputs = Inputs(spark, data_dir)
     return models.dry_outlook(basins.monthly_flows(inputs["monthly_discharge"], inputs["basin_rivers"]), first_forecast)
 
 
 def cluster_flow_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the rivers into five regimes by the shape of their average year, whatever their size."""
+    """Sort the rivers into five regimes by when in the year their water comes.
+
+    Rivers are compared by each calendar month's share of their baseline flow, so their size plays no part.
+    """
     return models.flow_regimes(Inputs(spark, data_dir)["monthly_discharge"])

@@ -25,24 +25,34 @@ def _written_tiles(data_dir: str, work: Workspace) -> DataFrame:
 
 
 def decode_basin_shapes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Decode the basins' outlines and describe each, setting aside those that cannot be read."""
+    """Read the basins' outlines, and give each one's parts, points, bounds and area in square degrees.
+
+    An outline is `ok`, `absent`, `empty` or `unreadable`. Unreadable ones are set aside and fail nothing.
+    """
     stored = Inputs(spark, data_dir)["basin_shapes"]
     return shapes.describe(products.decode_outlines(stored, Workspace.open(spark, work_dir)))
 
 
 def basin_pixel_cover(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Find every map pixel that shares any area with each basin, and which basin lies on top there."""
+    """Rasterize the outlines: a row per basin and map pixel that share any area, however little.
+
+    Touching a pixel's border is not enough. `on_top` marks the basin with the greatest draw order on each
+    pixel.
+    """
     stored = Inputs(spark, data_dir)["basin_shapes"]
     return maps.with_top_basin(products.build_pixel_cover(stored, Workspace.open(spark, work_dir))).drop("draw_order")
 
 
 def paint_status_maps(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Paint each new month's basin classes on the global grid, and return the painted pixels of the stored maps."""
+    """Make the status map of each month that is due, and return its painted pixels as stored.
+
+    Where graded basins overlap, the greatest draw order and then the greatest id gives the colour.
+    """
     return maps.unpack_tiles(_written_tiles(data_dir, Workspace.open(spark, work_dir)))
 
 
 def status_map_tiles(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store each new month's map in tiles of 512 by 512 pixels, and list what every tile holds."""
+    """Make the status maps, and take stock of their tiles of 512 by 512 pixels: pixel counts and band sums."""
     return maps.tile_inventory(_written_tiles(data_dir, Workspace.open(spark, work_dir)))
 
 
@@ -58,10 +68,13 @@ def publish_status_maps(
 
 
 def status_map_overviews(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Build the new months' maps at a half, a quarter and an eighth of the resolution, by majority of pixels."""
+    """Shrink the status maps by factors of 2, 4 and 8, for zoomed-out views.
+
+    A block takes the class of most of its painted pixels at full resolution, and the drier one on a tie.
+    """
     return maps.overviews(maps.paint(*_graded_and_cover(data_dir, Workspace.open(spark, work_dir))))
 
 
 def status_area_shares(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Report how much of the mapped land was in each status class in each new month."""
+    """Weigh the status maps by area: the square kilometres in each class, and their share of the month's map."""
     return maps.area_shares(maps.paint(*_graded_and_cover(data_dir, Workspace.open(spark, work_dir))))

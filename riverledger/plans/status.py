@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riverledger.execution import concurrently
+from riverledger.execution import checkpoint, concurrently
 from riverledger.functions.times import MONTHLY
 from riverledger.jobs import products
 from riverledger.operators import basins, series, status
@@ -16,7 +16,10 @@ def _new_month_means(inputs: Inputs) -> DataFrame:
 
 
 def baseline_river_extract(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Extract the baseline years of monthly flow for the rivers that belong to a basin; report those not stored."""
+    """Pull out what thresholds are made from: the monthly flows of 1990 through 2019 of all rivers in a basin.
+
+    Listed rivers that the store lacks are reported.
+    """
     inputs = Inputs(spark, data_dir)
     monthly, pairs = inputs["monthly_discharge"], inputs["basin_rivers"]
     Workspace.open(spark, work_dir).report("listed_rivers_not_stored", series.unknown_rivers(monthly, pairs))
@@ -25,35 +28,44 @@ def baseline_river_extract(spark: SparkSession, data_dir: str, work_dir: str | N
 
 
 def basin_monthly_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum the monthly flow of each basin's rivers over the whole stored history."""
+    """Add up each basin's rivers for every stored month.
+
+    A river counts as often as it is listed. Missing values add 0, and `missing_count` says how many there
+    were.
+    """
     inputs = Inputs(spark, data_dir)
     return basins.monthly_flows_with_counts(inputs["monthly_discharge"], inputs["basin_rivers"])
 
 
 def basin_flow_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay out the basins' flows with a row per year and a column per month."""
+    """Give the basins' flows as a calendar: a row per basin and year, with the columns `q_01` to `q_12`."""
     inputs = Inputs(spark, data_dir)
     return basins.flows_by_year(inputs["monthly_discharge"], inputs["basin_rivers"])
 
 
 def build_basin_thresholds(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Compute and write each basin's 10th, 25th, 75th and 90th percentile of flow per calendar month.
+    """Set the limits between the status classes: each basin's percentiles of flow per calendar month.
 
-    A threshold that is not above the one before it is lifted to 0.001 above that one.
+    They are the exact 10th, 25th, 75th and 90th over the baseline years. One that is not above the one
+    before it is lifted to 0.001 above that one. The thresholds table is overwritten.
     """
     inputs, work = Inputs(spark, data_dir), Workspace.open(spark, work_dir)
     return products.build_thresholds(inputs["monthly_discharge"], inputs["basin_rivers"], work)
 
 
 def threshold_repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the basins and calendar months whose percentiles did not increase and had to be lifted."""
+    """Show the thresholds that had to be lifted, before and after. Their classes say little about the weather."""
     inputs = Inputs(spark, data_dir)
     baseline = series.slice_days(inputs["monthly_discharge"])
     return status.repaired_thresholds(basins.monthly_flows(baseline, inputs["basin_rivers"]))
 
 
 def grade_new_months(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Grade every basin from 1 (driest) to 5 (wettest) in the complete months that the monthly store lacks."""
+    """Give every basin its class, from 1 (driest) to 5 (wettest), in the months that are due.
+
+    The class is one more than the number of thresholds that the basin's flow reaches, so a tie goes up.
+    Basins without thresholds for the calendar month are left out.
+    """
     inputs, work = Inputs(spark, data_dir), Workspace.open(spark, work_dir)
     means, _ = concurrently(
         spark, lambda: _new_month_means(inputs), lambda: build_basin_thresholds(spark, data_dir, work.root)
@@ -61,23 +73,32 @@ def grade_new_months(spark: SparkSession, data_dir: str, work_dir: str | None =
     return products.grade_basins(means, inputs["basin_rivers"], work)
 
 
+def new_month_status_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Lay out the new months' classes with a row per basin and a column per month, as attributes for outlines."""
+    graded = checkpoint(grade_new_months(spark, data_dir, work_dir))
+    return status.classes_by_month(graded, series.distinct_values(graded, "month_start"))
+
+
 def river_status_new_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grade every single river in the newly completed months, on the scale used for basins."""
+    """Class single rivers as basins are classed, in the months that are due. A river without a value gets 1."""
     inputs = Inputs(spark, data_dir)
     return status.grade(_new_month_means(inputs), status.river_thresholds(inputs["monthly_discharge"]), "river_id")
 
 
 def basin_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grade every basin from 1 (driest) to 5 (wettest) in every stored month."""
+    """Give every basin its class, from 1 (driest) to 5 (wettest), in each month of the monthly store."""
     inputs = Inputs(spark, data_dir)
     return status.grade_history(basins.monthly_flows(inputs["monthly_discharge"], inputs["basin_rivers"]))
 
 
 def basin_dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each basin's droughts: unbroken runs of months in class 1 or 2."""
+    """Turn the status history into droughts: runs of consecutive months in class 1 or 2.
+
+    A month without a class ends a run. `severe_months` are those in class 1.
+    """
     return status.dry_spells(basin_status_history(spark, data_dir))
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, month by month, how many basins moved from each status class to each other."""
+    """Tabulate for each month how the basins' classes changed since the month before, staying put included."""
     return status.transitions(basin_status_history(spark, data_dir))

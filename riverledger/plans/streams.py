@@ -25,40 +25,61 @@ def _replayed(
 
 
 def stream_ingest_runoff(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Watch runoff land, and admit each file's days once they are whole and free of missing depths."""
+    """Judge arriving runoff day by day and file by file, and pass on the days that are fit to route.
+
+    A day is `stored` already, `unfinished`, has `missing_values` or is `admitted`.
+    """
     return _replayed(RunoffAdmission, HOURLY.number("valid_time"), spark, data_dir, work_dir)
 
 
 def stream_catchment_inflow(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Keep each river's daily inflow volume up to date while runoff arrives."""
+    """Maintain each river's inflow volume per day from arriving runoff.
+
+    Where files overlap, the greatest name counts, whichever comes first.
+    """
     return _replayed(DailyInflow, HOURLY.number("valid_time"), spark, data_dir, work_dir)
 
 
 def stream_route_flow(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Route runoff as it arrives, each batch from the state that the one before saved; returns daily flows."""
+    """Route each day of arriving runoff as soon as it is whole, and return every river's daily mean and last flow.
+
+    The flows are the same as if all the runoff had been routed at once.
+    """
     return _replayed(StreamRouting, HOURLY.number("valid_time"), spark, data_dir, work_dir)
 
 
 def stream_append_discharge(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store routed discharge in the order in which the regions wrote it, and keep the means of whole days."""
+    """Store routed discharge in the order in which the regions wrote it, and return the means of whole river-days.
+
+    Where files overlap, the least name counts. Hours that the archive has already are quarantined.
+    """
     return _replayed(DischargeAppend, HOURLY.number("written_at"), spark, data_dir, work_dir)
 
 
 def stream_high_flow_spells(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Detect, while routed discharge arrives, the spells in which a river runs above its 90th percentile."""
+    """Maintain the runs of hours in which a river is above its 90th baseline percentile for the month.
+
+    A late row may join two runs or split one.
+    """
     return _replayed(HighFlowSpells, HOURLY.number("written_at"), spark, data_dir, work_dir)
 
 
 def stream_monthly_close(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Follow the daily store as it grows, and deliver each month's river means once the month has closed."""
+    """Deliver a month's river means as soon as its last day, or any later day, has arrived.
+
+    Late rows revise the month. Months that the monthly store has are left alone.
+    """
     return _replayed(MonthlyClose, DAILY.number("step_time"), spark, data_dir, work_dir)
 
 
 def stream_basin_status(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Keep a status class for every basin as daily flows arrive, provisional for the open month."""
+    """Class the basins while daily flows arrive. The class of a month that is still open is `provisional`."""
     return _replayed(RunningBasinStatus, DAILY.number("step_time"), spark, data_dir, work_dir)
 
 
 def stream_latest_state(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Keep each river's newest routing state while whole snapshots arrive in no particular order."""
+    """Maintain each river's newest usable state from snapshots that arrive in no particular order.
+
+    Of two values for the same time, the published one is kept.
+    """
     return _replayed(LatestState, F.hash("vpu", "site", "state_token"), spark, data_dir, work_dir)

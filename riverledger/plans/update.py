@@ -24,20 +24,22 @@ def weekly_update_run(
     published_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     lag_days: int = LAG_DAYS,
+    look_back_days: int | None = None,
 ) -> DataFrame:
-    """Run all update jobs in order, from landed runoff to published stores and maps.
+    """Take the archive one scheduled run forward, from landed runoff to published stores and maps.
 
-    Returns each basin's flow and status class in the months that the run added. After a stop, the same
-    call finishes the run.
+    The result has each basin's flow and class in the months that this run added. After a stop, the same
+    call finishes the run; once it is finished, the same call changes nothing. See `jobs.weekly`.
     """
-    work = Workspace.open(spark, work_dir)
-    return WeeklyRun(Inputs(spark, data_dir), work, work.published(published_dir), as_of, lag_days).run()
+    inputs, work = Inputs(spark, data_dir), Workspace.open(spark, work_dir)
+    return WeeklyRun(inputs, work, work.published(published_dir), as_of, lag_days, look_back_days).run()
 
 
 def seed_working_stores(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Set up the working stores from the published copy, without its oldest chunk, and read them back.
+    """Give a new cluster its working stores, unpacked from the published copy.
 
-    A store that exists already is left untouched.
+    The archived chunk stays behind, and a store that is there already is not touched. The result is the
+    stores as read back, with a null `q` wherever the copy has a step but no value for it.
     """
     work = Workspace.open(spark, work_dir)
     prepare.seed_stores(Inputs(spark, data_dir)["published_series"], work)
@@ -45,9 +47,11 @@ def seed_working_stores(spark: SparkSession, data_dir: str, work_dir: str | None
 
 
 def prepare_run_state(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Recover every river's routing state at the last stored hour, and compare the stores with their copy.
+    """Find the flow in every river at the last stored hour, which is where routing has to go on.
 
-    Local snapshots are used if every region has one; otherwise a region's published one comes first.
+    If the local snapshots cover all regions they are used; otherwise a region's published snapshot comes
+    before its local one. `site` says which it was. Regions with neither, and stores that differ from their
+    published copy, are reported.
     """
     inputs, work = Inputs(spark, data_dir), Workspace.open(spark, work_dir)
 
@@ -63,7 +67,12 @@ def prepare_run_state(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def snapshot_retention(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """List the saved routing snapshots and write those to keep: of the local ones, only the current."""
+    """Thin out the saved routing snapshots, so that a stale local one cannot be picked up.
+
+    Each snapshot is `current`, `older` or `newer` than the last stored hour, or has a `malformed` token.
+    Local ones survive only if they are current. The survivors are written to the workspace; nothing is
+    deleted.
+    """
     inputs, work = Inputs(spark, data_dir), Workspace.open(spark, work_dir)
     high_water = series.last_step(inputs["hourly_discharge"])
     work.kept_snapshots.overwrite(inputs.raw("channel_states").where(states.is_retained(high_water)))
@@ -77,13 +86,22 @@ def plan_runoff_requests(
     as_of: datetime = DEFAULT_AS_OF,
     lag_days: int = LAG_DAYS,
 ) -> DataFrame:
-    """Turn the days of runoff that are due into one download request per month, marking those that have landed."""
+    """Say what runoff to download next, as one request per calendar month.
+
+    Days are due from the hour after the last stored one until `lag_days` before the day of `as_of`.
+    Requests whose file has not `landed` are also written out for a downloader.
+    """
     inputs, work = Inputs(spark, data_dir), Workspace.open(spark, work_dir)
     return ingest.plan_requests(inputs["hourly_discharge"], inputs["runoff_files"], as_of, lag_days, work)
 
 
 def ingest_runoff(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Admit the landed runoff files that continue the stored hours without a gap or a missing depth."""
+    """Let in the runoff that can be routed, and return it with one row per cell and hour.
+
+    A file first loses its last day unless that reaches 23:00. Files then pass in natural name order for as
+    long as each picks up where the one before ended and has a depth for all its cells in every hour. The
+    others are reported with a reason.
+    """
     inputs, work = Inputs(spark, data_dir), Workspace.open(spark, work_dir)
     return ingest.admit_runoff(inputs["runoff_grid"], series.last_step(inputs["hourly_discharge"]), work)
 
@@ -101,10 +119,11 @@ def _routing_run(inputs: Inputs, work: Workspace) -> route.RoutingRun:
 
 
 def route_regions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Route the landed runoff down each region's rivers by the Muskingum method, giving hourly discharge.
+    """Turn the landed runoff into hourly discharge for every river, by the Muskingum method.
 
-    Routing starts from the state at the last stored hour and ends before the first day that is not
-    whole. Regions with a cycle or without parameters, weights or state are reported and skipped.
+    Routing starts from the state at the last stored hour and ends before the first day with an absent hour
+    or a missing depth. Regions with a cycle, or without parameters, weights or state, are reported and left
+    out. Flows can dip below zero and are kept so. A rerun passes over the regions that are finished.
     """
     work = Workspace.open(spark, work_dir)
     run = _routing_run(Inputs(spark, data_dir), work)
@@ -113,10 +132,10 @@ def route_regions(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 
 
 def resume_routing_after_stop(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Route in two attempts, the second finishing what the first left, and return the complete new state.
+    """Route in two attempts, the second finishing what the first left, and return the state that they reach.
 
     The first attempt ends after half of the regions. The second knows of it only through the final
-    snapshots that it finds.
+    snapshots that it finds. `attempt` tells which one routed a river.
     """
     work = Workspace.open(spark, work_dir)
     run = _routing_run(Inputs(spark, data_dir), work)
@@ -126,7 +145,10 @@ def resume_routing_after_stop(spark: SparkSession, data_dir: str, work_dir: str
 
 
 def export_forecast_inits(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Export the routing state at the last stored hour as the forecast model's starting flows, per region."""
+    """Hand the forecast model its starting flows: the state at the last stored hour, in a folder per region.
+
+    A region's published snapshot comes before its local one. Negative flows become 0 in the export only.
+    """
     inputs, work = Inputs(spark, data_dir), Workspace.open(spark, work_dir)
     high_water = series.last_step(inputs["hourly_discharge"])
     state = states.starting_state(inputs["channel_states"], inputs["river_network"], high_water)
@@ -134,9 +156,11 @@ def export_forecast_inits(spark: SparkSession, data_dir: str, work_dir: str | No
 
 
 def append_routed_discharge(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Validate the regions' routed files and append them to the hourly store, and their means to the daily store.
+    """Move staged discharge into the hourly store, and its daily means into the daily store.
 
-    Files go in natural name order until one fails. Returns the rows that were added.
+    Files pass in natural name order for as long as each continues the store to a 23:00 and has a value for
+    exactly the stored rivers in every hour. Stored rows are never changed. The result is the rows that were
+    added; files set aside and faults in the stores are reported.
     """
     inputs, work = Inputs(spark, data_dir), Workspace.open(spark, work_dir)
     hourly, daily = work.store(HOURLY, inputs), work.store(DAILY, inputs)
@@ -146,13 +170,20 @@ def append_routed_discharge(spark: SparkSession, data_dir: str, work_dir: str |
 
 
 def backfill_daily_after_stop(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Add to the daily store the means of the whole days that only the hourly store has, and return them."""
+    """Repair a daily store that has fallen behind the hourly store, and return the means that were added.
+
+    A river's day qualifies if it has rows at all 24 hours and no daily row, not even one without a value.
+    """
     inputs, work = Inputs(spark, data_dir), Workspace.open(spark, work_dir)
     return append.backfill_daily(work.store(HOURLY, inputs).read(), work.store(DAILY, inputs))
 
 
 def update_monthly_stores(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Average the newly completed months of the daily store and append them to both monthly layouts."""
+    """Extend both layouts of the monthly store by the months that are due, and return their means.
+
+    A month is due if the daily store has it and the monthly store does not; the latest month also needs its
+    last day. The mean is that of the daily means that are there.
+    """
     inputs, work = Inputs(spark, data_dir), Workspace.open(spark, work_dir)
     daily, by_month = work.store(DAILY, inputs), work.store(MONTHLY, inputs)
     months = series.due_months(daily.read(), series.stored_months(by_month.read()))
@@ -160,7 +191,11 @@ def update_monthly_stores(spark: SparkSession, data_dir: str, work_dir: str | No
 
 
 def rechunk_monthly_by_river(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Rebuild the monthly store with one row per river, 250 rivers to a chunk, and read it back."""
+    """Compact the monthly store to one row per river, so that a whole history is a single read.
+
+    Months and values are parallel lists in time order. `river_chunk` numbers the rivers in groups of 250 by
+    id.
+    """
     work = Workspace.open(spark, work_dir)
     histories = series.river_histories(work.store(MONTHLY, Inputs(spark, data_dir)).read())
     work.river_histories.overwrite(histories.repartition("river_chunk"))
@@ -170,7 +205,11 @@ def rechunk_monthly_by_river(spark: SparkSession, data_dir: str, work_dir: str |
 def publish_stores(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, published_dir: str | None = None
 ) -> DataFrame:
-    """Merge the working stores into the published copy, and return the values that had to be sent."""
+    """Bring the published copy level with the working stores, and return what had to be sent.
+
+    A value is an `insert` if the copy lacks its step and an `update` if the copy has another value there.
+    Archived steps are never sent, and nothing is withdrawn.
+    """
     inputs, work = Inputs(spark, data_dir), Workspace.open(spark, work_dir)
     stores = {cadence: work.store(cadence, inputs).read() for cadence in (HOURLY, DAILY, MONTHLY)}
     return publish.publish_stores(stores, inputs, work.published(published_dir))

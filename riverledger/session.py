@@ -19,6 +19,8 @@ DEFAULTS = {
 LOCAL_DEFAULTS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
+    # Local files are cheap to open, so even small ones are worth splitting over the cores.
+    "spark.sql.files.openCostInBytes": "512k",
     # A local disk lists a few thousand folders faster than a job can be scheduled to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }

@@ -117,7 +117,15 @@ def test_a_first_publication_is_cut_into_bounded_chunks(spark, untidy_dir, work,
     sent = publish.publish_stores(stores, Inputs(spark, str(tmp_path)), public)
 
     assert sent.count() == sum(stores[cadence].distinct().count() for cadence in CADENCES)
-    assert tuple(public.series.read().agg(F.max(F.size("step_times")), F.min("time_chunk")).first()) == (50, 1)
+    longest, first_chunk = public.series.read().agg(F.max(F.size("step_times")), F.min("time_chunk")).first()
+    assert longest <= 50 and first_chunk == 1
+    assert_same_rows(replica.published_values(public.series.read()).drop("time_chunk"), stacked(stores).distinct())
+
+
+def test_recent_steps_keep_their_values(spark, untidy_dir):
+    published = Inputs(spark, untidy_dir)["published_series"]
+    expected = replica.published_values(published).where("to_date(step_time) >= '2020-03-10'")
+    assert_same_rows(replica.published_values(replica.steps_since(published, date(2020, 3, 10))), expected)
 
 
 def test_syncing_copies_only_the_partitions_that_differ(spark, table, tmp_path):
