@@ -53,14 +53,20 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def lookup(frame: DataFrame) -> DataFrame:
-    """`checkpoint` a narrow table that large ones are joined to, counting its rows on the way.
+class Lookup:
+    """A checkpoint of a narrow table that large ones are joined to, with its rows counted on the way."""
 
-    Up to `BROADCAST_ROWS` it is broadcast, so the large side is not shuffled by a key such as file or
-    region that few values dominate. Beyond that it is joined like any other table.
-    """
-    kept, seen = measuring(checkpoint, frame, rows=F.count("*"))
-    return F.broadcast(kept) if seen["rows"] <= BROADCAST_ROWS else kept
+    def __init__(self, frame: DataFrame):
+        self.rows, seen = measuring(checkpoint, frame, size=F.count("*"))
+        self.size: int = seen["size"]
+
+    def for_join(self) -> DataFrame:
+        """The rows, marked for broadcast if there are at most `BROADCAST_ROWS`.
+
+        The large side is then not shuffled by a key such as file or region that few values dominate.
+        More rows are joined like any other table.
+        """
+        return F.broadcast(self.rows) if self.size <= BROADCAST_ROWS else self.rows
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverledger.execution import checkpoint, concurrently, lookup, measuring
+from riverledger.execution import checkpoint, concurrently, measuring
 from riverledger.functions.times import DAILY, HOURLY, ONE_HOUR, instant
 from riverledger.operators import admission, series, staged, store_checks, strips
 from riverledger.sources.stores import SeriesStore
@@ -21,7 +21,7 @@ def judge_discharge(routed: DataFrame, hourly: DataFrame, high_water: datetime |
     """The verdict on each routed file, and the files' strips after `high_water`, where admitted ones lie."""
     extents, packed = concurrently(
         routed.sparkSession,
-        lambda: lookup(staged.file_extents(routed)),
+        lambda: checkpoint(staged.file_extents(routed)),
         lambda: checkpoint(staged.file_strips(routed.where(F.col("step_time") > instant(high_water)))),
     )
     return checkpoint(staged.judge_files(packed, extents, hourly, high_water)), packed

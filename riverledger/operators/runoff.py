@@ -1,4 +1,7 @@
-"""Landed runoff: what to request, what the files hold, and which of them can be routed."""
+"""Landed runoff: what to request, what the files hold, and which of them can be routed.
+
+The windows here see one row per file or per distinct hour, so the calendar bounds them whatever the grid's size.
+"""
 
 from datetime import datetime, timedelta
 

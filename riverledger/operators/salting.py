@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverledger.execution import lookup
+from riverledger.execution import Lookup
 
 # The rows of one key are divided into groups of about this size.
 ROWS_PER_SALT = 10_000
@@ -16,10 +16,11 @@ def salted_join(rivers: DataFrame, other: DataFrame, key: str, how: str = "inner
     meet a month of runoff each, so crowded keys are counted and salted beforehand: their rivers are
     dealt out over several groups, and their rows of `other` are copied to each. `how` is `inner` or `left`.
     """
-    crowded = rivers.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts")).where("_salts > 1")
-    if crowded.isEmpty():
+    counted = rivers.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+    crowded = Lookup(counted.where("_salts > 1"))
+    if not crowded.size:
         return rivers.join(other, key, how)
-    crowded, salts = lookup(crowded), F.coalesce("_salts", F.lit(1))
-    dealt = rivers.join(crowded, key, "left").withColumn("_salt", F.pmod(F.xxhash64("river_id"), salts))
-    copied = other.join(crowded, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    dealt, copied = (side.join(crowded.for_join(), key, "left").fillna(1, "_salts") for side in (rivers, other))
+    dealt = dealt.withColumn("_salt", F.expr("pmod(xxhash64(river_id), _salts)"))
+    copied = copied.withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
     return dealt.drop("_salts").join(copied.drop("_salts"), [key, "_salt"], how).drop("_salt")

@@ -188,11 +188,11 @@ def month_calendar(daily: DataFrame, stored: DataFrame) -> DataFrame:
 
     Only the latest month can be open; it closes when its last calendar day has a row.
     """
+    days = time_axis(daily)
     months = (
-        time_axis(daily)
-        .groupBy(month_of("step_time").alias("month_start"))
-        .agg(F.count("*").cast("int").alias("day_count"), F.max(F.to_date("step_time")).alias("latest_day"))
-        .withColumn("is_open", F.last_day("month_start") > F.max("latest_day").over(Window.partitionBy()))
+        days.groupBy(month_of("step_time").alias("month_start"))
+        .agg(F.count("*").cast("int").alias("day_count"))
+        .withColumn("is_open", F.last_day("month_start") > days.agg(F.to_date(F.max("step_time"))).scalar())
     )
     return months.join(stored.withColumn("is_stored", F.lit(True)), "month_start", "left").select(
         "month_start",

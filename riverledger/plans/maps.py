@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riverledger.execution import concurrently, lookup
+from riverledger.execution import Lookup, concurrently
 from riverledger.jobs import products, publish
 from riverledger.operators import maps, shapes
 from riverledger.plans.status import grade_new_months
@@ -13,7 +13,7 @@ from riverledger.sources.workspace import Workspace
 def _graded_and_cover(data_dir: str, work: Workspace) -> list[DataFrame]:
     return concurrently(
         work.spark,
-        lambda: lookup(grade_new_months(work.spark, data_dir, work.root)),
+        lambda: Lookup(grade_new_months(work.spark, data_dir, work.root)).for_join(),
         lambda: products.build_pixel_cover(Inputs(work.spark, data_dir)["basin_shapes"], work),
     )
 

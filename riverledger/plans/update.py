@@ -113,7 +113,7 @@ def _routing_run(inputs: Inputs, work: Workspace) -> route.RoutingRun:
             inputs, work
         )
     )
-    network, weights = work.region_network.read(), work.region_weights.read()
+    network, weights = prepare.read_regions(work)
     state = states.starting_state(inputs["channel_states"], network, high_water)
     return route.RoutingRun(inputs["runoff_grid"], network, weights, state, high_water)
 

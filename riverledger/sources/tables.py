@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riverledger.execution import lookup, no_rows
+from riverledger.execution import Lookup, no_rows
 from riverledger.sources import folders
 
 # The most tasks that write a table which has a few rows per river and a folder per region.
@@ -99,7 +99,7 @@ class Table:
         more than once.
         """
         self.finish_upserts()
-        touched = lookup(changes.select(*self.partitions).distinct())
+        touched = Lookup(changes.select(*self.partitions).distinct()).for_join()
         kept = self.read().join(touched, list(self.partitions), "left_semi").join(changes, list(keys), "left_anti")
         entry = self._journal_entry(uuid.uuid4().hex)
         entry.overwrite(kept.unionByName(changes))

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverledger.execution import checkpoint, concurrently, lookup
+from riverledger.execution import Lookup, checkpoint, concurrently
 from riverledger.functions.times import HOURLY, ONE_HOUR, TOKEN_FORMAT, format_token, time_token
 from riverledger.jobs.route import routable_regions
 from riverledger.operators import inflow, routing, runoff, series, states, strips
@@ -47,13 +47,13 @@ class RunoffAdmission(StreamJob):
         days = self.log.record(runoff.file_strips(batch, "latitude", "longitude"), batch_id)
         keys = ["file_name", "cell_id", "latitude", "longitude"]
         packed = checkpoint(strips.merge(self.log.read(days), keys, HOURLY))
-        verdicts = lookup(runoff.judge_days(packed, self.high_water))
-        passed = verdicts.where("verdict = 'admitted'").selectExpr("file_name", "flow_date AS period")
+        verdicts = Lookup(runoff.judge_days(packed, self.high_water))
+        passed = verdicts.for_join().where("verdict = 'admitted'").selectExpr("file_name", "flow_date AS period")
         rows = runoff.runoff_rows(packed.join(passed, ["file_name", "period"]).hint("rebalance", "period"))
         rows = rows.withColumn("flow_date", F.to_date("valid_time"))
         concurrently(
             self.spark,
-            lambda: self.verdicts.replace_partitions(verdicts),
+            lambda: self.verdicts.replace_partitions(verdicts.rows),
             lambda: self.admitted.replace_dates(rows, days, rebalance=False),
         )
 

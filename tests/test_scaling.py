@@ -52,7 +52,8 @@ def test_results_hold_when_keys_are_salted_and_nothing_is_broadcast(spark, untid
 
 def test_a_lookup_is_broadcast_only_if_it_is_small(spark, plan_of, monkeypatch, without_broadcasts):
     monkeypatch.setattr(execution, "BROADCAST_ROWS", 10)
-    small, large = (plan_of(spark.range(100).join(execution.lookup(spark.range(size)), "id")) for size in (10, 11))
+    lookups = (execution.Lookup(spark.range(size)) for size in (10, 11))
+    small, large = (plan_of(spark.range(100).join(lookup.for_join(), "id")) for lookup in lookups)
     assert "Broadcast" in small and "Broadcast" not in large
 
 
