@@ -1,13 +1,14 @@
 """Models learned from the monthly history: a flow forecast, a drought outlook and seasonal regimes."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riverledger.execution import materialize, measuring
+from riverledger.execution import concurrently, materialize, measuring
 from riverledger.functions.quantiles import quantile, sorted_values
 from riverledger.functions.times import BASELINE_START, MONTHLY, ONE_DAY
 from riverledger.operators import series, status, strips
@@ -24,6 +25,9 @@ DRY_PERCENT = 25
 RANK_BANDS = 10
 REGIMES = 5
 
+# From an unlucky start k-means merges two regimes and splits a third, so the best of several is taken.
+REGIME_SEEDS = (1, 2, 3)
+
 
 def forecast_flows(monthly: DataFrame, first_forecast: date) -> DataFrame:
     """Predict each river's flow one month ahead, for the months from `first_forecast` on.
@@ -111,7 +115,7 @@ def seasonal_profiles(monthly: DataFrame) -> DataFrame:
     )
 
 
-def flow_regimes(monthly: DataFrame, regimes: int = REGIMES, seed: int = 1) -> DataFrame:
+def flow_regimes(monthly: DataFrame, regimes: int = REGIMES) -> DataFrame:
     """Group the rivers' seasonal profiles by k-means, giving each its distance from its group's mean."""
     profiles, seen = measuring(
         materialize, seasonal_profiles(monthly), differ=F.min("monthly_shares") < F.max("monthly_shares")
@@ -119,7 +123,9 @@ def flow_regimes(monthly: DataFrame, regimes: int = REGIMES, seed: int = 1) -> D
     # K-means needs two different points to start from.
     if seen["differ"]:
         points = profiles.withColumn("features", array_to_vector(F.col("monthly_shares")))
-        grouped = KMeans(k=regimes, seed=seed, predictionCol="regime_id", maxIter=50).fit(points).transform(points)
+        starts = (KMeans(k=regimes, seed=seed, predictionCol="regime_id", maxIter=50) for seed in REGIME_SEEDS)
+        fits = concurrently(monthly.sparkSession, *(partial(start.fit, points) for start in starts))
+        grouped = min(fits, key=lambda fit: fit.summary.trainingCost).transform(points)
     else:
         grouped = profiles.withColumn("regime_id", F.lit(0))
     centres = grouped.groupBy("regime_id").agg(strips.per_slot("avg(monthly_shares[{i}])", MONTHLY).alias("centre"))
