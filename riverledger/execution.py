@@ -54,11 +54,19 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 class Lookup:
-    """A checkpoint of a narrow table that large ones are joined to, with its rows counted on the way."""
+    """A checkpoint of a narrow table that large ones are joined to, with its rows counted on the way.
 
-    def __init__(self, frame: DataFrame):
-        self.rows, seen = measuring(checkpoint, frame, size=F.count("*"))
-        self.size: int = seen["size"]
+    If `packed` names an array column, each of its entries counts as a row.
+    """
+
+    def __init__(self, frame: DataFrame, packed: str | None = None):
+        self.rows, seen = measuring(checkpoint, frame, size=F.sum(F.size(packed)) if packed else F.count("*"))
+        self.size: int = seen["size"] or 0
+
+    @property
+    def is_small(self) -> bool:
+        """Whether there are few enough rows to broadcast."""
+        return self.size <= BROADCAST_ROWS
 
     def for_join(self) -> DataFrame:
         """The rows, marked for broadcast if there are at most `BROADCAST_ROWS`.
@@ -66,7 +74,7 @@ class Lookup:
         The large side is then not shuffled by a key such as file or region that few values dominate.
         More rows are joined like any other table.
         """
-        return F.broadcast(self.rows) if self.size <= BROADCAST_ROWS else self.rows
+        return F.broadcast(self.rows) if self.is_small else self.rows
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A join that stays balanced when one key has a large share of the rows."""
+"""Joins that stay balanced when one key has a large share of the rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,18 +9,30 @@ from riverledger.execution import Lookup
 ROWS_PER_SALT = 10_000
 
 
-def salted_join(rivers: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join rows that have a `river_id` to `other`, on a `key` that very many rivers may share.
+def salted_join(
+    rows: DataFrame, other: DataFrame, key: str | list[str], how: str = "inner", spread: str = "river_id"
+) -> DataFrame:
+    """Join `rows` to `other` on a `key` that very many of them may share. They differ in the column `spread`.
 
     Adaptive execution only splits partitions that are large going in. Here a few bytes per river can
-    meet a month of runoff each, so crowded keys are counted and salted beforehand: their rivers are
+    meet a month of runoff each, so crowded keys are counted and salted beforehand: their rows are
     dealt out over several groups, and their rows of `other` are copied to each. `how` is `inner` or `left`.
     """
-    counted = rivers.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+    keys = [key] if isinstance(key, str) else key
+    counted = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
     crowded = Lookup(counted.where("_salts > 1"))
     if not crowded.size:
-        return rivers.join(other, key, how)
-    dealt, copied = (side.join(crowded.for_join(), key, "left").fillna(1, "_salts") for side in (rivers, other))
-    dealt = dealt.withColumn("_salt", F.expr("pmod(xxhash64(river_id), _salts)"))
+        return rows.join(other, keys, how)
+    dealt, copied = (side.join(crowded.for_join(), keys, "left").fillna(1, "_salts") for side in (rows, other))
+    dealt = dealt.withColumn("_salt", F.pmod(F.xxhash64(spread), "_salts"))
     copied = copied.withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
-    return dealt.drop("_salts").join(copied.drop("_salts"), [key, "_salt"], how).drop("_salt")
+    return dealt.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
+def lookup_join(
+    rows: DataFrame, table: Lookup, key: str | list[str], how: str = "inner", spread: str = "river_id"
+) -> DataFrame:
+    """Join `rows` to a counted table: by broadcast if it is small, and otherwise as `salted_join` does."""
+    if table.is_small:
+        return rows.join(table.for_join(), key, how)
+    return salted_join(rows, table.rows, key, how, spread)
