@@ -1,0 +1,54 @@
+"""Connected components of a graph of any size.
+
+Each pass contracts bounded shares of the edges inside tasks, and then merges across the shares with
+a large-star and a small-star step (Kiveris and others, 2014). No step adds edges.
+"""
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riverledger.execution import materialize, measuring
+from riverledger.llm.kernels import forests
+from riverledger.operators.salting import salted_join
+
+# The most edges that one task contracts. They take about 100 bytes each while it does.
+EDGES_PER_TASK = 1_000_000
+
+
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("root").alias("least"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Hand every node's greater neighbours on to its least one."""
+    onward = _least_neighbours(edges).withColumnRenamed("node", "root")
+    return salted_join(edges, onward, "root", "left", "node").selectExpr("node", "coalesce(least, root) AS root")
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Tie every node and its lesser neighbours to the least of them."""
+    tied = salted_join(edges, _least_neighbours(edges), "node", spread="root")
+    return tied.selectExpr("if(root = least, node, root) AS node", "least AS root").distinct()
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a root has only one, and is no root itself."""
+    ends = edges.selectExpr("stack(2, node, true, root, false) AS (node, has_root)")
+    return ends.groupBy("node").agg(F.expr("bool_or(has_root) AND count(*) > 1 AS inner")).where("inner").isEmpty()
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """For `links` between a `node` and a `root`, each node with the least node of its component as `root`.
+
+    That least node has no row itself. Links may be repeated and have either direction.
+    """
+    edges = links.select("node", "root")
+    while True:
+        edges, seen = measuring(materialize, edges, size=F.count("*"))
+        shares = max(math.ceil(seen["size"] / EDGES_PER_TASK), 1)
+        edges = materialize(edges.repartition(shares).mapInArrow(forests.contract, "node long, root long"))
+        if shares == 1 or _are_stars(edges):
+            return edges
+        edges = _small_star(materialize(_large_star(edges)))
