@@ -1,7 +1,8 @@
-"""The three things that run as NumPy inside tasks, because Spark SQL cannot express them.
+"""The four things that run as NumPy inside tasks, because Spark SQL cannot express them.
 
-They are the ordered sweep over one block of rivers, the decoding of well-known binary, and the byte
-layout of a map tile. Each sees a bounded piece of data, which Spark cuts and distributes.
+They are the ordered sweep over one block of rivers, the decoding of well-known binary, the byte layout
+of a map tile, and the contraction of a share of a graph. Each sees a bounded piece of data, which Spark
+cuts and distributes.
 """
 
 import sys

@@ -10,17 +10,23 @@ ROWS_PER_SALT = 10_000
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, key: str | list[str], how: str = "inner", spread: str = "river_id"
+    rows: DataFrame,
+    other: DataFrame,
+    key: str | list[str],
+    how: str = "inner",
+    spread: str = "river_id",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` to `other` on a `key` that very many of them may share. They differ in the column `spread`.
 
     Adaptive execution only splits partitions that are large going in. Here a few bytes per river can
     meet a month of runoff each, so crowded keys are counted and salted beforehand: their rows are
     dealt out over several groups, and their rows of `other` are copied to each. `how` is `inner` or `left`.
+    A caller that has the `count` of rows per key already passes it as `counts`.
     """
     keys = [key] if isinstance(key, str) else key
-    counted = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
-    crowded = Lookup(counted.where("_salts > 1"))
+    counts = rows.groupBy(*keys).count() if counts is None else counts
+    crowded = Lookup(counts.select(*keys, F.ceil(F.col("count") / ROWS_PER_SALT).alias("_salts")).where("_salts > 1"))
     if not crowded.size:
         return rows.join(other, keys, how)
     dealt, copied = (side.join(crowded.for_join(), keys, "left").fillna(1, "_salts") for side in (rows, other))
