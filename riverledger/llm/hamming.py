@@ -14,9 +14,9 @@ from itertools import combinations, pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverledger.llm.components import connected_components
 from riverledger.llm.kernels import forests
 from riverledger.llm.tiling import spanning_links
+from riverledger.operators.components import connected_components
 
 # A bucket is compared in blocks of about this many signatures.
 BLOCK_SIGNATURES = 1024

@@ -1,4 +1,4 @@
-"""Reducing the links within a tile of documents, or a share of a graph's edges, to one per node."""
+"""Reducing the links within a tile of documents to one per document."""
 
 from collections.abc import Callable, Iterable, Iterator
 from fractions import Fraction
@@ -12,23 +12,6 @@ from riverledger.llm.kernels.texts import run_bounds, utf8_bytes
 TILE = ("group", "left", "right")
 
 
-def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace a task's edges by one from each `node` to its `root`, the least node that they connect it with."""
-    edges = [np.stack([batch["node"].to_numpy(), batch["root"].to_numpy()]) for batch in batches]
-    if not edges:
-        return
-    nodes, ends = np.unique(np.hstack(edges).ravel(), return_inverse=True)
-    ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
-    while ends.size:
-        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-        ends = roots[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    linked = nodes[roots] != nodes
-    yield pa.record_batch({"node": nodes[linked], "root": nodes[roots[linked]]})
-
-
 def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Regroup sorted rows so that no tile is split between batches, and give the bounds of each batch's tiles."""
     rest = None

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from riverledger.execution import Lookup, materialize
 from riverledger.llm.columns import whole_text
-from riverledger.llm.components import connected_components
 from riverledger.llm.documents import one_row_per_id, without_ids
 from riverledger.llm.hamming import HammingIndex, neighbourhoods
 from riverledger.llm.kernels import forests, minhash
 from riverledger.llm.tiling import spanning_links
+from riverledger.operators.components import connected_components
 from riverledger.operators.salting import lookup_join
 
 # A neighbourhood is confirmed in blocks of about this many shingles.
