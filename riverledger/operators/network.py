@@ -23,9 +23,9 @@ POSITION_BUCKET = 2**16
 def with_links(network: DataFrame) -> DataFrame:
     """Replace `downstream_id` by its `link_type` and by `next_id`, which is null at outlets."""
     targets = network.selectExpr("river_id AS target_id", "vpu AS target_vpu")
-    # Rivers without a downstream id look up themselves, so that they don't share one join key.
+    # Rivers that are marked as outlets look up themselves, so that they don't share one join key.
     return (
-        network.join(targets, F.expr("coalesce(downstream_id, river_id) = target_id"), "left")
+        network.join(targets, F.expr("coalesce(nullif(downstream_id, -1), river_id) = target_id"), "left")
         .withColumn(
             "link_type",
             F.expr(

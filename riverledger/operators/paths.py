@@ -1,8 +1,11 @@
 """Sums along the paths of a graph in which every `node` has at most one `next` node.
 
 Following one link per join would take as many joins as the longest river has reaches. Instead each
-pass joins the table of the pass before to itself, which multiplies the distance covered by `STRIDE`,
-so a path of a million links takes eight passes. The table keeps one row per node throughout.
+pass joins the table of the pass before to itself, which multiplies the distance covered by the pass's
+stride. The table keeps one row per node throughout.
+
+In a bushy tree very many nodes look ahead to the same one. A large table therefore takes a stride of 2,
+which is a single join whose crowded keys are counted and salted. A small one takes fewer, longer passes.
 """
 
 from collections.abc import Sequence
@@ -11,18 +14,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riverledger.execution import materialize, measuring
+from riverledger.operators.salting import salted_join
 
+# The stride for a table of at most this many nodes, which no task would find too many.
 STRIDE = 6
+SMALL_NODES = 1_000_000
 
 
-def _look_ahead(walkers: DataFrame, table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add, as `ahead_<column>`, the `columns` of the row in `table` that each walker's `next` points at.
+class _Walk:
+    """How the passes over a graph of a given size look ahead."""
 
-    Walkers that have ended are joined to their own row. What they get is meaningless, but it spreads
-    them over the cluster, where a null key would send them all to one task.
-    """
-    ahead = table.selectExpr(*(f"{name} AS ahead_{name}" for name in ("node", *columns)))
-    return walkers.join(ahead, F.expr("coalesce(next, node) = ahead_node"))
+    def __init__(self, nodes: DataFrame):
+        self.is_salted = nodes.count() > SMALL_NODES
+        self.stride = 2 if self.is_salted else STRIDE
+
+    def look_ahead(self, walkers: DataFrame, table: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Add, as `ahead_<column>`, the `columns` of the row in `table` that each walker's `next` points at.
+
+        Walkers that have ended are joined to their own row. What they get is meaningless, but it spreads
+        them over the cluster, where a null key would send them all to one task.
+        """
+        ahead = table.selectExpr(*(f"{name} AS ahead_{name}" for name in ("node", *columns)))
+        walkers = walkers.withColumn("ahead_node", F.coalesce("next", "node"))
+        if self.is_salted:
+            return salted_join(walkers, ahead, "ahead_node", spread="node")
+        return walkers.join(ahead, "ahead_node")
 
 
 def _extended(name: str, value: str) -> str:
@@ -47,16 +63,16 @@ def follow(nodes: DataFrame, sums: Sequence[str] = ()) -> DataFrame:
     those it is some node further on, and the other columns mean nothing.
     """
     table = nodes.selectExpr("node", "next", "node AS last", "1L AS length", *sums)
-    covered = 1
+    walk, covered = _Walk(nodes), 1
     while True:
         walkers = table.where("next IS NOT NULL")
-        for _ in range(STRIDE - 1):
-            walkers = _look_ahead(walkers, table, ["next", "last", "length", *sums]).selectExpr(
+        for _ in range(walk.stride - 1):
+            walkers = walk.look_ahead(walkers, table, ["next", "last", "length", *sums]).selectExpr(
                 "node",
                 *(_extended(name, f"ahead_{name}") for name in ("next", "last")),
                 *(_extended(name, f"{name} + ahead_{name}") for name in ("length", *sums)),
             )
-        covered *= STRIDE
+        covered *= walk.stride
         table, done = _end_pass(walkers.unionByName(table.where("next IS NULL")), covered)
         if done:
             return table
@@ -69,14 +85,16 @@ def accumulate(nodes: DataFrame, sums: Sequence[str]) -> DataFrame:
     less than the covered distance behind it, and `next` is the node that distance ahead.
     """
     table = nodes.selectExpr("node", "next", "1L AS length", *sums)
-    covered = 1
+    walk, covered = _Walk(nodes), 1
     while True:
         walkers = table.selectExpr("*", "array(node) AS stops")
-        for _ in range(STRIDE - 1):
-            walkers = _look_ahead(walkers, table, ["next"]).selectExpr(
-                "node", _extended("next", "ahead_next"), _extended(
-                    "stops", "array_append(stops, next)"
-                ), "length", *sums
+        for _ in range(walk.stride - 1):
+            walkers = walk.look_ahead(walkers, table, ["next"]).selectExpr(
+                "node",
+                _extended("next", "ahead_next"),
+                _extended("stops", "array_append(stops, next)"),
+                "length",
+                *sums,
             )
         totals = (
             walkers.selectExpr("posexplode(stops) AS (stop, node)", "next", "length", *sums)
@@ -87,7 +105,7 @@ def accumulate(nodes: DataFrame, sums: Sequence[str]) -> DataFrame:
                 *(F.sum(name).alias(name) for name in sums),
             )
         )
-        covered *= STRIDE
+        covered *= walk.stride
         table, done = _end_pass(totals, covered)
         if done:
             return table.where("next IS NULL").select("node", *sums)
@@ -100,10 +118,11 @@ def cycle_nodes(followed: DataFrame) -> DataFrame:
     it empty from the far end. So ever longer jumps are made until the set they land on stops shrinking.
     """
     table, size = followed.where("next IS NOT NULL").select("node", "next"), None
+    walk = _Walk(table)
     while True:
         walkers = table.join(table.selectExpr("next AS node").distinct(), "node")
-        for _ in range(STRIDE - 1):
-            walkers = _look_ahead(walkers, table, ["next"]).selectExpr("node", "ahead_next AS next")
+        for _ in range(walk.stride - 1):
+            walkers = walk.look_ahead(walkers, table, ["next"]).selectExpr("node", "ahead_next AS next")
         table, seen = measuring(materialize, walkers, size=F.count("*"))
         if seen["size"] in (0, size):
             return table.select("node")
