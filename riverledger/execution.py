@@ -6,8 +6,10 @@ Everything is written below the cluster's shared checkpoint folder, so it outliv
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import reduce
 from typing import Any, TypeVar
 
@@ -25,6 +27,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_ROWS = 1_000_000
 
 _choosing_folder = threading.Lock()
+_interim_tables: ContextVar[list[str]] = ContextVar("interim_tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -78,7 +81,7 @@ class Lookup:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute `frame` into a Parquet table of its own, which lasts until the application ends.
+    """Compute `frame` into a Parquet table of its own, which lasts until the application or `releasing` ends.
 
     Loops use this rather than `checkpoint`: the next pass is planned from the table's real size,
     whereas a checkpoint inherits the estimates of all the joins before it.
@@ -87,9 +90,23 @@ def materialize(frame: DataFrame) -> DataFrame:
     path = new_folder(spark, "interim")
     frame.write.parquet(path)
     folders.remove_at_exit(spark, path)
+    _interim_tables.get([]).append(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def releasing(spark: SparkSession) -> Iterator[None]:
+    """Drop the tables that `materialize` makes within the block when it ends, so that a stream piles up none."""
+    made: list[str] = []
+    token = _interim_tables.set(made)
+    try:
+        yield
+    finally:
+        _interim_tables.reset(token)
+        for path in made:
+            folders.remove(spark, path)
+
+
 def measuring(action: Callable[[DataFrame], T], frame: DataFrame, **metrics: Column) -> tuple[T, dict[str, Any]]:
     """The result of `action`, which must compute all of `frame` once, and aggregates taken on the way."""
     seen = Observation()
@@ -103,7 +120,7 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     Waits for all of them, then returns their results in order or raises the first failure.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
 
 

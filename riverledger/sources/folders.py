@@ -1,5 +1,7 @@
 """The few file-system calls that jobs need, on whichever Hadoop file system holds the path."""
 
+import hashlib
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -24,6 +26,29 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def data_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """The path, size and modification time of each file at or below `path` that Spark would read, sorted."""
+    system, location = _locate(spark, path)
+    found, waiting = [], [system.getFileStatus(location)] if system.exists(location) else []
+    while waiting:
+        status = waiting.pop()
+        if status.isFile():
+            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+        else:
+            waiting += [inner for inner in system.listStatus(status.getPath()) if inner.getPath().getName()[0] not in "._"]
+    return sorted(found)
+
+
+def digest(*facts: object) -> str:
+    """A short name for some plain values, which differs whenever they do."""
+    return hashlib.blake2b(repr(facts).encode(), digest_size=12).hexdigest()
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A `digest` that changes when a data file below `paths` comes, goes or is written again. No file is opened."""
+    return digest(*(data_files(spark, path) for path in paths))
+
+
 def create(spark: SparkSession, path: str) -> None:
     """Make a folder and its parents, unless they are there."""
     system, location = _locate(spark, path)
@@ -36,14 +61,35 @@ def mark(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def move_into_place(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a finished folder, so that readers see all of it or nothing. Never replaces `target`."""
+    """Rename a finished file or folder, so that readers see all of it or nothing. Never replaces `target`."""
     system, location = _locate(spark, target)
     system.mkdirs(location.getParent())
     if system.exists(location) or not system.rename(_locate(spark, source)[1], location):
         raise OSError(f"Cannot move {source} to {target}.")
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Drop a file or folder. Only for uniquely named ones that this application has made."""
+    system, location = _locate(spark, path)
+    system.cancelDeleteOnExit(location)
+    system.delete(location, True)
+
+
 def remove_at_exit(spark: SparkSession, path: str) -> None:
     """Drop a folder when the application ends. Only for uniquely named folders that it has just made."""
     system, location = _locate(spark, path)
