@@ -15,7 +15,8 @@ def _utc_time(text: str) -> datetime:
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
 
 
-_READERS: dict[object, Callable] = {int: int, int | None: int, date: date.fromisoformat, datetime: _utc_time}
+_STRICT_RUN = "strict_update_run"
+_READERS: dict[object, Callable] = {int: int, date: date.fromisoformat, datetime: _utc_time}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -35,17 +36,23 @@ def build_parser() -> argparse.ArgumentParser:
                 default="now" if parameter.name == "as_of" else parameter.default,
                 help="default: %(default)s",
             )
+    commands.choices["weekly_update_run"].add_argument(
+        "--strict", action="store_true", help=f"stop at any finding and exit with 1, as {_STRICT_RUN} does"
+    )
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one query, and write or show its result."""
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one query, write or show its result, and give the exit status: 1 if a strict run has failed a check."""
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("riverledger").setLevel(logging.INFO)
     query, output, master = (options.pop(name) for name in ("query", "output", "master"))
+    if options.pop("strict", False):
+        query = _STRICT_RUN
     result = QUERIES[query](build_session(master), **options)
     if output:
         result.write.parquet(output)
     else:
         result.show(truncate=40)
+    return int(query == _STRICT_RUN and not result.where("verdict = 'failed'").isEmpty())

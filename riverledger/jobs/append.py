@@ -4,64 +4,78 @@ Two stores cannot be committed together. So the store that decides what is still
 written last, and the other skips rows that it has already.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riverledger.archive import Archive
 from riverledger.execution import checkpoint, concurrently, measuring
-from riverledger.functions.times import DAILY, HOURLY, ONE_HOUR, instant
-from riverledger.operators import admission, series, staged, store_checks, strips
+from riverledger.functions.times import DAILY, HOURLY, MONTHLY, ONE_HOUR, instant
+from riverledger.jobs.refusals import Refusals
+from riverledger.operators import admission, histories, series, staged, store_checks, strips
 from riverledger.sources.stores import SeriesStore
 from riverledger.sources.workspace import Workspace
 
 
-def judge_discharge(routed: DataFrame, hourly: DataFrame, high_water: datetime | None) -> tuple[DataFrame, DataFrame]:
+def discharge_refusals(routed: DataFrame, work: Workspace) -> Refusals:
+    """The routed files that have failed in this workspace."""
+    return Refusals(work.note("refused_discharge"), routed, staged.file_strips)
+
+
+def judge_discharge(
+    routed: DataFrame, hourly: SeriesStore, high_water: datetime | None, refusals: Refusals
+) -> tuple[DataFrame, DataFrame]:
     """The verdict on each routed file, and the files' strips after `high_water`, where admitted ones lie."""
-    extents, packed = concurrently(
+    extents, packed, summary = concurrently(
         routed.sparkSession,
         lambda: checkpoint(staged.file_extents(routed)),
         lambda: checkpoint(staged.file_strips(routed.where(F.col("step_time") > instant(high_water)))),
+        hourly.summary,
     )
-    return checkpoint(staged.judge_files(packed, extents, hourly, high_water)), packed
+    files = staged.with_flaws(packed, extents, summary.where("axis = 'river'"))
+    return checkpoint(admission.judge_files(files, high_water, refusals.standing)), packed
 
 
 def append_discharge(
-    routed: DataFrame,
-    hourly: SeriesStore,
-    daily: SeriesStore,
-    high_water: datetime | None,
-    work: Workspace,
-    since: date | None = None,
+    routed: DataFrame, hourly: SeriesStore, daily: SeriesStore, high_water: datetime | None, work: Workspace
 ) -> DataFrame:
     """Append the routed files that pass validation, and their daily means. Returns the rows added.
 
     `high_water` is the last stored hour before this append. Passing the same one again after a stop
-    also repairs an append that was cut off while its folders were being moved into place. The files
-    must hold the rivers that the hourly store has, or that it has had from `since` on.
+    also repairs an append that was cut off while its folders were being moved into place.
     """
-    verdicts, packed = judge_discharge(routed, hourly.read(since), high_water)
-    names, _ = concurrently(
+    refusals = discharge_refusals(routed, work)
+    verdicts, packed = judge_discharge(routed, hourly, high_water, refusals)
+    names = admission.admitted_names(verdicts)
+    accepted = packed.where(F.col("file_name").isin(names))
+    added = {HOURLY: hourly.read().limit(0), DAILY: daily.read().limit(0)}
+
+    def append_days() -> None:
+        if names:
+            means = series.as_series(series.daily_means(accepted), "flow_date")
+            added[DAILY] = daily.append(means, (high_water + ONE_HOUR).date())
+
+    concurrently(
         work.spark,
-        lambda: admission.admitted_names(verdicts),
+        append_days,
         lambda: work.report("routed_files_set_aside", verdicts.where("verdict != 'admitted'")),
+        lambda: refusals.record(verdicts),
     )
-    added = {HOURLY: hourly.read().limit(0), DAILY: daily.read().limit(0)}
     if names:
-        accepted, first_hour = packed.where(F.col("file_name").isin(names)), high_water + ONE_HOUR
-        added[DAILY] = daily.append(series.as_series(series.daily_means(accepted), "flow_date"), first_hour.date())
-        added[HOURLY] = hourly.append(strips.unpack(accepted, HOURLY), first_hour, rebalance=False)
+        added[HOURLY] = hourly.append(strips.unpack(accepted, HOURLY), high_water + ONE_HOUR, rebalance=False)
     return store_checks.stacked(added)
 
 
-def verify_stores(hourly: SeriesStore, daily: SeriesStore, work: Workspace, since: date | None = None) -> None:
-    """Report breaks in the time axes and rivers with missing values, in the whole stores or from `since` on."""
-    stores = {HOURLY: hourly.read(since), DAILY: daily.read(since)}
+def verify_stores(hourly: SeriesStore, daily: SeriesStore, work: Workspace) -> None:
+    """Report breaks in the time axes and rivers with missing values, in the whole stores, from their ledgers."""
+    summaries = dict(zip((HOURLY, DAILY), concurrently(work.spark, hourly.summary, daily.summary), strict=True))
+    steps = {cadence: summary.where("axis = 'time'") for cadence, summary in summaries.items()}
     concurrently(
         work.spark,
-        lambda: work.report("uneven_steps", store_checks.unbroken_runs(stores).where("skipped_steps IS NOT NULL")),
-        lambda: work.report("rivers_with_missing_values", store_checks.missing_values(stores)),
+        lambda: work.report("uneven_steps", store_checks.unbroken_runs(steps).where("skipped_steps IS NOT NULL")),
+        lambda: work.report("rivers_with_missing_values", store_checks.missing_values(summaries)),
     )
 
 
@@ -77,13 +91,41 @@ def backfill_daily(hourly: DataFrame, daily: SeriesStore) -> DataFrame:
     return absent
 
 
-def append_months(
-    daily: SeriesStore, months: Sequence[date], by_month: SeriesStore, by_river: SeriesStore
-) -> DataFrame:
-    """Average `months` of the daily store, append them to both monthly layouts and return the means."""
-    means = series.means_of_months(daily.read(min(months, default=None)), months)
+def hold_back(work: Workspace, due: Sequence[date], **reasons: Collection[date]) -> list[date]:
+    """The `due` months that none of the `reasons` names. The others are reported."""
+    held = [(month, reason) for reason, months in reasons.items() for month in due if month in months]
+    work.report("months_held_back", work.spark.createDataFrame(held, "month_start date, reason string").coalesce(1))
+    return [month for month in due if month not in dict(held)]
+
+
+def ready_months(archive: Archive, due: Sequence[date], for_grading: bool = False) -> list[date]:
+    """The `due` months that can be averaged, and if need be graded, although seeding has left out old values."""
+    if not any(archive.store[cadence].is_partial() for cadence in (DAILY, MONTHLY)):
+        return list(due)
+    return hold_back(
+        archive.work,
+        due,
+        daily_values_unavailable=archive.unavailable_months(DAILY),
+        baseline_unavailable=due if for_grading and archive.absent_baseline() else (),
+    )
+
+
+def lay_out_by_river(by_month: SeriesStore, work: Workspace, new: DataFrame | None = None) -> None:
+    """Give the by-river store the `new` rows. It is built whole at first, and again when the history has changed."""
+    by_river, rows = work.monthly_by_river(), by_month.read() if new is None else by_month.read().unionByName(new)
+    is_fresh = by_river.table.rebuild(by_month.origin(), lambda: by_river.overwrite(histories.pack(rows)))
+    if not is_fresh and new is not None:
+        paired = histories.side_by_side(histories.pack(new), by_river.read())
+        by_river.upsert(histories.levelled(paired).where("sent_months > 0"))
+
+
+def append_months(archive: Archive, means: DataFrame, months: Sequence[date]) -> DataFrame:
+    """Append the rivers' `means` in `months` to both monthly layouts, and return them."""
+    by_month = archive.store[MONTHLY]
     if months:
         means = checkpoint(means)
-        for store in (by_river, by_month):
-            store.append(series.as_series(means, "month_start"), min(months))
+        lay_out_by_river(by_month, archive.work, series.as_series(means, "month_start"))
+        by_month.append(series.as_series(means, "month_start"), min(months))
+    elif archive.work.monthly_by_river().exists():
+        lay_out_by_river(by_month, archive.work)
     return means

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from riverledger.archive import Archive
 from riverledger.execution import concurrently
 from riverledger.operators import basins, maps, series, shapes, status
 from riverledger.sources.workspace import Workspace
@@ -41,6 +42,13 @@ def build_pixel_cover(stored: DataFrame, work: Workspace) -> DataFrame:
     return work.pixel_cover.read()
 
 
+def refresh_pixel_cover(archive: Archive) -> DataFrame:
+    """The pixel cover, which is built again if the outlines have changed."""
+    cover = archive.work.pixel_cover
+    cover.rebuild(archive.fingerprint("basin_shapes"), lambda: build_pixel_cover(archive["basin_shapes"], archive.work))
+    return cover.read()
+
+
 def write_maps(graded: DataFrame, work: Workspace) -> None:
     """Paint the graded months on the written pixel cover and store their tiles. Other months stay as they are."""
     work.map_tiles.replace_partitions(maps.pack_tiles(maps.paint(graded, work.pixel_cover.read())))

@@ -3,15 +3,16 @@
 A published row holds one river's steps and values in one time chunk of one store, as two lists.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riverledger.execution import union_all
 from riverledger.functions.quantiles import sorted_values
-from riverledger.functions.times import CADENCES, Cadence, instant, midnight
+from riverledger.functions.times import CADENCES, Cadence, midnight, month_of
 from riverledger.operators import series, strips
 from riverledger.operators.store_checks import Stores, for_each_store
 
@@ -21,6 +22,9 @@ ARCHIVED_CHUNK = 0
 # The longest stretch of steps that a newly published chunk may span.
 CHUNK_STEPS = 1024
 
+# A store's last chunk takes further steps while it has fewer than this many. That bounds what a run rewrites.
+OPEN_STEPS = 128
+
 ROW_KEY = ["store_name", "time_chunk", "river_id"]
 
 
@@ -41,30 +45,28 @@ def published_values(published: DataFrame) -> DataFrame:
     )
 
 
-def steps_since(published: DataFrame, since: date | None) -> DataFrame:
-    """The published rows with only their steps from `since` on; all of them without `since`."""
-    if since is None:
-        return published
-    entries = F.arrays_zip("step_times", F.coalesce("q_values", F.array()).alias("q_values"))
-    return (
-        published.where(F.array_max("step_times") >= instant(since))
-        .withColumn("entries", F.filter(entries, lambda entry: entry["step_times"] >= instant(since)))
-        .select(*ROW_KEY, "entries.step_times", "entries.q_values")
-    )
+def archived_chunk(published: DataFrame, cadence: Cadence) -> DataFrame:
+    """The rows with a store's oldest steps."""
+    return published.where((F.col("store_name") == cadence.name) & (F.col("time_chunk") == ARCHIVED_CHUNK))
+
+
+def months_without_values(published: DataFrame) -> list[date]:
+    """The months with a step in some row whose list of values is null."""
+    steps = published.where("q_values IS NULL").select("step_times").distinct().selectExpr("explode(step_times) AS step")
+    return series.distinct_values(steps.select(month_of("step").alias("month_start")), "month_start")
 
 
-def compare_axes(stores: Stores, published: DataFrame) -> DataFrame:
-    """Per store and axis (`time` or `river`), how the working store and its copy differ as sets."""
-    # Nearly all rivers of a chunk have the same steps, so there are few distinct lists to unpack.
-    step_lists = published.select("store_name", "step_times").distinct()
-    sets = {
-        ("time", True): for_each_store(stores, lambda rows, _: series.time_axis(rows)),
-        ("river", True): for_each_store(stores, lambda rows, _: series.river_axis(rows)),
-        ("time", False): step_lists.selectExpr("store_name", "explode(step_times) AS step_time"),
-        ("river", False): published.select("store_name", "river_id"),
-    }
+def axes(steps: DataFrame, rivers: DataFrame) -> DataFrame:
+    """The members of a store's two axes, told apart by `axis`: `time` or `river`."""
+    both = {"time": series.time_axis(steps), "river": series.river_axis(rivers)}
+    return union_all(rows.withColumn("axis", F.lit(axis)) for axis, rows in both.items())
+
+
+def compare_axes(local: DataFrame, published: DataFrame) -> DataFrame:
+    """Per store and axis, how the working store and its copy differ as sets, from their `axes` by `store_name`."""
     members = union_all(
-        rows.withColumns({"axis": F.lit(axis), "is_local": F.lit(is_local)}) for (axis, is_local), rows in sets.items()
+        rows.select("store_name", "axis", "step_time", "river_id", F.lit(rows is local).alias("is_local"))
+        for rows in (local, published)
     )
     counts = (
         members.groupBy("store_name", "axis", "step_time", "river_id")
@@ -77,9 +79,9 @@ def compare_axes(stores: Stores, published: DataFrame) -> DataFrame:
             F.expr("count_if(NOT here) AS only_published"),
         )
     )
-    names = ", ".join(f"('{cadence.name}', '{axis}')" for cadence in stores for axis in ("time", "river"))
-    axes = published.sparkSession.sql(f"VALUES {names} AS axes(store_name, axis)")
-    compared = axes.join(counts, ["store_name", "axis"], "left").fillna(0)
+    names = ", ".join(f"('{cadence.name}', '{axis}')" for cadence in CADENCES for axis in ("time", "river"))
+    expected = published.sparkSession.sql(f"VALUES {names} AS axes(store_name, axis)")
+    compared = expected.join(counts, ["store_name", "axis"], "left").fillna(0)
     return compared.withColumn("ok", F.expr("only_local = 0 AND only_published = 0"))
 
 
@@ -130,7 +132,7 @@ def changed_values(differing: DataFrame) -> DataFrame:
     return for_each_store(_by_store(differing), values).where("change_type = 'insert' OR q IS DISTINCT FROM old_q")
 
 
-def corrected_chunks(published: DataFrame, differing: DataFrame) -> DataFrame:
+def _corrected_chunks(published: DataFrame, differing: DataFrame) -> DataFrame:
     """The published rows that hold a value which has changed, with the new values in place."""
     updates = changed_values(differing.withColumn("present", F.expr("present & held")).where("present != 0"))
     earliest = updates.groupBy("store_name", "river_id").agg(F.min("step_time").alias("earliest"))
@@ -153,8 +155,25 @@ def corrected_chunks(published: DataFrame, differing: DataFrame) -> DataFrame:
     )
 
 
-def new_chunks(published: DataFrame, differing: DataFrame) -> DataFrame:
-    """Rows for the steps that the copy lacks, in chunks that are numbered on from each store's last one."""
+class Opening(NamedTuple):
+    """The chunk that takes a store's next steps, and how many it has already."""
+
+    time_chunk: int
+    steps: int
+
+
+def chunk_openings(sizes: Mapping[tuple[str, int], int]) -> dict[str, Opening]:
+    """Each store's `Opening`, from the number of steps per store and chunk."""
+    openings = {}
+    for cadence in CADENCES:
+        last = max([ARCHIVED_CHUNK, *(chunk for name, chunk in sizes if name == cadence.name)])
+        is_open = last != ARCHIVED_CHUNK and sizes[cadence.name, last] < OPEN_STEPS
+        openings[cadence.name] = Opening(last, sizes[cadence.name, last]) if is_open else Opening(last + 1, 0)
+    return openings
+
+
+def _new_steps(differing: DataFrame, openings: Mapping[str, Opening]) -> DataFrame:
+    """Rows for the steps that the copy lacks, in chunks that are numbered on from each store's opening."""
 
     def as_lists(of_store: DataFrame, cadence: Cadence) -> DataFrame:
         lacking = F.expr(f"filter(sequence(0, {cadence.width - 1}), i -> getbit(present & ~held, i) = 1)")
@@ -163,23 +182,41 @@ def new_chunks(published: DataFrame, differing: DataFrame) -> DataFrame:
             cadence.number(midnight("period")).alias("step"),
             # Periods are not split, so the last one to start in a chunk needs room to end there.
             F.lit(CHUNK_STEPS - cadence.width + 1).alias("chunk_stride"),
+            F.lit(openings[cadence.name].time_chunk).alias("first_chunk"),
+            F.lit(openings[cadence.name].steps).alias("taken"),
             F.transform("lacking", lambda slot: strips.slot_time(slot, cadence)).alias("step_times"),
             F.expr("transform(lacking, slot -> slots[slot]) AS q_values"),
         )
 
     inserts = for_each_store(_by_store(differing.where("present & ~held != 0")), as_lists)
-    origin_per_store = (
-        union_all([inserts.select("store_name", "step"), published.select("store_name", "time_chunk")])
-        .where(F.col("store_name").isin([cadence.name for cadence in CADENCES]))
-        .groupBy("store_name")
-        .agg(F.min("step").alias("first_step"), F.expr(f"greatest(max(time_chunk), {ARCHIVED_CHUNK}) AS last_chunk"))
-    )
+    origin_per_store = inserts.groupBy("store_name").agg(F.min("step").alias("first_step"))
     return (
         inserts.join(F.broadcast(origin_per_store), "store_name")
-        .withColumn("time_chunk", F.expr("int(last_chunk + 1 + (step - first_step) div chunk_stride)"))
+        .withColumn("time_chunk", F.expr("int(first_chunk + (taken + step - first_step) div chunk_stride)"))
+        .select(*ROW_KEY, F.struct("step", "step_times", "q_values").alias("added"))
+    )
+
+
+def changed_chunks(published: DataFrame, differing: DataFrame, openings: Mapping[str, Opening]) -> DataFrame:
+    """The rows of the copy that change: with corrected values in place, and with new steps after their own."""
+
+    def held(is_corrected: bool) -> Column:
+        values = "transform(step_times, (step, entry) -> double(get(q_values, entry)))"
+        return F.expr(f"struct({is_corrected} AS is_corrected, step_times, {values} AS q_values) AS held")
+
+    added = _new_steps(differing, openings)
+    still_open = [f"{name} {opening.time_chunk}" for name, opening in openings.items() if opening.steps]
+    extended = published.where(F.concat_ws(" ", "store_name", "time_chunk").isin(still_open))
+    corrected = _corrected_chunks(published, differing)
+    return (
+        union_all([added, extended.select(*ROW_KEY, held(False)), corrected.select(*ROW_KEY, held(True))])
         .groupBy(ROW_KEY)
-        .agg(sorted_values(F.struct("step", "step_times", "q_values")).alias("periods"))
-        .selectExpr(*ROW_KEY, "flatten(periods.step_times) AS step_times", "flatten(periods.q_values) AS q_values")
+        .agg(F.expr("max_by(held, held.is_corrected) AS held"), sorted_values(F.col("added")).alias("added"))
+        .where("held.is_corrected OR size(added) > 0")
+        .selectExpr(
+            *ROW_KEY,
+            *(f"coalesce(held.{name}, array()) || flatten(added.{name}) AS {name}" for name in ("step_times", "q_values")),
+        )
     )
 
 

@@ -157,11 +157,16 @@ def joint_timeline(runoff: DataFrame, hourly: DataFrame) -> DataFrame:
 
 
 def handoff(runoff: DataFrame, high_water: datetime | None) -> DataFrame:
-    """One row: the last stored hour, the first runoff hour after it, and whether that is the very next one."""
-    mark, first = instant(high_water), F.min("valid_time")
-    return runoff.where(F.col("valid_time") > mark).select(
+    """One row: the last stored hour, and whether the files that reach past it start with the very next one.
+
+    If they start early, `overlap_hours` counts the stored hours from their `first_hour` on.
+    """
+    mark, first = instant(high_water), F.min("first_time")
+    files = runoff.groupBy("file_name").agg(*admission.step_extent("valid_time"))
+    return files.where(F.col("last_time") > mark).select(
         mark.alias("last_stored"),
-        first.alias("first_new_hour"),
+        first.alias("first_hour"),
+        F.greatest(HOURLY.number(mark) - HOURLY.number(first) + 1, F.lit(0)).alias("overlap_hours"),
         F.coalesce(first == HOURLY.shift(mark, 1), F.lit(False)).alias("continues"),
     )
 
@@ -207,15 +212,14 @@ def trim_unfinished_days(packed: DataFrame, extents: DataFrame) -> DataFrame:
     return packed.join(ends, "file_name").where("period <= last_kept_day").drop("last_kept_day")
 
 
-def judge_files(trimmed: DataFrame, extents: DataFrame, high_water: datetime | None) -> DataFrame:
-    """Admit the files that continue the stored hours and have a depth for each of their cells at every step."""
+def with_flaws(trimmed: DataFrame, extents: DataFrame) -> DataFrame:
+    """Add a `flaw` to each file that lacks a depth for one of its cells at some step."""
     contents = trimmed.groupBy("file_name").agg(
         F.count_distinct("cell_id").alias("cell_count"), F.sum(F.bit_count("valid")).alias("value_count")
     )
-    files = extents.join(contents, "file_name", "left").withColumn(
+    return extents.join(contents, "file_name", "left").withColumn(
         "flaw", F.expr("if(value_count < cell_count * step_count, 'missing_values', null)")
     )
-    return admission.judge_files(files, high_water)
 
 
 def judge_days(packed: DataFrame, high_water: datetime | None) -> DataFrame:

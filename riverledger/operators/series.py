@@ -2,7 +2,7 @@
 
 Once copies are dropped, a river has at most one row per step and a time axis one row per step. The
 calendar bounds both (a century has under a million hours), whatever the size of the archive, so
-windows over one river or over an axis stay small, and an axis can be broadcast.
+windows over one river or over an axis stay small.
 """
 
 from collections.abc import Sequence
@@ -71,7 +71,7 @@ def slice_steps(series: DataFrame, cadence: Cadence, start: int, stop: int) -> D
         .withColumns({"step_position": position, "length": length})
         .where((F.col("step_position") >= first) & (F.col("step_position") < end))
     )
-    sliced = drop_copies(series, cadence).join(F.broadcast(kept), "step_time")
+    sliced = drop_copies(series, cadence).join(execution.Lookup(kept).for_join(), "step_time")
     return sliced.select("river_id", "step_time", "step_position", "q")
 
 
@@ -227,19 +227,24 @@ def month_readiness(daily: DataFrame, monthly: DataFrame) -> DataFrame:
     )
 
 
-def river_histories(monthly: DataFrame, chunk_rivers: int = CHUNK_RIVERS) -> DataFrame:
-    """One row per river with all its months and values in time order, and the chunk that it falls in."""
+def month_lists(monthly: DataFrame) -> DataFrame:
+    """One row per river, with all its `month_starts` and `q_values` in time order."""
     month = "if(getbit(present, {i}) = 1, struct(add_months(period, {i}) AS month_start, slots[{i}] AS q), null)"
-    histories = (
+    return (
         river_strips(monthly, MONTHLY)
         .repartition("river_id")
         .groupBy("river_id")
         .agg(F.flatten(sorted_values(F.array_compact(strips.per_slot(month, MONTHLY)))).alias("months"))
+        .selectExpr("river_id", "months.month_start AS month_starts", "months.q AS q_values")
     )
-    return histories.join(rank_distinct(monthly, "river_id", "position"), "river_id").selectExpr(
+
+
+def river_histories(monthly: DataFrame, chunk_rivers: int = CHUNK_RIVERS) -> DataFrame:
+    """`month_lists` with their length, and the chunk that each river falls in."""
+    return month_lists(monthly).join(rank_distinct(monthly, "river_id", "position"), "river_id").selectExpr(
         "river_id",
         f"position div {chunk_rivers} AS river_chunk",
-        "size(months) AS month_count",
-        "months.month_start AS month_starts",
-        "months.q AS q_values",
+        "size(month_starts) AS month_count",
+        "month_starts",
+        "q_values",
     )

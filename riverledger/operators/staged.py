@@ -1,16 +1,17 @@
 """Routed discharge that waits to be appended. A file is the rows of one `file_name` over all regions."""
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riverledger.execution import union_all
+from riverledger.execution import checkpoint, union_all
 from riverledger.functions.names import natural_key, runoff_name
 from riverledger.functions.times import HOURLY
 from riverledger.operators import admission, series, strips
 from riverledger.operators.running import with_position
 
+# What a file lacks is looked for in this many buckets of rivers or regions.
+BUCKETS = 256
+
 
 def file_strips(staged: DataFrame, *details: str) -> DataFrame:
     """Discharge packed into one strip per file, river and day, keeping the `details` columns."""
@@ -31,32 +32,45 @@ def _file_steps(staged: DataFrame) -> DataFrame:
     return staged.select("file_name", "step_time").distinct()
 
 
-def _file_names(staged: DataFrame) -> Column:
-    """All file names as one array. Regions share their names, and each covers days to a month."""
-    return staged.select("file_name").distinct().agg(F.collect_list("file_name")).scalar()
+def _bucket(column: str) -> Column:
+    return F.pmod(F.hash(column), F.lit(BUCKETS)).alias("bucket")
+
+
+def _in_every_bucket(files: DataFrame) -> DataFrame:
+    return files.withColumn("bucket", F.expr(f"explode(sequence(0, {BUCKETS - 1}))"))
 
 
 def region_coverage(staged: DataFrame, network: DataFrame) -> DataFrame:
     """For every file and region, whether it was delivered in full and how long after the file's first row."""
-    delivered = (
+    days = checkpoint(
         strips.with_slots(staged, HOURLY)
         .groupBy("file_name", "vpu", "river_id", "period")
-        .agg(F.bit_count(strips.slot_bits()).alias("hours"), F.max("written_at").alias("written_at"))
-        .groupBy("file_name", "vpu")
-        .agg(F.sum("hours").alias("value_count"), F.max("written_at").alias("finished_at"))
+        .agg(strips.slot_bits().alias("hours"), F.min("written_at").alias("first"), F.max("written_at").alias("last"))
+        .groupBy("file_name", "vpu", "period")
+        .agg(
+            F.bit_or("hours").alias("hours"),
+            F.sum(F.bit_count("hours")).alias("value_count"),
+            F.min("first").alias("begun_at"),
+            F.max("last").alias("finished_at"),
+        )
     )
-    files = staged.groupBy("file_name").agg(
-        F.count_distinct("step_time").alias("step_count"), F.min("written_at").alias("begun_at")
+    delivered = days.groupBy("file_name", "vpu").agg(
+        F.sum("value_count").alias("value_count"), F.max("finished_at").alias("finished_at")
+    )
+    files = (
+        days.groupBy("file_name", "period")
+        .agg(F.bit_count(F.bit_or("hours")).alias("step_count"), F.min("begun_at").alias("begun_at"))
+        .groupBy("file_name")
+        .agg(F.sum("step_count").alias("step_count"), F.min("begun_at").alias("begun_at"))
     )
-    expected = (
-        union_all([network.select("vpu", "river_id"), staged.select("vpu")])
+    regions = (
+        union_all([network.select("vpu", "river_id"), days.select("vpu")])
         .groupBy("vpu")
-        .agg(F.count("river_id").alias("river_count"))
-        .withColumn("file_names", _file_names(staged))
-        .selectExpr("vpu", "river_count", "explode(file_names) AS file_name")
+        .agg(F.count("river_id").alias("river_count"), _bucket("vpu"))
     )
     return (
-        expected.join(files, "file_name")
+        _in_every_bucket(files)
+        .join(regions, "bucket")
         .join(delivered, ["file_name", "vpu"], "left")
         .selectExpr(
             "file_name",
@@ -88,17 +102,21 @@ def file_overlaps(staged: DataFrame, hourly: DataFrame) -> DataFrame:
 
 
 def river_differences(staged: DataFrame, hourly: DataFrame) -> DataFrame:
-    """The stored rivers that a file lacks (`missing`) and the file's rivers that are not stored (`unknown`)."""
-    rivers = (
-        union_all([staged.select("river_id", "file_name"), hourly.select("river_id")])
-        .distinct()
-        .groupBy("river_id")
-        .agg(F.collect_list("file_name").alias("its_files"), F.expr("bool_or(file_name IS NULL) AS is_stored"))
+    """The stored rivers that a file lacks (`missing`) and the file's rivers that are not stored (`unknown`).
+
+    Rivers are only set against a file in the buckets where its count of them falls short.
+    """
+    stored = checkpoint(series.river_axis(hourly).select("river_id", _bucket("river_id")))
+    held = checkpoint(staged.select("file_name", "river_id").distinct().join(stored, "river_id", "left"))
+    short = (
+        _in_every_bucket(held.select("file_name").distinct())
+        .join(stored.groupBy("bucket").count(), "bucket")
+        .join(held.groupBy("file_name", "bucket").count(), ["file_name", "bucket", "count"], "left_anti")
     )
-    return rivers.withColumn("all_files", _file_names(staged)).selectExpr(
-        "explode(if(is_stored, array_except(all_files, its_files), its_files)) AS file_name",
-        "river_id",
-        "if(is_stored, 'missing', 'unknown') AS problem",
+    missing = short.join(stored, "bucket").join(held, ["file_name", "river_id"], "left_anti")
+    return union_all(
+        rows.select("file_name", "river_id", F.lit(problem).alias("problem"))
+        for problem, rows in (("missing", missing), ("unknown", held.where("bucket IS NULL")))
     )
 
 
@@ -123,9 +141,9 @@ def file_extents(staged: DataFrame) -> DataFrame:
     return _file_steps(staged).groupBy("file_name").agg(*admission.step_extent("step_time"))
 
 
-def judge_files(packed: DataFrame, extents: DataFrame, hourly: DataFrame, high_water: datetime | None) -> DataFrame:
-    """Admit the files that continue the store to a 23:00, with a value for exactly its rivers at every step."""
-    stored = series.river_axis(hourly)
+def with_flaws(packed: DataFrame, extents: DataFrame, rivers: DataFrame) -> DataFrame:
+    """Add a `flaw` to each file that does not end at 23:00 with a value for exactly the stored `rivers` at every step."""
+    stored = series.river_axis(rivers)
     contents = (
         packed.groupBy("file_name", "river_id")
         .agg(F.sum(F.bit_count("present")).alias("row_count"), F.expr("bool_or(valid != present) AS has_missing"))
@@ -146,4 +164,4 @@ def judge_files(packed: DataFrame, extents: DataFrame, hourly: DataFrame, high_w
                 WHEN row_count < river_count * step_count THEN 'absent_rows'
                 WHEN has_missing THEN 'missing_values' END"""
     )
-    return admission.judge_files(extents.join(contents, "file_name", "left").withColumn("flaw", flaw), high_water)
+    return extents.join(contents, "file_name", "left").withColumn("flaw", flaw)

@@ -9,13 +9,37 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riverledger.execution import union_all
+from riverledger.execution import Lookup, union_all
 from riverledger.functions.grid import CRS
 from riverledger.functions.times import instant, time_token, token_time
+from riverledger.operators.salting import lookup_join
 
 LOCAL = "local"
 PUBLISHED = "published"
 
+# The WGS 84 grid mapping, and the attributes of the forecast model's columns under the CF conventions.
+_GRID_MAPPING = {
+    "crs": CRS,
+    "grid_mapping_name": "latitude_longitude",
+    "semi_major_axis": 6378137.0,
+    "inverse_flattening": 298.257223563,
+}
+INIT_ATTRIBUTES = {
+    "rivid": {"long_name": "river reach identifier", "units": "1", "cf_role": "timeseries_id"},
+    "time_s": {"long_name": "time", "standard_name": "time", "axis": "T", "calendar": "gregorian"},
+    "qout": {
+        "long_name": "discharge at the downstream end of the reach",
+        "units": "m3 s-1",
+        "coordinates": "lon lat",
+        "cell_methods": "time: point",
+        "Conventions": "CF-1.6",
+        "featureType": "timeSeries",
+        **_GRID_MAPPING,
+    },
+    "lat": {"long_name": "latitude", "standard_name": "latitude", "units": "degrees_north", "axis": "Y", "crs": CRS},
+    "lon": {"long_name": "longitude", "standard_name": "longitude", "units": "degrees_east", "axis": "X", "crs": CRS},
+}
+
 
 def snapshots_at(saved: DataFrame, network: DataFrame, moment: datetime | None) -> DataFrame:
     """The local and published values stamped exactly `moment`. `river_id` is null at unknown positions."""
@@ -71,11 +95,10 @@ def snapshot_coverage(snapshots: DataFrame, network: DataFrame) -> DataFrame:
     )
 
 
-def river_state(snapshots: DataFrame, sites: DataFrame, network: DataFrame, moment: datetime | None) -> DataFrame:
+def river_state(snapshots: DataFrame, sites: Lookup, network: DataFrame, moment: datetime | None) -> DataFrame:
     """Every river's `q` in its region's chosen snapshot. The other copy never fills a gap."""
     return (
-        network.select("river_id", "vpu")
-        .join(sites, "vpu", "left")
+        lookup_join(network.select("river_id", "vpu"), sites, "vpu", "left")
         .join(snapshots, ["vpu", "site", "river_id"], "left")
         .select("river_id", "vpu", instant(moment).alias("state_time"), "site", "q")
     )
@@ -84,7 +107,7 @@ def river_state(snapshots: DataFrame, sites: DataFrame, network: DataFrame, mome
 def starting_state(saved: DataFrame, network: DataFrame, moment: datetime | None) -> DataFrame:
     """Every river's state at `moment` from the saved snapshots, the published copy first."""
     snapshots = snapshots_at(saved, network, moment)
-    return river_state(snapshots, preferred_sites(snapshots), network, moment)
+    return river_state(snapshots, Lookup(preferred_sites(snapshots)), network, moment)
 
 
 def is_retained(high_water: datetime | None) -> Column:
@@ -133,11 +156,11 @@ def region_inputs(network: DataFrame, weights: DataFrame, state: DataFrame) -> D
 def check_regions(network: DataFrame, weights: DataFrame, saved: DataFrame, high_water: datetime | None) -> DataFrame:
     """`region_inputs` for every region that any table names, with its snapshot and whether it is ready."""
     snapshots = snapshots_at(saved, network, high_water)
-    sites = preferred_sites(snapshots)
+    sites = Lookup(preferred_sites(snapshots))
     return (
         region_inputs(network, weights, river_state(snapshots, sites, network, high_water))
         .join(saved.select("vpu").distinct(), "vpu", "full")
-        .join(sites, "vpu", "left")
+        .join(sites.rows, "vpu", "left")
         .fillna(0)
         .selectExpr(
             "vpu",
@@ -175,21 +198,23 @@ def init_label(moment: datetime) -> str:
     return f"{moment:%Y%m%d}00"
 
 
-def forecast_inits(state: DataFrame, moment: datetime) -> DataFrame:
-    """The state at `moment` as starting flows for the forecast model, with CF attributes on the columns.
+def with_init_attributes(inits: DataFrame, moment: datetime) -> DataFrame:
+    """Give starting flows for `moment` their `INIT_ATTRIBUTES` as column metadata, which Parquet files keep."""
+    attributes = INIT_ATTRIBUTES | {"time_s": INIT_ATTRIBUTES["time_s"] | {"units": f"seconds since {moment}"}}
+    return inits.select(*(F.col(name).alias(name, metadata=attributes.get(name, {})) for name in inits.columns))
 
-    The model takes no negative flow and only 32-bit ids.
-    """
-    return state.select(
+
+def forecast_inits(state: DataFrame, moment: datetime) -> DataFrame:
+    """The state at `moment` as starting flows for the forecast model, which takes no negative flow and 32-bit ids."""
+    inits = state.select(
         "river_id",
         "vpu",
         F.lit(init_label(moment)).alias("init_label"),
-        F.col("river_id").try_cast("int").alias("rivid", metadata={"cf_role": "timeseries_id"}),
+        F.col("river_id").try_cast("int").alias("rivid"),
         instant(moment).alias("valid_time"),
-        F.lit(0).alias("time_s", metadata={"units": f"seconds since {moment}", "calendar": "gregorian"}),
-        F.expr("if(q < 0, 0D, q)").alias(
-            "qout", metadata={"units": "m3 s-1", "Conventions": "CF-1.6", "featureType": "timeSeries", "crs": CRS}
-        ),
-        F.lit(0.0).alias("lat", metadata={"units": "degrees_north", "crs": CRS}),
-        F.lit(0.0).alias("lon", metadata={"units": "degrees_east", "crs": CRS}),
+        F.lit(0).alias("time_s"),
+        F.expr("if(q < 0, 0D, q) AS qout"),
+        F.lit(0.0).alias("lat"),
+        F.lit(0.0).alias("lon"),
     )
+    return with_init_attributes(inits, moment)

@@ -39,8 +39,8 @@ def _climatology(flows: DataFrame, *extra: Column) -> DataFrame:
 
 
 def thresholds(flows: DataFrame) -> DataFrame:
-    """The four strictly increasing thresholds per basin and calendar month."""
-    return _climatology(flows).select("basin_id", "month_of_year", *THRESHOLDS)
+    """The four strictly increasing thresholds per basin and calendar month, and the `baseline_years` behind them."""
+    return _climatology(flows).selectExpr("basin_id", "month_of_year", *THRESHOLDS, "size(baseline) AS baseline_years")
 
 
 def river_thresholds(monthly: DataFrame) -> DataFrame:
@@ -70,12 +70,12 @@ def disordered(limits: DataFrame) -> DataFrame:
     return limits.where(" OR ".join(f"{upper} <= {lower}" for lower, upper in NEIGHBOURS))
 
 
-def grade(flows: DataFrame, limits: DataFrame, key: str = "basin_id") -> DataFrame:
-    """The class of each flow that has thresholds for its calendar month."""
+def grade(flows: DataFrame, limits: DataFrame, key: str = "basin_id", details: Sequence[str] = ()) -> DataFrame:
+    """The class of each flow that has thresholds for its calendar month, with the `details` columns of these."""
     return (
         flows.withColumn("month_of_year", F.month("month_start"))
         .join(limits, [key, "month_of_year"])
-        .select(key, "month_start", "q", status_class().alias("status_class"))
+        .select(key, "month_start", "q", status_class().alias("status_class"), *details)
     )
 
 

@@ -1,7 +1,7 @@
 """Ready-made queries. Each takes a session and the folder of input tables, and returns a DataFrame.
 
-Queries that write also take `work_dir`. Passing the same folder again continues or extends the earlier
-work; without one they use a new folder below the cluster's shared checkpoint folder.
+Queries that write, or that read a store or a snapshot, also take `work_dir`. They then see and extend all
+that earlier jobs have added there; without one they use a new folder below the cluster's shared checkpoint folder.
 
 Throughout, a repeated discharge or runoff row counts once, and null and NaN both mean missing.
 """

@@ -4,30 +4,32 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riverledger.archive import Archive
 from riverledger.functions.times import HOURLY
 from riverledger.jobs import append, ingest
 from riverledger.operators import basins, inflow, replica, runoff, series, sketches, staged, states, store_checks
 from riverledger.sources.inputs import Inputs
+from riverledger.sources.ledger import summarise_published
 
 # The time at which the lag is judged unless the caller gives one. It is fixed so that results can be reproduced.
 DEFAULT_AS_OF = datetime(2020, 6, 26, 12)
 
 
-def region_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_input_check(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Tell for each region whether routing has all it needs: rivers, parameters, weights and starting flows."""
-    inputs = Inputs(spark, data_dir)
-    high_water = series.last_step(inputs["hourly_discharge"])
-    return states.check_regions(inputs["river_network"], inputs["grid_weights"], inputs["channel_states"], high_water)
+    archive = Archive(spark, data_dir, work_dir)
+    high_water = archive.high_water()
+    return states.check_regions(archive["river_network"], archive["grid_weights"], archive["channel_states"], high_water)
 
 
-def state_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_coverage_check(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Compare each region's local and published snapshot at the last stored hour with its rivers and each other.
 
     `stray_values` are at positions where the region has no river, as when it has been retired.
     """
-    inputs = Inputs(spark, data_dir)
-    network, high_water = inputs["river_network"], series.last_step(inputs["hourly_discharge"])
-    return states.snapshot_coverage(states.snapshots_at(inputs["channel_states"], network, high_water), network)
+    archive = Archive(spark, data_dir, work_dir)
+    network, high_water = archive["river_network"], archive.high_water()
+    return states.snapshot_coverage(states.snapshots_at(archive["channel_states"], network, high_water), network)
 
 
 def weight_table_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,13 +42,13 @@ def weight_table_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return inflow.check_weights(inputs["grid_weights"], inputs["river_network"], inputs["runoff_grid"])
 
 
-def basin_link_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def basin_link_check(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Explain holes in the status map: per basin, its rivers, its months of baseline history and its outline.
 
     `unknown_rivers` have no monthly flow at all, and `shared_rivers` are listed by another basin too.
     """
-    inputs = Inputs(spark, data_dir)
-    return basins.check_links(inputs["basin_rivers"], inputs["basin_shapes"], inputs["monthly_discharge"])
+    archive = Archive(spark, data_dir, work_dir)
+    return basins.check_links(archive["basin_rivers"], archive["basin_shapes"], archive["monthly_discharge"])
 
 
 def runoff_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,25 +61,26 @@ def runoff_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return runoff.file_report(inputs["runoff_grid"], inputs["runoff_files"])
 
 
-def runoff_continuity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def runoff_continuity_check(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Lay the stored hours and the landed runoff end to end, and flag every gap and overlap.
 
     A step is `ok` if exactly one source has it and it comes an hour after the step before.
     """
-    inputs = Inputs(spark, data_dir)
-    return runoff.joint_timeline(inputs["runoff_grid"], inputs["hourly_discharge"])
+    archive = Archive(spark, data_dir, work_dir)
+    return runoff.joint_timeline(archive["runoff_grid"], archive["hourly_discharge"])
 
 
-def runoff_handoff_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that the landed runoff goes on exactly one hour after the last stored hour."""
-    inputs = Inputs(spark, data_dir)
-    return runoff.handoff(inputs["runoff_grid"], series.last_step(inputs["hourly_discharge"]))
+def runoff_handoff_check(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Check that the runoff files which reach past the last stored hour start exactly one hour after it."""
+    archive = Archive(spark, data_dir, work_dir)
+    return runoff.handoff(archive["runoff_grid"], archive.high_water())
 
 
-def runoff_admission_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def runoff_admission_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Show which runoff files would be admitted, skipped or refused, and why, without ingesting any."""
-    inputs = Inputs(spark, data_dir)
-    verdicts, _ = ingest.judge_runoff(inputs["runoff_grid"], series.last_step(inputs["hourly_discharge"]))
+    archive = Archive(spark, data_dir, work_dir)
+    landed = archive["runoff_grid"]
+    verdicts, _ = ingest.judge_runoff(landed, archive.high_water(), ingest.runoff_refusals(landed, archive.work))
     return verdicts
 
 
@@ -109,26 +112,26 @@ def staged_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged.region_coverage(inputs["staged_discharge"], inputs["river_network"])
 
 
-def staged_overlap_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def staged_overlap_check(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Count each routed file's steps that the hourly store or another file has too; these would be stored twice."""
-    inputs = Inputs(spark, data_dir)
-    return staged.file_overlaps(inputs["staged_discharge"], inputs["hourly_discharge"])
+    archive = Archive(spark, data_dir, work_dir)
+    return staged.file_overlaps(archive["staged_discharge"], archive["hourly_discharge"])
 
 
-def staged_river_set_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def staged_river_set_check(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Name the stored rivers that a routed file lacks and the rivers in it that the store doesn't know.
 
     Ids are compared, so a swapped river shows even though the counts agree.
     """
-    inputs = Inputs(spark, data_dir)
-    return staged.river_differences(inputs["staged_discharge"], inputs["hourly_discharge"])
+    archive = Archive(spark, data_dir, work_dir)
+    return staged.river_differences(archive["staged_discharge"], archive["hourly_discharge"])
 
 
-def staged_admission_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def staged_admission_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Show which routed files would be appended, skipped or refused, and why, without appending any."""
-    inputs = Inputs(spark, data_dir)
-    hourly = inputs["hourly_discharge"]
-    verdicts, _ = append.judge_discharge(inputs["staged_discharge"], hourly, series.last_step(hourly))
+    archive = Archive(spark, data_dir, work_dir)
+    refusals = append.discharge_refusals(routed := archive["staged_discharge"], archive.work)
+    verdicts, _ = append.judge_discharge(routed, archive.store[HOURLY], archive.high_water(), refusals)
     return verdicts
 
 
@@ -150,61 +153,66 @@ def approx_region_flow_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def store_extents(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, lag_days: int = runoff.LAG_DAYS
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF, lag_days: int = runoff.LAG_DAYS
 ) -> DataFrame:
     """Measure each store: its first and last step, and its steps, rivers and values.
 
     `is_dense` means that every river has every step, and `within_lag` that it is too early for an update.
     """
-    return store_checks.extents(Inputs(spark, data_dir).stores(), as_of, lag_days)
+    return store_checks.extents(Archive(spark, data_dir, work_dir).stores(), as_of, lag_days)
 
 
-def approx_store_river_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_store_river_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Sketch, per store and year, how many rivers there are, how many miss a value and how many ran dry.
 
     It takes one pass and shuffles only sketches. The estimates are exact up to 16,384 rivers.
     """
-    return sketches.yearly_river_counts(Inputs(spark, data_dir).stores())
+    return sketches.yearly_river_counts(Archive(spark, data_dir, work_dir).stores())
 
 
-def discharge_value_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def discharge_value_check(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """List the rivers of each store that miss values, repeat rows, or lack steps that other rivers have."""
-    return store_checks.faulty_rivers(Inputs(spark, data_dir).stores())
+    return store_checks.faulty_rivers(Archive(spark, data_dir, work_dir).stores())
 
 
-def store_cadence_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_cadence_check(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Break each store's time axis into runs of consecutive steps; more than one run means a hole."""
-    return store_checks.unbroken_runs(Inputs(spark, data_dir).stores())
+    return store_checks.unbroken_runs(Archive(spark, data_dir, work_dir).stores())
 
 
-def river_gap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def river_gap_ranges(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Find the holes in each river's series, with the values on either side, for recomputing or filling them.
 
     It makes no difference whether a step has no row or a row without a value.
     """
-    return store_checks.for_each_store(Inputs(spark, data_dir).stores(), store_checks.gap_ranges)
+    return store_checks.for_each_store(Archive(spark, data_dir, work_dir).stores(), store_checks.gap_ranges)
 
 
-def store_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_consistency_audit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Recompute daily and monthly means from the finer store, and list the stored ones that are off.
 
     Only whole days and months are compared. Off is by more than 1%, or having a value on one side only.
     """
-    return store_checks.inconsistent_means(Inputs(spark, data_dir).stores())
+    return store_checks.inconsistent_means(Archive(spark, data_dir, work_dir).stores())
 
 
-def month_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_readiness(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Say of each month in the daily store whether it is `stored` as a mean, still `open`, or `due`."""
-    inputs = Inputs(spark, data_dir)
-    return series.month_readiness(inputs["daily_discharge"], inputs["monthly_discharge"])
+    archive = Archive(spark, data_dir, work_dir)
+    return series.month_readiness(archive["daily_discharge"], archive["monthly_discharge"])
 
 
-def hourly_step_slice(spark: SparkSession, data_dir: str, start: int = 24, stop: int = -1) -> DataFrame:
+def hourly_step_slice(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, start: int = 24, stop: int = -1
+) -> DataFrame:
     """Cut the hourly store like a Python slice of its time axis; by default without the first 24 steps and the last."""
-    return series.slice_steps(Inputs(spark, data_dir)["hourly_discharge"], HOURLY, start, stop)
+    return series.slice_steps(Archive(spark, data_dir, work_dir)["hourly_discharge"], HOURLY, start, stop)
 
 
-def replica_axis_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def replica_axis_check(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, published_dir: str | None = None
+) -> DataFrame:
     """Compare each working store with its published copy as a set of steps and as a set of rivers."""
-    inputs = Inputs(spark, data_dir)
-    return replica.compare_axes(inputs.stores(), inputs["published_series"])
+    archive = Archive(spark, data_dir, work_dir, published_dir)
+    local = store_checks.for_each_store(archive.stores(), lambda rows, _: replica.axes(rows, rows))
+    return replica.compare_axes(local, summarise_published(archive["published_series"]))

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riverledger.archive import Archive
 from riverledger.execution import concurrently, materialize
 from riverledger.jobs.route import RoutingRun
-from riverledger.operators import blocks, flow_statistics, inflow, network, routing, runoff, series, states
+from riverledger.operators import blocks, flow_statistics, inflow, network, routing, runoff
 from riverledger.sources.inputs import Inputs
 from riverledger.sources.workspace import Workspace
 
@@ -47,22 +48,21 @@ def routing_block_plan(spark: SparkSession, data_dir: str, block_rivers: int = b
     return blocks.block_sizes(blocks.plan_blocks(Inputs(spark, data_dir)["river_network"], block_rivers))
 
 
-def unroutable_region_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def unroutable_region_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """List the regions that routing would skip, each with its reason, without routing anything."""
-    inputs = Inputs(spark, data_dir)
-    rivers = inputs["river_network"]
-    state = states.starting_state(inputs["channel_states"], rivers, series.last_step(inputs["hourly_discharge"]))
-    return routing.unroutable_regions(rivers, inputs["grid_weights"], state, blocks.plan_blocks(rivers))
+    archive = Archive(spark, data_dir, work_dir)
+    rivers, state = archive["river_network"], archive.starting_state(archive.high_water())
+    return routing.unroutable_regions(rivers, archive["grid_weights"], state, blocks.plan_blocks(rivers))
 
 
-def confluence_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def confluence_balance_check(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Find the rivers that carry less water in the long run than their tributaries bring.
 
     Routing loses no water, so these point at flows stored under the wrong river or at changed links.
     """
-    inputs = Inputs(spark, data_dir)
-    normals = materialize(flow_statistics.baseline_means(inputs["monthly_discharge"]))
-    return flow_statistics.losing_rivers(normals, network.with_links(inputs["river_network"]))
+    archive = Archive(spark, data_dir, work_dir)
+    normals = materialize(flow_statistics.baseline_means(archive["monthly_discharge"]))
+    return flow_statistics.losing_rivers(normals, network.with_links(archive["river_network"]))
 
 
 def upstream_drainage_area(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,16 +83,16 @@ def steady_state_flow(spark: SparkSession, data_dir: str, work_dir: str | None =
     return work.cold_states.read()
 
 
-def region_water_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_water_balance(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Account for the routed water per region and day: what came in, what left and what the channels held.
 
     Storage at the start plus inflow equals storage at the end plus outflow; anything else is a fault in
     routing.
     """
-    inputs = Inputs(spark, data_dir)
-    rivers, high_water = inputs["river_network"], series.last_step(inputs["hourly_discharge"])
-    state = states.starting_state(inputs["channel_states"], rivers, high_water)
-    return RoutingRun(inputs["runoff_grid"], rivers, inputs["grid_weights"], state, high_water).water_balance()
+    archive = Archive(spark, data_dir, work_dir)
+    rivers, high_water = archive["river_network"], archive.high_water()
+    state = archive.starting_state(high_water)
+    return RoutingRun(archive["runoff_grid"], rivers, archive["grid_weights"], state, high_water).water_balance()
 
 
 def nested_basin_rivers(spark: SparkSession, data_dir: str) -> DataFrame:

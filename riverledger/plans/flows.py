@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riverledger.archive import Archive
 from riverledger.operators import basins, flow_statistics, inflow, models, network, runoff, series, staged
 from riverledger.sources.inputs import Inputs
 
@@ -34,91 +35,97 @@ def staged_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.daily_means(packed, ["file_name", "river_id"])
 
 
-def largest_flood_peaks(spark: SparkSession, data_dir: str, per_region: int = 10) -> DataFrame:
+def largest_flood_peaks(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, per_region: int = 10
+) -> DataFrame:
     """Pick out each region's worst floods in the staged discharge, by peak over the river's baseline mean.
 
     Where files overlap, the least name counts. Rivers whose mean is not above 0 are not ranked.
     """
-    inputs = Inputs(spark, data_dir)
-    packed = staged.effective_strips(inputs["staged_discharge"])
-    return flow_statistics.flood_peaks(packed, inputs["monthly_discharge"], per_region)
+    archive = Archive(spark, data_dir, work_dir)
+    packed = staged.effective_strips(archive["staged_discharge"])
+    return flow_statistics.flood_peaks(packed, archive["monthly_discharge"], per_region)
 
 
-def monthly_flow_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_flow_anomalies(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Put every monthly flow in context: as a percentage of normal and as a z-score for its calendar month.
 
     Normal is the river's mean over 1990 through 2019. A baseline that never varies gives no z-score.
     """
-    return flow_statistics.anomalies(Inputs(spark, data_dir)["monthly_discharge"])
+    return flow_statistics.anomalies(Archive(spark, data_dir, work_dir)["monthly_discharge"])
 
 
-def annual_flow_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def annual_flow_summary(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Sum up each river's years: volume, mean flow weighted by month length, and the month of the peak.
 
     Only months with a value count, and `month_count` says how many these were.
     """
-    return flow_statistics.annual_summary(Inputs(spark, data_dir)["monthly_discharge"])
+    return flow_statistics.annual_summary(Archive(spark, data_dir, work_dir)["monthly_discharge"])
 
 
-def outlet_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def outlet_monthly_volume(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Give each region's monthly export of water, as the flow and volume through its outlets.
 
     `silent_outlets` had no value that month, so the total understates by their share.
     """
-    inputs = Inputs(spark, data_dir)
-    return flow_statistics.outlet_volumes(inputs["monthly_discharge"], network.outlets(inputs["river_network"]))
+    archive = Archive(spark, data_dir, work_dir)
+    return flow_statistics.outlet_volumes(archive["monthly_discharge"], network.outlets(archive["river_network"]))
 
 
-def flow_duration_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def flow_duration_curves(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Describe each river by the daily flows that it exceeds 5, 10, 25, 50, 75, 90 and 95 percent of the time."""
-    return flow_statistics.duration_curves(Inputs(spark, data_dir)["daily_discharge"])
+    return flow_statistics.duration_curves(Archive(spark, data_dir, work_dir)["daily_discharge"])
 
 
-def seven_day_low_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+def seven_day_low_flow(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Give each river's driest week per year: the least mean over seven consecutive days that all have a value.
 
     A week belongs to the year in which it ends.
     """
-    return flow_statistics.low_flows(Inputs(spark, data_dir)["daily_discharge"])
+    return flow_statistics.low_flows(Archive(spark, data_dir, work_dir)["daily_discharge"])
 
 
-def fit_flow_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_flow_trends(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Test each river's yearly mean flow for drift, by Sen's slope and the Mann-Kendall statistic.
 
     Only years with all twelve months count, and a river needs ten of them.
     """
-    return flow_statistics.trends(Inputs(spark, data_dir)["monthly_discharge"])
+    return flow_statistics.trends(Archive(spark, data_dir, work_dir)["monthly_discharge"])
 
 
-def fit_return_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_return_levels(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Estimate the monthly flows that a river reaches once in 2, 5, 10, 25, 50 and 100 years.
 
     A Gumbel distribution is fitted to the peaks of the years with all twelve months; a river needs ten of
     them.
     """
-    return flow_statistics.return_levels(Inputs(spark, data_dir)["monthly_discharge"])
+    return flow_statistics.return_levels(Archive(spark, data_dir, work_dir)["monthly_discharge"])
 
 
-def forecast_monthly_flow(spark: SparkSession, data_dir: str, first_forecast: date = FIRST_FORECAST) -> DataFrame:
+def forecast_monthly_flow(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, first_forecast: date = FIRST_FORECAST
+) -> DataFrame:
     """Forecast each river's next month from its last one, next to the seasonal normal and the flow that came.
 
     The model is fitted on the months before `first_forecast`. Negative flows are not used.
     """
-    return models.forecast_flows(Inputs(spark, data_dir)["monthly_discharge"], first_forecast)
+    return models.forecast_flows(Archive(spark, data_dir, work_dir)["monthly_discharge"], first_forecast)
 
 
-def dry_month_outlook(spark: SparkSession, data_dir: str, first_forecast: date = FIRST_FORECAST) -> DataFrame:
+def dry_month_outlook(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, first_forecast: date = FIRST_FORECAST
+) -> DataFrame:
     """Forecast the chance that a basin's next month is in its driest quarter, next to whether it was.
 
     The model is fitted on the months before `first_forecast`.
     """
-    inputs = Inputs(spark, data_dir)
-    return models.dry_outlook(basins.monthly_flows(inputs["monthly_discharge"], inputs["basin_rivers"]), first_forecast)
+    archive = Archive(spark, data_dir, work_dir)
+    return models.dry_outlook(basins.monthly_flows(archive["monthly_discharge"], archive["basin_rivers"]), first_forecast)
 
 
-def cluster_flow_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_flow_regimes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Sort the rivers into five regimes by when in the year their water comes.
 
     Rivers are compared by each calendar month's share of their baseline flow, so their size plays no part.
     """
-    return models.flow_regimes(Inputs(spark, data_dir)["monthly_discharge"])
+    return models.flow_regimes(Archive(spark, data_dir, work_dir)["monthly_discharge"])

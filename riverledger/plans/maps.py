@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riverledger.archive import Archive
 from riverledger.execution import Lookup, concurrently
 from riverledger.jobs import products, publish
-from riverledger.operators import maps, shapes
+from riverledger.operators import cell_weights, maps, shapes
 from riverledger.plans.status import grade_new_months
 from riverledger.sources.inputs import Inputs
 from riverledger.sources.workspace import Workspace
@@ -14,7 +15,7 @@ def _graded_and_cover(data_dir: str, work: Workspace) -> list[DataFrame]:
     return concurrently(
         work.spark,
         lambda: Lookup(grade_new_months(work.spark, data_dir, work.root)).for_join(),
-        lambda: products.build_pixel_cover(Inputs(work.spark, data_dir)["basin_shapes"], work),
+        lambda: products.refresh_pixel_cover(Archive(work.spark, data_dir, work.root)),
     )
 
 
@@ -78,3 +79,16 @@ def status_map_overviews(spark: SparkSession, data_dir: str, work_dir: str | Non
 def status_area_shares(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Weigh the status maps by area: the square kilometres in each class, and their share of the month's map."""
     return maps.area_shares(maps.paint(*_graded_and_cover(data_dir, Workspace.open(spark, work_dir))))
+
+
+def build_basin_grid_weights(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Build a runoff weight table from the outlines: the exact area of each basin in each 0.25 degree cell.
+
+    `cell_id` is null where the runoff has no such cell. Basins whose outline gives no weights are reported.
+    """
+    inputs, work = Inputs(spark, data_dir), Workspace.open(spark, work_dir)
+    outlines = products.decode_outlines(inputs["basin_shapes"], work)
+    work.basin_weights.overwrite(cell_weights.with_cells(cell_weights.cell_shares(outlines), inputs["runoff_grid"]))
+    weights = work.basin_weights.read()
+    work.report("basins_without_weights", outlines.select("basin_id", "verdict").join(weights, "basin_id", "left_anti"))
+    return weights

@@ -2,17 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riverledger.archive import Archive
 from riverledger.execution import checkpoint, concurrently
 from riverledger.functions.times import MONTHLY
-from riverledger.jobs import products
-from riverledger.operators import basins, series, status
-from riverledger.sources.inputs import Inputs
-from riverledger.sources.workspace import Workspace
+from riverledger.jobs import append, products
+from riverledger.operators import basins, droughts, series, status
 
 
-def _new_month_means(inputs: Inputs) -> DataFrame:
-    daily = inputs["daily_discharge"]
-    return series.means_of_months(daily, series.due_months(daily, series.stored_months(inputs["monthly_discharge"])))
+def _new_month_means(archive: Archive) -> DataFrame:
+    return archive.month_means(append.ready_months(archive, archive.due_months(), for_grading=True))
 
 
 def baseline_river_extract(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -20,27 +18,27 @@ def baseline_river_extract(spark: SparkSession, data_dir: str, work_dir: str | N
 
     Listed rivers that the store lacks are reported.
     """
-    inputs = Inputs(spark, data_dir)
-    monthly, pairs = inputs["monthly_discharge"], inputs["basin_rivers"]
-    Workspace.open(spark, work_dir).report("listed_rivers_not_stored", series.unknown_rivers(monthly, pairs))
+    archive = Archive(spark, data_dir, work_dir)
+    monthly, pairs = archive["monthly_discharge"], archive["basin_rivers"]
+    archive.work.report("listed_rivers_not_stored", series.unknown_rivers(monthly, pairs))
     baseline = series.select_rivers(series.slice_days(monthly), MONTHLY, pairs)
     return baseline.selectExpr("river_id", "to_date(step_time) AS month_start", "q")
 
 
-def basin_monthly_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+def basin_monthly_flow(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Add up each basin's rivers for every stored month.
 
     A river counts as often as it is listed. Missing values add 0, and `missing_count` says how many there
     were.
     """
-    inputs = Inputs(spark, data_dir)
-    return basins.monthly_flows_with_counts(inputs["monthly_discharge"], inputs["basin_rivers"])
+    archive = Archive(spark, data_dir, work_dir)
+    return basins.monthly_flows_with_counts(archive["monthly_discharge"], archive["basin_rivers"])
 
 
-def basin_flow_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def basin_flow_wide(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Give the basins' flows as a calendar: a row per basin and year, with the columns `q_01` to `q_12`."""
-    inputs = Inputs(spark, data_dir)
-    return basins.flows_by_year(inputs["monthly_discharge"], inputs["basin_rivers"])
+    archive = Archive(spark, data_dir, work_dir)
+    return basins.flows_by_year(archive["monthly_discharge"], archive["basin_rivers"])
 
 
 def build_basin_thresholds(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -49,15 +47,16 @@ def build_basin_thresholds(spark: SparkSession, data_dir: str, work_dir: str | N
     They are the exact 10th, 25th, 75th and 90th over the baseline years. One that is not above the one
     before it is lifted to 0.001 above that one. The thresholds table is overwritten.
     """
-    inputs, work = Inputs(spark, data_dir), Workspace.open(spark, work_dir)
-    return products.build_thresholds(inputs["monthly_discharge"], inputs["basin_rivers"], work)
+    archive = Archive(spark, data_dir, work_dir)
+    limits = products.build_thresholds(archive.gradable_history(), archive["basin_rivers"], archive.work)
+    return limits.drop("baseline_years")
 
 
-def threshold_repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_repair_audit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Show the thresholds that had to be lifted, before and after. Their classes say little about the weather."""
-    inputs = Inputs(spark, data_dir)
-    baseline = series.slice_days(inputs["monthly_discharge"])
-    return status.repaired_thresholds(basins.monthly_flows(baseline, inputs["basin_rivers"]))
+    archive = Archive(spark, data_dir, work_dir)
+    baseline = series.slice_days(archive.gradable_history())
+    return status.repaired_thresholds(basins.monthly_flows(baseline, archive["basin_rivers"]))
 
 
 def grade_new_months(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -66,11 +65,11 @@ def grade_new_months(spark: SparkSession, data_dir: str, work_dir: str | None =
     The class is one more than the number of thresholds that the basin's flow reaches, so a tie goes up.
     Basins without thresholds for the calendar month are left out.
     """
-    inputs, work = Inputs(spark, data_dir), Workspace.open(spark, work_dir)
+    archive = Archive(spark, data_dir, work_dir)
     means, _ = concurrently(
-        spark, lambda: _new_month_means(inputs), lambda: build_basin_thresholds(spark, data_dir, work.root)
+        spark, lambda: _new_month_means(archive), lambda: build_basin_thresholds(spark, data_dir, archive.work.root)
     )
-    return products.grade_basins(means, inputs["basin_rivers"], work)
+    return products.grade_basins(means, archive["basin_rivers"], archive.work)
 
 
 def new_month_status_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -79,26 +78,44 @@ def new_month_status_table(spark: SparkSession, data_dir: str, work_dir: str | N
     return status.classes_by_month(graded, series.distinct_values(graded, "month_start"))
 
 
-def river_status_new_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def river_status_new_months(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Class single rivers as basins are classed, in the months that are due. A river without a value gets 1."""
-    inputs = Inputs(spark, data_dir)
-    return status.grade(_new_month_means(inputs), status.river_thresholds(inputs["monthly_discharge"]), "river_id")
+    archive = Archive(spark, data_dir, work_dir)
+    return status.grade(_new_month_means(archive), status.river_thresholds(archive.gradable_history()), "river_id")
 
 
-def basin_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def basin_status_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Give every basin its class, from 1 (driest) to 5 (wettest), in each month of the monthly store."""
-    inputs = Inputs(spark, data_dir)
-    return status.grade_history(basins.monthly_flows(inputs["monthly_discharge"], inputs["basin_rivers"]))
+    archive = Archive(spark, data_dir, work_dir)
+    return status.grade_history(basins.monthly_flows(archive.gradable_history(), archive["basin_rivers"]))
 
 
-def basin_dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def basin_dry_spells(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Turn the status history into droughts: runs of consecutive months in class 1 or 2.
 
     A month without a class ends a run. `severe_months` are those in class 1.
     """
-    return status.dry_spells(basin_status_history(spark, data_dir))
+    return status.dry_spells(basin_status_history(spark, data_dir, work_dir))
 
 
-def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_transitions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Tabulate for each month how the basins' classes changed since the month before, staying put included."""
-    return status.transitions(basin_status_history(spark, data_dir))
+    return status.transitions(basin_status_history(spark, data_dir, work_dir))
+
+
+def track_drought_events(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Catalogue the droughts as events: the months in class 1 that hang together in space and time.
+
+    Basins that share a map pixel are linked within a month, and a basin with itself from one month to the
+    next. An event is named by its first month and its least basin then. `peak_pixels` is the most pixels that
+    it covers in one month. Which event each basin-month belongs to is written to the workspace.
+    """
+    archive = Archive(spark, data_dir, work_dir)
+    severe, patches = concurrently(
+        spark,
+        lambda: droughts.severe_months(basin_status_history(spark, data_dir, archive.work.root)),
+        lambda: droughts.patches(products.refresh_pixel_cover(archive)),
+    )
+    members, extents = droughts.link_events(severe, patches)
+    archive.work.drought_members.overwrite(members)
+    return droughts.describe_events(archive.work.drought_members.read(), extents)

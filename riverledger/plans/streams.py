@@ -6,9 +6,8 @@ To follow a live landing folder instead, create the job itself and call its `sta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riverledger.archive import Archive
 from riverledger.functions.times import DAILY, HOURLY
-from riverledger.sources.inputs import Inputs
-from riverledger.sources.workspace import Workspace
 from riverledger.streaming.base import StreamJob
 from riverledger.streaming.discharge import DischargeAppend, HighFlowSpells
 from riverledger.streaming.months import MonthlyClose, RunningBasinStatus
@@ -20,8 +19,8 @@ from riverledger.streaming.snapshots import LatestState
 def _replayed(
     job_type: type[StreamJob], arrival: Column, spark: SparkSession, data_dir: str, work_dir: str | None
 ) -> DataFrame:
-    root = f"{Workspace.open(spark, work_dir).root}/streams/{job_type.__name__}"
-    return replay(job_type, Inputs(spark, data_dir), root, arrival).result()
+    archive = Archive(spark, data_dir, work_dir)
+    return replay(job_type, archive, f"{archive.work.root}/streams/{job_type.__name__}", arrival).result()
 
 
 def stream_ingest_runoff(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -3,15 +3,16 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from riverledger.archive import Archive
 from riverledger.execution import concurrently
-from riverledger.functions.times import DAILY, HOURLY, MONTHLY
-from riverledger.jobs import append, ingest, prepare, publish, route
+from riverledger.functions.times import DAILY, HOURLY
+from riverledger.jobs import append, cluster, ingest, prepare, publish, route
+from riverledger.jobs.strict import StrictRun
 from riverledger.jobs.weekly import WeeklyRun
-from riverledger.operators import series, states
+from riverledger.operators import histories, series, states
 from riverledger.operators.runoff import LAG_DAYS
-from riverledger.sources.inputs import Inputs
-from riverledger.sources.workspace import Workspace
 
 # The time of a run unless the caller gives one. It is fixed so that results can be reproduced.
 DEFAULT_AS_OF = datetime(2020, 8, 9, 6)
@@ -24,26 +25,55 @@ def weekly_update_run(
     published_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     lag_days: int = LAG_DAYS,
-    look_back_days: int | None = None,
 ) -> DataFrame:
     """Take the archive one scheduled run forward, from landed runoff to published stores and maps.
 
     The result has each basin's flow and class in the months that this run added. After a stop, the same
-    call finishes the run; once it is finished, the same call changes nothing. See `jobs.weekly`.
+    call finishes the run; after that it changes nothing until an input does. See `jobs.weekly`.
     """
-    inputs, work = Inputs(spark, data_dir), Workspace.open(spark, work_dir)
-    return WeeklyRun(inputs, work, work.published(published_dir), as_of, lag_days, look_back_days).run()
+    return WeeklyRun(Archive(spark, data_dir, work_dir, published_dir), as_of, lag_days).run()
 
 
-def seed_working_stores(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def strict_update_run(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    published_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    lag_days: int = LAG_DAYS,
+) -> DataFrame:
+    """Make the scheduled run, but stop it at any finding, and return a verdict on each of its eight checks.
+
+    Before routing: the stores agree with their `replica`, every region has a `state`, a day is `due`, runoff
+    is admitted, no runoff file is refused, and all `regions` can be routed. After it: every file gets through
+    the `append`, and the `stores` have no gap or missing value. As a command it exits with 1 if one has `failed`.
+    """
+    return StrictRun(Archive(spark, data_dir, work_dir, published_dir), as_of, lag_days).run_checked()
+
+
+def start_new_cluster(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, published_dir: str | None = None
+) -> DataFrame:
+    """Set up a new cluster so that it grades as the old one did, and return the status of the new months.
+
+    Besides seeding, this fetches the monthly store whole, since thresholds need all thirty years. A month whose
+    daily values are partly archived is `held_back`. Without the monthly store nothing is `graded`. Afterwards
+    the weekly run needs none of the three input stores.
+    """
+    return cluster.start_cluster(Archive(spark, data_dir, work_dir, published_dir))
+
+
+def seed_working_stores(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, published_dir: str | None = None
+) -> DataFrame:
     """Give a new cluster its working stores, unpacked from the published copy.
 
     The archived chunk stays behind, and a store that is there already is not touched. The result is the
     stores as read back, with a null `q` wherever the copy has a step but no value for it.
     """
-    work = Workspace.open(spark, work_dir)
-    prepare.seed_stores(Inputs(spark, data_dir)["published_series"], work)
-    return work.stores.read().drop("month_start", "load_id")
+    archive = Archive(spark, data_dir, work_dir, published_dir)
+    prepare.seed_stores(archive["published_series"], archive.work)
+    return archive.work.stores.read().drop("month_start", "load_id")
 
 
 def prepare_run_state(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -53,16 +83,14 @@ def prepare_run_state(spark: SparkSession, data_dir: str, work_dir: str | None =
     before its local one. `site` says which it was. Regions with neither, and stores that differ from their
     published copy, are reported.
     """
-    inputs, work = Inputs(spark, data_dir), Workspace.open(spark, work_dir)
+    archive = Archive(spark, data_dir, work_dir)
 
     def recover() -> DataFrame:
-        network, high_water = inputs["river_network"], series.last_step(inputs["hourly_discharge"])
-        snapshots = states.snapshots_at(inputs["channel_states"], network, high_water)
-        return prepare.recover_state(snapshots, network, high_water, work)
+        network, high_water = archive["river_network"], archive.high_water()
+        snapshots = states.snapshots_at(archive["channel_states"], network, high_water)
+        return prepare.recover_state(snapshots, network, high_water, archive.work)
 
-    state, _ = concurrently(
-        spark, recover, lambda: prepare.check_replica(inputs.stores(), inputs["published_series"], work)
-    )
+    state, _ = concurrently(spark, recover, lambda: prepare.check_replica(archive))
     return state
 
 
@@ -73,10 +101,10 @@ def snapshot_retention(spark: SparkSession, data_dir: str, work_dir: str | None
     Local ones survive only if they are current. The survivors are written to the workspace; nothing is
     deleted.
     """
-    inputs, work = Inputs(spark, data_dir), Workspace.open(spark, work_dir)
-    high_water = series.last_step(inputs["hourly_discharge"])
-    work.kept_snapshots.overwrite(inputs.raw("channel_states").where(states.is_retained(high_water)))
-    return states.snapshot_inventory(inputs["channel_states"], high_water)
+    archive = Archive(spark, data_dir, work_dir)
+    high_water = archive.high_water()
+    archive.work.kept_snapshots.overwrite(archive.raw("channel_states").where(states.is_retained(high_water)))
+    return states.snapshot_inventory(archive["channel_states"], high_water)
 
 
 def plan_runoff_requests(
@@ -91,8 +119,8 @@ def plan_runoff_requests(
     Days are due from the hour after the last stored one until `lag_days` before the day of `as_of`.
     Requests whose file has not `landed` are also written out for a downloader.
     """
-    inputs, work = Inputs(spark, data_dir), Workspace.open(spark, work_dir)
-    return ingest.plan_requests(inputs["hourly_discharge"], inputs["runoff_files"], as_of, lag_days, work)
+    archive = Archive(spark, data_dir, work_dir)
+    return ingest.plan_requests(archive["hourly_discharge"], archive["runoff_files"], as_of, lag_days, archive.work)
 
 
 def ingest_runoff(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -102,20 +130,23 @@ def ingest_runoff(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     long as each picks up where the one before ended and has a depth for all its cells in every hour. The
     others are reported with a reason.
     """
-    inputs, work = Inputs(spark, data_dir), Workspace.open(spark, work_dir)
-    return ingest.admit_runoff(inputs["runoff_grid"], series.last_step(inputs["hourly_discharge"]), work)
+    archive = Archive(spark, data_dir, work_dir)
+    return ingest.admit_runoff(archive["runoff_grid"], archive.high_water(), archive.work)
 
 
-def _routing_run(inputs: Inputs, work: Workspace) -> route.RoutingRun:
+def _routing_run(archive: Archive) -> route.RoutingRun:
     """Routing of all landed runoff from the saved state, with the regions read from their own folders."""
-    high_water, _ = concurrently(
-        inputs.spark, lambda: series.last_step(inputs["hourly_discharge"]), lambda: prepare.install_regions(
-            inputs, work
-        )
-    )
-    network, weights = prepare.read_regions(work)
-    state = states.starting_state(inputs["channel_states"], network, high_water)
-    return route.RoutingRun(inputs["runoff_grid"], network, weights, state, high_water)
+
+    def start() -> tuple[DataFrame, datetime | None]:
+        high_water = archive.high_water()
+        return archive.starting_state(high_water), high_water
+
+    def regions() -> list[DataFrame]:
+        prepare.install_regions(archive)
+        return prepare.read_regions(archive.work)
+
+    (state, high_water), (network, weights) = concurrently(archive.spark, start, regions)
+    return route.RoutingRun(archive["runoff_grid"], network, weights, state, high_water)
 
 
 def route_regions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -125,8 +156,8 @@ def route_regions(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     or a missing depth. Regions with a cycle, or without parameters, weights or state, are reported and left
     out. Flows can dip below zero and are kept so. A rerun passes over the regions that are finished.
     """
-    work = Workspace.open(spark, work_dir)
-    run = _routing_run(Inputs(spark, data_dir), work)
+    archive = Archive(spark, data_dir, work_dir)
+    run, work = _routing_run(archive), archive.work
     concurrently(spark, lambda: run.route_pending(work), lambda: run.report(work))
     return run.discharge(work).drop("file_name")
 
@@ -137,8 +168,8 @@ def resume_routing_after_stop(spark: SparkSession, data_dir: str, work_dir: str
     The first attempt ends after half of the regions. The second knows of it only through the final
     snapshots that it finds. `attempt` tells which one routed a river.
     """
-    work = Workspace.open(spark, work_dir)
-    run = _routing_run(Inputs(spark, data_dir), work)
+    archive = Archive(spark, data_dir, work_dir)
+    run, work = _routing_run(archive), archive.work
     concurrently(spark, lambda: run.route_pending(work, through_vpu=run.median_region()), lambda: run.report(work))
     run.route_pending(work)
     return route.final_state_at(work, run.last_hour)
@@ -149,10 +180,10 @@ def export_forecast_inits(spark: SparkSession, data_dir: str, work_dir: str | No
 
     A region's published snapshot comes before its local one. Negative flows become 0 in the export only.
     """
-    inputs, work = Inputs(spark, data_dir), Workspace.open(spark, work_dir)
-    high_water = series.last_step(inputs["hourly_discharge"])
-    state = states.starting_state(inputs["channel_states"], inputs["river_network"], high_water)
-    return route.export_forecast_inits(state.where("site IS NOT NULL"), high_water, work)
+    archive = Archive(spark, data_dir, work_dir)
+    high_water = archive.high_water()
+    state = archive.starting_state(high_water)
+    return route.export_forecast_inits(state.where("site IS NOT NULL"), high_water, archive.work)
 
 
 def append_routed_discharge(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -160,11 +191,12 @@ def append_routed_discharge(spark: SparkSession, data_dir: str, work_dir: str |
 
     Files pass in natural name order for as long as each continues the store to a 23:00 and has a value for
     exactly the stored rivers in every hour. Stored rows are never changed. The result is the rows that were
-    added; files set aside and faults in the stores are reported.
+    added; files set aside and faults in the stores are reported. A file that has failed goes on blocking the
+    later ones until it is changed or taken away.
     """
-    inputs, work = Inputs(spark, data_dir), Workspace.open(spark, work_dir)
-    hourly, daily = work.store(HOURLY, inputs), work.store(DAILY, inputs)
-    added = append.append_discharge(inputs["staged_discharge"], hourly, daily, hourly.last_step(), work)
+    archive = Archive(spark, data_dir, work_dir)
+    hourly, daily, work = archive.store[HOURLY], archive.store[DAILY], archive.work
+    added = append.append_discharge(archive["staged_discharge"], hourly, daily, hourly.last_step(), work)
     append.verify_stores(hourly, daily, work)
     return added
 
@@ -174,8 +206,8 @@ def backfill_daily_after_stop(spark: SparkSession, data_dir: str, work_dir: str
 
     A river's day qualifies if it has rows at all 24 hours and no daily row, not even one without a value.
     """
-    inputs, work = Inputs(spark, data_dir), Workspace.open(spark, work_dir)
-    return append.backfill_daily(work.store(HOURLY, inputs).read(), work.store(DAILY, inputs))
+    archive = Archive(spark, data_dir, work_dir)
+    return append.backfill_daily(archive["hourly_discharge"], archive.store[DAILY])
 
 
 def update_monthly_stores(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -184,22 +216,21 @@ def update_monthly_stores(spark: SparkSession, data_dir: str, work_dir: str | No
     A month is due if the daily store has it and the monthly store does not; the latest month also needs its
     last day. The mean is that of the daily means that are there.
     """
-    inputs, work = Inputs(spark, data_dir), Workspace.open(spark, work_dir)
-    daily, by_month = work.store(DAILY, inputs), work.store(MONTHLY, inputs)
-    months = series.due_months(daily.read(), series.stored_months(by_month.read()))
-    return append.append_months(daily, months, by_month, work.monthly_by_river(inputs))
+    archive = Archive(spark, data_dir, work_dir)
+    months = append.ready_months(archive, archive.due_months())
+    return append.append_months(archive, archive.month_means(months), months)
 
 
 def rechunk_monthly_by_river(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Compact the monthly store to one row per river, so that a whole history is a single read.
 
     Months and values are parallel lists in time order. `river_chunk` numbers the rivers in groups of 250 by
-    id.
+    id, and each file holds a sorted range of whole chunks.
     """
-    work = Workspace.open(spark, work_dir)
-    histories = series.river_histories(work.store(MONTHLY, Inputs(spark, data_dir)).read())
-    work.river_histories.overwrite(histories.repartition("river_chunk"))
-    return work.river_histories.read()
+    archive = Archive(spark, data_dir, work_dir)
+    chunked = series.river_histories(archive["monthly_discharge"])
+    archive.work.river_histories.overwrite(chunked.repartitionByRange("river_chunk"))
+    return archive.work.river_histories.read()
 
 
 def publish_stores(
@@ -210,6 +241,29 @@ def publish_stores(
     A value is an `insert` if the copy lacks its step and an `update` if the copy has another value there.
     Archived steps are never sent, and nothing is withdrawn.
     """
-    inputs, work = Inputs(spark, data_dir), Workspace.open(spark, work_dir)
-    stores = {cadence: work.store(cadence, inputs).read() for cadence in (HOURLY, DAILY, MONTHLY)}
-    return publish.publish_stores(stores, inputs, work.published(published_dir))
+    return publish.publish_stores(Archive(spark, data_dir, work_dir, published_dir))
+
+
+def publish_river_histories(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, published_dir: str | None = None
+) -> DataFrame:
+    """Check the published by-river store against the monthly store, add the months that are due, and publish both.
+
+    Per published river: the months that it was lacking, had extra or held changed beforehand, which are also
+    reported one by one, how many were sent, and its history as it then stands. Archived months are never sent.
+    """
+    archive = Archive(spark, data_dir, work_dir, published_dir)
+    months = append.ready_months(archive, archive.due_months())
+    append.append_months(archive, archive.month_means(months), months)
+    paired = publish.compare_histories(archive, archive["monthly_discharge"], archive["published_series"])
+    differing = archive.work.report("monthly_layouts_differ", histories.differences(paired, months))
+    publish.send_histories(archive, paired)
+    kinds = {f"{kind}_months": kind for kind in ("lacking", "extra", "changed")}
+    counts = differing.groupBy("river_id").agg(
+        *(F.count_if(F.col("difference") == kind).cast("int").alias(name) for name, kind in kinds.items())
+    )
+    return (
+        counts.join(histories.levelled(paired).select("river_id", "sent_months"), "river_id", "right")
+        .fillna(0, list(kinds))
+        .join(histories.overview(archive.public.monthly_by_river().read()), "river_id")
+    )

@@ -44,7 +44,7 @@ def clean_measures(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.expr(f"nanvl(double({name}), null)") for name in present})
 
 
-@dataclass(frozen=True)
+@dataclass
 class Inputs:
     """A folder with one Parquet file or dataset, `<name>.parquet`, per table."""
 
@@ -65,5 +65,9 @@ class Inputs:
         """The hourly, daily and monthly discharge."""
         return {cadence: self[f"{cadence.name}_discharge"] for cadence in CADENCES}
 
+    def fingerprint(self, *names: str) -> str:
+        """A digest of the files of some input tables, which changes when any of them does."""
+        return folders.fingerprint(self.spark, *map(self._path, names))
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

@@ -1,75 +1,96 @@
-"""The working discharge stores: series that only ever grow."""
+"""The working discharge stores: series that only ever grow, and the monthly one once more by river."""
 
+import re
 import uuid
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Collection
 from datetime import date, datetime
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riverledger.execution import checkpoint
 from riverledger.functions.times import instant, month_of
+from riverledger.sources import folders
+from riverledger.sources.inputs import Inputs
+from riverledger.sources.ledger import Ledger, Parts, summarise_series
+from riverledger.sources.ranges import RiverRanges
 from riverledger.sources.tables import Table
 
 KEY = ["river_id", "step_time"]
-RIVER_BUCKETS = 16
 
+# The markers of a store that was unpacked from the published copy without its oldest steps, or copied whole.
+SEEDED = "_SEEDED"
+FETCHED = "_FETCHED"
 
-def river_bucket(river_id: Column) -> Column:
-    """The folder of a river in tables that are laid out by river."""
-    return F.pmod(F.xxhash64(river_id.cast("long")), F.lit(RIVER_BUCKETS)).cast("int")
+_HISTORY = "history"
 
 
-@dataclass(frozen=True)
-class Layout:
-    """How a store's rows are divided into folders and sorted within files."""
-
-    column: str
-    column_type: str
-    value: Callable[[], Column]
-    order: tuple[str, ...] = ()
-
+class SeriesStore:
+    """One value per river and step: the read-only input table `name`, if there is one, plus what has been appended.
 
-BY_MONTH = Layout("month_start", "date", lambda: month_of("step_time"))
-BY_RIVER = Layout("river_bucket", "int", lambda: river_bucket(F.col("river_id")), order=tuple(KEY))
+    An existing archive thus becomes a store without being copied. A store that was seeded or fetched
+    stands alone instead. Every append goes to folders of its own, by month, so stored files are never
+    rewritten and a failed append cannot damage them.
+    """
 
+    def __init__(self, spark: SparkSession, path: str, ledger: Ledger, inputs: Inputs | None, name: str):
+        schema = "river_id bigint, step_time timestamp_ntz, q double, month_start date, load_id string"
+        self.spark, self.table = spark, Table(spark, path, schema, ("month_start", "load_id"))
+        self.ledger, self.inputs, self.name = ledger, inputs, name
 
-class SeriesStore:
-    """One value per river and step: a read-only `history`, if there is one, plus what has been appended.
+    def is_marked(self, marker: str) -> bool:
+        """Whether the store is `SEEDED`, or `FETCHED`."""
+        return folders.exists(self.spark, f"{self.table.path}/{marker}")
 
-    An existing archive thus becomes a store without being copied. Every append goes to folders of
-    its own, so stored files are never rewritten and a failed append cannot damage them.
-    """
+    def is_partial(self) -> bool:
+        """Whether seeding has left the oldest steps behind in the published copy."""
+        return self.is_marked(SEEDED) and not self.is_marked(FETCHED)
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout, history: DataFrame | None = None):
-        folder_columns = f"{layout.column} {layout.column_type}, load_id string"
-        schema = f"river_id bigint, step_time timestamp_ntz, q double, {folder_columns}"
-        self.table = Table(spark, path, schema, (layout.column, "load_id"), layout.order)
-        self.layout = layout
-        self.history = history
+    def origin(self) -> str:
+        """A digest of what the appended rows build on."""
+        return folders.digest(list(self._history()), self.is_marked(FETCHED))
 
     def read(self, since: date | datetime | None = None) -> DataFrame:
-        """All rows, or those from `since` on. A store laid out by month skips the older folders."""
-        appended = self.table.read()
+        """All rows, or those from `since` on. Older months are skipped, and so is an input table known to end before."""
+        appended, history = self.table.read(), self._history()
         if since is None:
-            return self._with_history(appended)
-        if self.layout is BY_MONTH:
-            appended = appended.where(F.col("month_start") >= date(since.year, since.month, 1))
-        return self._with_history(appended).where(F.col("step_time") >= instant(since))
-
-    def read_river(self, river_id: int) -> DataFrame:
-        """One river's whole series. A store laid out by river opens a single bucket."""
-        appended = self.table.read()
-        if self.layout is BY_RIVER:
-            appended = appended.where(F.col("river_bucket") == river_bucket(F.lit(river_id)))
-        return self._with_history(appended).where(F.col("river_id") == river_id)
+            return self._rows(appended, bool(history))
+        first_day = date(since.year, since.month, since.day)
+        has_ended = all(map(self.ledger.has, history)) and all(own.day < first_day for own in self.ledger.days(history))
+        recent = appended.where(F.col("month_start") >= first_day.replace(day=1))
+        return self._rows(recent, not has_ended).where(F.col("step_time") >= instant(since))
+
+    def read_days(self, days: Collection[date]) -> DataFrame:
+        """The rows on some days, from only the parts that have any."""
+        wanted = set(days)
+        sources = {own.part.partition("-")[0] for own in self.ledger.days(self._parts()) if own.day in wanted}
+        appended = self.table.read({day.replace(day=1) for day in wanted}).where(F.col("load_id").isin(sources))
+        return self._rows(appended, _HISTORY in sources).where(F.to_date("step_time").isin(wanted))
+
+    def read_load(self, load_id: str) -> DataFrame:
+        """The rows that one append added."""
+        return self.table.read().where(F.col("load_id") == load_id).select(*KEY, "q")
 
     def last_step(self) -> datetime | None:
-        """The latest stored step, read from the newest month only where the layout allows it."""
-        months = self.table.folder_dates() if self.layout is BY_MONTH else []
-        return self.read(max(months, default=None)).agg(F.max("step_time")).first()[0]
-
-    def append(self, rows: DataFrame, since: date | datetime, rebalance: bool = True) -> DataFrame:
+        """The latest stored step, read from the newest month only."""
+        return self.read(max(self.table.folder_dates(), default=None)).agg(F.max("step_time")).first()[0]
+
+    def summary(self) -> DataFrame:
+        """The ledger's rows for the whole store. Only parts that are new or have changed are read."""
+        return self.ledger.read(self._parts()).drop("store_name", "time_chunk")
+
+    def checksums(self) -> dict[date, int]:
+        """A checksum of each day's values, from the ledger."""
+        totals: dict[date, int] = defaultdict(int)
+        for own in self.ledger.days(self._parts()):
+            totals[own.day] += own.checksum
+        return dict(sorted(totals.items()))
+
+    def append(
+        self, rows: DataFrame, since: date | datetime | None, rebalance: bool = True, load_id: str | None = None
+    ) -> DataFrame:
         """Add those of `rows`, all at or after `since`, that the store lacks, and return them as written.
 
         Repeating an append, also one that was interrupted, therefore adds nothing twice.
@@ -77,11 +98,67 @@ class SeriesStore:
         stored = self.read(since).select(KEY)
         if not stored.isEmpty():
             rows = rows.join(stored.distinct(), KEY, "left_anti")
-        load_id = uuid.uuid4().hex
-        placed = rows.withColumns({self.layout.column: self.layout.value(), "load_id": F.lit(load_id)})
+        load_id = load_id or uuid.uuid4().hex
+        placed = rows.withColumns({"month_start": month_of("step_time"), "load_id": F.lit(load_id)})
         self.table.replace_partitions(placed, rebalance)
-        return self.table.read().where(F.col("load_id") == load_id).select(*KEY, "q")
+        return self.read_load(load_id)
+
+    def _history(self) -> Parts:
+        """The input table as a part, if it counts."""
+        if self.inputs is None or self.name not in self.inputs or any(map(self.is_marked, (SEEDED, FETCHED))):
+            return {}
+        return {f"{_HISTORY}-{self.inputs.fingerprint(self.name)}": lambda: summarise_series(self.inputs[self.name])}
 
-    def _with_history(self, appended: DataFrame) -> DataFrame:
+    def _parts(self) -> Parts:
+        def summarise(load_id: str) -> DataFrame:
+            return summarise_series(self.read_load(load_id))
+
+        loads = defaultdict(list)
+        for file in folders.data_files(self.spark, self.table.path):
+            loads[re.findall(r"/load_id=(\w+)/", file[0])[-1]].append(file)
+        appended = {f"{load_id}-{folders.digest(files)}": partial(summarise, load_id) for load_id, files in loads.items()}
+        return {**self._history(), **appended}
+
+    def _rows(self, appended: DataFrame, with_history: bool) -> DataFrame:
         rows = appended.select(*KEY, "q")
-        return rows if self.history is None else self.history.unionByName(rows)
+        return self.inputs[self.name].unionByName(rows) if with_history else rows
+
+
+class RiverStore:
+    """A monthly store with one row per river, which holds its whole history as lists in time order.
+
+    Rivers lie in a folder per range of ids and are sorted within files, so reading one opens one folder
+    however many rivers and months there are. `archived` marks the months that are never changed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        lists = "month_starts array<date>, q_values array<double>, archived array<boolean>"
+        self.spark, self._ranges = spark, f"{path}.ranges"
+        self.table = Table(spark, path, f"river_id bigint, {lists}, river_range int", ("river_range",), ("river_id",))
+
+    def exists(self) -> bool:
+        """Whether the store has been written in full."""
+        return self.table.is_complete()
+
+    def read(self) -> DataFrame:
+        """All rivers' histories, after completing an interrupted change."""
+        self.table.finish_upserts()
+        return self.table.read().drop("river_range")
+
+    def read_river(self, river_id: int) -> DataFrame:
+        """One river's history."""
+        number = RiverRanges.recorded(self.spark, self._ranges).number(river_id)
+        return self.table.read([number]).where(F.col("river_id") == river_id).drop("river_range")
+
+    def overwrite(self, histories: DataFrame) -> None:
+        """Make `histories` the whole store."""
+        self.table.overwrite(self._placed(histories))
+
+    def upsert(self, histories: DataFrame) -> None:
+        """Replace or add the histories of some rivers. Ranges without one of them are left alone."""
+        if not (placed := self._placed(histories)).isEmpty():
+            self.table.upsert(placed, ["river_id"])
+
+    def _placed(self, histories: DataFrame) -> DataFrame:
+        histories = checkpoint(histories)
+        return RiverRanges.open(self.spark, self._ranges, lambda: histories).place(histories)

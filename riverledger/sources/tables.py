@@ -4,7 +4,7 @@ Each table is meant to have one writer at a time.
 """
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from urllib.parse import unquote
@@ -44,10 +44,12 @@ class Table:
         With `only`, values of the first partition column, the other folders are not even listed.
         """
         if only is None:
-            paths = [self.path] if folders.exists(self.spark, self.path) else []
-        else:
-            wanted = set(map(str, only))
-            paths = [f"{self.path}/{name}" for name in self.folder_names() if _folder_value(name) in wanted]
+            return self.read_folders([self.path] if folders.exists(self.spark, self.path) else [])
+        wanted = set(map(str, only))
+        return self.read_folders([f"{self.path}/{name}" for name in self.folder_names() if _folder_value(name) in wanted])
+
+    def read_folders(self, paths: Sequence[str]) -> DataFrame:
+        """The rows below some of the table's folders."""
         if not paths:
             return no_rows(self.spark, self.schema)
         fields = StructType.fromDDL(self.schema)
@@ -80,16 +82,26 @@ class Table:
         """Replace the partitions that `rows` fall in and leave all others alone."""
         self._writer(rows, rebalance).option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
-    def replace_dates(self, rows: DataFrame, dates: Iterable[date], rebalance: bool = True) -> None:
-        """Make `rows` the content of the partitions `dates`, emptying those that get no row."""
-        (column,) = self.partitions
-        existing = [f"{self.path}/{column}={day}" for day in set(dates).intersection(self.folder_dates())]
+    def rebuild(self, basis: str, build: Callable[[], object]) -> bool:
+        """Have `build` overwrite the table unless it was last built from `basis`, a digest of its inputs; tell if so."""
+        marker = f"{self.path}/_BASIS-{basis}"
+        if is_stale := not folders.exists(self.spark, marker):
+            build()
+            folders.mark(self.spark, marker)
+        return is_stale
+
+    def replace_folders(self, rows: DataFrame, *values: Iterable[date | int], rebalance: bool = True) -> None:
+        """Make `rows` the content of the partitions that combine `values`, emptying those that get no row."""
+        existing = [self.path]
+        for column, of_column in zip(self.partitions, values, strict=True):
+            wanted = {f"{column}={value}" for value in of_column}
+            existing = [f"{up}/{name}" for up in existing for name in folders.children(self.spark, up) if name in wanted]
         before = {folder: folders.children(self.spark, folder) for folder in existing}
         self.replace_partitions(rows, rebalance)
         for folder, files in before.items():
             # Every write has its own file names, so a folder that still has the old ones got no row.
-            if folders.children(self.spark, folder) == files:
-                no_rows(self.spark, self.schema).drop(column).write.mode("overwrite").parquet(folder)
+            if "_SUCCESS" not in files and folders.children(self.spark, folder) == files:
+                no_rows(self.spark, self.schema).drop(*self.partitions).write.mode("overwrite").parquet(folder)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Replace or add rows by key, rewriting only the partitions that change.
@@ -102,9 +114,10 @@ class Table:
         touched = Lookup(changes.select(*self.partitions).distinct()).for_join()
         kept = self.read().join(touched, list(self.partitions), "left_semi").join(changes, list(keys), "left_anti")
         entry = self._journal_entry(uuid.uuid4().hex)
-        entry.overwrite(kept.unionByName(changes))
+        entry.overwrite(kept.unionByName(changes.select(kept.columns)))
         self._apply(entry)
-        folders.remove_at_exit(self.spark, entry.path)
+        for path in (entry.path, entry.path + _APPLIED):
+            folders.remove(self.spark, path)
 
     def finish_upserts(self) -> None:
         """Complete an `upsert` that stopped after its journal entry was written."""

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverledger.execution import measuring, new_folder
-from riverledger.functions.times import MONTHLY, Cadence
+from riverledger.functions.times import Cadence
 from riverledger.sources.inputs import Inputs
-from riverledger.sources.stores import BY_MONTH, BY_RIVER, SeriesStore
+from riverledger.sources.ledger import Ledger
+from riverledger.sources.notes import Note
+from riverledger.sources.stores import RiverStore, SeriesStore
 from riverledger.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -43,6 +45,10 @@ class Folder:
             log.warning("%s: %d, see %s", name.replace("_", " "), seen["rows"], table.path)
         return table.read()
 
+    def findings(self, name: str) -> DataFrame:
+        """The latest report of that name."""
+        return self.spark.read.parquet(f"{self.root}/reports/{name}")
+
 
 class Outputs(Folder):
     """The products that exist both in the workspace and in the published folder."""
@@ -64,14 +70,20 @@ class Outputs(Folder):
         "map_name",
     )
 
+    def monthly_by_river(self) -> RiverStore:
+        """The monthly store once more, laid out for reading one river's history."""
+        return RiverStore(self.spark, f"{self.root}/monthly_by_river")
+
 
 class Published(Outputs):
     """What the archive's users read."""
 
     series = declared(
-        "river_id bigint, store_name string, time_chunk int, step_times array<timestamp_ntz>, q_values array<double>",
+        "river_id bigint, store_name string, time_chunk int, step_times array<timestamp_ntz>, q_values array<double>, "
+        "river_range int",
         "store_name",
         "time_chunk",
+        "river_range",
         order=("river_id",),
     )
 
@@ -79,7 +91,7 @@ class Published(Outputs):
 class Workspace(Outputs):
     """The working stores and everything that jobs hand to each other."""
 
-    runs = declared("as_of timestamp_ntz, high_water timestamp_ntz, stored_months array<date>, run_id string", "run_id")
+    check_report = declared("check_order int, check_name string, violations bigint, verdict string")
     region_network = declared(
         "river_id bigint, vpu bigint, ordinal bigint, downstream_id bigint, k_s double, x double", "vpu"
     )
@@ -112,13 +124,19 @@ class Workspace(Outputs):
         "river_id bigint, river_chunk bigint, month_count int, month_starts array<date>, q_values array<double>",
         order=("river_id",),
     )
-    thresholds = declared("basin_id bigint, month_of_year int, p10 double, p25 double, p75 double, p90 double")
+    thresholds = declared(
+        "basin_id bigint, month_of_year int, p10 double, p25 double, p75 double, p90 double, baseline_years int"
+    )
     basin_status = declared("basin_id bigint, month_start date, q double, status_class int", "month_start")
     outlines = declared(
         "basin_id bigint, draw_order bigint, verdict string, "
         "polygons array<array<struct<lon: array<double>, lat: array<double>>>>"
     )
     pixel_cover = declared("basin_id bigint, draw_order bigint, pixel_row int, pixel_col int")
+    basin_weights = declared(
+        "basin_id bigint, cell_row int, cell_col int, cell_id bigint, cell_share double, area_m2 double"
+    )
+    drought_members = declared("basin_id bigint, month_start date, first_month date, first_basin_id bigint")
 
     @classmethod
     def open(cls, spark: SparkSession, root: str | None = None) -> "Workspace":
@@ -132,13 +150,12 @@ class Workspace(Outputs):
     def store(self, cadence: Cadence, inputs: Inputs | None = None) -> SeriesStore:
         """A working store laid out by month. If `inputs` has the matching table, that is its history."""
         path = f"{self.stores.path}/store_name={cadence.name}"
-        return SeriesStore(self.spark, path, BY_MONTH, _history(inputs, cadence))
-
-    def monthly_by_river(self, inputs: Inputs | None = None) -> SeriesStore:
-        """The monthly store once more, laid out for reading one river's history."""
-        return SeriesStore(self.spark, f"{self.root}/monthly_by_river", BY_RIVER, _history(inputs, MONTHLY))
+        return SeriesStore(self.spark, path, self.ledger(cadence.name), inputs, f"{cadence.name}_discharge")
 
+    def ledger(self, name: str) -> Ledger:
+        """The summaries of a store. They can be deleted at the price of reading the store once more."""
+        return Ledger(self.spark, f"{self.root}/ledgers/{name}")
 
-def _history(inputs: Inputs | None, cadence: Cadence) -> DataFrame | None:
-    name = f"{cadence.name}_discharge"
-    return inputs[name] if inputs is not None and name in inputs else None
+    def note(self, name: str) -> Note:
+        """Something that a job remembers between runs."""
+        return Note(self.spark, f"{self.root}/notes/{name}")

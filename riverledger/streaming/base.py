@@ -2,8 +2,9 @@
 
 Rows may be late by any amount and still have to count. A watermark would drop them, and without one
 Spark's state store would grow for ever. So the jobs keep their state in a table instead: each batch is
-packed into strips and logged by day or month, and the outputs are then rebuilt for just the periods
-that the batch touched. Both writes replace whole folders, so a batch that is run again changes nothing.
+packed into strips and logged by day or month, and the outputs are then rebuilt for just the periods,
+and where regions deliver separately just the ranges of rivers, that the batch touched. Both writes
+replace whole folders, so a batch that is run again changes nothing.
 """
 
 from abc import ABC, abstractmethod
@@ -12,13 +13,14 @@ from datetime import date
 from functools import partial
 from typing import Any, ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from riverledger.execution import measuring
+from riverledger.execution import measuring, releasing
 from riverledger.sources import folders
 from riverledger.sources.inputs import SCHEMAS, clean_measures
+from riverledger.sources.ranges import RiverRanges
 from riverledger.sources.tables import Table
 from riverledger.sources.workspace import Folder
 
@@ -37,22 +39,32 @@ class StreamJob(Folder, ABC):
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
 
+    def run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """`process` a batch, and then drop the interim tables that this took."""
+        with releasing(self.spark):
+            self.process(batch, batch_id)
+
     def writers(self, arriving: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's streaming writes, by the name of their checkpoint."""
-        return {"main": arriving.writeStream.foreachBatch(self.process)}
+        return {"main": arriving.writeStream.foreachBatch(self.run_batch)}
+
+    def start(self, landing: str, batch_bytes: int | None = None, **trigger: Any) -> list[StreamingQuery]:
+        """Start following `landing`; `trigger` is as for `DataStreamWriter.trigger`.
 
-    def start(self, landing: str, **trigger: Any) -> list[StreamingQuery]:
-        """Start following `landing`; `trigger` is as for `DataStreamWriter.trigger`."""
+        A batch takes whole files, at least one, of at most `batch_bytes` together; by default all that wait.
+        """
         folders.create(self.spark, landing)
         reader = self.spark.readStream.schema(SCHEMAS[self.source]).option("recursiveFileLookup", True)
+        if batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", batch_bytes)
         return [
             writer.trigger(**trigger).start(checkpointLocation=f"{self.root}/checkpoints/{name}")
             for name, writer in self.writers(clean_measures(reader.parquet(landing))).items()
         ]
 
-    def catch_up(self, landing: str) -> None:
+    def catch_up(self, landing: str, batch_bytes: int | None = None) -> None:
         """Process what has landed since the last checkpoint, and stop."""
-        queries = self.start(landing, availableNow=True)
+        queries = self.start(landing, batch_bytes, availableNow=True)
         try:
             for query in queries:
                 query.awaitTermination()
@@ -64,16 +76,21 @@ class StreamJob(Folder, ABC):
 class StripLog:
     """All the strips that have arrived, in a folder per period and batch."""
 
+    folder_columns: ClassVar[tuple[str, ...]] = ("period",)
+
     def __init__(self, spark: SparkSession, path: str, keys: str):
         schema = f"{keys}, present int, valid int, slots array<double>, period date, batch_id bigint"
-        self.table = Table(spark, path, schema, ("period", "batch_id"))
+        self.table = Table(spark, path, schema, (*self.folder_columns, "batch_id"))
 
     def record(self, strips: DataFrame, batch_id: int) -> list[date]:
         """Log a batch's strips, and return the periods that they touch."""
-        arranged = strips.hint("rebalance", "period").withColumn("batch_id", F.lit(batch_id))
+        return self._write(strips, batch_id, F.col("period"))
+
+    def _write(self, strips: DataFrame, batch_id: int, folder: Column) -> list:
+        arranged = strips.hint("rebalance", *self.folder_columns).withColumn("batch_id", F.lit(batch_id))
         write = partial(self.table.replace_partitions, rebalance=False)
-        _, seen = measuring(write, arranged, periods=F.collect_set("period"))
-        return sorted(seen["periods"])
+        _, seen = measuring(write, arranged, folders=F.collect_set(folder))
+        return sorted(seen["folders"])
 
     def periods(self) -> list[date]:
         """The periods with any strip, ascending."""
@@ -86,3 +103,29 @@ class StripLog:
     def read_from(self, first: date) -> DataFrame:
         """The strips of all periods from `first` on."""
         return self.read(period for period in self.periods() if period >= first)
+
+
+class RiverLog(StripLog):
+    """A log of routed discharge, with a folder per range of rivers within each day."""
+
+    folder_columns = ("period", "river_range")
+
+    def __init__(self, spark: SparkSession, path: str, ranges: RiverRanges):
+        super().__init__(spark, path, "file_name string, river_id bigint, river_range int")
+        self.ranges = ranges
+
+    def record_ranges(self, strips: DataFrame, batch_id: int) -> dict[date, list[int]]:
+        """Log a batch's strips, and return the ranges that they touch on each day, the earliest day first."""
+        touched: dict[date, list[int]] = {}
+        for folder in self._write(self.ranges.place(strips), batch_id, self._folder()):
+            day, number = folder.split()
+            touched.setdefault(date.fromisoformat(day), []).append(int(number))
+        return touched
+
+    def read_ranges(self, wanted: dict[date, list[int]]) -> DataFrame:
+        """The strips of the given ranges on each day. No other folder is read."""
+        names = [f"{day} {number}" for day, numbers in wanted.items() for number in numbers]
+        return self.read(wanted).where(self._folder().isin(names))
+
+    def _folder(self) -> Column:
+        return F.concat_ws(" ", *self.folder_columns)

@@ -9,19 +9,20 @@ from riverledger.execution import checkpoint, concurrently
 from riverledger.functions.times import HOURLY, ONE_DAY, instant
 from riverledger.operators import series, spells, staged, strips
 from riverledger.sources.inputs import Inputs
+from riverledger.sources.ranges import RiverRanges
 from riverledger.sources.workspace import declared
-from riverledger.streaming.base import StreamJob, StripLog
+from riverledger.streaming.base import RiverLog, StreamJob
 
-_FILE_AND_RIVER = "file_name string, river_id bigint"
 _SPELL = "river_id bigint, first_time timestamp_ntz, last_time timestamp_ntz, hour_count int, peak_q double"
+_FOLDERS = ("flow_date", "river_range")
 
 
 class DischargeAppend(StreamJob):
     """Keeps an hourly store and the means of its whole days. Hours that were stored before are quarantined."""
 
     source = "staged_discharge"
-    hourly = declared("river_id bigint, step_time timestamp_ntz, q double, flow_date date", "flow_date")
-    daily = declared("river_id bigint, flow_date date, q double, valid_hours int", "flow_date")
+    hourly = declared("river_id bigint, step_time timestamp_ntz, q double, flow_date date, river_range int", *_FOLDERS)
+    daily = declared("river_id bigint, flow_date date, q double, valid_hours int, river_range int", *_FOLDERS)
     quarantine = declared(
         "vpu bigint, file_name string, river_id bigint, step_time timestamp_ntz, q double, "
         "written_at timestamp_ntz, batch_id bigint",
@@ -30,62 +31,67 @@ class DischargeAppend(StreamJob):
 
     def __init__(self, inputs: Inputs, root: str):
         super().__init__(inputs.spark, root)
-        self.high_water = series.last_step(inputs["hourly_discharge"])
-        self.log = StripLog(self.spark, f"{root}/log", _FILE_AND_RIVER)
+        stored = inputs["hourly_discharge"]
+        self.high_water = series.last_step(stored)
+        self.log = RiverLog(self.spark, f"{root}/log", RiverRanges.open(self.spark, f"{root}/ranges", lambda: stored))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         is_stored = F.col("step_time") <= instant(self.high_water) if self.high_water else F.lit(False)
-        days, _ = concurrently(
+        touched, _ = concurrently(
             self.spark,
-            lambda: self.log.record(staged.file_strips(batch.where(~is_stored)), batch_id),
+            lambda: self.log.record_ranges(staged.file_strips(batch.where(~is_stored)), batch_id),
             lambda: self.quarantine.replace_partitions(batch.where(is_stored).withColumn("batch_id", F.lit(batch_id))),
         )
-        merged = strips.merge(staged.first_file_wins(self.log.read(days)), ["river_id"], HOURLY)
-        packed = checkpoint(merged.hint("rebalance", "period"))
+        won = staged.first_file_wins(self.log.read_ranges(touched))
+        merged = strips.merge(won, ["river_id", "river_range"], HOURLY)
+        packed = checkpoint(merged.hint("rebalance", "period", "river_range"))
         hours = strips.unpack(packed, HOURLY).withColumnRenamed("period", "flow_date")
         concurrently(
             self.spark,
             lambda: self.hourly.replace_partitions(hours, rebalance=False),
-            lambda: self.daily.replace_partitions(series.whole_day_means(packed), rebalance=False),
+            lambda: self.daily.replace_partitions(self.log.ranges.place(series.whole_day_means(packed)), rebalance=False),
         )
 
     def result(self) -> DataFrame:
-        return self.daily.read()
+        return self.daily.read().drop("river_range")
 
 
 class HighFlowSpells(StreamJob):
     """Keeps the spells of high flow, each filed under the day of the hour that ends it by not being high.
 
-    A batch can only change spells from its earliest day on. These days are worked out again, going on
-    from the spells that were running at the midnight before, so older history is never read.
+    A batch can only change the spells of its own ranges of rivers, from its earliest day on. These are
+    worked out again, going on from the spells that were running at the midnight before.
     """
 
     source = "staged_discharge"
-    spells = declared(f"{_SPELL}, flow_date date", "flow_date")
-    running_at_midnight = declared(f"{_SPELL}, flow_date date", "flow_date")
+    spells = declared(f"{_SPELL}, flow_date date, river_range int", *_FOLDERS)
+    running_at_midnight = declared(f"{_SPELL}, flow_date date, river_range int", *_FOLDERS)
 
     def __init__(self, inputs: Inputs, root: str):
         super().__init__(inputs.spark, root)
         self.limits = checkpoint(spells.high_flow_limits(inputs["monthly_discharge"]))
-        self.log = StripLog(self.spark, f"{root}/log", _FILE_AND_RIVER)
+        self.ranges = RiverRanges.open(self.spark, f"{root}/ranges", lambda: self.limits)
+        self.log = RiverLog(self.spark, f"{root}/log", self.ranges)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.log.record(staged.file_strips(batch), batch_id)
+        touched = self.log.record_ranges(staged.file_strips(batch), batch_id)
         if touched:
-            self._rework([day for day in self.log.periods() if day >= touched[0]])
+            days = [day for day in self.log.periods() if day >= min(touched)]
+            self._rework(days, sorted(set().union(*touched.values())))
 
-    def _rework(self, days: list[date]) -> None:
+    def _rework(self, days: list[date], numbers: list[int]) -> None:
         eve = days[0] - ONE_DAY
-        hours = spells.high_hours(staged.first_file_wins(self.log.read(days)), self.limits)
-        carried = self.running_at_midnight.read([eve]).select(hours.columns)
-        progress = checkpoint(spells.daily_progress(hours.unionByName(carried)))
+        logged = self.log.read_ranges(dict.fromkeys(days, numbers))
+        hours = spells.high_hours(staged.first_file_wins(logged), self.limits)
+        carried = self.running_at_midnight.read([eve]).where(F.col("river_range").isin(numbers)).select(hours.columns)
+        progress = checkpoint(self.ranges.place(spells.daily_progress(hours.unionByName(carried))))
         running = progress.where((F.col("flow_date") > eve) & (F.hour("last_time") == 23))
         ended = progress.where("is_final").withColumn("flow_date", F.to_date(HOURLY.shift("last_time", 1)))
         concurrently(
             self.spark,
-            lambda: self.spells.replace_dates(ended, [*days, *(day + ONE_DAY for day in days)]),
-            lambda: self.running_at_midnight.replace_dates(running, days),
+            lambda: self.spells.replace_folders(ended, [*days, *(day + ONE_DAY for day in days)], numbers),
+            lambda: self.running_at_midnight.replace_folders(running, days, numbers),
         )
 
     def result(self) -> DataFrame:
-        return self.spells.read().drop("flow_date")
+        return self.spells.read().drop(*_FOLDERS)

@@ -54,7 +54,7 @@ class RunoffAdmission(StreamJob):
         concurrently(
             self.spark,
             lambda: self.verdicts.replace_partitions(verdicts.rows),
-            lambda: self.admitted.replace_dates(rows, days, rebalance=False),
+            lambda: self.admitted.replace_folders(rows, days, rebalance=False),
         )
 
     def result(self) -> DataFrame:
@@ -74,7 +74,8 @@ class DailyInflow(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         days = self.log.record(runoff.file_strips(batch), batch_id)
-        self.volumes.replace_dates(inflow.daily_volumes(runoff.latest_file_wins(self.log.read(days)), self.areas), days)
+        depths = runoff.latest_file_wins(self.log.read(days))
+        self.volumes.replace_folders(inflow.daily_volumes(depths, self.areas), days)
 
     def result(self) -> DataFrame:
         return self.volumes.read()
@@ -116,8 +117,11 @@ class StreamRouting(StreamJob):
             return
         state_time, state = self._state_before(first_hour, batch_id)
         first_day = (state_time + ONE_HOUR).date()
-        pending = checkpoint(runoff.latest_file_wins(self.log.read_from(first_day)))
-        span = routing.routable_span(pending, state_time)
+        # A day that has held up earlier batches is tested alone, so that the backlog behind it is not read.
+        pending, span = runoff.latest_file_wins(self.log.read([first_day])), None
+        if first_day in days or routing.routable_span(pending, state_time):
+            pending = checkpoint(runoff.latest_file_wins(self.log.read_from(first_day)))
+            span = routing.routable_span(pending, state_time)
         if span is not None:
             self._write(routing.route(self.channels, pending, state, span), span, batch_id)
         elif days[-1] > first_day:
@@ -128,7 +132,7 @@ class StreamRouting(StreamJob):
         overtaken = [format_token(moment) for moment in saved if moment >= hour]
         if overtaken and not self.snapshots.read(overtaken).where(F.col("batch_id") < batch_id).isEmpty():
             raise ValueError(f"Batch {batch_id} brings runoff for {hour}, which has been routed already.")
-        latest = max((moment for moment in saved if moment < hour), default=None)
+        latest = max((moment for moment in saved if self.high_water < moment < hour), default=None)
         if latest is None:
             return self.high_water, self.first_state
         return latest, self.snapshots.read([format_token(latest)])

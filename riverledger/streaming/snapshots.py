@@ -1,13 +1,12 @@
 """A streaming job on routing snapshots that arrive out of order."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from riverledger.execution import checkpoint
 from riverledger.operators import states
 from riverledger.sources.inputs import Inputs
-from riverledger.sources.stores import river_bucket
+from riverledger.sources.ranges import RiverRanges
 from riverledger.sources.workspace import declared
 from riverledger.streaming.base import StreamJob
 
@@ -20,24 +19,25 @@ class LatestState(StreamJob):
 
     source = "channel_states"
     latest = declared(
-        "river_id bigint, vpu bigint, state_time timestamp_ntz, site string, q double, river_bucket int", "river_bucket"
+        "river_id bigint, vpu bigint, state_time timestamp_ntz, site string, q double, river_range int", "river_range"
     )
 
     def __init__(self, inputs: Inputs, root: str):
         super().__init__(inputs.spark, root)
         self.network = inputs["river_network"]
+        self.ranges = RiverRanges.open(self.spark, f"{root}/ranges", lambda: self.network)
 
     def writers(self, arriving: DataFrame) -> dict[str, DataStreamWriter]:
         judged = states.with_usability(arriving, self.network)
         newest = states.newest_state(judged.where("fault IS NULL"))
         unusable = judged.where("fault IS NOT NULL")
         return {
-            "main": newest.writeStream.outputMode("update").foreachBatch(self.process),
+            "main": newest.writeStream.outputMode("update").foreachBatch(self.run_batch),
             "quarantine": unusable.writeStream.format("parquet").option("path", f"{self.root}/quarantine"),
         }
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.latest.upsert(checkpoint(batch.withColumn("river_bucket", river_bucket(F.col("river_id")))), ["river_id"])
+        self.latest.upsert(checkpoint(self.ranges.place(batch)), ["river_id"])
 
     def result(self) -> DataFrame:
-        return self.latest.read().drop("river_bucket")
+        return self.latest.read().drop("river_range")

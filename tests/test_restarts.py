@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from riverledger.archive import Archive
 from riverledger.functions.times import CADENCES, DAILY, HOURLY, MONTHLY
 from riverledger.jobs import publish
-from riverledger.operators import replica, series
+from riverledger.operators import histories, replica, series
 from riverledger.operators.store_checks import stacked
 from riverledger.plans import update
 from riverledger.plans.catalog import plain_sql
@@ -52,10 +53,11 @@ def test_a_stop_between_the_two_monthly_appends(spark, untidy_dir, work):
     means = update.update_monthly_stores(spark, untidy_dir, work.root)
 
     assert_matches_sql(means, "update_monthly_stores", untidy_dir)
-    expected, river = series.as_series(means, "month_start"), means.first().river_id
-    for store in (work.store(MONTHLY), work.monthly_by_river()):
-        assert_same_rows(store.read(), expected)
-        assert_same_rows(store.read_river(river), expected.where(F.col("river_id") == river))
+    added, river = series.as_series(means, "month_start"), means.first().river_id
+    whole, by_river = Inputs(spark, untidy_dir)["monthly_discharge"].distinct().union(added), work.monthly_by_river()
+    assert_same_rows(work.store(MONTHLY).read(), added)
+    assert_same_rows(histories.unpack(by_river.read()), whole)
+    assert_same_rows(histories.unpack(by_river.read_river(river)), whole.where(F.col("river_id") == river))
     written = files_in(work.root)
     assert update.update_monthly_stores(spark, untidy_dir, work.root).isEmpty()
     assert files_in(work.root) == written
@@ -84,12 +86,12 @@ def test_seeding_goes_on_after_a_stop_and_spares_existing_stores(spark, table, u
         seeded.where(others), run_sql(f"FROM ({plain_sql('seed_working_stores')}) WHERE {others}", untidy_dir)
     )
     assert work.store(DAILY).last_step() == datetime(2020, 3, 27)
-    assert_same_rows(work.monthly_by_river().read(), work.store(MONTHLY).read())
+    assert_same_rows(histories.unpack(work.monthly_by_river().read()), work.store(MONTHLY).read())
 
 
 def test_an_interrupted_publication_is_finished_and_then_nothing_is_sent(spark, untidy_dir, work):
     copy = work.published().series
-    with stopping_at(Table, "replace_partitions"), pytest.raises(Stop):
+    with stopping_at(Table, "replace_partitions", when=lambda table, *_: table == copy), pytest.raises(Stop):
         update.publish_stores(spark, untidy_dir, work.root)
     # At the worst moment, a chunk's old files are gone and its new ones have not arrived.
     for path, _ in files_in(f"{copy.path}/store_name=daily/time_chunk=1"):
@@ -113,8 +115,10 @@ def test_an_interrupted_publication_is_finished_and_then_nothing_is_sent(spark,
 def test_a_first_publication_is_cut_into_bounded_chunks(spark, untidy_dir, work, tmp_path, monkeypatch):
     monkeypatch.setattr(replica, "CHUNK_STEPS", 50)
     stores, public = Inputs(spark, untidy_dir).stores(), work.published()
+    for name in (f"{cadence.name}_discharge.parquet" for cadence in CADENCES):
+        (tmp_path / name).symlink_to(Path(untidy_dir, name))
 
-    sent = publish.publish_stores(stores, Inputs(spark, str(tmp_path)), public)
+    sent = publish.publish_stores(Archive(spark, str(tmp_path), work.root))
 
     assert sent.count() == sum(stores[cadence].distinct().count() for cadence in CADENCES)
     longest, first_chunk = public.series.read().agg(F.max(F.size("step_times")), F.min("time_chunk")).first()
@@ -122,12 +126,6 @@ def test_a_first_publication_is_cut_into_bounded_chunks(spark, untidy_dir, work,
     assert_same_rows(replica.published_values(public.series.read()).drop("time_chunk"), stacked(stores).distinct())
 
 
-def test_recent_steps_keep_their_values(spark, untidy_dir):
-    published = Inputs(spark, untidy_dir)["published_series"]
-    expected = replica.published_values(published).where("to_date(step_time) >= '2020-03-10'")
-    assert_same_rows(replica.published_values(replica.steps_since(published, date(2020, 3, 10))), expected)
-
-
 def test_syncing_copies_only_the_partitions_that_differ(spark, table, tmp_path):
     schema = "part int, a int, b int"
     source, target = (Table(spark, f"{tmp_path}/{name}", schema, ("part",)) for name in ("source", "target"))

@@ -104,7 +104,7 @@ def test_runoff_that_starts_late_is_reported_and_not_routed(spark, tmp_path):
     assert update.route_regions(spark, data_dir, f"{tmp_path}/work").isEmpty()
     assert drainage.region_water_balance(spark, data_dir).isEmpty()
     report = spark.read.parquet(f"{tmp_path}/work/reports/runoff_does_not_continue")
-    assert_same_rows(report, [(HIGH_WATER, datetime(2020, 3, 29, 1), False)])
+    assert_same_rows(report, [(HIGH_WATER, datetime(2020, 3, 29, 1), 0, False)])
 
 
 def test_two_attempts_reach_the_same_state(spark, untidy_dir):

@@ -92,7 +92,7 @@ def test_discharge_is_stored_once_or_quarantined(untidy, tmp_path):
     job = replay_with_a_stop(DischargeAppend, untidy, tmp_path)
     assert_matches_sql(job.result(), "stream_append_discharge", untidy.folder)
     new = f"SELECT river_id, step_time, q FROM ({plain_sql('effective_staged')}) WHERE step_time > '{job.high_water}'"
-    assert_same_rows(job.hourly.read().drop("flow_date"), run_sql(new, untidy.folder))
+    assert_same_rows(job.hourly.read().drop("flow_date", "river_range"), run_sql(new, untidy.folder))
     old = untidy["staged_discharge"].where(f"step_time <= TIMESTAMP_NTZ '{job.high_water}'")
     assert_same_rows(job.quarantine.read().drop("batch_id"), old)
 
