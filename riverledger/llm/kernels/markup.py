@@ -24,6 +24,7 @@ FURNITURE_WORDS = frozenset(
     sponsor sponsored subscribe toolbar widget""".split()
 )
 CONTENT_WORDS = frozenset("article content entry post story".split())
+_WRAPPER_TAGS = frozenset("article div form main section table td".split())
 
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z) | <[!?][^>]*>?
@@ -40,7 +41,7 @@ class Element:
 
     def __init__(self, tag: str, name: str, parent: "Element | None", position: int, furniture: bool):
         self.tag, self.name, self.parent, self.position, self.furniture = tag, name, parent, position, furniture
-        self.n_blocks = self.n_chars = self.n_unnamed = 0
+        self.n_blocks = self.unmarked_chars = self.n_unnamed = 0
         self.has_landmark = False
         self.in_article = tag in ("article", "main") or bool(parent and parent.in_article)
         # Layout boxes without a name are told apart by their order.
@@ -96,10 +97,16 @@ class Page:
         while self._open:
             self._close(self._open[-1][0])
         self._end_block()
-        # A marked element that holds a landmark and most of the text wraps the page, as some forms do.
+        self._unmark_wrapper()
         for element in self.elements[1:]:
-            wraps = element.has_landmark and 2 * element.n_chars > self.current.n_chars and element.n_blocks > 1
-            element.furniture = element.parent.furniture or (element.furniture and not wraps)
+            element.furniture |= element.parent.furniture
+
+    def _unmark_wrapper(self) -> None:
+        """A form or marked box with a landmark, and with more text than lies outside all marks, wraps the page."""
+        marked = (own for own in self.elements if own.furniture and own.has_landmark and own.tag in _WRAPPER_TAGS)
+        wrapper = max([self.current, *marked], key=lambda element: element.unmarked_chars)
+        while wrapper:
+            wrapper.furniture, wrapper = False, wrapper.parent
 
     def _add_text(self, text: str) -> None:
         if text and not self._muted:
@@ -112,7 +119,7 @@ class Page:
             token = xxhash.xxh3_64_intdigest(text, self.current.role) >> 1
             self.blocks.append(Block(self.current, text, self._link_chars, len(self.elements) + len(self.blocks), token))
             self.current.n_blocks += 1
-            self.current.n_chars += len(text)
+            self.current.unmarked_chars += len(text) - self._link_chars
         self._pieces, self._link_chars = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -123,7 +130,8 @@ class Page:
                 self._close(self.current.tag)
             self.current = Element(tag, name, self.current, len(self.elements) + len(self.blocks), furniture)
             self.current.has_landmark = tag in self._landmarks
-            self._landmarks.discard(tag)
+            # Articles after the first may be teasers or comments.
+            self._landmarks -= {tag} & {"article"}
             self.elements.append(self.current)
         mutes = furniture and tag not in BLOCK_TAGS
         self._open.append((tag, mutes))
@@ -141,5 +149,5 @@ class Page:
                 self._end_block()
                 closed, self.current = self.current, self.current.parent
                 self.current.n_blocks += closed.n_blocks
-                self.current.n_chars += closed.n_chars
+                self.current.unmarked_chars += 0 if closed.furniture else closed.unmarked_chars
                 self.current.has_landmark |= closed.has_landmark
