@@ -31,27 +31,30 @@ def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return buckets, bounds
 
 
-def count(batches: Iterable[pa.RecordBatch], n_languages: int) -> Iterator[pa.RecordBatch]:
-    """A task's `count` per `language` and `bucket`, from texts with the number of their language."""
-    totals = np.zeros((n_languages, BUCKETS), np.int64)
+def count(batches: Iterable[pa.RecordBatch], n_samples: int) -> Iterator[pa.RecordBatch]:
+    """A task's `count` per `sample` and `bucket`, from texts with the number of the sample that they belong to."""
+    totals = np.zeros((n_samples, BUCKETS), np.int64)
     for batch in slices(batches):
-        languages = batch["language"].to_numpy()
-        for language in np.unique(languages):
-            buckets, _ = _buckets(batch["text"].filter(languages == language))
-            totals[language] += np.bincount(buckets, minlength=BUCKETS)[:BUCKETS]
-    languages, buckets = np.nonzero(totals)
-    yield pa.record_batch({"language": languages, "bucket": buckets, "count": totals[languages, buckets]})
+        samples = batch["sample"].to_numpy()
+        for sample in np.unique(samples):
+            buckets, _ = _buckets(batch["text"].filter(samples == sample))
+            totals[sample] += np.bincount(buckets, minlength=BUCKETS)[:BUCKETS]
+    samples, buckets = np.nonzero(totals)
+    yield pa.record_batch({"sample": samples, "bucket": buckets, "count": totals[samples, buckets]})
 
 
 def score(batches: Iterable[pa.RecordBatch], log_ratios: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Replace `text` by `n_trigrams` and by its `likelihoods`: per language, the sum of its trigrams' `log_ratios`."""
-    table = np.pad(log_ratios.value, ((0, 0), (0, 1)))
+    """Replace `text` and `fold` by `n_trigrams` and `likelihoods`: per language, the sum of the fold's `log_ratios`."""
+    tables = np.pad(log_ratios.value, ((0, 0), (0, 0), (0, 1)))
     for batch in slices(batches):
-        buckets, bounds = _buckets(batch["text"])
-        sums = np.array([np.add.reduceat(row.take(buckets), bounds[:-1], dtype=float) for row in table], float)
-        offsets = np.arange(len(bounds), dtype=np.int32) * len(table)
-        yield (
-            batch.drop_columns("text")
-            .append_column("n_trigrams", pa.array(np.add.reduceat(buckets < BUCKETS, bounds[:-1], dtype=np.int64)))
-            .append_column("likelihoods", pa.ListArray.from_arrays(offsets, sums.T.ravel()))
-        )
+        folds = batch["fold"].to_numpy()
+        for fold in np.unique(folds):
+            rows, table = batch.filter(folds == fold), tables[fold]
+            buckets, bounds = _buckets(rows["text"])
+            sums = np.array([np.add.reduceat(ratios.take(buckets), bounds[:-1], dtype=float) for ratios in table])
+            offsets = np.arange(len(bounds), dtype=np.int32) * len(table)
+            yield (
+                rows.drop_columns(["text", "fold"])
+                .append_column("n_trigrams", pa.array(np.add.reduceat(buckets < BUCKETS, bounds[:-1], dtype=np.int64)))
+                .append_column("likelihoods", pa.ListArray.from_arrays(offsets, sums.T.ravel()))
+            )

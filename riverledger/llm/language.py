@@ -78,11 +78,17 @@ def _declared() -> Column:
     return F.when(~code.isin("", UNDETERMINED), code).alias("declared")
 
 
+def _fold() -> Column:
+    return F.pmod(F.xxhash64("text"), F.lit(2)).alias("fold")
+
+
 @dataclass(frozen=True, eq=False)
 class TextModel:
-    """Per language and trigram bucket, the log of its probability over that under even odds.
+    """Per fold, language and trigram bucket, the log of its probability over that under even odds.
 
-    The first language is `UNDETERMINED`, with even odds. It wins for a text that is like none of the others.
+    Texts fall into two folds by hash, and each fold is scored by the counts of the other, so that no text
+    vouches for its own declaration. The first language is `UNDETERMINED`, with even odds. It wins for a
+    text that is like none of the others.
     """
 
     languages: tuple[str, ...]
@@ -90,23 +96,28 @@ class TextModel:
 
     @classmethod
     def fit(cls, evidence: DataFrame, max_languages: int = 64) -> "TextModel":
-        """Count the trigrams of all texts that declare one of the `max_languages` most declared languages."""
-        labelled = evidence.select(_declared(), whole_text()).where("declared IS NOT NULL")
+        """Count the trigrams of all texts that declare one of the `max_languages` most declared languages.
+
+        A language whose texts all fall into one fold has to be scored by these.
+        """
+        labelled = evidence.select(_declared(), _fold(), whole_text()).where("declared IS NOT NULL")
         commonest = labelled.groupBy("declared").count().orderBy(F.desc("count"), "declared").take(max_languages)
         languages = (UNDETERMINED, *sorted(row.declared for row in commonest))
+        sample = F.col("fold") * len(languages) + F.array_position(F.lit(list(languages)), F.col("declared")) - 1
         totals = (
-            labelled.select((F.array_position(F.lit(list(languages)), F.col("declared")) - 1).alias("language"), "text")
-            .where("language > 0")
-            .mapInArrow(partial(trigrams.count, n_languages=len(languages)), "language long, bucket long, count long")
-            .groupBy("language", "bucket")
+            labelled.where(F.col("declared").isin(*languages))
+            .select(sample.alias("sample"), "text")
+            .mapInArrow(partial(trigrams.count, n_samples=2 * len(languages)), "sample long, bucket long, count long")
+            .groupBy("sample", "bucket")
             .sum("count")
             .toArrow()
         )
-        counts = np.zeros((len(languages), trigrams.BUCKETS))
-        counts[0] = 1
-        language, bucket, count = (column.to_numpy() for column in totals.columns)
-        counts[language, bucket] = count
-        shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+        own = np.zeros((2, len(languages), trigrams.BUCKETS))
+        own[:, 0] = 1
+        sample, bucket, count = (column.to_numpy() for column in totals.columns)
+        own[*np.divmod(sample, len(languages)), bucket] = count
+        counts = np.where(own[::-1].any(axis=2, keepdims=True), own[::-1], own)
+        shares = counts / np.maximum(counts.sum(axis=2, keepdims=True), 1)
         ratios = (1 - _UNSEEN_SHARE) * shares * trigrams.BUCKETS + _UNSEEN_SHARE
         return cls(languages, (np.log(ratios) / _OVERLAP).astype(np.float32))
 
@@ -180,12 +191,14 @@ def identify_languages(
         raise ValueError("declared_reliability must lie between 0 and 1, and smoothing must be positive.")
     model = model or TextModel.fit(evidence)
     languages = model.languages
-    texts = evidence.select(F.struct(*keys).alias("keys"), _declared(), host_of("address").alias("host"), whole_text())
+    carried = [F.struct(*keys).alias("keys"), _declared(), host_of("address").alias("host")]
+    schema = f"{evidence.select(carried).schema.toDDL()}, n_trigrams long, likelihoods array<double>"
     score = partial(trigrams.score, log_ratios=evidence.sparkSession.sparkContext.broadcast(model.log_ratios))
     relative = bind(F.array_max("likelihoods"), lambda best: F.transform("likelihoods", lambda own: F.exp(own - best)))
     no_letters = F.lit([float(language == UNDETERMINED) for language in languages])
     scored = materialize(
-        texts.mapInArrow(score, f"{texts.drop('text').schema.toDDL()}, n_trigrams long, likelihoods array<double>")
+        evidence.select(*carried, _fold(), whole_text())
+        .mapInArrow(score, schema)
         .withColumn("by_text", F.when(F.col("n_trigrams") > 0, _normalised(relative)).otherwise(no_letters))
         .drop("n_trigrams", "likelihoods")
     )
