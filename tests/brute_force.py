@@ -190,3 +190,37 @@ def painted(shapes: list[tuple], graded: list[dict]) -> dict[tuple, tuple[int, i
             if grade["basin_id"] == basin:
                 canvas.update({(grade["month_start"], *pixel): (basin, grade["status_class"]) for pixel in covered})
     return canvas
+
+
+def cell_shares(blob: bytes | None) -> dict[tuple[int, int], float]:
+    """A shape's share of each runoff cell, by cutting it to the cell's four quarters in exact arithmetic."""
+    shares = defaultdict(Fraction)
+    for polygon in polygons(blob) or []:
+        for number, points in enumerate(polygon):
+            ring = [((90 - Fraction(y)) * 8, (Fraction(x) + 180) * 8) for x, y in points]
+            for row in _spanned(ring, 0, 1440):
+                band = _clip(ring, 0, row)
+                for col in _spanned(band, 1, 2880):
+                    cell = (row + 1) // 2, (col + 1441) // 2 % 1440
+                    shares[cell] += ring_area(_clip(band, 1, col)) / (-4 if number else 4)
+    return {cell: float(share) for cell, share in shares.items() if share > 1e-9}
+
+
+def drought_events(shapes: list[tuple], graded: list[dict]) -> list[tuple]:
+    """The events of the driest class, by spreading out from the earliest basin-month that has none yet."""
+    covers = defaultdict(set, {basin: pixels(blob) for basin, _, blob in shapes})
+    left, events = {(row["month_start"], row["basin_id"]) for row in graded if row["status_class"] == 1}, []
+
+    def are_linked(one: tuple, other: tuple) -> bool:
+        days = abs(one[0] - other[0]).days
+        return days <= 31 if one[1] == other[1] else not days and not covers[one[1]].isdisjoint(covers[other[1]])
+
+    while left:
+        members, extents = [min(left)], defaultdict(set)
+        for member in members:
+            left.difference_update(members)
+            members += [other for other in left if are_linked(member, other)]
+            extents[member[0]] |= covers[member[1]]
+        peak = max(sorted(extents), key=lambda month: len(extents[month]))
+        events.append((*members[0], max(extents), len({basin for _, basin in members}), len(members), peak, len(extents[peak])))
+    return events

@@ -11,6 +11,7 @@ from riverledger.kernels.wkb import read_shape
 from riverledger.operators import maps, shapes
 from riverledger.plans import maps as plans
 from riverledger.plans.catalog import plain_sql
+from riverledger.plans.status import track_drought_events
 from riverledger.sources.workspace import Workspace
 from tests import archives, brute_force
 from tests.archives import NAN, box, multi_wkb, polygon_wkb, star
@@ -93,6 +94,10 @@ def test_cover_of_shapes_worked_out_by_hand(table):
         # A spike without width, and a hole that leaves nothing.
         (in_pixels([(0.2, 0.2), (0.8, 0.5), (5.5, 0.5), (0.8, 0.5), (0.2, 0.8)]), [(0, 0)]),
         (in_pixels(box(0.5, 0.5, 2.5, 2.5), box(0.5, 0.5, 2.5, 2.5)[::-1]), []),
+        # Flat rings, and a spike whose way back has other points than its way out.
+        (polygon_wkb([(0.01, 0.01), (0.21, 0.01), (0.41, 0.01)]), []),
+        (polygon_wkb([(33.01, 7.02), (33.11, 7.32), (33.31, 7.92)]), []),
+        (in_pixels([(0.2, 0.2), (0.8, 0.5), (2.8, 1.5), (6.8, 3.5), (0.8, 0.5), (0.2, 0.8)]), [(0, 0)]),
         # Beyond the map's edges.
         (in_pixels(box(-3, -3, 0.5, 1.5)), [(0, 0), (1, 0)]),
         (in_pixels(box(7199.5, 3599.5, 1e15, 1e15)), [(3599, 7199)]),
@@ -201,3 +206,8 @@ def test_one_month_is_rewritten_alone_and_unpainted_pixels_read_as_zero(spark, t
     assert_same_rows(colours, [(0.5, *COLOURS[1]), (359.5, *COLOURS[5]), (2.0, 0, 0, 0)])
     placement = tiles.select("origin_lon", "origin_lat", "resolution_deg", "crs", "nodata").distinct()
     assert_same_rows(placement, [(-180.0, 90.0, 0.05, "EPSG:4326", 0)])
+
+
+def test_drought_events(spark, data_dir, stored_shapes):
+    graded = run_sql(plain_sql("basin_status_history"), data_dir).to_pylist()
+    assert_same_rows(track_drought_events(spark, data_dir), brute_force.drought_events(stored_shapes, graded))

@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from riverledger.operators import blocks, network, paths
+from riverledger.operators import blocks, components, network, paths, salting
 from riverledger.plans.catalog import QUERIES, plain_sql
 from riverledger.plans.drainage import river_stream_orders, routing_block_plan
 from tests import archives, brute_force
@@ -75,3 +75,22 @@ def test_a_small_region_is_a_single_block(spark, untidy_dir):
             0::BIGINT AS handovers
         FROM ({plain_sql("river_outlets")}) GROUP BY vpu"""
     assert_same_rows(routing_block_plan(spark, untidy_dir), run_sql(expected, untidy_dir))
+
+
+@pytest.mark.parametrize("name", ["network_link_check", "upstream_drainage_area"])
+def test_a_large_network_gives_the_same_rows_by_salted_doubling(spark, awkward, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(paths, "SMALL_NODES", 0)
+    monkeypatch.setattr(salting, "ROWS_PER_SALT", 20)
+    data_dir = archives.write(awkward, tmp_path)
+    assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+
+
+@pytest.mark.parametrize("edges_per_task", [150, 10**6])
+def test_connected_components_of_chains_stars_and_loops(table, monkeypatch, edges_per_task):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", edges_per_task)
+    monkeypatch.setattr(salting, "ROWS_PER_SALT", 20)
+    nodes = random.Random(6).sample(range(-1000, 1000), 403)
+    path, star, pair, lone = nodes[:200], nodes[200:400], nodes[400:402], nodes[402]
+    links = [*zip(path, path[1:]), *((max(star), node) for node in star), pair, pair, pair[::-1], (lone, lone)]
+    expected = [(node, min(group)) for group in (path, star, pair) for node in group if node != min(group)]
+    assert_same_rows(components.connected_components(table("node bigint, root bigint", links)), expected)

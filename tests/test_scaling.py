@@ -1,14 +1,16 @@
 """What has to hold for the queries to work on large and skewed data, and on a cluster."""
 
 import re
+from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from riverledger import execution
-from riverledger.operators import salting
+from riverledger.operators import network, paths, salting
 from riverledger.plans.catalog import QUERIES
+from tests import archives
 from tests.comparing import assert_matches_sql
 
 
@@ -92,3 +94,31 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         execution.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def largest_share(rows):
+    largest, total = rows.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    return largest / total
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_outlets_and_shared_ancestors_are_spread_over_the_tasks(spark, monkeypatch):
+    monkeypatch.setattr(paths, "SMALL_NODES", 0)
+    monkeypatch.setattr(salting, "ROWS_PER_SALT", 50)
+    outlets = spark.range(9000).selectExpr("id AS river_id", "7L AS vpu", "-1L AS downstream_id")
+    assert largest_share(network.with_links(execution.materialize(outlets))) < 1 / 5
+    bush = spark.range(9000).selectExpr("id AS node", "if(id = 0, null, 0L) AS next")
+    assert largest_share(paths._Walk(bush).look_ahead(bush, bush, ["next"])) < 1 / 5
+
+
+@pytest.mark.parametrize("name", ["staged_coverage_check", "staged_river_set_check"])
+def test_thousands_of_file_names_are_never_gathered(spark, tmp_path, plan_of, name):
+    hour = datetime(2024, 1, 1)
+    tables = {
+        "staged_discharge": [(n % 3, f"f{n}", river, hour, 1.0, hour) for n in range(3000) for river in range(n % 4 + 1)],
+        "hourly_discharge": [(river, hour, 1.0) for river in range(3)],
+        "river_network": [(river, river % 2, river, None, 1.0, 0.1) for river in range(3)],
+    }
+    result = QUERIES[name](spark, archives.write(tables, tmp_path))
+    assert not re.search("collect_list|SinglePartition", plan_of(result))
+    assert_matches_sql(result, name, tmp_path)

@@ -2,6 +2,7 @@
 
 import itertools
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riverledger.functions.times import HOURLY
 from riverledger.plans.catalog import plain_sql
+from riverledger.sources import ranges
 from riverledger.sources.inputs import Inputs
 from riverledger.streaming.discharge import DischargeAppend, HighFlowSpells
 from riverledger.streaming.months import MonthlyClose, RunningBasinStatus
@@ -19,7 +21,7 @@ from riverledger.streaming.snapshots import LatestState
 from tests import archives, brute_force
 from tests.archives import HOUR, NAN, hours
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
-from tests.interrupting import stopping_at
+from tests.interrupting import files_in, stopping_at
 
 START = datetime(2020, 4, 30)
 
@@ -34,6 +36,11 @@ def replay_with_a_stop(job_type, inputs, root, arrival=None, **options):
     return replay(job_type, inputs, str(root), arrival, **options)
 
 
+@pytest.fixture(autouse=True)
+def several_ranges(monkeypatch):
+    monkeypatch.setattr(ranges, "RANGE_RIVERS", 8)
+
+
 @pytest.fixture
 def untidy(spark, untidy_dir):
     return Inputs(spark, untidy_dir)
@@ -114,7 +121,7 @@ def test_a_replayed_routing_batch_starts_from_the_snapshot_before_it(untidy, tmp
     assert_same_rows(job.discharge.read().drop("flow_date"), expected.flows, atol=1e-10)
 
 
-def test_routing_waits_at_a_gap_and_refuses_hours_that_it_has_routed(start, deliver):
+def test_routing_waits_at_a_gap_and_refuses_hours_that_it_has_routed(spark, start, deliver):
     job = start(
         StreamRouting,
         hourly_discharge=[(1, START - HOUR, 1.0)],
@@ -123,8 +130,11 @@ def test_routing_waits_at_a_gap_and_refuses_hours_that_it_has_routed(start, deli
         channel_states=[(7, "local", "202004292300", 0, 1.0)],
     )
     runoff = [(5, time, 0.0, 0.0, 0.5, "a") for time in hours(START, 48)]
-    assert deliver(job, runoff[1:]).isEmpty()
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    interim = set(shared.glob("interim-*"))
+    assert deliver(job, runoff[1:30]).isEmpty() and deliver(job, runoff[30:]).isEmpty()
     assert_same_rows(deliver(job, runoff[:1]), [(1, day, 7, 1.0, 1.0) for day in (START.date(), date(2020, 5, 1))])
+    assert set(shared.glob("interim-*")) == interim
     with pytest.raises(StreamingQueryException, match="routed already"):
         deliver(job, runoff[30:31])
 
@@ -178,3 +188,33 @@ def test_a_later_month_makes_a_provisional_class_final(start, deliver):
     april = (9, date(2020, 4, 1), 1.0, 2)
     assert_same_rows(deliver(job, [(1, datetime(2020, 4, 29), 1.0)]), [(*april, True)])
     assert_same_rows(deliver(job, [(2, datetime(2020, 6, 1), 1.0)]), [(*april, False)])
+
+
+@pytest.mark.parametrize("job_type", [DischargeAppend, HighFlowSpells, LatestState])
+def test_a_delivery_for_one_region_leaves_the_other_rivers_files_alone(start, deliver, job_type):
+    rivers = range(16)
+    job = start(
+        job_type,
+        hourly_discharge=[(river, START - HOUR, 1.0) for river in rivers],
+        monthly_discharge=[(river, datetime(2000, 4, 1), 1.0) for river in rivers],
+        river_network=[(river, river, 0, None, 1.0, 0.1) for river in rivers],
+    )
+
+    def rows(river):
+        if job_type is LatestState:
+            return [(river, "local", "202004292300", 0, 2.0)]
+        return [(river, "a", river, time, 2.0, START) for time in hours(START, 24)]
+
+    deliver(job, rows(0))
+    written = files_in(job.root)
+    assert_same_rows(deliver(job, rows(15)).select("river_id"), [(0,), (15,)])
+    assert written < files_in(job.root)
+
+
+def test_a_backlog_can_be_taken_in_bounded_batches(start, tmp_path):
+    job = start(MonthlyClose, monthly_discharge=[])
+    for day in (29, 30):
+        archives.write({"daily_discharge": [(1, datetime(2020, 4, day), day)]}, tmp_path / "waiting" / str(day))
+    job.catch_up(str(tmp_path / "waiting"), batch_bytes=1)
+    assert job.log.table.read().select("batch_id").distinct().count() == 2
+    assert_same_rows(job.result(), [(1, date(2020, 4, 1), 29.5, 2)])
