@@ -14,11 +14,13 @@ from itertools import combinations, pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riverledger.execution import materialize
 from riverledger.llm.kernels import forests
 from riverledger.llm.tiling import spanning_links
 from riverledger.operators.components import connected_components
+from riverledger.operators.salting import salted_join
 
-# A bucket is compared in blocks of about this many signatures.
+# The buckets are compared in blocks of about this many signatures.
 BLOCK_SIGNATURES = 1024
 
 _SYMBOL_BYTES = 2
@@ -51,14 +53,14 @@ class HammingIndex:
         return [(chunk, blanks) for chunk in self.chunks for blanks in combinations(chunk, self.chunk_errors)]
 
     def keys(self, signatures: DataFrame) -> DataFrame:
-        """A row per `node` and probe. Its bucket, `group`, is a hash of the probe and of what is left of the chunk."""
+        """A row per `node` and probe. Its `bucket` is a hash of the probe and of what is left of the chunk."""
         in_symbols = [(chunk.start, len(chunk), *(at - chunk.start for at in blanks)) for chunk, blanks in self.probes]
         in_bytes = ", ".join(f"array{tuple(_SYMBOL_BYTES * value for value in probe)}" for probe in in_symbols)
         left_over = "substring(signature, probe[0] + 1, probe[1])"
         for blank in range(self.chunk_errors):
             left_over = f"overlay({left_over}, X'{'00' * _SYMBOL_BYTES}', probe[{2 + blank}] + 1)"
         return signatures.selectExpr("*", f"posexplode(array({in_bytes})) AS (number, probe)").selectExpr(
-            f"xxhash64(number, {left_over}) AS group", "node"
+            f"xxhash64(number, {left_over}) AS bucket", "node"
         )
 
 
@@ -66,17 +68,14 @@ def neighbourhoods(signatures: DataFrame, index: HammingIndex) -> DataFrame:
     """The components that all pairs within the index's distance form, as `connected_components` gives them.
 
     `signatures` has one row per `node`, with its `signature`. Buckets are counted before any signature
-    moves: those with one member are left out, and those with the same members are searched once.
+    moves, and those with one member are left out. Close signatures share dozens of buckets, so all
+    buckets with the same least member are searched as one group, to which each signature is sent once.
     """
     tasks = int(signatures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = index.keys(signatures.repartition(tasks, "node"))
-    buckets = (
-        keys.groupBy("group")
-        .agg(F.count("*").alias("size"), F.min("node").alias("least"), F.bit_xor(F.xxhash64("node")).alias("members"))
-        .where("size > 1")
-        .groupBy("size", "least", "members")
-        .agg(F.min("group").alias("group"))
-    )
-    members = keys.join(buckets, "group", "left_semi").join(signatures, "node").withColumn("weight", F.lit(1))
+    buckets = keys.groupBy("bucket").agg(F.count("*").alias("count"), F.min("node").alias("group"))
+    shared = materialize(buckets.where("count > 1"))
+    filed = salted_join(keys, shared, "bucket", spread="node", counts=shared).select("group", "node").distinct()
+    members = filed.join(signatures, "node").withColumn("weight", F.lit(1))
     link = partial(forests.link_tiles, max_distance=index.max_distance)
     return connected_components(spanning_links(members, ["signature"], link, BLOCK_SIGNATURES))

@@ -42,20 +42,20 @@ def _single_blocks(members: DataFrame, crowded: Lookup) -> DataFrame:
     )
 
 
-def _settled(links: DataFrame, crowded: Lookup) -> DataFrame:
-    links = links.join(crowded.for_join(), "group", "left_semi")
-    followers = links.groupBy("group", "root").count()
+def _crowd(members: DataFrame, links: DataFrame, crowded: Lookup) -> DataFrame:
+    """The members of the crowded groups, each with whether the first pass has `settled` it."""
+    followers = links.groupBy("group", "root").count().join(crowded.for_join(), "group", "left_semi")
     commonest = Lookup(followers.groupBy("group").agg(F.expr("max(struct(count, root)).root AS root")))
+    tied = links.distinct().withColumn("tied", F.lit(True))
     return (
-        lookup_join(links, commonest, ["group", "root"], spread="node")
-        .selectExpr("group", "explode(array(node, root)) AS node", "true AS settled")
-        .distinct()
+        lookup_join(members, commonest, "group", spread="node")
+        .join(tied, ["group", "node", "root"], "left")
+        .withColumn("settled", F.expr("tied IS TRUE OR node = root"))
     )
 
 
-def _block_pairs(members: DataFrame, settled: DataFrame, capacity: int) -> DataFrame:
+def _block_pairs(marked: DataFrame, capacity: int) -> DataFrame:
     """Tiles of each open block with every block. The open members' blocks are numbered before the settled ones'."""
-    marked = members.join(settled, ["group", "node"], "left").fillna(False, "settled")
     blocks = marked.groupBy("group").agg(
         F.expr(f"ceil(sum(if(settled, 0, weight)) / {capacity}) AS open_blocks"),
         F.expr(f"ceil(sum(if(settled, weight, 0)) / {capacity}) AS settled_blocks"),
@@ -82,5 +82,4 @@ def spanning_links(members: DataFrame, payload: list[str], link: Callable, capac
     if not crowded.size:
         return within
     within = materialize(within)
-    crowd = members.join(crowded.for_join(), "group", "left_semi")
-    return within.unionByName(_linked(_block_pairs(crowd, _settled(within, crowded), capacity), payload, link))
+    return within.unionByName(_linked(_block_pairs(_crowd(members, within, crowded), capacity), payload, link))
