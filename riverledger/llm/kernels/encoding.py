@@ -10,10 +10,11 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from tokenizers import Tokenizer
 
-from riverledger.llm.kernels.texts import cut, slices, utf8_bytes
+from riverledger.llm.kernels.texts import cut, slices, string_hashes, utf8_bytes
 
-# A task forgets the pieces that it has encoded once they and their ids take this many bytes.
-MEMO_BYTES = 2**24
+# A worker forgets the pieces that it has encoded once they and their ids take this many bytes.
+MEMO_BYTES = 2**25
+_MEMO_SLOTS = 2**22
 
 # New pieces go to the library in strings of this many, which halves its time per piece.
 _PIECES_PER_CALL = 32
@@ -37,9 +38,9 @@ def splits_at_words(definition: dict) -> bool:
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Where a space is followed by something that is not white space. One more entry stands for the end."""
+    """Where a space or line feed is followed by something that is not white space. One more entry is the end."""
     starts = np.zeros(len(data) + 1, bool)
-    starts[:-2] = (data[:-1] == 32) & ~_MAY_BE_SPACE[data[1:]]
+    starts[:-2] = ((data[:-1] == 32) | (data[:-1] == 10)) & ~_MAY_BE_SPACE.take(data[1:])
     return starts
 
 
@@ -61,9 +62,9 @@ class Encoder:
         """A list of ids per text."""
         if not self.by_word or any(pc.any(pc.match_substring(texts, token)).as_py() for token in self.special):
             return pa.array(self._ids(texts), pa.list_(pa.int32()))
-        # The byte-level splitter always cuts before a word's space, and after a letter unless another follows.
+        # The byte-level splitter always cuts before a word's white space, and after a letter unless another follows.
         data, bounds = utf8_bytes(texts)
-        is_cut, is_letter = _word_starts(data), _IS_LETTER[data]
+        is_cut, is_letter = _word_starts(data), _IS_LETTER.take(data)
         is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 128)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
@@ -74,16 +75,22 @@ class Encoder:
         return (self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts.to_pylist())
 
     def _forget(self) -> None:
-        self.pieces, self.piece_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
+        self.pieces, self.piece_ids = pa.array([""], pa.large_string()), pa.array([[]], pa.list_(pa.int32()))
+        self.slots = np.zeros(_MEMO_SLOTS, np.int32)
 
     def _remembered(self, pieces: pa.Array) -> pa.ListArray:
+        """Each piece's ids. Its hash gives a slot, which points at the piece that was last encoded with that hash."""
         if self.pieces.nbytes + self.piece_ids.nbytes > MEMO_BYTES:
             self._forget()
-        known = len(self.pieces)
-        coded = pa.concat_arrays([self.pieces, pieces]).dictionary_encode()
-        self.pieces = coded.dictionary
-        self.piece_ids = pa.concat_arrays([self.piece_ids, self._encode_pieces(self.pieces[known:])])
-        return self.piece_ids.take(coded.indices[known:])
+        coded = pieces.dictionary_encode()
+        slots = string_hashes(coded.dictionary).view(np.int64) % _MEMO_SLOTS
+        places = self.slots[slots]
+        new = np.flatnonzero(pc.not_equal(self.pieces.take(places), coded.dictionary))
+        places[new] = self.slots[slots[new]] = len(self.pieces) + np.arange(len(new))
+        unknown = coded.dictionary.take(new)
+        self.pieces = pa.concat_arrays([self.pieces, unknown])
+        self.piece_ids = pa.concat_arrays([self.piece_ids, self._encode_pieces(unknown)])
+        return self.piece_ids.take(places).take(coded.indices)
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         """String together pieces that begin a word, and tell their ids apart again by the bytes that each covers."""
@@ -95,14 +102,17 @@ class Encoder:
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
 
-def encode_shard(
-    batches: Iterable[pa.RecordBatch], definition: Broadcast, by_word: bool, end_id: int
-) -> Iterator[pa.RecordBatch]:
-    """Replace `text` by its `offset` among the task's ids, `n_tokens` and the `token_ids`, which end in `end_id`."""
-    encoder, written = None, 0
+def encode_shard(batches: Iterable[pa.RecordBatch], tokenizer: Broadcast, end_id: int) -> Iterator[pa.RecordBatch]:
+    """Replace `text` by its `offset` among the task's ids, `n_tokens` and the `token_ids`, which end in `end_id`.
+
+    `tokenizer` holds the arguments of an `Encoder`. A worker keeps its copy of a broadcast value from task
+    to task, so the encoder is stored there.
+    """
+    held, written = tokenizer.value, 0
     for batch in slices(batches):
-        encoder = encoder or Encoder(definition.value, by_word)
-        ids = encoder.encode(batch["text"])
+        if "encoder" not in held:
+            held["encoder"] = Encoder(**held)
+        ids = held["encoder"].encode(batch["text"])
         ends = ids.offsets.to_numpy()
         values = np.insert(ids.flatten().to_numpy(), ends[1:], end_id)
         bounds = ends + np.arange(len(ends))

@@ -73,18 +73,14 @@ def write_tokens(
     """
     spark = docs.sparkSession
     definition = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
-    encode = partial(
-        encoding.encode_shard,
-        definition=spark.sparkContext.broadcast(definition),
-        by_word=encoding.splits_at_words(json.loads(definition)),
-        end_id=end_id,
-    )
+    by_word = encoding.splits_at_words(json.loads(definition))
+    tokenizer = spark.sparkContext.broadcast({"definition": definition, "by_word": by_word})
     (
         docs.select(F.col("doc_id").cast("long"), whole_text())
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
         .select("doc_id", F.spark_partition_id().alias("shard"), "text")
-        .mapInArrow(encode, _TOKENS)
+        .mapInArrow(partial(encoding.encode_shard, tokenizer=tokenizer, end_id=end_id), _TOKENS)
         .write.options(**layout.options())
         .parquet(f"{folder}/tokens")
     )
