@@ -37,7 +37,7 @@ _WIDE_GAP = r"[^\x00-\x7F\pL\pN\pM\p{Sc}°]"
 
 
 class Tokens(NamedTuple):
-    """The tokens of some texts in a row: the hashes that windows see, the slots' values (else 0), each text's bounds."""
+    """The tokens of some texts: the hashes that windows see, the slots' values (else 0), and each text's bounds."""
 
     template: np.ndarray
     values: np.ndarray
@@ -79,7 +79,9 @@ def tokenize(texts: pa.Array) -> Tokens:
     return Tokens(np.where(is_slot, types, hashes), hashes * is_slot, np.searchsorted(starts[firsts], text_bounds))
 
 
-def _windows(batch: pa.RecordBatch, tokens: Tokens, hashes: np.ndarray, starts: np.ndarray, width: int) -> pa.RecordBatch:
+def _windows(
+    batch: pa.RecordBatch, tokens: Tokens, hashes: np.ndarray, starts: np.ndarray, width: int
+) -> pa.RecordBatch:
     """Rows for those of the windows at `starts` that lie within one text and have enough literal words."""
     owners = np.searchsorted(tokens.bounds, starts, side="right") - 1
     slots = tokens.values[starts[:, None] + np.arange(width)].view(np.int64)
@@ -106,7 +108,9 @@ def item_windows(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.R
             yield _windows(batch, tokens, hashes, starts, length)
 
 
-def suspect_windows(batches: Iterable[pa.RecordBatch], widths: list[int], bitmap: Broadcast) -> Iterator[pa.RecordBatch]:
+def suspect_windows(
+    batches: Iterable[pa.RecordBatch], widths: list[int], bitmap: Broadcast
+) -> Iterator[pa.RecordBatch]:
     """Replace `text` by a row per window whose leading hash bits are marked in `bitmap`."""
     marks = bitmap.value
     shift = np.uint64(64 - (8 * len(marks) - 1).bit_length())

@@ -13,7 +13,14 @@ BLOCK_TAGS = frozenset(
     form h1 h2 h3 h4 h5 h6 header hgroup li main menu nav ol p pre section summary table td th tr ul""".split()
 )
 VOID_TAGS = frozenset("area base body col embed head html img input link meta source tbody track wbr".split())
-ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+ENDS = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 # The tags, and the words in a class, id or role, by which markup sets furniture apart from content.
 FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select".split())
@@ -117,7 +124,9 @@ class Page:
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             token = xxhash.xxh3_64_intdigest(text, self.current.role) >> 1
-            self.blocks.append(Block(self.current, text, self._link_chars, len(self.elements) + len(self.blocks), token))
+            self.blocks.append(
+                Block(self.current, text, self._link_chars, len(self.elements) + len(self.blocks), token)
+            )
             self.current.n_blocks += 1
             self.current.unmarked_chars += len(text) - self._link_chars
         self._pieces, self._link_chars = [], 0

@@ -59,7 +59,9 @@ def _features(text: bytes) -> list[float] | None:
         1 - n_lines / len(lines),
         sum(line[-1] not in b".!?\"'" for line in lines) / len(lines),
     ]
-    ratios = [len(words), lengths.sum() / len(words), len(words) / len(lines), len(words) / n_pairs, len(lines) / n_lines]
+    ratios = [
+        len(words), lengths.sum() / len(words), len(words) / len(lines), len(words) / n_pairs, len(lines) / n_lines
+    ]
     # Roots and logarithms even out the spreads, so that small shares of rare signs still count.
     return [*map(math.sqrt, shares), *map(math.log, ratios)]
 

@@ -85,7 +85,9 @@ def main_text(page: Page, template: dict[int, dict]) -> str:
     blocks = [block for block in page.blocks if not block.element.furniture and block.token not in template]
     chars, link_chars = _text_by_role(blocks)
     link_shares = {role: template.get(role, {}).get("link_share", link_chars[role] / chars[role]) for role in chars}
-    blocks = [block for block in blocks if link_shares[block.element.role] <= MAX_LINK_SHARE or block.element.tag == "h1"]
+    blocks = [
+        block for block in blocks if link_shares[block.element.role] <= MAX_LINK_SHARE or block.element.tag == "h1"
+    ]
     if not blocks:
         return ""
     box = _main_box(blocks, _slots(page, template), template)

@@ -161,7 +161,8 @@ def host_odds(scored: DataFrame, languages: Sequence[str], smoothing: float) ->
         )
     )
     odds = totals(hosts, "texts", "suffix").select("suffix", smoothed(by_country))
-    for level, parent, rows in (("domain", "suffix", totals(hosts, "texts", "suffix", "domain")), ("host", "domain", hosts)):
+    domains = totals(hosts, "texts", "suffix", "domain")
+    for level, parent, rows in (("domain", "suffix", domains), ("host", "domain", hosts)):
         inherited = lookup_join(rows, Lookup(odds, packed="odds"), parent, spread=level)
         odds = inherited.select(level, smoothed(F.col("odds")))
     return odds
@@ -211,7 +212,9 @@ def identify_languages(
         lookup_join(scored, Lookup(host_odds(scored, languages, smoothing), packed="odds"), "host", spread="keys")
         .withColumn("by_host", by_host)
         .withColumn("posterior", _normalised(_times(_times("by_text", by_declaration), "by_host")))
-        .withColumns({"language": _likeliest(languages, "posterior"), "confidence": F.round(F.array_max("posterior"), 6)})
+        .withColumns(
+            {"language": _likeliest(languages, "posterior"), "confidence": F.round(F.array_max("posterior"), 6)}
+        )
         .select(
             "keys.*",
             "language",

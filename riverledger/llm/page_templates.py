@@ -93,7 +93,9 @@ def deduce_templates(pages: DataFrame, min_support: float = 0.1, min_pages: int
         .where("enclosing = 0 OR parent_class_id != class_id")
         .join(frequent, _CLASS)
         .withColumn("is_record", F.expr("repeats AND elements > 1"))
-        .select(*_CLASS, "parent_class_id", "token", "is_text", "repeats", "is_record", "pages", "mean_chars", "link_share")
+        .select(
+            *_CLASS, "parent_class_id", "token", "is_text", "repeats", "is_record", "pages", "mean_chars", "link_share"
+        )
     )
 
 

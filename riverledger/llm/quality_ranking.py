@@ -162,7 +162,9 @@ def rank_quality(
         raise ValueError("pass_mark and drop_share must lie between 0 and 1.")
     described = materialize(describe_texts(docs))
     pairs = preferences_from_labels(labels) if preferences is None else preferences.select("winner_id", "loser_id")
-    ranked = described.select("doc_id", "text_hash", Ranker.fit(described, pairs, max_pairs).strength().alias("strength"))
+    ranked = described.select(
+        "doc_id", "text_hash", Ranker.fit(described, pairs, max_pairs).strength().alias("strength")
+    )
     log_odds = F.col("strength") - quantile_cutoff(ranked, labels, drop_share) + math.log(pass_mark / (1 - pass_mark))
     return ranked.withColumn("score", F.coalesce(1 / (1 + F.exp(-log_odds)), F.lit(0.0))).withColumn(
         "kept", F.col("score") >= pass_mark

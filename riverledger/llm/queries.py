@@ -53,7 +53,9 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by rules that reject at most 5% of the good ones in each language."""
-    judged = quality_rules.judge_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    judged = quality_rules.judge_quality(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    )
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *counts, "base_failed", "kept", "stratum", "certified", "broken_rules")
 

@@ -115,7 +115,9 @@ def _depth_first(replies: DataFrame) -> DataFrame:
     """
     number = F.col("number")
     siblings = with_preceding(
-        replies, "sibling", F.max, number, keys=["thread", "parent"], bucket=F.floor(number / TURN_BUCKET), order=["number"]
+        replies, "sibling", F.max, number, keys=["thread", "parent"], bucket=F.floor(
+            number / TURN_BUCKET
+        ), order=["number"]
     )
     last_replies = replies.groupBy("thread", F.col("parent").alias("number")).agg(F.max("number").alias("last_reply"))
     before = "if(leaves, coalesce(2 * last_reply + 1, 2 * number), coalesce(2 * sibling + 1, 2 * parent))"
@@ -184,7 +186,6 @@ def format_conversations(linked: DataFrame, part_messages: int = 256, template:
             F.count_if("linked").alias("n_linked"),
             F.sort_array(F.collect_list(F.struct("position", "turn", written.alias("text")))).alias("messages"),
         )
-        .selectExpr(
-            "conv_id", "part", "n_messages", "n_linked", "messages.turn AS turns", "concat_ws('', messages.text) AS text"
-        )
+        .selectExpr("*", "messages.turn AS turns", "concat_ws('', messages.text) AS text")
+        .drop("messages")
     )

@@ -135,9 +135,8 @@ def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) ->
         .join(Lookup(touched.select("shard", "start")).for_join(), "shard")
         .withColumn("start", F.expr("start + offset"))
         .selectExpr("*", f"greatest({start}L - start, 0) AS skipped", f"least({stop}L - start, n_tokens) AS until")
-        .selectExpr(
-            "doc_id", "start + skipped AS start", "slice(token_ids, int(skipped + 1), int(until - skipped)) AS token_ids"
-        )
+        .withColumn("token_ids", F.expr("slice(token_ids, int(skipped + 1), int(until - skipped))"))
+        .selectExpr("doc_id", "start + skipped AS start", "token_ids")
     )
 
 

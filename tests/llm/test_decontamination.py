@@ -26,7 +26,11 @@ def test_copies_are_caught_however_their_slots_are_filled(spark, benchmark, eith
         (ORIGINAL.upper(), 1, False),
         (ORIGINAL.lower().replace(" ", " —\n"), 1, False),
         (ORIGINAL.replace("lake", "big old sea"), 1, False),
-        (QUESTION.format("Mary Ann", "1,200.5", "miles", "Özil", "twenty-one", "miles", "Özil", "Mary Ann", "miles"), 1, True),
+        (
+            QUESTION.format("Mary Ann", "1,200.5", "miles", "Özil", "twenty-one", "miles", "Özil", "Mary Ann", "miles"),
+            1,
+            True,
+        ),
         # The wording is the same, but the names and units do not recur as the question's do.
         (QUESTION.format("Al", 1, "km", "Bo", 2, "miles", "Cy", "Di", "feet"), None, False),
         ("Tom walks 3 km to the market and back.", None, False),
@@ -62,7 +66,9 @@ def test_empty_tables(spark, benchmark):
 
 def test_on_the_sample(spark, sample_dir):
     tables = archives.read(sample_dir, "documents", "benchmark")
-    plain = {name: [(n, " ".join(re.findall(r"\w+", text.lower()))) for n, text, *_ in rows] for name, rows in tables.items()}
+    plain = {
+        name: [(n, " ".join(re.findall(r"\w+", text.lower()))) for n, text, *_ in rows] for name, rows in tables.items()
+    }
     expected = [(n, any(item in text for _, item in plain["benchmark"])) for n, text in sorted(plain["documents"])]
     assert any(leaked for _, leaked in expected)
     assert tuples(queries.contaminated_documents(spark, sample_dir), "doc_id", "contaminated") == expected

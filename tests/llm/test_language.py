@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from riverledger.llm import language, queries
 from riverledger.llm.language import TextModel, host_odds, identify_languages, keep_languages
-from tests import archives
 from tests.llm.corpora import SYLLABLES, documents, prose, tuples, with_clashes
 
 EVIDENCE = "doc_id bigint, text string, declared string, address string"
@@ -20,7 +19,11 @@ NEUTRAL = "xyx"
 @pytest.fixture(scope="module")
 def corpus():
     dice, hosts = random.Random(1), {"en": "a.one.com", "de": "a.two.com", "fr": "a.three.org"}
-    texts = [(f"{prose(dice, 40, code)} {NEUTRAL}", code, f"https://{hosts[code]}/p") for code in SYLLABLES for _ in range(60)]
+    texts = [
+        (f"{prose(dice, 40, code)} {NEUTRAL}", code, f"https://{hosts[code]}/p")
+        for code in SYLLABLES
+        for _ in range(60)
+    ]
     return [(100 + n, *row) for n, row in enumerate(texts)]
 
 

@@ -35,7 +35,9 @@ LAYOUTS = {
 
 def page(dice, layout):
     """The html of a page, and its main text."""
-    title, *paragraphs = (" ".join(prose(dice, n).split()) for n in [6, *dice.choices(range(1, 90), k=dice.randint(2, 7))])
+    title, *paragraphs = (
+        " ".join(prose(dice, n).split()) for n in [6, *dice.choices(range(1, 90), k=dice.randint(2, 7))]
+    )
     comment = "<div class=r><div class=w>{}</div><p>{}</p></div>"
     filled = LAYOUTS[layout].format(
         title=title,
@@ -93,7 +95,10 @@ def test_copies_and_shared_passages_stay_in_the_article(pages):
         ("<p>a &amp;amp; b&#x20AC; &lt;p&gt;\n\t c<b>d</b> <i>e</i></p>", "a &amp; b€ <p> cd e"),
         ("<p><b>one<br><p>two</i></span><ul><li>three<li>four</ul>five", "one\ntwo\nthree\nfour\nfive"),
         ("<script>a = '</p><p>x'</script><style>p{}</style><!-- <p>no --><P TITLE='a>b'>1 < 2", "1 < 2"),
-        ("<p>see <a href=x>this</a> and more of that<button>Share</button><span hidden>no</span>", "see this and more of that"),
+        (
+            "<p>see <a href=x>this</a> and more of that<button>Share</button><span hidden>no</span>",
+            "see this and more of that",
+        ),
         ("<nav><a>menu</a></nav><article></article><footer>small print</footer>", ""),
         ("text<script>never closed", "text"),
         ("<div>" * 50_000 + "deep" + "</span>" * 50_000, "deep"),
@@ -104,14 +109,18 @@ def test_markup_is_read_leniently(source, text):
     assert main_text(Page(source), {}) == text
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <tr> <a> </a> <nav> <br> < > ' = a &amp <!-- </".split())))
+@given(
+    st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <tr> <a> </a> <nav> <br> < > ' = a &amp <!-- </".split()))
+)
 def test_any_string_is_a_page(pieces):
     assert all(line == " ".join(line.split()) for line in main_text(Page("".join(pieces)), {}).split("\n"))
 
 
 def test_odd_rows(table):
     long = "\n".join(f"line {n}" for n in range(50_000))
-    rows = [(1, None, None), (2, "", ""), (3, "::", "plain"), (3, "::", "plain"), (None, None, long.replace("\n", "<p>"))]
+    rows = [
+        (1, None, None), (2, "", ""), (3, "::", "plain"), (3, "::", "plain"), (None, None, long.replace("\n", "<p>"))
+    ]
     extracted = extract_main_text(with_clashes(table(PAGES, rows)))
     assert tuples(extracted, "page_id", "text") == [(None, long), (1, ""), (2, ""), (3, "plain"), (3, "plain")]
     assert extract_main_text(table(PAGES, [])).isEmpty()

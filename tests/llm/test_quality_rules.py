@@ -29,7 +29,9 @@ def brute_force(text):
 
 def test_counts_of_odd_texts(spark):
     dice = random.Random(1)
-    texts = [None, "", " \n\t", "a a a", "a a a a", "x\nx\nx \n\n\n \n \nx\r\nx\r", "😀é #|<a>\xa0b\x0bc", "a b c " * 100_000]
+    texts = [
+        None, "", " \n\t", "a a a", "a a a a", "x\nx\nx \n\n\n \n \nx\r\nx\r", "😀é #|<a>\xa0b\x0bc", "a b c " * 100_000
+    ]
     texts += ["".join(dice.choices("ab \n", k=dice.randint(0, 300))) for _ in range(100)]
     texts += [" ".join([*map(str, range(15)), *map(str, range(45 - extra))]) for extra in (0, 1)]
     measured = measure_texts(documents(spark, list(enumerate(texts))))
@@ -58,7 +60,9 @@ def test_false_rejection_is_limited_in_every_stratum_even_where_rejecting_more_w
         for good in [1] * 3000 + [0] * 6000
     ] + [("tiny", 0, 1)] * 20 + [("tiny", 900, 0)] * 20
     constants = {"n_words": 1000, "word_chars": 1, "n_lines": 1, "n_dup_lines": 0, "n_repeat_words": 0, "n_capitals": 0}
-    measured = table("doc_id bigint, stratum string, n_symbols bigint, quality int", [(n, *row) for n, row in enumerate(rows)])
+    measured = table(
+        "doc_id bigint, stratum string, n_symbols bigint, quality int", [(n, *row) for n, row in enumerate(rows)]
+    )
     measured = measured.withColumns({name: F.lit(value) for name, value in {**constants, "base_failed": False}.items()})
 
     cutoffs = certify_cutoffs(measured.drop("quality"), measured, max_false_rejection=0.2).where("rule = 'symbols'")
@@ -72,7 +76,9 @@ def test_verdicts_on_odd_rows(spark, table, either_join, capsys):
     good, shouted = prose(dice, 60), prose(dice, 60).upper()
     rows = [(n, prose(dice, 60) if n % 10 else prose(dice, 60).upper(), None) for n in range(100, 700)]
     labels = [(n, int(n % 10 > 0)) for n in range(100, 700)] + [(1, None), (None, 1), (101, 0), (102, 1), (9999, 0)]
-    rows += [(1, None, None), (2, good, None), (2, good, None), (3, shouted, None), (4, shouted, "fr"), (None, good, None)]
+    rows += [
+        (1, None, None), (2, good, None), (2, good, None), (3, shouted, None), (4, shouted, "fr"), (None, good, None)
+    ]
 
     judged = judge_quality(documents(spark, rows), table(LABELS, labels))
 

@@ -20,7 +20,7 @@ def link(table):
 
 
 def test_quote_levels_are_parsed_and_attributions_dropped(table):
-    text = "On Monday, Kim wrote:\r\n\r\n> Lee wrote:\n> > first\n>>  line\n> second\nmine, as 2 > 1\nThey wrote:\nnothing"
+    text = "Today, Kim wrote:\r\n\r\n> Lee wrote:\n> > first\n>>  line\n> second\nmine, as 2 > 1\nThey wrote:\nnothing"
     (passages,) = table("text string", [(text,)]).select(parse_quotes(F.col("text"))).first()
     assert passages == [(0, ""), (2, "first\nline"), (1, "second"), (0, "mine, as 2 > 1\nThey wrote:\nnothing")]
 

@@ -84,7 +84,9 @@ def test_odd_rows_come_back_exactly(spark, library, tmp_path):
         write_tokens(documents(spark, rows), str(tmp_path / "store"))
 
 
-@pytest.mark.parametrize(("id_encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
+@pytest.mark.parametrize(
+    ("id_encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
+)
 def test_the_files_are_encoded_cut_and_indexed_as_asked(spark, library, tmp_path, id_encoding, stored_as):
     dice = random.Random(3)
     rows = [(n, prose(dice, 200)) for n in range(400)]
