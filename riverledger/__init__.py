@@ -1,3 +1,3 @@
 """Keep a river-discharge archive up to date, check it and analyse it with PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

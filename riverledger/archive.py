@@ -81,7 +81,7 @@ class Archive(Inputs):
         return [month for month in self.unavailable_months(MONTHLY) if BASELINE_START <= month <= BASELINE_END]
 
     def gradable_history(self) -> DataFrame:
-        """The monthly flows to take thresholds from. A part of the baseline would give wrong classes, so it gives none."""
+        """The monthly flows to take thresholds from; none if part of the baseline is unavailable."""
         monthly = self.with_archived(MONTHLY, self["monthly_discharge"])
         if absent := self.absent_baseline():
             log.warning("nothing is graded: %d months of the baseline are unavailable", len(absent))

@@ -31,7 +31,9 @@ class StrictRun(WeeklyRun):
             log.error("the run has stopped at: %s; see %s", failure, self.work.check_report.path)
             self._update(ended_in="failure")
         found = self.record["violations"]
-        rows = ", ".join(f"({order}, '{name}', bigint({found.get(name, 'null')}))" for order, name in enumerate(CHECKS, 1))
+        rows = ", ".join(
+            f"({order}, '{name}', bigint({found.get(name, 'null')}))" for order, name in enumerate(CHECKS, 1)
+        )
         self.work.check_report.overwrite(
             self.spark.sql(f"VALUES {rows} AS checks(check_order, check_name, violations)")
             .selectExpr("*", "CASE WHEN violations = 0 THEN 'passed' WHEN violations > 0 THEN 'failed' END AS verdict")
@@ -65,4 +67,6 @@ class StrictRun(WeeklyRun):
     def _append_discharge(self) -> None:
         super()._append_discharge()
         self._judge(append=self._reported("routed_files_set_aside"))
-        self._judge(stores=self._reported("uneven_steps") + self._reported("rivers_with_missing_values", "missing_values"))
+        self._judge(
+            stores=self._reported("uneven_steps") + self._reported("rivers_with_missing_values", "missing_values")
+        )

@@ -34,7 +34,9 @@ def patches(cover: DataFrame) -> DataFrame:
     pixels = cover.selectExpr("basin_id", f"pixel_row * {MAP_COLS} + pixel_col AS patch")
     sizes = (
         pixels.groupBy("patch")
-        .agg(F.count("*").alias("basins"), F.min("basin_id").alias("least"), F.expr("bit_xor(xxhash64(basin_id)) AS set"))
+        .agg(
+            F.count("*").alias("basins"), F.min("basin_id").alias("least"), F.expr("bit_xor(xxhash64(basin_id)) AS set")
+        )
         .groupBy("basins", "least", "set")
         .agg(F.min("patch").alias("patch"), F.count("*").alias("pixels"))
     )
@@ -45,7 +47,9 @@ def link_events(severe: DataFrame, patches: DataFrame) -> tuple[DataFrame, DataF
     """The event of each severe basin-month, and the `pixels` that each adds to its event's extent in that month."""
     dry = materialize(salted_join(patches, severe, "basin_id", spread="patch"))
     leaders = materialize(
-        dry.groupBy("patch", "month_start", "pixels").agg(F.min("node").alias("root"), F.min("basin_id").alias("basin_id"))
+        dry.groupBy("patch", "month_start", "pixels").agg(
+            F.min("node").alias("root"), F.min("basin_id").alias("basin_id")
+        )
     )
     in_space = salted_join(dry, leaders.select("patch", "month_start", "root"), ["patch", "month_start"], spread="node")
     in_time = severe.select("node", month_before("node", "basin_id").alias("root"))
@@ -63,7 +67,9 @@ def describe_events(members: DataFrame, extents: DataFrame) -> DataFrame:
         .groupBy(*EVENT, "month_start")
         .agg(F.expr("coalesce(sum(pixels), 0) AS pixels"))
         .groupBy(EVENT)
-        .agg(F.expr("min(struct(-pixels, month_start)).month_start AS peak_month"), F.max("pixels").alias("peak_pixels"))
+        .agg(
+            F.expr("min(struct(-pixels, month_start)).month_start AS peak_month"), F.max("pixels").alias("peak_pixels")
+        )
     )
     sizes = members.groupBy(EVENT).agg(
         F.max("month_start").alias("last_month"),

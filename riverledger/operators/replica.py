@@ -52,7 +52,9 @@ def archived_chunk(published: DataFrame, cadence: Cadence) -> DataFrame:
 
 def months_without_values(published: DataFrame) -> list[date]:
     """The months with a step in some row whose list of values is null."""
-    steps = published.where("q_values IS NULL").select("step_times").distinct().selectExpr("explode(step_times) AS step")
+    steps = published.where("q_values IS NULL").select("step_times").distinct().selectExpr(
+        "explode(step_times) AS step"
+    )
     return series.distinct_values(steps.select(month_of("step").alias("month_start")), "month_start")
 
 
@@ -215,7 +217,10 @@ def changed_chunks(published: DataFrame, differing: DataFrame, openings: Mapping
         .where("held.is_corrected OR size(added) > 0")
         .selectExpr(
             *ROW_KEY,
-            *(f"coalesce(held.{name}, array()) || flatten(added.{name}) AS {name}" for name in ("step_times", "q_values")),
+            *(
+                f"coalesce(held.{name}, array()) || flatten(added.{name}) AS {name}"
+                for name in ("step_times", "q_values")
+            ),
         )
     )
 

@@ -142,7 +142,7 @@ def file_extents(staged: DataFrame) -> DataFrame:
 
 
 def with_flaws(packed: DataFrame, extents: DataFrame, rivers: DataFrame) -> DataFrame:
-    """Add a `flaw` to each file that does not end at 23:00 with a value for exactly the stored `rivers` at every step."""
+    """Add a `flaw` to a file unless it ends at 23:00 and has values for exactly the stored `rivers` at every step."""
     stored = series.river_axis(rivers)
     contents = (
         packed.groupBy("file_name", "river_id")

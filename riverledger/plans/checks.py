@@ -19,7 +19,9 @@ def region_input_check(spark: SparkSession, data_dir: str, work_dir: str | None
     """Tell for each region whether routing has all it needs: rivers, parameters, weights and starting flows."""
     archive = Archive(spark, data_dir, work_dir)
     high_water = archive.high_water()
-    return states.check_regions(archive["river_network"], archive["grid_weights"], archive["channel_states"], high_water)
+    return states.check_regions(
+        archive["river_network"], archive["grid_weights"], archive["channel_states"], high_water
+    )
 
 
 def state_coverage_check(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -153,7 +155,11 @@ def approx_region_flow_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def store_extents(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF, lag_days: int = runoff.LAG_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    lag_days: int = runoff.LAG_DAYS,
 ) -> DataFrame:
     """Measure each store: its first and last step, and its steps, rivers and values.
 

@@ -120,7 +120,9 @@ def dry_month_outlook(
     The model is fitted on the months before `first_forecast`.
     """
     archive = Archive(spark, data_dir, work_dir)
-    return models.dry_outlook(basins.monthly_flows(archive["monthly_discharge"], archive["basin_rivers"]), first_forecast)
+    return models.dry_outlook(
+        basins.monthly_flows(archive["monthly_discharge"], archive["basin_rivers"]), first_forecast
+    )
 
 
 def cluster_flow_regimes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

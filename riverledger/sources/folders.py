@@ -35,7 +35,9 @@ def data_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
         if status.isFile():
             found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
         else:
-            waiting += [inner for inner in system.listStatus(status.getPath()) if inner.getPath().getName()[0] not in "._"]
+            waiting += [
+                inner for inner in system.listStatus(status.getPath()) if inner.getPath().getName()[0] not in "._"
+            ]
     return sorted(found)
 
 

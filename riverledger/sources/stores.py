@@ -53,7 +53,7 @@ class SeriesStore:
         return folders.digest(list(self._history()), self.is_marked(FETCHED))
 
     def read(self, since: date | datetime | None = None) -> DataFrame:
-        """All rows, or those from `since` on. Older months are skipped, and so is an input table known to end before."""
+        """All rows, or those from `since` on. Older months are skipped, as is an input table known to be older."""
         appended, history = self.table.read(), self._history()
         if since is None:
             return self._rows(appended, bool(history))
@@ -116,7 +116,9 @@ class SeriesStore:
         loads = defaultdict(list)
         for file in folders.data_files(self.spark, self.table.path):
             loads[re.findall(r"/load_id=(\w+)/", file[0])[-1]].append(file)
-        appended = {f"{load_id}-{folders.digest(files)}": partial(summarise, load_id) for load_id, files in loads.items()}
+        appended = {
+            f"{load_id}-{folders.digest(files)}": partial(summarise, load_id) for load_id, files in loads.items()
+        }
         return {**self._history(), **appended}
 
     def _rows(self, appended: DataFrame, with_history: bool) -> DataFrame:

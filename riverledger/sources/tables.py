@@ -46,7 +46,9 @@ class Table:
         if only is None:
             return self.read_folders([self.path] if folders.exists(self.spark, self.path) else [])
         wanted = set(map(str, only))
-        return self.read_folders([f"{self.path}/{name}" for name in self.folder_names() if _folder_value(name) in wanted])
+        return self.read_folders(
+            [f"{self.path}/{name}" for name in self.folder_names() if _folder_value(name) in wanted]
+        )
 
     def read_folders(self, paths: Sequence[str]) -> DataFrame:
         """The rows below some of the table's folders."""
@@ -83,7 +85,7 @@ class Table:
         self._writer(rows, rebalance).option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def rebuild(self, basis: str, build: Callable[[], object]) -> bool:
-        """Have `build` overwrite the table unless it was last built from `basis`, a digest of its inputs; tell if so."""
+        """Have `build` overwrite the table if `basis`, a digest of its inputs, has changed, and tell whether it has."""
         marker = f"{self.path}/_BASIS-{basis}"
         if is_stale := not folders.exists(self.spark, marker):
             build()
@@ -95,7 +97,9 @@ class Table:
         existing = [self.path]
         for column, of_column in zip(self.partitions, values, strict=True):
             wanted = {f"{column}={value}" for value in of_column}
-            existing = [f"{up}/{name}" for up in existing for name in folders.children(self.spark, up) if name in wanted]
+            existing = [
+                f"{up}/{name}" for up in existing for name in folders.children(self.spark, up) if name in wanted
+            ]
         before = {folder: folders.children(self.spark, folder) for folder in existing}
         self.replace_partitions(rows, rebalance)
         for folder, files in before.items():

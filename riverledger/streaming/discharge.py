@@ -49,7 +49,9 @@ class DischargeAppend(StreamJob):
         concurrently(
             self.spark,
             lambda: self.hourly.replace_partitions(hours, rebalance=False),
-            lambda: self.daily.replace_partitions(self.log.ranges.place(series.whole_day_means(packed)), rebalance=False),
+            lambda: self.daily.replace_partitions(
+                self.log.ranges.place(series.whole_day_means(packed)), rebalance=False
+            ),
         )
 
     def result(self) -> DataFrame:

@@ -222,5 +222,7 @@ def drought_events(shapes: list[tuple], graded: list[dict]) -> list[tuple]:
             members += [other for other in left if are_linked(member, other)]
             extents[member[0]] |= covers[member[1]]
         peak = max(sorted(extents), key=lambda month: len(extents[month]))
-        events.append((*members[0], max(extents), len({basin for _, basin in members}), len(members), peak, len(extents[peak])))
+        events.append(
+            (*members[0], max(extents), len({basin for _, basin in members}), len(members), peak, len(extents[peak]))
+        )
     return events

@@ -115,7 +115,9 @@ def test_outlets_and_shared_ancestors_are_spread_over_the_tasks(spark, monkeypat
 def test_thousands_of_file_names_are_never_gathered(spark, tmp_path, plan_of, name):
     hour = datetime(2024, 1, 1)
     tables = {
-        "staged_discharge": [(n % 3, f"f{n}", river, hour, 1.0, hour) for n in range(3000) for river in range(n % 4 + 1)],
+        "staged_discharge": [
+            (n % 3, f"f{n}", river, hour, 1.0, hour) for n in range(3000) for river in range(n % 4 + 1)
+        ],
         "hourly_discharge": [(river, hour, 1.0) for river in range(3)],
         "river_network": [(river, river % 2, river, None, 1.0, 0.1) for river in range(3)],
     }
