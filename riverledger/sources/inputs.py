@@ -65,6 +65,10 @@ class Inputs:
         """The hourly, daily and monthly discharge."""
         return {cadence: self[f"{cadence.name}_discharge"] for cadence in CADENCES}
 
+    def gradable_history(self) -> DataFrame:
+        """The monthly flows to take thresholds from."""
+        return self["monthly_discharge"]
+
     def fingerprint(self, *names: str) -> str:
         """A digest of the files of some input tables, which changes when any of them does."""
         return folders.fingerprint(self.spark, *map(self._path, names))

@@ -71,7 +71,7 @@ class HighFlowSpells(StreamJob):
 
     def __init__(self, inputs: Inputs, root: str):
         super().__init__(inputs.spark, root)
-        self.limits = checkpoint(spells.high_flow_limits(inputs["monthly_discharge"]))
+        self.limits = checkpoint(spells.high_flow_limits(inputs.gradable_history()))
         self.ranges = RiverRanges.open(self.spark, f"{root}/ranges", lambda: self.limits)
         self.log = RiverLog(self.spark, f"{root}/log", self.ranges)
 

@@ -63,7 +63,7 @@ class RunningBasinStatus(_DailyFollower):
     def __init__(self, inputs: Inputs, root: str):
         super().__init__(inputs, root)
         self.pairs = inputs["basin_rivers"]
-        baseline = basins.monthly_flows(series.slice_days(inputs["monthly_discharge"]), self.pairs)
+        baseline = basins.monthly_flows(series.slice_days(inputs.gradable_history()), self.pairs)
         self.limits = checkpoint(status.thresholds(baseline))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
