@@ -29,7 +29,9 @@ class StrictRun(WeeklyRun):
             self.run()
         except _CheckFailed as failure:
             log.error("the run has stopped at: %s; see %s", failure, self.work.check_report.path)
-            self._update(ended_in="failure")
+            # A lenient run that was taken up here may have stored months which it has yet to grade.
+            if self.record["kind"] == type(self).__name__:
+                self._update(ended_in="failure")
         found = self.record["violations"]
         rows = ", ".join(
             f"({order}, '{name}', bigint({found.get(name, 'null')}))" for order, name in enumerate(CHECKS, 1)
