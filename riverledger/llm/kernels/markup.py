@@ -40,6 +40,7 @@ _TAG = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([\w:-]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_LAYOUT_FLAG = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S+")
 _SERIAL_NUMBER = re.compile(r"[-_]\d{3,}")
 
 
@@ -74,7 +75,7 @@ def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
     if attributes and (tag != "a" or "class" in attributes):
         values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
         labels = " ".join(values.get(key, "") for key in ("class", "id", "role"))
-        words = [word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", labels)]
+        words = [word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", _LAYOUT_FLAG.sub("", labels))]
         name, cues = _SERIAL_NUMBER.sub("", " ".join(labels.split()[:2])), cues | FURNITURE_WORDS.intersection(words)
         if "hidden" in values or re.search(r"display\s*:\s*none", values.get("style", "")):
             return name, True

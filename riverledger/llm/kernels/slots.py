@@ -68,16 +68,26 @@ def _slots(page: Page, template: dict[int, dict]) -> dict[Element, Element]:
 
 
 def _main_box(blocks: list[Block], slots: dict[Element, Element], template: dict[int, dict]) -> Element:
-    """The box of the slot with most text, on this page and on its host's, or the article around that."""
+    """The box of the slot with most text, on this page and on its host's."""
     chars, weights = _text_by_role(blocks)[0], Counter()
     for role, element in {block.element.role: block.element for block in blocks}.items():
         known = template.get(role, {"mean_chars": chars[role], "is_record": False})
         weight = (ARTICLE_WEIGHT if element.in_article else 1) * (RECORD_WEIGHT if known["is_record"] else 1)
         weights[slots[element]] += weight * math.sqrt(chars[role] * known["mean_chars"])
-    box = outer = max(weights, key=weights.get)
+    return max(weights, key=weights.get)
+
+
+def _article(page: Page, box: Element, slots: dict[Element, Element], template: dict[int, dict]) -> set[Element]:
+    """The elements in `box` or in the article around it, less boxed records in a slot of their own, as comments are."""
+    outer = box
     while outer and outer.tag != "article":
         outer = outer.parent
-    return outer or box
+    inside = {outer or box}
+    for element in page.elements:
+        is_record = template.get(element.role, {}).get("is_record") and element.tag in ("article", "div")
+        if element is box or element.parent in inside and not (is_record and slots[element] is not box):
+            inside.add(element)
+    return inside
 
 
 def main_text(page: Page, template: dict[int, dict]) -> str:
@@ -90,11 +100,9 @@ def main_text(page: Page, template: dict[int, dict]) -> str:
     ]
     if not blocks:
         return ""
-    box = _main_box(blocks, _slots(page, template), template)
-    inside = {box}
-    for element in page.elements:
-        if element.parent in inside:
-            inside.add(element)
+    slots = _slots(page, template)
+    box = _main_box(blocks, slots, template)
+    inside = _article(page, box, slots, template)
     body = [block for block in blocks if block.element in inside]
     headlines = [block for block in blocks if block.element.tag == "h1" and block.position < box.position]
     if all(block.element.tag != "h1" for block in body):

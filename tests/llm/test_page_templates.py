@@ -28,6 +28,8 @@ LAYOUTS = {
         <div class=c4>{comments}</div></div><div class=c5><p>{blurb}</p><p>{notice}</p></div>""",
     "bare": """<div>{menu}</div><div><p>{blurb}<p>{notice}</div><div><h1>{title}</h1>{body}<div>{notice}</div></div>
         <div>{comments}</div>""",
+    "nested": """<div class="sidebar-layout">{menu}<article class="tag-social"><h1>{title}</h1><div>{body}</div>
+        <section>{comments}</section></article></div>""",
     "table": """<form><table><tr><td colspan=3>{notice}<tr><td>{menu}<td><h1>{title}</h1>{body}<td>{blurb}<br>{notice}
         </table></form>""",
 }
