@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from riverledger.execution import Lookup, materialize
 from riverledger.llm.columns import bind, join_key, whole_text
 from riverledger.llm.license_templates import common_templates
-from riverledger.operators.salting import lookup_join
+from riverledger.operators.salting import lookup_join, salted_join
 
 UNRECOGNISED = "NOASSERTION"
 
@@ -121,7 +121,7 @@ def _nearest_license_files(files: DataFrame) -> DataFrame:
     lineage = "transform(sequence(0, size(directory)), depth -> slice(directory, 1, depth))"
     ancestors = files.select("tree", "directory").distinct().selectExpr("*", f"explode({lineage}) AS ancestor")
     return (
-        lookup_join(ancestors, Lookup(covering), ["tree", "ancestor"], spread="directory")
+        salted_join(ancestors, covering, ["tree", "ancestor"], spread="directory")
         .groupBy("tree", "directory")
         .agg(F.expr("max_by(inherited, size(ancestor)) AS inherited"))
     )
@@ -173,7 +173,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_simi
         .withColumn("license", F.coalesce("license", F.when(F.col("is_license_file"), UNRECOGNISED)))
         .fillna(0, "evidence")
     )
-    return lookup_join(judged, Lookup(_nearest_license_files(judged)), ["tree", "directory"], "left", "file").selectExpr(
+    return salted_join(judged, _nearest_license_files(judged), ["tree", "directory"], "left", "file").selectExpr(
         "file.doc_id",
         "repository",
         "path",
