@@ -56,7 +56,7 @@ def test_threshold_repair(table):
         (basin, datetime(1990 + n, 1, 1).date(), q) for basin, flows in records.items() for n, q in enumerate(flows)
     ]
     limits = status.thresholds(table("basin_id bigint, month_start date, q double", rows))
-    assert_same_rows(limits, [(1, 1, 0, 0.001, 0.002, 0.003), (2, 1, 1, 1.0005, 2, 3), (3, 1, *[1e17] * 4)])
+    assert_same_rows(limits, [(1, 1, 0, 0.001, 0.002, 0.003, 21), (2, 1, 1, 1.0005, 2, 3, 21), (3, 1, *[1e17] * 4, 21)])
     assert column(status.disordered(limits), "basin_id") == [3]
 
 
