@@ -1,8 +1,8 @@
 """From raw documents to a training mix as token ids.
 
 Each stage takes the session, the documents that the stage before it kept, and the input folder. All but
-the last return the documents' own columns. Their operators say what becomes of nulls, empty texts and
-repeated rows. No documents give an empty result at every stage.
+the last return the documents' own columns, and pass on any extra ones unchanged, whatever their names.
+Every stage reads texts of any length in full, and gives no rows for no documents.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,27 +13,42 @@ from riverledger.llm.queries import MIX_MAX_COPIES, MIX_VOLUME, MIX_WEIGHTS, rea
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language cannot be told with confidence, which includes null and letterless texts."""
+    """Drop the documents whose language cannot be told with confidence, such as ties and null or letterless texts.
+
+    A null id, language or source is no reason to go, and repeated rows go or stay together.
+    """
     return language.keep_languages(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group whose five-word shingles are 80% alike, and one of any repeated rows."""
+    """Keep the least id of each group whose five-word shingles are at least 80% alike, and one row per id.
+
+    Null and empty texts, and rows without an id, are like no other and stay.
+    """
     return near_duplicates.drop_near_duplicates(docs, shingle_words=5, similarity=0.8)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Null and empty texts stay."""
+    """Drop the documents that hold a benchmark item.
+
+    Each row is judged by its own text, also if its id is null or repeated. Null and empty texts stay.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources have their weights. Copies keep their id; wordless texts go."""
+    """Repeat or leave out documents until the sources have their weights. Copies keep their id.
+
+    Null is the last source. Null and wordless texts go, and repeated rows are taken equally often.
+    """
     return mixing.mix_sources(docs, mixing.repeating_weights(docs, MIX_WEIGHTS), MIX_VOLUME, MIX_MAX_COPIES)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Store every row as token ids, copies included, and give its `doc_id`, `start`, `n_tokens` and `token_ids`."""
+    """Store every row as token ids, and give its `doc_id`, `start`, `n_tokens` and `token_ids`.
+
+    Null ids come first, and copies follow each other. A null or empty text is the end id alone.
+    """
     return stored_tokens(docs)
 
 
