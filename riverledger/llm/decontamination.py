@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riverledger.execution import Lookup, materialize
+from riverledger.llm.batches import in_small_batches
 from riverledger.llm.columns import whole_text
 from riverledger.llm.documents import text_hash, without
 from riverledger.llm.kernels import canonical
@@ -74,6 +75,7 @@ def _passages(matches: DataFrame) -> DataFrame:
     )
 
 
+@in_small_batches
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # Kernels need some tens of bytes per byte of text, so they take a batch in slices of about this size.
-SLICE_BYTES = 2**21
+SLICE_BYTES = 2**20
 
 # An odd multiplier with well-mixed bits: 2 ** 64 divided by the golden ratio.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -28,6 +28,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
         ends = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64)
         for first, last in pairwise(run_bounds(ends // SLICE_BYTES)):
             yield batch.slice(first, last - first)
+    # The worker outlives the task, and Arrow's pool would keep all that the kernel has ever used.
+    pa.default_memory_pool().release_unused()
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

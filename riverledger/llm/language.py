@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riverledger.execution import Lookup, materialize
+from riverledger.llm.batches import in_small_batches
 from riverledger.llm.columns import bind, host_of, whole_text
 from riverledger.llm.documents import text_hash, without
 from riverledger.llm.kernels import trigrams
@@ -95,6 +96,7 @@ class TextModel:
     log_ratios: np.ndarray
 
     @classmethod
+    @in_small_batches
     def fit(cls, evidence: DataFrame, max_languages: int = 64) -> "TextModel":
         """Count the trigrams of all texts that declare one of the `max_languages` most declared languages.
 
@@ -168,6 +170,7 @@ def host_odds(scored: DataFrame, languages: Sequence[str], smoothing: float) ->
     return odds
 
 
+@in_small_batches
 def identify_languages(
     evidence: DataFrame,
     keys: Sequence[str],

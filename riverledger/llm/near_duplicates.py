@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riverledger.execution import Lookup, materialize
+from riverledger.llm.batches import in_small_batches
 from riverledger.llm.columns import whole_text
 from riverledger.llm.documents import one_row_per_id, without_ids
 from riverledger.llm.hamming import HammingIndex, neighbourhoods
@@ -39,6 +40,7 @@ def distance_for(similarity: float, symbols: int, bits: int, miss_rate: float) -
     return 0
 
 
+@in_small_batches
 def near_duplicate_groups(
     docs: DataFrame,
     shingle_words: int = 5,

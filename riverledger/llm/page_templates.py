@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riverledger.execution import Lookup, materialize
+from riverledger.llm.batches import in_small_batches
 from riverledger.llm.columns import host_of, whole_text
 from riverledger.llm.kernels import slots
 from riverledger.operators.salting import lookup_join
@@ -76,6 +77,7 @@ def _ordered_classes(tokens: DataFrame, frequent: DataFrame) -> DataFrame:
     )
 
 
+@in_small_batches
 def deduce_templates(pages: DataFrame, min_support: float = 0.1, min_pages: int = 4) -> DataFrame:
     """Each host's template, as a row per `token` with its `class_id` and the `parent_class_id` that this nests in.
 

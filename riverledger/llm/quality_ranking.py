@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riverledger.execution import materialize
+from riverledger.llm.batches import in_small_batches
 from riverledger.llm.columns import whole_text
 from riverledger.llm.documents import text_hash
 from riverledger.llm.kernels import shape
@@ -140,6 +141,7 @@ def quantile_cutoff(ranked: DataFrame, labels: DataFrame, drop_share: float | No
     return float(best[np.abs(best - (best[0] + best[-1]) / 2).argmin()])
 
 
+@in_small_batches
 def rank_quality(
     docs: DataFrame,
     labels: DataFrame,

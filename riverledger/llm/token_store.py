@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverledger.execution import Lookup
+from riverledger.llm.batches import in_small_batches
 from riverledger.llm.columns import whole_text
 from riverledger.llm.kernels import encoding
 
@@ -59,6 +60,7 @@ class Layout:
         }
 
 
+@in_small_batches
 def write_tokens(
     docs: DataFrame, folder: str, tokenizer_file: str | None = None, end_id: int = 0, layout: Layout = Layout()
 ) -> None:
