@@ -131,7 +131,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_simi
     """The `license` of each row of `files`, which have `doc_id`, `repository`, `path` and `text`.
 
     `origin` is `header`, `license_file`, `inherited` or `none`; `license_path` and `similarity` tell where the
-    finding comes from and how close it is. `own_licenses` lists all that the file itself names. `templates`
+    finding comes from and how close it is. `own_licenses` are the matches of all its passages. `templates`
     has `license` and `text`, by default `common_templates`. A licence file that resembles none of them is
     `NOASSERTION`, and hands that down instead of a licence from further up.
 

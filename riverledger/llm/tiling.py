@@ -44,13 +44,13 @@ def _single_blocks(members: DataFrame, crowded: Lookup) -> DataFrame:
 
 def _crowd(members: DataFrame, links: DataFrame, crowded: Lookup) -> DataFrame:
     """The members of the crowded groups, each with whether the first pass has `settled` it."""
-    followers = links.groupBy("group", "root").count().join(crowded.for_join(), "group", "left_semi")
+    followers = crowded.rows.join(links.groupBy("group", "root").count(), "group", "left")
     commonest = Lookup(followers.groupBy("group").agg(F.expr("max(struct(count, root)).root AS root")))
     tied = links.distinct().withColumn("tied", F.lit(True))
     return (
         lookup_join(members, commonest, "group", spread="node")
         .join(tied, ["group", "node", "root"], "left")
-        .withColumn("settled", F.expr("tied IS TRUE OR node = root"))
+        .withColumn("settled", F.expr("tied IS TRUE OR node <=> root"))
     )
 
 

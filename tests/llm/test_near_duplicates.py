@@ -1,5 +1,6 @@
 import random
 import string
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -7,7 +8,9 @@ import pytest
 
 from riverledger.llm import hamming, near_duplicates, queries
 from riverledger.llm.hamming import HammingIndex
+from riverledger.llm.kernels import forests
 from riverledger.llm.near_duplicates import distance_for, drop_near_duplicates, near_duplicate_groups
+from riverledger.llm.tiling import spanning_links
 from tests import archives
 from tests.llm.corpora import documents, prose, tuples, words_of
 
@@ -75,6 +78,14 @@ def test_every_pair_within_the_distance_meets(spark, table, chunk_errors):
     assert tuples(hamming.neighbourhoods(signed, index), "root", "node") == close
 
 
+def test_a_lone_pair_is_found_wherever_it_lies_in_a_crowded_group(table):
+    # In each group of 40, only the last two members have the same signature.
+    rows = [(n // 40, n, np.uint16(min(n % 40, 38)).tobytes(), 1) for n in range(1200)]
+    members = table("group bigint, node bigint, signature binary, weight int", rows)
+    links = spanning_links(members, ["signature"], partial(forests.link_tiles, max_distance=0), capacity=5)
+    assert {tuple(sorted(link)) for link in tuples(links, "node", "root")} == {(n, n + 1) for n in range(38, 1200, 40)}
+
+
 def test_the_distance_follows_from_the_miss_rate():
     dice = np.random.default_rng(3)
     distance = distance_for(0.85, 96, 16, 0.01)
