@@ -121,9 +121,9 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     """Whether each row of `docs` is `contaminated`, by how many items, and the best covered of them.
 
     `options` are those of `find_leaks`. Texts of any length are searched in full, and null or empty ones
-    are clean. Every row gives one row, judged by its own text, also if its id is null or repeated.
-    Repeated items count once, and of equally covered ones the least id is named. With an empty benchmark
-    everything is clean. No rows give no rows.
+    are clean. Every row gives one row, judged by its own text, also if its id is null or repeated. Repeated
+    items count once, and of equally covered ones the least id is named. With an empty benchmark everything
+    is clean. No rows give no rows. Other columns are ignored, whatever their names.
     """
     row = F.struct(*_ROW).alias("row")
     leaked = (

@@ -188,8 +188,9 @@ def identify_languages(
     `min_confidence` and is among the `accepted` ones, by default all.
 
     Texts of any length count in full. A null text, one without letters and one like no known language are
-    `und` and not kept, and so is every text if none declares a language. A null or unknown declaration is no
-    evidence, and null addresses share one host. Ties go to the first code. Every row gives one row.
+    `und` and not kept, and so is every text if none declares a language. A null or unknown declaration is
+    no evidence, and null addresses share one host. Ties go to the first code. Every row gives one row. No
+    rows give no rows. Other columns are ignored, whatever their names.
     """
     if not 0 < declared_reliability < 1 or smoothing <= 0:
         raise ValueError("declared_reliability must lie between 0 and 1, and smoothing must be positive.")

@@ -137,7 +137,8 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_simi
 
     Notices are found anywhere in a text of any length. Of several, the one with most evidence counts, and
     then the first identifier. A null or empty text can only inherit. A null path lies in the root, and null
-    repositories are one. Every row gives one row, also if it is repeated or has no id. No rows give no rows.
+    repositories are one. Every row gives one row, also if it is repeated or has no id. No rows give no
+    rows. Other columns are ignored, whatever their names.
     """
     templates = common_templates(files.sparkSession) if templates is None else templates
     parts = F.filter(F.split(F.coalesce("path", F.lit("")), r"[/\\]"), lambda part: ~part.isin("", "."))

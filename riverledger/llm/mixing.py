@@ -111,6 +111,7 @@ def allot_copies(
     Null is a source like any other. A source without a positive weight gets nothing, and neither do null
     and wordless texts. Null, NaN and non-positive priorities count as the lowest. The draw is a hash of
     `seed`, id and text, so reruns agree and repeated rows are taken or left together. No rows give none.
+    Other columns pass through, whatever their names.
     """
     if volume < 0 or max_copies < 1:
         raise ValueError("volume must not be negative, and max_copies must be at least 1.")

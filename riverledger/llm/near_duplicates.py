@@ -58,9 +58,10 @@ def near_duplicate_groups(
     linked, and a group is what links connect. Every link is confirmed. A pair exactly at the threshold
     is missed with a chance of `miss_rate`, and more similar ones far less often.
 
-    A null or wordless text has an empty set and is linked with nothing. Texts of any length count in
-    full. Rows that share an id are one document, with the greatest of their texts. Rows without an id
-    are compared with nothing, and are kept with a null group. No rows give no rows.
+    A null or wordless text has an empty set and is linked with nothing. Texts of any length count in full.
+    Rows that share an id are one document, with the greatest of their texts. Rows without an id are
+    compared with nothing, and are kept with a null group. No rows give no rows. Other columns are ignored,
+    whatever their names.
     """
     if not 0 < similarity <= 1 or not 1 <= bits <= 16 or shingle_words < 1:
         raise ValueError("similarity must be in (0, 1], bits from 1 to 16, and shingle_words at least 1.")

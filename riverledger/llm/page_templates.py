@@ -111,7 +111,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
     Null or empty html gives an empty text, and broken markup is read as far as it goes. Pages without a URL
     share one host. Every row gives one row. Copies of a page never make its text part of a template, and of
-    equally full slots the first is taken. No rows give no rows.
+    equally full slots the first is taken. No rows give no rows. Other columns are ignored, whatever their
+    names.
     """
     templates = deduce_templates(pages) if templates is None else templates
     entry = F.struct("token", "repeats", "is_record", "mean_chars", "link_share")

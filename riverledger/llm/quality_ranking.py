@@ -157,8 +157,8 @@ def rank_quality(
     with its odds scaled so that the cutoff itself scores `pass_mark`. A score of at least that is kept.
 
     Only the `text` enters a score, all of it, so equal texts and repeated rows score the same. Null and
-    wordless texts score 0. Null and contradictory labels are ignored, and with no bad label every text
-    with words is kept. No rows give no rows.
+    wordless texts score 0. Null and contradictory labels are ignored, and with no bad label every text with
+    words is kept. No rows give no rows. Other columns are ignored, whatever their names.
     """
     if not 0 < pass_mark < 1 or not 0 <= (drop_share or 0) <= 1:
         raise ValueError("pass_mark and drop_share must lie between 0 and 1.")

@@ -182,9 +182,9 @@ def judge_quality(
     """Measure every `text` in full, certify cutoffs per value of the column `stratum`, and apply them.
 
     Every row of `docs` gives one row, also if it is repeated or has no id; in the holdout, copies count
-    once. Null and empty texts fail the base rule. A null stratum is a stratum. A share equal to its
-    cutoff passes. Where nothing can be certified, as with no labels, only the base rule applies. No
-    rows give no rows.
+    once. Null and empty texts fail the base rule. A null stratum is a stratum. A share equal to its cutoff
+    passes. Where nothing can be certified, as with no labels, only the base rule applies. No rows give no
+    rows. Other columns are ignored, whatever their names.
     """
     measured = materialize(measure_texts(docs, stratum))
     return apply_cutoffs(measured, certify_cutoffs(measured, labels, max_false_rejection, confidence))

@@ -147,9 +147,9 @@ def link_replies(messages: DataFrame) -> DataFrame:
     or else the one before it. `quote_depth` is its deepest quote level. Quotes that cannot be traced to an
     earlier message of the conversation are dropped like the others.
 
-    Repeated rows count once. Messages with the same turn are ordered by role and text, and those without
-    a turn come last. A null text is empty, and texts of any length count in full. Null conversation ids
-    form one conversation. No rows give no rows.
+    Repeated rows count once. Messages with the same turn are ordered by role and text, and those without a
+    turn come last. A null text is empty, and texts of any length count in full. Null conversation ids form
+    one conversation. No rows give no rows. Other columns are ignored, whatever their names.
     """
     numbered = materialize(_numbered(messages))
     replies = materialize(

@@ -70,8 +70,9 @@ def write_tokens(
     `DEFAULT_TOKENIZER` in the folder that the variable `TOKENIZER_DIR` names. It adds no special tokens.
     There are at most `spark.sql.shuffle.partitions` shards.
 
-    A null or empty text is the end id alone. Every row is written: null ids come first, and rows that
-    share an id follow each other in the order of their texts. No rows give an empty store.
+    A null or empty text is the end id alone. Every row is written: null ids come first, and rows that share
+    an id follow each other in the order of their texts. No rows give an empty store. Other columns are
+    ignored, whatever their names.
     """
     spark = docs.sparkSession
     definition = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
