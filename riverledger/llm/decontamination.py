@@ -4,6 +4,9 @@ Items and documents become templates, in which those words are typed placeholder
 templates are hashed and joined. Matching windows at the same shift form a passage, which aligns the
 item's slots with the document's. A copy fills them consistently: one value always stands for one other.
 
+A formula, or a copy in title case, is nearly all placeholders and so leaves no template to go by. Each text is
+therefore read a second time with its slots filled in, and both readings go through the same join.
+
 A bitmap of bounded size stops nearly all of the documents' windows before the join, and never one that matches.
 """
 
@@ -24,8 +27,9 @@ from riverledger.operators.salting import lookup_join
 BITS_PER_TOKEN = 128
 MAX_BITMAP_POWER = 28
 
-_WINDOW = "n_tokens long, position long, window long, slots array<long>"
+_WINDOW = "filled boolean, n_tokens long, position long, window long, slots array<long>"
 _ROW = ["doc_id", "text_hash"]
+_READING = ["item_id", "form", "filled", "item_n_tokens"]
 
 
 def _index(benchmark: DataFrame, window: int) -> DataFrame:
@@ -58,11 +62,12 @@ def _passages(matches: DataFrame) -> DataFrame:
     """Per document, item and shift: the item's `tokens` that match, whether a slot `changed`, and the `consistency`.
 
     A value that stands for several values of the other side is in conflict with all but one of them.
+    A group holds each of the item's windows at most once, however often the document's row is repeated.
     """
     aligned = "transform(slots, (value, at) -> struct(item_position + at AS token, item_slots[at] AS was, value))"
     return (
-        matches.groupBy(*_ROW, "item_id", "form", "item_n_tokens", F.expr("position - item_position AS shift"))
-        .agg(F.expr(f"flatten(collect_list({aligned})) AS aligned"))
+        matches.groupBy(*_ROW, *_READING, F.expr("position - item_position AS shift"))
+        .agg(F.expr(f"flatten(collect_set({aligned})) AS aligned"))
         .withColumn("tokens", F.expr("array_distinct(aligned.token)"))
         .withColumn("slots", F.expr("filter(aligned, token -> token.was != 0)"))
         .selectExpr(
@@ -89,7 +94,8 @@ def find_leaks(
     An item has leaked if windows of `window` tokens match `min_tokens` of its tokens, or `min_coverage`
     of them, counting only passages in which `min_consistency` of the slots are filled without conflict.
     Case, spacing and punctuation do not matter. An item shorter than a window must match as a whole.
-    One with fewer than four words besides its slots, or with a null text, matches nothing.
+    One with fewer than four words besides its slots matches only with its own values, and one with fewer
+    than four tokens, or with a null text, matches nothing.
     """
     if window < canonical.MIN_LITERALS:
         raise ValueError(f"A window needs at least {canonical.MIN_LITERALS} tokens.")
@@ -102,9 +108,9 @@ def find_leaks(
     texts = docs.select(F.col("doc_id").cast("long"), text_hash(), whole_text())
     suspects = materialize(texts.mapInArrow(scan, f"doc_id long, text_hash long, {_WINDOW}"))
     return (
-        _passages(lookup_join(suspects, index, "window", spread="doc_id"))
+        _passages(lookup_join(suspects, index, ["window", "filled"], spread="doc_id"))
         .where(F.col("consistency") >= min_consistency)
-        .groupBy(*_ROW, "item_id", "form", "item_n_tokens")
+        .groupBy(*_ROW, *_READING)
         .agg(
             F.expr("size(array_distinct(flatten(collect_set(tokens)))) AS matched_tokens"),
             F.expr("NOT bool_or(changed) AS verbatim"),

@@ -2,6 +2,7 @@
 
 import string
 from collections.abc import Iterable, Iterator
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -42,6 +43,7 @@ class Tokens(NamedTuple):
     template: np.ndarray
     values: np.ndarray
     bounds: np.ndarray
+    filled: bool
 
 
 def _token_kinds(words: pa.Array, lowered: pa.Array) -> np.ndarray:
@@ -53,8 +55,11 @@ def _token_kinds(words: pa.Array, lowered: pa.Array) -> np.ndarray:
     return np.select([test.to_numpy(zero_copy_only=False) for test in tests], [_NUMBER, _UNIT, _NAME], _LITERAL)
 
 
-def tokenize(texts: pa.Array) -> Tokens:
-    """Runs of letters or of digits are tokens. Placeholders of one type in a row, as in a full name, are one slot."""
+def readings(texts: pa.Array) -> tuple[Tokens, Tokens]:
+    """The texts with placeholders, and with their slots filled in. Runs of letters or of digits are tokens.
+
+    Placeholders of one type in a row, as in a full name, are one slot.
+    """
     spaced = pc.replace_substring_regex(pc.replace_substring_regex(texts, _WIDE_GAP, " "), _STANDS_ALONE, r" \0 ")
     data, text_bounds = utf8_bytes(spaced)
     kinds = _BYTE_KINDS[data]
@@ -70,13 +75,15 @@ def tokenize(texts: pa.Array) -> Tokens:
     words = cut(data, cuts).take(pieces).dictionary_encode()
     lowered, codes = pc.utf8_lower(words.dictionary), words.indices.to_numpy()
     types, hashes = _token_kinds(words.dictionary, lowered).astype(np.uint8)[codes], string_hashes(lowered)[codes]
+    filled = Tokens(hashes, np.zeros_like(hashes), np.searchsorted(starts, text_bounds), filled=True)
     opens = np.ones(len(codes) + 1, bool)
     opens[1:-1] = (types[1:] == _LITERAL) | (types[1:] != types[:-1]) | (starts[1:] - ends[:-1] > 1)
-    opens[np.searchsorted(starts, text_bounds)] = True
+    opens[filled.bounds] = True
     firsts = np.flatnonzero(opens[:-1])
     types, hashes = types[firsts], np.add.reduceat(hashes, firsts)
     is_slot = types != _LITERAL
-    return Tokens(np.where(is_slot, types, hashes), hashes * is_slot, np.searchsorted(starts[firsts], text_bounds))
+    bounds = np.searchsorted(starts[firsts], text_bounds)
+    return Tokens(np.where(is_slot, types, hashes), hashes * is_slot, bounds, filled=False), filled
 
 
 def _windows(
@@ -90,6 +97,7 @@ def _windows(
     return (
         batch.drop_columns("text")
         .take(owners)
+        .append_column("filled", pa.array(np.full(len(starts), tokens.filled)))
         .append_column("n_tokens", pa.array(np.diff(tokens.bounds)[owners]))
         .append_column("position", pa.array(starts - tokens.bounds[owners]))
         .append_column("window", pa.array(hashes[starts].view(np.int64)))
@@ -99,10 +107,9 @@ def _windows(
 
 
 def item_windows(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Replace `text` by a row per window of `width` tokens. A shorter text is one window."""
+    """Replace `text` by a row per reading and window of `width` tokens. A shorter text is one window."""
     for batch in slices(batches):
-        tokens = tokenize(batch["text"])
-        for length in range(MIN_LITERALS, width + 1):
+        for tokens, length in product(readings(batch["text"]), range(MIN_LITERALS, width + 1)):
             hashes = window_hashes(tokens.template, length)
             starts = np.arange(len(hashes)) if length == width else tokens.bounds[:-1][np.diff(tokens.bounds) == length]
             yield _windows(batch, tokens, hashes, starts, length)
@@ -111,12 +118,11 @@ def item_windows(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.R
 def suspect_windows(
     batches: Iterable[pa.RecordBatch], widths: list[int], bitmap: Broadcast
 ) -> Iterator[pa.RecordBatch]:
-    """Replace `text` by a row per window whose leading hash bits are marked in `bitmap`."""
+    """Replace `text` by a row per reading and window whose leading hash bits are marked in `bitmap`."""
     marks = bitmap.value
     shift = np.uint64(64 - (8 * len(marks) - 1).bit_length())
     for batch in slices(batches):
-        tokens = tokenize(batch["text"])
-        for width in widths:
+        for tokens, width in product(readings(batch["text"]), widths):
             hashes = window_hashes(tokens.template, width)
             bits = (hashes >> shift).view(np.int64)
             yield _windows(batch, tokens, hashes, np.flatnonzero(marks[bits >> 3] >> (bits & 7) & 1), width)

@@ -42,6 +42,24 @@ def test_copies_are_caught_however_their_slots_are_filled(spark, benchmark, eith
     assert tuples(flagged, "doc_id", "contaminated", "item_id", "reparameterised") == expected
 
 
+def test_a_word_for_word_copy_is_caught_whatever_looks_like_a_slot(spark, benchmark):
+    items = [
+        (1, ORIGINAL),
+        (2, "Work out 12 + 45 * 317 - 88 / 31 + 19 * 7."),
+        (3, "Who Painted The Night Watch In Amsterdam?"),
+    ]
+    cases = [
+        (ORIGINAL.title(), 1),
+        (f"Practice Question {ORIGINAL}", 1),
+        ("Homework: work out 12+45*317-88/31+19*7", 2),
+        ("Quiz. Who painted the Night Watch in Amsterdam?", 3),
+        ("Work out 3 + 4 * 5 - 6 / 7 + 8 * 9, or ask Who Built The Long Bridge In Lisbon?", None),
+    ]
+    flagged = flag_contaminated(documents(spark, [(n, text) for n, (text, _) in enumerate(cases)]), benchmark(items))
+    expected = [(n, item, False) for n, (_, item) in enumerate(cases)]
+    assert tuples(flagged, "doc_id", "item_id", "reparameterised") == expected
+
+
 def test_odd_rows_are_judged_by_their_own_text(spark, benchmark, monkeypatch):
     # So small a bitmap lets many windows through, and the join must turn them down.
     monkeypatch.setattr(decontamination, "MAX_BITMAP_POWER", 8)
