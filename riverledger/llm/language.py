@@ -47,7 +47,7 @@ COUNTRY_SUFFIXES = {
 # Before any text of a country suffix is seen, the odds of its usual language are multiplied by this.
 COUNTRY_ODDS = 20.0
 
-# This share of a language's trigram probabilities is spread evenly, for trigrams that it has not shown.
+# At least this share of a language's trigram probabilities is spread evenly, for trigrams that it has not shown.
 _UNSEEN_SHARE = 0.01
 
 # Each byte is in three trigrams, so their log-likelihoods count the same evidence three times.
@@ -83,6 +83,17 @@ def _fold() -> Column:
     return F.pmod(F.xxhash64("text"), F.lit(2)).alias("fold")
 
 
+def _smoothed_ratios(counts: np.ndarray) -> np.ndarray:
+    """Each bucket's probability over that under even odds, from the `counts` along the last axis.
+
+    New trigrams are expected as often as they have come so far (Witten and Bell, 1991). So a language
+    with few texts is not ruled out by words that these happen to lack.
+    """
+    total, distinct = np.maximum(counts.sum(axis=-1, keepdims=True), 1), (counts > 0).sum(axis=-1, keepdims=True)
+    unseen = np.maximum(distinct / (distinct + total), _UNSEEN_SHARE)
+    return (1 - unseen) * counts / total * trigrams.BUCKETS + unseen
+
+
 @dataclass(frozen=True, eq=False)
 class TextModel:
     """Per fold, language and trigram bucket, the log of its probability over that under even odds.
@@ -119,9 +130,7 @@ class TextModel:
         sample, bucket, count = (column.to_numpy() for column in totals.columns)
         own[*np.divmod(sample, len(languages)), bucket] = count
         counts = np.where(own[::-1].any(axis=2, keepdims=True), own[::-1], own)
-        shares = counts / np.maximum(counts.sum(axis=2, keepdims=True), 1)
-        ratios = (1 - _UNSEEN_SHARE) * shares * trigrams.BUCKETS + _UNSEEN_SHARE
-        return cls(languages, (np.log(ratios) / _OVERLAP).astype(np.float32))
+        return cls(languages, (np.log(_smoothed_ratios(counts)) / _OVERLAP).astype(np.float32))
 
 
 def _normalised(odds: Column) -> Column:

@@ -77,6 +77,20 @@ def test_unknown_unsure_and_unwanted_texts_go(spark, corpus):
     assert tuples(kept.where("doc_id < 100 OR doc_id IS NULL"), "doc_id") == [(None,), (7,), (8,), (8,)]
 
 
+def test_a_language_with_only_a_few_short_texts_is_kept(spark, corpus):
+    italian = [
+        "Il fiume scorre lento sotto il vecchio ponte della nostra città.",
+        "Domani mattina andremo tutti insieme al mercato per comprare la frutta.",
+        "La pioggia della notte ha gonfiato i torrenti che scendono dalla montagna.",
+        "Questo libro racconta la storia di una famiglia di pescatori del nord.",
+        "Quando arriva la primavera i campi della valle si coprono di fiori.",
+        "Mia sorella lavora in una piccola scuola vicino alla stazione centrale.",
+    ]
+    rows = [(n, text, "it", "mixed") for n, text in enumerate(italian)]
+    kept = keep_languages(documents(spark, [*corpus, *rows, (9, "совсем другой язык " * 5, None, "mixed")]))
+    assert tuples(kept, "doc_id") == [(n,) for n, *_ in [*rows, *corpus]]
+
+
 def test_ties_no_declarations_and_no_rows(table):
     twins = [(1, "same", "fr", "a"), (2, "same", "de", "a"), (3, "same", None, "a")]
     assert tuples(identify_languages(table(EVIDENCE, twins), ["doc_id"]), "doc_id", "language")[2] == (3, "de")
