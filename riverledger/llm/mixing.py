@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from riverledger.execution import Lookup, materialize
 from riverledger.llm.columns import WORD, count_matches, join_key, whole_text
-from riverledger.operators.running import with_preceding
+from riverledger.operators.running import rank_distinct, with_preceding
 from riverledger.operators.salting import lookup_join
 
 # Priorities are rounded to this many tiers per doubling, within this many doublings of 1. That bounds the plan.
@@ -25,44 +25,61 @@ PRIORITY_RANGE = 30
 
 def repeating_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """A `weight` per `source`: the values of `cycle` over and over, in code-point order of the sources, null last."""
-    position = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return docs.select("source").distinct().withColumn("weight", F.lit([*map(float, cycle)])[position % len(cycle)])
+    sources = docs.select(F.struct(F.isnull("source").alias("last"), "source").alias("name"))
+    weight = F.lit([*map(float, cycle)])[F.col("position") % len(cycle)]
+    return rank_distinct(sources, "name", "position").select("name.source", weight.alias("weight"))
 
 
-def _share_out(rows: DataFrame, name: str, keys: list[str], total: Column, weight: Column, cap: Column) -> DataFrame:
-    """Add `name`: each row's share of its group's `total` by `weight`, with what exceeds a `cap` shared again.
+def _with_targets(sources: DataFrame, volume: float, max_copies: int) -> DataFrame:
+    """Add each source's `target`: its share of the mix by `weight`, with what exceeds `max_copies` shared again.
 
-    Rows reach their caps in the order of cap per weight. Supposing that those before any one row are
-    capped gives the others a level that is too low, unless it is so. The greatest level is the true one.
+    Sources may be as many as hosts, so only totals leave the executors. Each pass caps the sources that the
+    present `level` of words per weight overfills. That is Newton's method, and takes a handful of passes.
     """
-    group = Window.partitionBy(*keys)
-    uncapped = group.orderBy(F.desc_nulls_first(F.try_divide(cap, weight)))
-    level = F.try_divide(total - F.sum(cap).over(group) + F.sum(cap).over(uncapped), F.sum(weight).over(uncapped))
-    share = F.coalesce(weight * F.max("level").over(group), F.lit(0.0))
-    return rows.withColumn("level", level).withColumn(name, F.least(share, cap.cast("double"))).drop("level")
+    size, weight = F.col("source_size"), F.col("weight")
+    level, n_open = 0.0, None
+    while True:
+        is_open = level * weight < max_copies * size
+        words = volume * F.sum(size) - F.sum(F.when(~is_open, max_copies * size).otherwise(0))
+        still_open, raised = sources.agg(F.count_if(is_open), words / F.sum(F.when(is_open, weight))).first()
+        if still_open in (0, n_open):
+            return sources.withColumn("target", F.least(F.coalesce(level * weight, F.lit(0.0)), max_copies * size))
+        level, n_open = max(raised, level), still_open
+
+
+def _with_inclusion(tiers: DataFrame) -> DataFrame:
+    """Add each tier's `inclusion`: proportional to its priority but at most 1, so that its source's `rest` is expected.
+
+    Tiers become certain from the highest down. Supposing that those above any one tier are certain gives
+    the others a level that is too low, unless it is so. The greatest level is the true one.
+    """
+    source = Window.partitionBy("key")
+    upward = source.orderBy("tier")
+    words, priority = F.col("words"), F.pow(2.0, F.col("tier") / TIERS_PER_DOUBLING)
+    certain = F.sum(words).over(source) - F.sum(words).over(upward)
+    level = F.try_divide(F.col("rest") - certain, F.sum(priority * words).over(upward))
+    inclusion = F.least(F.coalesce(priority * F.max("level").over(source), F.lit(0.0)), F.lit(1.0))
+    return tiers.withColumn("level", level).withColumn("inclusion", F.when(words > 0, inclusion).otherwise(0.0))
 
 
 def _plan_tiers(sized: DataFrame, weights: DataFrame, volume: float, max_copies: int) -> DataFrame:
     """Per source and tier: the source's `target`, `whole` copies and `draw_words`, and the tier's `inclusion`."""
     tiers = sized.groupBy("key", "tier").agg(F.sum("size").alias("words"))
     usable = weights.where("weight > 0 AND weight < double('inf')")
-    sources = (
-        tiers.groupBy("key")
-        .agg(F.sum("words").alias("source_size"))
+    sources = materialize(
+        sized.groupBy("key")
+        .agg(F.sum("size").alias("source_size"))
         .join(usable.groupBy(join_key("source").alias("key")).agg(F.max("weight").alias("weight")), "key", "left")
     )
-    size, words, source = F.col("source_size"), F.col("words"), Window.partitionBy("key")
-    total = volume * F.sum(size).over(Window.partitionBy())
-    sources = (
-        _share_out(sources, "target", [], total, F.col("weight"), max_copies * size)
+    targets = (
+        _with_targets(sources, volume, max_copies)
         .withColumn("whole", F.expr("coalesce(floor(try_divide(target, source_size)), 0)"))
         .withColumn("rest", F.expr("target - whole * source_size"))
     )
-    priority = F.pow(2.0, F.col("tier") / TIERS_PER_DOUBLING)
+    certain = F.sum(F.expr("if(inclusion >= 1, words, 0)")).over(Window.partitionBy("key"))
     return (
-        _share_out(tiers.join(sources, "key"), "expected", ["key"], F.col("rest"), priority * words, words)
-        .withColumn("inclusion", F.expr("coalesce(try_divide(expected, words), 0)"))
-        .withColumn("draw_words", F.col("rest") - F.sum(F.expr("if(inclusion >= 1, words, 0)")).over(source))
+        _with_inclusion(tiers.join(targets, "key"))
+        .withColumn("draw_words", F.col("rest") - certain)
         .select("key", "tier", "source_size", "target", "whole", "inclusion", "draw_words")
     )
 

@@ -10,3 +10,11 @@ def either_join(request, monkeypatch):
     if request.param == "salted":
         monkeypatch.setattr(execution, "BROADCAST_ROWS", 0)
         monkeypatch.setattr(salting, "ROWS_PER_SALT", 20)
+
+
+@pytest.fixture
+def several_shards(spark):
+    """Keep small shuffles in several partitions, as large ones are."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

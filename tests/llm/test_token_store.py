@@ -40,13 +40,6 @@ def encoder():
     return encoding.Encoder(definition, by_word=True)
 
 
-@pytest.fixture
-def several_shards(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
 def expected_rows(library, rows):
     ordered = sorted(((doc_id, text or "") for doc_id, text, *_ in rows), key=lambda row: (row[0] is not None, *row))
     ids = [[*library.encode(text, add_special_tokens=False).ids, 0] for _, text in ordered]
