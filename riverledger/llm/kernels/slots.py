@@ -1,6 +1,7 @@
 """A page's tokens, from which templates are deduced, and its main text once its host's template is known."""
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -18,6 +19,13 @@ ARTICLE_WEIGHT = 4.0
 RECORD_WEIGHT = 0.25
 
 _BOX_TAGS = frozenset(["article", "center", "div", "form", "main", "section", "td"])
+_PROSE_TAGS = frozenset(["blockquote", "p", "pre"])
+_HEADING_TAGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
+
+# How sites name the box of a whole article, and that of its opening paragraph.
+_ARTICLE_NAME = re.compile(r"(?i)(?<![a-z])(?:article|entry|post|story)(?![a-z])")
+_LEAD_NAME = re.compile(r"(?i)(?<![a-z])(?:abstract|intro|lead|lede|standfirst|subtitle|summary)(?![a-z])")
+
 _TOKEN_COLUMNS = ("token", "parent", "count", "first", "last", "chars", "link_chars", "is_text", "content")
 
 
@@ -57,13 +65,25 @@ def page_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([*tokens.columns, *columns], names=[*tokens.column_names, *_TOKEN_COLUMNS])
 
 
+def _is_box(element: Element) -> bool:
+    return element.tag in _BOX_TAGS and bool(element.name or element.n_blocks > 1 or element.tag == "article")
+
+
+def _lineage(element: Element | None) -> list[Element]:
+    """An element and those around it, innermost first, short of the page's body."""
+    found = []
+    while element and element.parent:
+        found.append(element)
+        element = element.parent
+    return found
+
+
 def _slots(page: Page, template: dict[int, dict]) -> dict[Element, Element]:
     """For each element, the box whose slot it fills: the innermost that the template does not repeat."""
     counts, slots = Counter(element.role for element in page.elements), {}
     for element in page.elements:
         repeats = counts[element.role] > 1 or template.get(element.role, {}).get("repeats")
-        is_box = element.tag in _BOX_TAGS and (element.name or element.n_blocks > 1 or element.tag == "article")
-        slots[element] = element if (is_box and not repeats) or not element.parent else slots[element.parent]
+        slots[element] = element if (_is_box(element) and not repeats) or not element.parent else slots[element.parent]
     return slots
 
 
@@ -79,10 +99,7 @@ def _main_box(blocks: list[Block], slots: dict[Element, Element], template: dict
 
 def _article(page: Page, box: Element, slots: dict[Element, Element], template: dict[int, dict]) -> set[Element]:
     """The elements in `box` or in the article around it, less boxed records in a slot of their own, as comments are."""
-    outer = box
-    while outer and outer.tag != "article":
-        outer = outer.parent
-    inside = {outer or box}
+    inside = {next((outer for outer in _lineage(box) if outer.tag == "article"), box)}
     for element in page.elements:
         is_record = template.get(element.role, {}).get("is_record") and element.tag in ("article", "div")
         if element is box or element.parent in inside and not (is_record and slots[element] is not box):
@@ -90,8 +107,29 @@ def _article(page: Page, box: Element, slots: dict[Element, Element], template:
     return inside
 
 
+def _surrounding_prose(page: Page, box: Element, headline: Element | None) -> set[Element]:
+    """The lead and the loose paragraphs of an article whose greater part lies in the inner `box`.
+
+    They are looked for in the least element that also holds the `headline`, or that is named as an article if
+    there is none. Other boxes, lists and named elements in it may be sidebars or comments, and stay out.
+    """
+    around, titled = _lineage(box), set(_lineage(headline))
+    frames = [outer for outer in around if (outer in titled if headline else _ARTICLE_NAME.search(outer.name))]
+    passable, reached, leads = titled.union(around), set(frames[:1]), set()
+    for element in page.elements:
+        is_loose = not element.name and not _is_box(element) and element.tag in {"div", *_PROSE_TAGS, *_HEADING_TAGS}
+        if element.parent in reached and (element in passable or is_loose):
+            reached.add(element)
+        elif element.parent in leads or element.parent in reached and _LEAD_NAME.search(element.name):
+            leads.add(element)
+    opening = leads | {element for element in reached if element.tag in _HEADING_TAGS}
+    prose = {element for element in opening if element.position < box.position}
+    prose |= {element for element in reached if element.tag in _PROSE_TAGS}
+    return {element for element in prose if not headline or element.position > headline.position}
+
+
 def main_text(page: Page, template: dict[int, dict]) -> str:
-    """What fills the main slot, under its headline, without template text, furniture and menus."""
+    """The main slot's text, its headline and the prose around it, without template text, furniture and menus."""
     blocks = [block for block in page.blocks if not block.element.furniture and block.token not in template]
     chars, link_chars = _text_by_role(blocks)
     link_shares = {role: template.get(role, {}).get("link_share", link_chars[role] / chars[role]) for role in chars}
@@ -103,11 +141,11 @@ def main_text(page: Page, template: dict[int, dict]) -> str:
     slots = _slots(page, template)
     box = _main_box(blocks, slots, template)
     inside = _article(page, box, slots, template)
-    body = [block for block in blocks if block.element in inside]
-    headlines = [block for block in blocks if block.element.tag == "h1" and block.position < box.position]
-    if all(block.element.tag != "h1" for block in body):
-        body = headlines[-1:] + body
-    return "\n".join(block.text for block in body)
+    headlines = [block.element for block in blocks if block.element.tag == "h1"]
+    if inside.isdisjoint(headlines):
+        headline = next((own for own in reversed(headlines) if own.position < box.position), None)
+        inside |= {headline, *_surrounding_prose(page, box, headline)}
+    return "\n".join(block.text for block in blocks if block.element in inside)
 
 
 def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -83,6 +83,31 @@ def test_classes_nest(pages, site):
     assert (comment.parent_class_id, comment["count(token)"]) == (root.class_id, 3)
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=c1><h1>Title</h1><p>Lead</p><section class=c2>{body}</section><p>End</p></div>",
+        "<div class=c1><h1>Title</h1><div class=lead>Lead</div><div class=c2>{body}<p>End</div></div>",
+        "<main><div class=c1><h1>Title</h1><p>Lead</div><div class=c2>{body}<p>End</div></main>",
+        "<div class=post><h2>Title</h2><p>Lead<div class=c2>{body}</div><p>End</div>",
+        "<div class=c1><h1>Title</h1><div><p>Lead</div><div>{body}</div><div><p>End</div></div>",
+    ],
+    ids=range(5),
+)
+def test_an_article_is_whole_even_if_most_of_it_lies_in_an_inner_box(layout):
+    body = [" ".join(prose(random.Random(n), 40).split()) for n in range(3)]
+    article = layout.format(body="".join(f"<p>{paragraph}</p>" for paragraph in body))
+    source = f"<p>Welcome<div class=c0><div class=c8><p>Elsewhere</div>{article}<p>Small print</div><p>Goodbye"
+    assert main_text(Page(source), {}) == "\n".join(["Title", "Lead", *body, "End"])
+
+
+def test_other_boxes_under_the_headline_stay_out():
+    body = " ".join(prose(random.Random(4), 80).split())
+    comments = "<h3>2 so far</h3>" + "<div class=r><p>Well said</div>" * 2 + "<ol><li><p>Quite</ol>"
+    source = f"<div><p>Hello<h1>Title</h1><div class=c1><p>Beside</div><div class=c2>{body}</div><p class=c3>Buy</p>"
+    assert main_text(Page(source + comments), {}) == f"Title\n{body}"
+
+
 def test_copies_and_shared_passages_stay_in_the_article(pages):
     dice = random.Random(3)
     bodies = ["\n".join([prose(dice, 9), "Shared one\nShared two" if n % 2 else prose(dice, 5)]) for n in range(12)]
