@@ -13,6 +13,7 @@ from riverledger.jobs.strict import StrictRun
 from riverledger.jobs.weekly import WeeklyRun
 from riverledger.operators import histories, series, states
 from riverledger.operators.runoff import LAG_DAYS
+from riverledger.sources import folders
 
 # The time of a run unless the caller gives one. It is fixed so that results can be reproduced.
 DEFAULT_AS_OF = datetime(2020, 8, 9, 6)
@@ -146,7 +147,8 @@ def _routing_run(archive: Archive) -> route.RoutingRun:
         return prepare.read_regions(archive.work)
 
     (state, high_water), (network, weights) = concurrently(archive.spark, start, regions)
-    return route.RoutingRun(archive["runoff_grid"], network, weights, state, high_water)
+    basis = folders.digest("landed", high_water, archive.fingerprint(*route.ROUTED_FROM))
+    return route.RoutingRun(archive["runoff_grid"], network, weights, state, high_water, basis=basis)
 
 
 def route_regions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -154,7 +156,8 @@ def route_regions(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 
     Routing starts from the state at the last stored hour and ends before the first day with an absent hour
     or a missing depth. Regions with a cycle, or without parameters, weights or state, are reported and left
-    out. Flows can dip below zero and are kept so. A rerun passes over the regions that are finished.
+    out. Flows can dip below zero and are kept so. A rerun passes over the regions that are finished, unless
+    an input has changed.
     """
     archive = Archive(spark, data_dir, work_dir)
     run, work = _routing_run(archive), archive.work
@@ -172,7 +175,7 @@ def resume_routing_after_stop(spark: SparkSession, data_dir: str, work_dir: str
     run, work = _routing_run(archive), archive.work
     concurrently(spark, lambda: run.route_pending(work, through_vpu=run.median_region()), lambda: run.report(work))
     run.route_pending(work)
-    return route.final_state_at(work, run.last_hour)
+    return run.final_state(work)
 
 
 def export_forecast_inits(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

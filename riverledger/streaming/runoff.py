@@ -103,7 +103,7 @@ class StreamRouting(StreamJob):
         self.high_water = series.last_step(inputs["hourly_discharge"])
         state = states.starting_state(inputs["channel_states"], network, self.high_water)
         self.channels, self.first_state, skipped = routable_regions(network, weights, state, block_rivers)
-        self.report("skipped_regions", skipped)
+        self.report("skipped_regions", skipped.rows)
         self.log = StripLog(self.spark, f"{root}/log", _FILE_AND_CELL)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
