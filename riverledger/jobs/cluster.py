@@ -19,10 +19,9 @@ def fetch_monthly_store(archive: Archive) -> bool:
     store = archive.work.store(MONTHLY)
     if not store.is_marked(FETCHED) and store.name in archive.inputs:
         tasks = archive.spark.sparkContext.defaultParallelism
-        rows = series.drop_copies(
-            archive.inputs[store.name], MONTHLY
-        ).repartitionByRange(tasks, "step_time", "river_id")
-        store.append(rows, None, rebalance=False, load_id=_FETCHED_LOAD)
+        rows = series.drop_copies(archive.inputs[store.name], MONTHLY)
+        arranged = rows.repartitionByRange(tasks, "step_time", "river_id")
+        store.append(arranged, None, rebalance=False, load_id=_FETCHED_LOAD)
         folders.mark(archive.spark, f"{store.table.path}/{FETCHED}")
     absent = archive.spark.range(int(not store.is_marked(FETCHED))).select(F.lit(store.name).alias("table_name"))
     archive.work.report("stores_not_fetched", absent)

@@ -106,11 +106,11 @@ def cell_shares(decoded: DataFrame) -> DataFrame:
 
 def with_cells(shares: DataFrame, runoff: DataFrame) -> DataFrame:
     """Add each share's `area_m2`, and the least `cell_id` that `runoff` has at exactly the cell's centre."""
-    centres = runoff.groupBy(
-        "latitude", F.expr("pmod(longitude, 360) AS longitude")
-    ).agg(F.min("cell_id").alias("cell_id"))
+    longitude = F.expr("pmod(longitude, 360) AS longitude")
+    centres = runoff.groupBy("latitude", longitude).agg(F.min("cell_id").alias("cell_id"))
     position = {
-        "latitude": 90 - F.col("cell_row") / CELLS_PER_DEGREE, "longitude": F.col("cell_col") / CELLS_PER_DEGREE
+        "latitude": 90 - F.col("cell_row") / CELLS_PER_DEGREE,
+        "longitude": F.col("cell_col") / CELLS_PER_DEGREE,
     }
     return (
         shares.withColumns(position)

@@ -12,9 +12,9 @@ class Stop(Exception):
 
 
 @contextmanager
-def stopping_at(owner: object, name: str, when: Callable[..., bool] = lambda *_: True, after: bool = False) -> Iterator[
-    None
-]:
+def stopping_at(
+    owner: object, name: str, when: Callable[..., bool] = lambda *_: True, after: bool = False
+) -> Iterator[None]:
     """Make calls of a function whose positional arguments meet `when` raise `Stop`, instead of or `after` running."""
     original = getattr(owner, name)
 
