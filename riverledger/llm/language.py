@@ -8,6 +8,7 @@ those of its address suffix, and these towards the whole corpus. So a long text
 short one is settled by its declaration and its neighbours.
 """
 
+import logging
 import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
@@ -24,6 +25,8 @@ from riverledger.llm.documents import text_hash, without
 from riverledger.llm.kernels import trigrams
 from riverledger.operators.salting import lookup_join
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 
 # The country suffixes in which each language is the usual one.
@@ -240,7 +243,16 @@ def identify_languages(
     )
 
 
-def keep_languages(docs: DataFrame, **options) -> DataFrame:
-    """The rows of `docs`, with all their columns, that `identify_languages` keeps with these `options`."""
-    verdicts = identify_languages(document_evidence(docs), ["doc_id", "text_hash"], **options)
+def keep_languages(docs: DataFrame, model: TextModel | None = None, **options) -> DataFrame:
+    """The rows of `docs`, with all their columns, that `identify_languages` keeps with these `options`.
+
+    If no row declares a language and no `model` is given, there is nothing to judge by. That is logged,
+    and only the texts without letters go.
+    """
+    evidence = document_evidence(docs)
+    model = model or TextModel.fit(evidence)
+    if model.languages == (UNDETERMINED,):
+        log.warning("no document declares a language, so none is dropped for its language")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    verdicts = identify_languages(evidence, ["doc_id", "text_hash"], model, **options)
     return without(docs, verdicts.where("NOT kept"))

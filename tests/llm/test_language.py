@@ -91,6 +91,12 @@ def test_a_language_with_only_a_few_short_texts_is_kept(spark, corpus):
     assert tuples(kept, "doc_id") == [(n,) for n, *_ in [*rows, *corpus]]
 
 
+def test_a_corpus_without_any_declaration_is_not_emptied(spark, caplog):
+    docs = documents(spark, [(n, text, None) for n, text in enumerate(["some words", "слова", "12 + 34", "", None])])
+    assert tuples(keep_languages(docs), "doc_id") == [(0,), (1,)]
+    assert "no document declares a language" in caplog.text
+
+
 def test_ties_no_declarations_and_no_rows(table):
     twins = [(1, "same", "fr", "a"), (2, "same", "de", "a"), (3, "same", None, "a")]
     assert tuples(identify_languages(table(EVIDENCE, twins), ["doc_id"]), "doc_id", "language")[2] == (3, "de")
