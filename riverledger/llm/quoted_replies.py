@@ -114,11 +114,8 @@ def _depth_first(replies: DataFrame) -> DataFrame:
     its neighbours alone, and `paths.follow` counts the entries back to the start.
     """
     number = F.col("number")
-    siblings = with_preceding(
-        replies, "sibling", F.max, number, keys=["thread", "parent"], bucket=F.floor(
-            number / TURN_BUCKET
-        ), order=["number"]
-    )
+    family, bucket = ["thread", "parent"], F.floor(number / TURN_BUCKET)
+    siblings = with_preceding(replies, "sibling", F.max, number, keys=family, bucket=bucket, order=["number"])
     last_replies = replies.groupBy("thread", F.col("parent").alias("number")).agg(F.max("number").alias("last_reply"))
     before = "if(leaves, coalesce(2 * last_reply + 1, 2 * number), coalesce(2 * sibling + 1, 2 * parent))"
     moves = (

@@ -105,10 +105,9 @@ def test_the_threshold_is_inclusive_and_links_chain(spark):
 def test_odd_texts(spark):
     long = " ".join(f"w{n}" for n in range(200_000))
     rows = [
-        (1, None), (2, ""), (3, " \t\n"), (4, "Two words"), (
-            5, "TWO\x0bwords\r\n"
-        ), (6, "two\xa0words"), (7, "É"), (8, "é"),
-        (9, long), (10, f"{long} more"), (11, long[: len(long) // 2]), (12, "a a a a a"), (13, "a a a"), (14, "a a"),
+        (1, None), (2, ""), (3, " \t\n"), (4, "Two words"), (5, "TWO\x0bwords\r\n"), (6, "two\xa0words"),
+        (7, "É"), (8, "é"), (9, long), (10, f"{long} more"), (11, long[: len(long) // 2]),
+        (12, "a a a a a"), (13, "a a a"), (14, "a a"),
     ]
     assert groups(near_duplicate_groups(documents(spark, rows), 3, 0.85)) == brute_force(rows, 3, 85)
 

@@ -58,9 +58,8 @@ def test_without_bad_labels_every_text_is_kept(spark, table, labels):
 
 
 def test_given_preferences_and_no_documents(spark, table):
-    docs, labels = documents(
-        spark, [(1, "plain words"), (2, "LOUD WORDS"), (3, "MORE NOISE"), (4, "calm")]
-    ), table(LABELS, [])
+    docs = documents(spark, [(1, "plain words"), (2, "LOUD WORDS"), (3, "MORE NOISE"), (4, "calm")])
+    labels = table(LABELS, [])
     scored = rank_quality(docs, labels, table(PAIRS, [(1, 2), (1, 99), (None, 2)]), drop_share=0.5)
     assert tuples(scored.where("kept"), "doc_id") == [(1,), (4,)]
     assert rank_quality(documents(spark, []), labels).isEmpty()
@@ -73,8 +72,7 @@ def test_held_out_labels_are_predicted_and_never_learned(spark, table, sample_di
     held_out = {n: good for n, held, _, good in scores if held and n in labels}
     assert np.mean([good == labels[n] for n, good in held_out.items()]) >= 0.97
 
-    table(
-        LABELS, [(n, quality ^ (n in held_out)) for n, quality in labels.items()]
-    ).write.parquet(f"{tmp_path}/labels.parquet")
+    flipped = [(n, quality ^ (n in held_out)) for n, quality in labels.items()]
+    table(LABELS, flipped).write.parquet(f"{tmp_path}/labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{sample_dir}/documents.parquet")
     assert tuples(queries.quality_scores(spark, str(tmp_path)), "doc_id", "held_out", "score", "predicted") == scores
