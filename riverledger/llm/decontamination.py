@@ -3,6 +3,7 @@
 Items and documents become templates, in which those words are typed placeholders. Windows of the
 templates are hashed and joined. Matching windows at the same shift form a passage, which aligns the
 item's slots with the document's. A copy fills them consistently: one value always stands for one other.
+A window that is mostly slots matches only if its surroundings do too, as far as it takes to hold four plain words.
 
 A formula, or a copy in title case, is nearly all placeholders and so leaves no template to go by. Each text is
 therefore read a second time with its slots filled in, and both readings go through the same join.

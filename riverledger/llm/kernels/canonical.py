@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 
-from riverledger.llm.kernels.texts import cut, slices, string_hashes, utf8_bytes, window_hashes
+from riverledger.llm.kernels.texts import cut, slices, span_hashes, string_hashes, utf8_bytes, window_hashes
 
 # English number words, common units, and words that open a sentence without being a name.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
@@ -24,7 +24,7 @@ UNITS = """% ° percent degree degrees cent cents dollar dollars euro euros poun
 OPENERS = """after an and as at before but by each find for from he her his how if in is it of on she so that the then
     there they this to we what when where which while who why with you""".split()
 
-# A window needs this many words that are no placeholders, or any table of numbers would match any other.
+# A window is widened to this many words that are no placeholders, or any table of numbers would match any other.
 MIN_LITERALS = 4
 
 _LITERAL, _NUMBER, _UNIT, _NAME = range(4)
@@ -86,13 +86,39 @@ def readings(texts: pa.Array) -> tuple[Tokens, Tokens]:
     return Tokens(np.where(is_slot, types, hashes), hashes * is_slot, bounds, filled=False), filled
 
 
+def _keys(tokens: Tokens, width: int, widen: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The starts of the windows of `width` tokens, and the hashes by which they are joined.
+
+    A window with too few literal words is hashed together with its surroundings, out to the nearest words that
+    make up the lack. A copy may end on either side, so each way to share them between the sides gives a hash.
+    """
+    hashes, is_literal = window_hashes(tokens.template, width), tokens.values == 0
+    if is_literal.all():
+        yield np.arange(len(hashes)), hashes
+        return
+    seen = np.concatenate([[0], np.cumsum(is_literal)])
+    lack = MIN_LITERALS - (seen[width:] - seen[: len(hashes)])
+    yield np.flatnonzero(lack <= 0), hashes[lack <= 0]
+    if not widen:
+        return
+    sparse, literals = np.flatnonzero(lack > 0), np.flatnonzero(is_literal)
+    which, left = np.nonzero(np.arange(MIN_LITERALS + 1) <= lack[sparse, None])
+    starts = sparse[which]
+    first_literal = seen[starts] - left
+    exist = (first_literal >= 0) & (first_literal + MIN_LITERALS <= len(literals))
+    starts, first_literal = starts[exist], first_literal[exist]
+    firsts = np.minimum(starts, literals[first_literal])
+    ends = np.maximum(starts + width, literals[first_literal + MIN_LITERALS - 1] + 1)
+    in_one_text = ends <= tokens.bounds[np.searchsorted(tokens.bounds, firsts, side="right")]
+    yield starts[in_one_text], span_hashes(tokens.template, firsts, ends, starts)[in_one_text]
+
+
 def _windows(
     batch: pa.RecordBatch, tokens: Tokens, hashes: np.ndarray, starts: np.ndarray, width: int
 ) -> pa.RecordBatch:
-    """Rows for those of the windows at `starts` that lie within one text and have enough literal words."""
+    """Rows for those of the windows with these `hashes` and `starts` that lie within one text."""
     owners = np.searchsorted(tokens.bounds, starts, side="right") - 1
     slots = tokens.values[starts[:, None] + np.arange(width)].view(np.int64)
-    usable = (starts + width <= tokens.bounds[owners + 1]) & ((slots == 0).sum(axis=1) >= MIN_LITERALS)
     offsets = np.arange(len(starts) + 1, dtype=np.int32) * width
     return (
         batch.drop_columns("text")
@@ -100,19 +126,19 @@ def _windows(
         .append_column("filled", pa.array(np.full(len(starts), tokens.filled)))
         .append_column("n_tokens", pa.array(np.diff(tokens.bounds)[owners]))
         .append_column("position", pa.array(starts - tokens.bounds[owners]))
-        .append_column("window", pa.array(hashes[starts].view(np.int64)))
+        .append_column("window", pa.array(hashes.view(np.int64)))
         .append_column("slots", pa.ListArray.from_arrays(offsets, slots.ravel()))
-        .filter(usable)
+        .filter(starts + width <= tokens.bounds[owners + 1])
     )
 
 
 def item_windows(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Replace `text` by a row per reading and window of `width` tokens. A shorter text is one window."""
+    """Replace `text` by a row per reading, window of `width` tokens and hash of it. A shorter text is one window."""
     for batch in slices(batches):
         for tokens, length in product(readings(batch["text"]), range(MIN_LITERALS, width + 1)):
-            hashes = window_hashes(tokens.template, length)
-            starts = np.arange(len(hashes)) if length == width else tokens.bounds[:-1][np.diff(tokens.bounds) == length]
-            yield _windows(batch, tokens, hashes, starts, length)
+            for starts, hashes in _keys(tokens, length, widen=length == width):
+                wanted = (length == width) | np.isin(starts, tokens.bounds[:-1][np.diff(tokens.bounds) == length])
+                yield _windows(batch, tokens, hashes[wanted], starts[wanted], length)
 
 
 def suspect_windows(
@@ -123,6 +149,8 @@ def suspect_windows(
     shift = np.uint64(64 - (8 * len(marks) - 1).bit_length())
     for batch in slices(batches):
         for tokens, width in product(readings(batch["text"]), widths):
-            hashes = window_hashes(tokens.template, width)
-            bits = (hashes >> shift).view(np.int64)
-            yield _windows(batch, tokens, hashes, np.flatnonzero(marks[bits >> 3] >> (bits & 7) & 1), width)
+            # The narrower windows are whole items, which have no surroundings.
+            for starts, hashes in _keys(tokens, width, widen=width == max(widths)):
+                bits = (hashes >> shift).view(np.int64)
+                marked = np.flatnonzero(marks[bits >> 3] >> (bits & 7) & 1)
+                yield _windows(batch, tokens, hashes[marked], starts[marked], width)

@@ -58,3 +58,11 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
         windows *= _MIXER
         windows += hashes[step : step + count]
     return windows
+
+
+def span_hashes(hashes: np.ndarray, firsts: np.ndarray, ends: np.ndarray, origins: np.ndarray) -> np.ndarray:
+    """A hash of each `hashes[first:end]` and of where its origin lies in it. Long spans cost no more than short."""
+    powers = np.cumprod(np.full(len(hashes), _MIXER))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers)])
+    inverses = np.cumprod(np.full(len(hashes), pow(int(_MIXER), -1, 2**64), np.uint64))
+    return (sums[ends] - sums[firsts]) * inverses[origins]

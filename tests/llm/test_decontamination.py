@@ -42,6 +42,20 @@ def test_copies_are_caught_however_their_slots_are_filled(spark, benchmark, eith
     assert tuples(flagged, "doc_id", "contaminated", "item_id", "reparameterised") == expected
 
 
+def test_a_question_that_is_dense_in_slots_is_matched_in_full(spark, benchmark):
+    race = "{} ran {} {} in {} minutes and {} ran {} {} in {} minutes. Who is faster?"
+    lists = ["Find the mean of {}", "{} are sorted by size", "If from {} we take"]
+    old, new = (", ".join(map(str, range(first, first + 30))) for first in (1, 101))
+    items = [race.format("Tom", 5, "km", 20, "Ann", 8, "km", 30), *(text.format(old) for text in lists)]
+    copies = [race.format("Joe", 7, "miles", 25, "Sue", 9, "miles", 40), *(text.format(new) for text in lists)]
+    texts = [*(f"try this: {copy} and so on" for copy in copies), "Find the mean of", new, f"Find the sum of {new}"]
+
+    flagged = flag_contaminated(documents(spark, list(enumerate(texts))).coalesce(1), benchmark(list(enumerate(items))))
+
+    expected = [(n, n, 1.0, True) if n < len(copies) else (n, None, 0.0, False) for n in range(len(texts))]
+    assert tuples(flagged, "doc_id", "item_id", "coverage", "reparameterised") == expected
+
+
 def test_a_word_for_word_copy_is_caught_whatever_looks_like_a_slot(spark, benchmark):
     items = [
         (1, ORIGINAL),
