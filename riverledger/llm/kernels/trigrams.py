@@ -2,6 +2,7 @@
 
 import string
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,10 @@ from riverledger.llm.kernels.texts import slices, utf8_bytes
 
 BUCKETS = 2**16
 
+# A task hands on its counts once it holds this many samples (64 MB), and its likelihoods in batches of this many.
+HELD_SAMPLES = 128
+BATCH_LIKELIHOODS = 2**21
+
 # Every ASCII byte but a letter becomes a space.
 _FOLDED = np.array([byte if byte > 127 or chr(byte) in string.ascii_letters else 32 for byte in range(256)], np.uint32)
 
@@ -19,6 +24,20 @@ _FOLDED = np.array([byte if byte > 127 or chr(byte) in string.ascii_letters else
 _MIXER = np.uint32(0x9E3779B1)
 
 
+class LogRatios(NamedTuple):
+    """A language's log ratios: `seen` for the `buckets` that it has shown, and `unseen` for every other."""
+
+    buckets: np.ndarray
+    seen: np.ndarray
+    unseen: float
+
+    def dense(self) -> np.ndarray:
+        """The log ratio of every bucket, followed by 0 for the bytes that are no letters."""
+        table = np.full(BUCKETS + 1, self.unseen, np.float32)
+        table[self.buckets], table[BUCKETS] = self.seen, 0
+        return table
+
+
 def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of the trigram around each byte, or `BUCKETS` if that is no letter, and the bounds of each text."""
     space, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
@@ -31,30 +50,43 @@ def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return buckets, bounds
 
 
-def count(batches: Iterable[pa.RecordBatch], n_samples: int) -> Iterator[pa.RecordBatch]:
-    """A task's `count` per `sample` and `bucket`, from texts with the number of the sample that they belong to."""
-    totals = np.zeros((n_samples, BUCKETS), np.int64)
+def _count_rows(totals: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    for sample, counts in totals.items():
+        buckets = np.flatnonzero(counts).astype(np.int32)
+        yield pa.record_batch({"sample": np.full_like(buckets, sample), "bucket": buckets, "count": counts[buckets]})
+
+
+def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parts of the `count` per `sample` and `bucket`, from texts with the number of the sample that they belong to."""
+    totals: dict[int, np.ndarray] = {}
     for batch in slices(batches):
         samples = batch["sample"].to_numpy()
         for sample in np.unique(samples):
             buckets, _ = _buckets(batch["text"].filter(samples == sample))
-            totals[sample] += np.bincount(buckets, minlength=BUCKETS)[:BUCKETS]
-    samples, buckets = np.nonzero(totals)
-    yield pa.record_batch({"sample": samples, "bucket": buckets, "count": totals[samples, buckets]})
+            totals[sample] = totals.get(sample, 0) + np.bincount(buckets, minlength=BUCKETS)[:BUCKETS]
+            if len(totals) >= HELD_SAMPLES:
+                yield from _count_rows(totals)
+                totals = {}
+    yield from _count_rows(totals)
+
+
+def _scored(rows: pa.RecordBatch, table: list[LogRatios]) -> pa.RecordBatch:
+    buckets, bounds = _buckets(rows["text"])
+    sums = np.array([np.add.reduceat(ratios.dense().take(buckets), bounds[:-1], dtype=float) for ratios in table])
+    offsets = np.arange(len(bounds), dtype=np.int32) * len(table)
+    return (
+        rows.drop_columns(["text", "fold"])
+        .append_column("n_trigrams", pa.array(np.add.reduceat(buckets < BUCKETS, bounds[:-1], dtype=np.int64)))
+        .append_column("likelihoods", pa.ListArray.from_arrays(offsets, sums.T.ravel()))
+    )
 
 
 def score(batches: Iterable[pa.RecordBatch], log_ratios: Broadcast) -> Iterator[pa.RecordBatch]:
     """Replace `text` and `fold` by `n_trigrams` and `likelihoods`: per language, the sum of the fold's `log_ratios`."""
-    tables = np.pad(log_ratios.value, ((0, 0), (0, 0), (0, 1)))
     for batch in slices(batches):
         folds = batch["fold"].to_numpy()
         for fold in np.unique(folds):
-            rows, table = batch.filter(folds == fold), tables[fold]
-            buckets, bounds = _buckets(rows["text"])
-            sums = np.array([np.add.reduceat(ratios.take(buckets), bounds[:-1], dtype=float) for ratios in table])
-            offsets = np.arange(len(bounds), dtype=np.int32) * len(table)
-            yield (
-                rows.drop_columns(["text", "fold"])
-                .append_column("n_trigrams", pa.array(np.add.reduceat(buckets < BUCKETS, bounds[:-1], dtype=np.int64)))
-                .append_column("likelihoods", pa.ListArray.from_arrays(offsets, sums.T.ravel()))
-            )
+            rows, table = batch.filter(folds == fold), log_ratios.value[fold]
+            step = max(BATCH_LIKELIHOODS // len(table), 1)
+            for first in range(0, len(rows), step):
+                yield _scored(rows.slice(first, step), table)

@@ -13,6 +13,7 @@ import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -86,15 +87,16 @@ def _fold() -> Column:
     return F.pmod(F.xxhash64("text"), F.lit(2)).alias("fold")
 
 
-def _smoothed_ratios(counts: np.ndarray) -> np.ndarray:
-    """Each bucket's probability over that under even odds, from the `counts` along the last axis.
+def _log_ratios(buckets: np.ndarray, counts: np.ndarray) -> trigrams.LogRatios:
+    """The log of each bucket's probability over that under even odds, from the `counts` of the `buckets` seen.
 
     New trigrams are expected as often as they have come so far (Witten and Bell, 1991). So a language
     with few texts is not ruled out by words that these happen to lack.
     """
-    total, distinct = np.maximum(counts.sum(axis=-1, keepdims=True), 1), (counts > 0).sum(axis=-1, keepdims=True)
-    unseen = np.maximum(distinct / (distinct + total), _UNSEEN_SHARE)
-    return (1 - unseen) * counts / total * trigrams.BUCKETS + unseen
+    total = max(counts.sum(), 1)
+    unseen = max(len(counts) / (len(counts) + total), _UNSEEN_SHARE)
+    seen = np.log((1 - unseen) * counts / total * trigrams.BUCKETS + unseen) / _OVERLAP
+    return trigrams.LogRatios(buckets.astype(np.uint16), seen.astype(np.float32), math.log(unseen) / _OVERLAP)
 
 
 @dataclass(frozen=True, eq=False)
@@ -103,37 +105,36 @@ class TextModel:
 
     Texts fall into two folds by hash, and each fold is scored by the counts of the other, so that no text
     vouches for its own declaration. The first language is `UNDETERMINED`, with even odds. It wins for a
-    text that is like none of the others.
+    text that is like none of the others. A language takes room only for the buckets that it has shown.
     """
 
     languages: tuple[str, ...]
-    log_ratios: np.ndarray
+    log_ratios: list[list[trigrams.LogRatios]]
 
     @classmethod
     @in_small_batches
-    def fit(cls, evidence: DataFrame, max_languages: int = 64) -> "TextModel":
-        """Count the trigrams of all texts that declare one of the `max_languages` most declared languages.
+    def fit(cls, evidence: DataFrame) -> "TextModel":
+        """Count the trigrams of all texts that declare a language, however rare it is.
 
         A language whose texts all fall into one fold has to be scored by these.
         """
         labelled = evidence.select(_declared(), _fold(), whole_text()).where("declared IS NOT NULL")
-        commonest = labelled.groupBy("declared").count().orderBy(F.desc("count"), "declared").take(max_languages)
-        languages = (UNDETERMINED, *sorted(row.declared for row in commonest))
-        sample = F.col("fold") * len(languages) + F.array_position(F.lit(list(languages)), F.col("declared")) - 1
+        codes = sorted(row.declared for row in labelled.select("declared").distinct().collect())
+        number = F.array_position(F.lit(codes).cast("array<string>"), F.col("declared")) - 1
         totals = (
-            labelled.where(F.col("declared").isin(*languages))
-            .select(sample.alias("sample"), "text")
-            .mapInArrow(partial(trigrams.count, n_samples=2 * len(languages)), "sample long, bucket long, count long")
+            labelled.select((2 * number + F.col("fold")).alias("sample"), "text")
+            .mapInArrow(trigrams.count, "sample int, bucket int, count long")
             .groupBy("sample", "bucket")
             .sum("count")
             .toArrow()
+            .sort_by("sample")
         )
-        own = np.zeros((2, len(languages), trigrams.BUCKETS))
-        own[:, 0] = 1
         sample, bucket, count = (column.to_numpy() for column in totals.columns)
-        own[*np.divmod(sample, len(languages)), bucket] = count
-        counts = np.where(own[::-1].any(axis=2, keepdims=True), own[::-1], own)
-        return cls(languages, (np.log(_smoothed_ratios(counts)) / _OVERLAP).astype(np.float32))
+        bounds = np.searchsorted(sample, np.arange(2 * len(codes) + 1))
+        own = [_log_ratios(bucket[first:end], count[first:end]) for first, end in pairwise(bounds)]
+        crossed = [own[at ^ 1] if len(own[at ^ 1].buckets) else own[at] for at in range(len(own))]
+        even = trigrams.LogRatios(np.empty(0, np.uint16), np.empty(0, np.float32), 0.0)
+        return cls((UNDETERMINED, *codes), [[even, *crossed[fold::2]] for fold in range(2)])
 
 
 def _normalised(odds: Column) -> Column:
@@ -152,12 +153,21 @@ def _likeliest(languages: Sequence[str], chances: str) -> Column:
     return F.lit(list(languages))[F.array_position(chances, F.array_max(chances)).cast("int") - 1]
 
 
+def _favouring(languages: Sequence[str], favoured: Column, odds: float) -> Column:
+    return F.transform(F.lit(list(languages)), lambda code: F.when(code == favoured, odds).otherwise(1.0))
+
+
 def host_odds(scored: DataFrame, languages: Sequence[str], smoothing: float) -> DataFrame:
     """Per `host`, the `odds` of each language: its texts' `by_text` shares plus `smoothing` texts from its domain."""
 
     def totals(rows: DataFrame, column: str, *keys: str) -> DataFrame:
-        sums = (F.coalesce(F.sum(F.col(column)[at]), F.lit(0.0)) for at in range(len(languages)))
-        return rows.groupBy(*keys).agg(F.array(*sums).alias("texts"))
+        return (
+            rows.select(*keys, F.posexplode(column).alias("at", "share"))
+            .groupBy(*keys, "at")
+            .agg(F.sum("share").alias("total"))
+            .groupBy(*keys)
+            .agg(F.expr("sort_array(collect_list(struct(at, total))).total AS texts"))
+        )
 
     def smoothed(parent: Column) -> Column:
         return F.zip_with("texts", _normalised(parent), lambda own, share: own + smoothing * share).alias("odds")
@@ -167,13 +177,11 @@ def host_odds(scored: DataFrame, languages: Sequence[str], smoothing: float) ->
         .withColumn("domain", F.coalesce(F.nullif(F.regexp_extract("host", _DOMAIN, 1), F.lit("")), "host"))
         .withColumn("suffix", F.regexp_extract("host", r"\.([^.]+)$", 1))
     )
-    corpus = totals(hosts, "texts").first().texts
-    by_country = F.array(
-        *(
-            F.when(F.col("suffix").isin(*COUNTRY_SUFFIXES.get(language, ())), COUNTRY_ODDS).otherwise(1) * (texts + 1)
-            for language, texts in zip(languages, corpus, strict=True)
-        )
+    corpus = totals(hosts, "texts").first().texts or [0.0] * len(languages)
+    usual = F.create_map(
+        *(F.lit(part) for code, suffixes in COUNTRY_SUFFIXES.items() for suffix in suffixes for part in (suffix, code))
     )
+    by_country = _times(_favouring(languages, usual[F.col("suffix")], COUNTRY_ODDS), F.lit([n + 1 for n in corpus]))
     odds = totals(hosts, "texts", "suffix").select("suffix", smoothed(by_country))
     domains = totals(hosts, "texts", "suffix", "domain")
     for level, parent, rows in (("domain", "suffix", domains), ("host", "domain", hosts)):
@@ -221,7 +229,7 @@ def identify_languages(
     )
 
     trust = declared_reliability / (1 - declared_reliability) * max(len(languages) - 1, 1)
-    by_declaration = F.array(*(F.when(F.col("declared") == language, trust).otherwise(1.0) for language in languages))
+    by_declaration = _favouring(languages, F.col("declared"), trust)
     by_host = F.zip_with("odds", "by_text", lambda odds, own: F.greatest(odds - own, F.lit(math.ulp(1.0))))
     wanted = [code for code in languages[1:] if accepted is None or code in accepted]
     return (

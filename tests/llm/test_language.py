@@ -1,6 +1,8 @@
 """The languages and hosts here are made up."""
 
 import random
+from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -91,6 +93,19 @@ def test_a_language_with_only_a_few_short_texts_is_kept(spark, corpus):
     assert tuples(kept, "doc_id") == [(n,) for n, *_ in [*rows, *corpus]]
 
 
+def test_every_declared_language_is_modelled_however_many_there_are(spark):
+    dice, rows = random.Random(4), []
+    for code in list(map("".join, product(ascii_lowercase, repeat=2)))[:150]:
+        words = ["".join(dice.choices(ascii_lowercase, k=6)) for _ in range(10)]
+        rows += [(" ".join(dice.choices(words, k=40)), declared, code) for declared in [code] * 5 + [None]]
+    docs = documents(spark, [(n, text, declared) for n, (text, declared, _) in enumerate(rows)]).coalesce(1)
+
+    found = identify_languages(language.document_evidence(docs), ["doc_id"])
+
+    right = set(tuples(found.where("kept"), "doc_id", "language")) & set(enumerate(code for *_, code in rows))
+    assert len(right) == len(rows)
+
+
 def test_a_corpus_without_any_declaration_is_not_emptied(spark, caplog):
     docs = documents(spark, [(n, text, None) for n, text in enumerate(["some words", "слова", "12 + 34", "", None])])
     assert tuples(keep_languages(docs), "doc_id") == [(0,), (1,)]
