@@ -2,6 +2,7 @@
 
 import math
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -26,7 +27,10 @@ _HEADING_TAGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 _ARTICLE_NAME = re.compile(r"(?i)(?<![a-z])(?:article|entry|post|story)(?![a-z])")
 _LEAD_NAME = re.compile(r"(?i)(?<![a-z])(?:abstract|intro|lead|lede|standfirst|subtitle|summary)(?![a-z])")
 
-_TOKEN_COLUMNS = ("token", "parent", "count", "first", "last", "chars", "link_chars", "is_text", "content")
+_TOKEN_COLUMNS = (
+    "token", "parent", "count", "first", "last", "chars", "link_chars", "is_text", "content", "length", "role_chars",
+    "page_chars", "layout",
+)
 
 
 def _text_by_role(blocks: list[Block]) -> tuple[Counter, Counter]:
@@ -41,14 +45,17 @@ def _tokens(page: Page) -> Iterable[list[int]]:
     blocks = [block for block in page.blocks if not block.element.furniture]
     chars, link_chars = _text_by_role(blocks)
     content = xxhash.xxh32_intdigest("\n".join(block.text for block in blocks))
-    seen = [(own.role, own.parent.role if own.parent else 0, own.position, 0) for own in page.elements]
-    seen += [(block.token, block.element.role, block.position, 1) for block in blocks]
+    layout = xxhash.xxh3_64_intdigest(array("q", sorted({own.role for own in page.elements}))) >> 1
+    seen = [(own.role, own.parent.role if own.parent else 0, own.position, 0, 0) for own in page.elements]
+    seen += [(block.token, block.element.role, block.position, 1, len(block.text)) for block in blocks]
+    page_chars = chars.total()
     rows: dict[int, list[int]] = {}
-    for token, parent, position, is_text in seen:
+    for token, parent, position, is_text, length in seen:
         if row := rows.get(token):
             row[2], row[4] = row[2] + 1, position
         else:
             rows[token] = [token, parent, 1, position, position, chars[token], link_chars[token], is_text, content]
+            rows[token] += [length, chars[parent], page_chars, layout]
     return rows.values()
 
 
@@ -56,7 +63,8 @@ def page_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace `html` by a row per distinct token: an element's role, or a block of text in its role.
 
     Gives the role of its `parent`, its `count`, its `first` and `last` position, a role's own `chars` and
-    `link_chars`, and a hash of the page's `content`.
+    `link_chars`, a text's `length` beside its `role_chars` and `page_chars`, and hashes of the page's `content`
+    and of its `layout`, the set of its roles.
     """
     for batch in slices(batches, "html"):
         rows = [(at, *row) for at, html in enumerate(batch["html"].to_pylist()) for row in _tokens(Page(html))]
@@ -149,11 +157,13 @@ def main_text(page: Page, template: dict[int, dict]) -> str:
 
 
 def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace `html`, `host` and that host's `template`, a list of entries or null, by the main `text`."""
+    """Replace `html`, `host`, `layout` and their `template`, a list of entries or null, by the main `text`."""
     for batch in slices(batches, "html"):
         templates, texts = {}, []
-        for html, host, entries in zip(batch["html"].to_pylist(), batch["host"].to_pylist(), batch["template"]):
-            if host not in templates:
-                templates[host] = {entry["token"]: entry for entry in entries.as_py() or ()}
-            texts.append(main_text(Page(html), templates[host]))
-        yield batch.drop_columns(["html", "host", "template"]).append_column("text", pa.array(texts, pa.string()))
+        layouts = zip(batch["host"].to_pylist(), batch["layout"].to_pylist())
+        for html, layout, entries in zip(batch["html"].to_pylist(), layouts, batch["template"]):
+            if layout not in templates:
+                templates[layout] = {entry["token"]: entry for entry in entries.as_py() or ()}
+            texts.append(main_text(Page(html), templates[layout]))
+        carried = batch.drop_columns(["html", "host", "layout", "template"])
+        yield carried.append_column("text", pa.array(texts, pa.string()))

@@ -6,6 +6,8 @@ vector, and so form an *equivalence class*. Classes that are frequent, keep thei
 another make up the template. Text that is not part of it fills its slots, and one slot is the article.
 
 A vector is never built: a sum of hashes stands for it, so a host's pages are aggregated like any rows.
+Pages with the same elements share a *layout*, and get only the classes of these elements. So what is joined
+to a page stays small, however many sections its host has.
 """
 
 from pyspark.sql import DataFrame
@@ -15,16 +17,31 @@ from riverledger.execution import Lookup, materialize
 from riverledger.llm.batches import in_small_batches
 from riverledger.llm.columns import host_of, whole_text
 from riverledger.llm.kernels import slots
-from riverledger.operators.salting import lookup_join
+from riverledger.operators.salting import lookup_join, salted_join
 
 # A class is ordered if this share of its pages show its tokens in one and the same order.
 MIN_AGREEMENT = 0.8
 
+# By default, a token is frequent on this share of its host's pages, or on this many pages.
+MIN_SUPPORT = 0.1
+MIN_PAGES = 4
+
 _TOKENS = (
-    "host string, page long, token long, parent long, count long, first long, last long, "
-    "chars long, link_chars long, is_text long, content long"
+    "host string, page long, token long, parent long, count long, first long, last long, chars long, "
+    "link_chars long, is_text long, content long, length long, role_chars long, page_chars long, layout long"
 )
 _CLASS = ["host", "class_id"]
+_LAYOUT = ["host", "layout"]
+
+
+def _keyed(pages: DataFrame, *carried: str) -> DataFrame:
+    page = F.xxhash64("page_id", "html").alias("page")
+    return pages.select(*carried, host_of("url").alias("host"), page, whole_text("html"))
+
+
+@in_small_batches
+def _page_tokens(pages: DataFrame) -> DataFrame:
+    return materialize(_keyed(pages).mapInArrow(slots.page_tokens, _TOKENS))
 
 
 def _frequent_tokens(tokens: DataFrame, min_support: float, min_pages: int) -> DataFrame:
@@ -39,17 +56,43 @@ def _frequent_tokens(tokens: DataFrame, min_support: float, min_pages: int) -> D
             F.expr("min(content) < max(content) AS on_different_pages"),
             F.expr("coalesce(avg(nullif(chars, 0)), 0) AS mean_chars"),
             F.expr("coalesce(try_divide(sum(link_chars), sum(chars)), 0) AS link_share"),
+            F.expr("try_divide(sum(count * length), sum(role_chars)) AS role_share"),
+            F.expr("try_divide(sum(count * length), sum(page_chars)) AS page_share"),
         )
         .where(f"NOT is_text OR pages >= {min_pages} AND on_different_pages")
     )
     return (
         lookup_join(counted, hosts, "host", spread="token")
-        .where(F.col("pages") >= min_support * F.col("host_pages"))
+        .where(F.col("pages") >= F.least(F.lit(min_pages), min_support * F.col("host_pages")))
         .withColumn("class_id", F.xxhash64("pages", "vector"))
         .drop("vector", "on_different_pages", "host_pages")
     )
 
 
+def _without_reprints(frequent: DataFrame, min_support: float) -> DataFrame:
+    """Leave out the text of articles that are on several pages, which an element of their own would make a class.
+
+    Such text is rare in its role, yet on its own pages it is most of that role's text, or of all their text.
+    """
+    roles = frequent.where("NOT is_text").selectExpr("host", "token AS parent", "pages AS role_pages")
+    rare = (
+        salted_join(frequent.where("is_text"), roles, ["host", "parent"], spread="token")
+        .where(F.col("pages") < min_support * F.col("role_pages"))
+        .groupBy(*_CLASS, "parent")
+        .agg(F.expr("sum(role_share) > 0.5 AS fills_role"), F.sum("page_share").alias("page_share"))
+        .groupBy(*_CLASS)
+        .agg(
+            F.expr("collect_set(if(fills_role, parent, null)) AS filled_roles"),
+            F.expr("sum(page_share) > 0.5 AS fills_page"),
+        )
+    )
+    return (
+        frequent.join(rare, _CLASS, "left")
+        .where("(is_text AND (fills_page OR array_contains(filled_roles, parent))) IS NOT TRUE")
+        .drop("filled_roles", "fills_page", "role_share", "page_share")
+    )
+
+
 def _ordered_classes(tokens: DataFrame, frequent: DataFrame) -> DataFrame:
     """The classes that hold an element and keep their order, with the role of the element that encloses them.
 
@@ -77,17 +120,9 @@ def _ordered_classes(tokens: DataFrame, frequent: DataFrame) -> DataFrame:
     )
 
 
-@in_small_batches
-def deduce_templates(pages: DataFrame, min_support: float = 0.1, min_pages: int = 4) -> DataFrame:
-    """Each host's template, as a row per `token` with its `class_id` and the `parent_class_id` that this nests in.
-
-    A token must be on `min_support` of its host's pages, so a template has at most `1 / min_support` times
-    the tokens of an average page. Text must also be on `min_pages` pages that are not all copies of one.
-    A class that `repeats` and has several elements `is_record`, as a comment with its author is.
-    """
-    keyed = pages.select(host_of("url").alias("host"), F.xxhash64("page_id", "html").alias("page"), whole_text("html"))
-    tokens = materialize(keyed.mapInArrow(slots.page_tokens, _TOKENS))
-    frequent = materialize(_frequent_tokens(tokens, min_support, min_pages))
+def _templates(tokens: DataFrame, min_support: float, min_pages: int) -> DataFrame:
+    candidates = materialize(_frequent_tokens(tokens, min_support, min_pages))
+    frequent = materialize(_without_reprints(candidates, min_support))
     enclosing = frequent.selectExpr("host", "token AS enclosing", "class_id AS parent_class_id")
     return (
         _ordered_classes(tokens, frequent)
@@ -101,6 +136,27 @@ def deduce_templates(pages: DataFrame, min_support: float = 0.1, min_pages: int
     )
 
 
+def deduce_templates(pages: DataFrame, min_support: float = MIN_SUPPORT, min_pages: int = MIN_PAGES) -> DataFrame:
+    """Each host's template, as a row per `token` with its `class_id` and the `parent_class_id` that this nests in.
+
+    An element must be on `min_pages` pages or on `min_support` of its host's, so a small section of a large
+    host has its classes too. Text must be on `min_pages` pages that are not all copies of one. If it is on less
+    than `min_support` of the pages with its role and is most of the text there, it is a reprinted article.
+    A class that `repeats` and has several elements `is_record`, as a comment with its author is.
+    """
+    return _templates(_page_tokens(pages), min_support, min_pages)
+
+
+def _by_layout(tokens: DataFrame, templates: DataFrame) -> DataFrame:
+    """For each `host` and `layout`, the `template` entries of the classes that its elements belong to."""
+    roles = tokens.where("is_text = 0").select(*_LAYOUT, "token").distinct()
+    elements = Lookup(templates.where("NOT is_text").select(*_CLASS, "token"))
+    classes = lookup_join(roles, elements, ["host", "token"], spread="layout").select(*_LAYOUT, "class_id").distinct()
+    entry = F.struct("token", "repeats", "is_record", "mean_chars", "link_share").alias("entry")
+    entries = lookup_join(classes, Lookup(templates.select(*_CLASS, entry)), _CLASS, spread="layout")
+    return entries.groupBy(*_LAYOUT).agg(F.collect_list("entry").alias("template"))
+
+
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
     """`page_id`, `url` and the main `text` of every row of `pages`, from all of its `html`.
 
@@ -114,9 +170,10 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     equally full slots the first is taken. No rows give no rows. Other columns are ignored, whatever their
     names.
     """
-    templates = deduce_templates(pages) if templates is None else templates
-    entry = F.struct("token", "repeats", "is_record", "mean_chars", "link_share")
-    by_host = Lookup(templates.groupBy("host").agg(F.collect_list(entry).alias("template")), packed="template")
-    hosted = pages.select("page_id", "url", whole_text("html"), host_of("url").alias("host"))
-    schema = f"{hosted.select('page_id', 'url').schema.toDDL()}, text string"
-    return lookup_join(hosted, by_host, "host", "left", "page_id").mapInArrow(slots.extract, schema)
+    tokens = _page_tokens(pages)
+    templates = materialize(_templates(tokens, MIN_SUPPORT, MIN_PAGES) if templates is None else templates)
+    layouts = Lookup(tokens.where("parent = 0").groupBy("page").agg(F.min("layout").alias("layout")))
+    by_layout = Lookup(_by_layout(tokens, templates), packed="template")
+    laid_out = lookup_join(_keyed(pages, "page_id", "url"), layouts, "page", "left", "url")
+    schema = f"{pages.select('page_id', 'url').schema.toDDL()}, text string"
+    return lookup_join(laid_out, by_layout, _LAYOUT, "left", "page").drop("page").mapInArrow(slots.extract, schema)

@@ -75,6 +75,20 @@ def test_unmarked_furniture_takes_a_template_which_also_fits_new_pages(pages, si
     assert tuples(extract_main_text(new, templates), "page_id", "text") == [(0, text), (1, f"{text}\n{NOTICE}")]
 
 
+def test_small_sections_of_a_large_host_have_their_own_classes(pages):
+    dice = random.Random(5)
+    made = [page(dice, layout) for layout, size in [("tags", 400), ("codes", 25), ("bare", 6)] for _ in range(size)]
+    # Reprints of one article share an element that no other page has, but are no section.
+    source, text = page(dice, "tags")
+    ending = "<blockquote>Quoted</blockquote><p>Edition {}</p><aside>"
+    made += [(source.replace("<aside>", ending.format(n)), f"{text}\nQuoted\nEdition {n}") for n in range(5)]
+
+    found = extract_main_text(pages([("https://large.example/", source) for source, _ in made]))
+
+    right = set(tuples(found, "page_id", "text")) & set(enumerate(text for _, text in made))
+    assert len(right) == len(made)
+
+
 def test_classes_nest(pages, site):
     classes = deduce_templates(pages(site)).where("host = 'codes.example'").groupBy("class_id", "parent_class_id")
     found = classes.agg({"is_record": "max", "token": "count"}).collect()
