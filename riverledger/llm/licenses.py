@@ -25,9 +25,13 @@ CUES = (
 )
 LICENSE_FILE = r"(?i)^(?:(?:un)?licen[cs]e|copying|copyright)(?:[-_][^.]*(?:\.\d+)*)?(?:\.(?:txt|md|rst|lesser))?$"
 
-# A notice goes on across at most this many lines without a cue.
+# A block of lines goes on across at most this many lines without a cue.
 MAX_GAP = 2
 
+# A template of this many words is a header, which runs over several lines.
+MIN_HEADER_WORDS = 20
+
+_WRAPPED_CUE = "|".join(cue.replace(" ", r"\W+") for cue in CUES)
 _TERM = r"\d+(?:\.\d+)*+|\p{L}[\p{L}\d]*"
 
 
@@ -35,13 +39,61 @@ def _has_cue(lowered: Column) -> Column:
     return reduce(or_, map(lowered.contains, CUES))
 
 
-def _passages(text: Column, is_license_file: Column) -> Column:
-    """Each line with a cue, alone and with the next line; each block of such lines; and all of a licence file."""
+def _words(lowered: Column) -> Column:
+    return F.regexp_extract_all(F.replace(lowered, F.lit("licence"), F.lit("license")), F.lit(_TERM), 0)
 
-    def of_lines(lines: Column) -> Column:
-        def joined(first: Column, last: Column) -> Column:
-            return F.concat_ws(" ", F.transform(F.sequence(first, last), lambda at: F.get(lines, at)))
 
+def _joined(parts: Column, first: Column, last: Column) -> Column:
+    return F.concat_ws(" ", F.transform(F.sequence(first, last), lambda at: F.get(parts, at)))
+
+
+def _outlines(templates: DataFrame) -> Column:
+    """A constant map from the templates' first words to their `second`, `penultimate` and `last`, and `length`."""
+    outline = """struct(get(words, 1) AS second, get(words, size(words) - 2) AS penultimate,
+        get(words, size(words) - 1) AS last, size(words) AS length)"""
+    packed = (
+        templates.where("license IS NOT NULL")
+        .select(_words(F.lower("text")).alias("words"))
+        .where(F.size("words") >= MIN_HEADER_WORDS)
+        .groupBy(F.expr("get(words, 0) AS first"))
+        .agg(F.expr(f"collect_set({outline}) AS outlines"))
+        .agg(F.expr("map_from_entries(collect_list(struct(first, outlines))) AS outlines"))
+    )
+    return F.from_json(F.lit(packed.select(F.to_json("outlines")).first()[0]), packed.schema[0].dataType)
+
+
+def _stretches(lowered: Column, outlines: Column) -> Column:
+    """The runs of words that begin and end as a template does, whatever lines they lie on or share with other text.
+
+    A run may have half to twice the template's words, as notices gain or lose names, addresses and clause numbers.
+    """
+
+    def of_words(words: Column) -> Column:
+        def has(at: Column, word: Column) -> Column:
+            return word.isNull() | (F.get(words, at) == word)
+
+        def fitting(first: Column, outline: Column) -> Column:
+            reach = F.sequence(first + F.shiftright(outline.length, 1), first + 2 * outline.length - 1)
+            lasts = F.filter(reach, lambda at: has(at, outline.last) & has(at - 1, outline.penultimate))
+            return F.transform(lasts, lambda last: _joined(words, first, last))
+
+        def beginning(word: Column, first: Column) -> Column:
+            begun = F.filter(outlines[word], lambda outline: has(first + 1, outline.second))
+            return F.flatten(F.transform(begun, lambda outline: fitting(first, outline)))
+
+        return F.flatten(F.array_compact(F.transform(words, beginning)))
+
+    return bind(_words(lowered), of_words)
+
+
+def _passages(text: Column, is_license_file: Column, outlines: Column) -> Column:
+    """Each line with a cue, alone and with the next line; each block of such lines; and all of a licence file.
+
+    Blank lines may part two notices or the clauses of one, so blocks are formed both with and without them.
+    A text with a cue also gives its `_stretches`.
+    """
+
+    def of_lines(lines: Column) -> Column:
         def of_cues(cues: Column) -> Column:
             def apart(at: Column, neighbour: Column) -> Column:
                 return F.coalesce(F.abs(at - F.get(cues, neighbour)) > MAX_GAP + 1, F.lit(True))
@@ -50,15 +102,19 @@ def _passages(text: Column, is_license_file: Column) -> Column:
             lasts = F.filter(cues, lambda at, number: apart(at, number + 1))
             return F.concat(
                 F.transform(cues, lambda at: lines[at]),
-                F.transform(cues, lambda at: joined(at, at + 1)),
-                F.zip_with(firsts, lasts, lambda first, last: joined(first, last + 1)),
+                F.transform(cues, lambda at: _joined(lines, at, at + 1)),
+                F.zip_with(firsts, lasts, lambda first, last: _joined(lines, first, last + 1)),
             )
 
         return bind(F.array_compact(F.transform(lines, lambda line, at: F.when(_has_cue(line), at))), of_cues)
 
+    def with_and_without_blanks(lines: Column) -> Column:
+        return F.concat(of_lines(lines), bind(F.filter(lines, lambda line: line.rlike(r"\p{L}")), of_lines))
+
     def of_text(lowered: Column) -> Column:
-        found = F.array_append(bind(F.split(lowered, "\n"), of_lines), F.when(is_license_file, lowered))
-        return F.array_distinct(F.array_compact(found))
+        cued = F.concat(bind(F.split(lowered, "\n"), with_and_without_blanks), _stretches(lowered, outlines))
+        found = F.when(lowered.rlike(_WRAPPED_CUE), cued).otherwise(F.array())
+        return F.array_distinct(F.array_compact(F.array_append(found, F.when(is_license_file, lowered))))
 
     return bind(F.lower(text), of_text)
 
@@ -70,8 +126,7 @@ def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
         pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
         return F.concat(words, F.array_compact(pairs))
 
-    words = F.regexp_extract_all(F.replace(F.lower("text"), F.lit("licence"), F.lit("license")), F.lit(_TERM), 0)
-    terms = texts.select(*keys, F.explode(bind(words, with_pairs)).alias("term"))
+    terms = texts.select(*keys, F.explode(bind(_words(F.lower("text")), with_pairs)).alias("term"))
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
@@ -152,7 +207,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_simi
                 "is_license_file": F.coalesce(F.try_element_at("parts", F.lit(-1)).rlike(LICENSE_FILE), F.lit(False)),
             }
         )
-        .withColumn("passages", _passages(F.col("text"), F.col("is_license_file")))
+        .withColumn("passages", _passages(F.col("text"), F.col("is_license_file"), _outlines(templates)))
         .drop("doc_id", "text", "parts")
     )
 
