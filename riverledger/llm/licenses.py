@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riverledger.execution import Lookup, materialize
 from riverledger.llm.columns import bind, join_key, whole_text
-from riverledger.llm.license_templates import common_templates
+from riverledger.llm.license_templates import PROPRIETARY, common_templates
 from riverledger.operators.salting import lookup_join, salted_join
 
 UNRECOGNISED = "NOASSERTION"
@@ -28,10 +28,8 @@ LICENSE_FILE = r"(?i)^(?:(?:un)?licen[cs]e|copying|copyright)(?:[-_][^.]*(?:\.\d
 # A block of lines goes on across at most this many lines without a cue.
 MAX_GAP = 2
 
-# A template of this many words is a header, which runs over several lines.
-MIN_HEADER_WORDS = 20
-
 _WRAPPED_CUE = "|".join(cue.replace(" ", r"\W+") for cue in CUES)
+_SENTENCE_END = r"[.!?]\s"
 _TERM = r"\d+(?:\.\d+)*+|\p{L}[\p{L}\d]*"
 
 
@@ -54,7 +52,7 @@ def _outlines(templates: DataFrame) -> Column:
     packed = (
         templates.where("license IS NOT NULL")
         .select(_words(F.lower("text")).alias("words"))
-        .where(F.size("words") >= MIN_HEADER_WORDS)
+        .where("size(words) > 0")
         .groupBy(F.expr("get(words, 0) AS first"))
         .agg(F.expr(f"collect_set({outline}) AS outlines"))
         .agg(F.expr("map_from_entries(collect_list(struct(first, outlines))) AS outlines"))
@@ -90,7 +88,7 @@ def _passages(text: Column, is_license_file: Column, outlines: Column) -> Column
     """Each line with a cue, alone and with the next line; each block of such lines; and all of a licence file.
 
     Blank lines may part two notices or the clauses of one, so blocks are formed both with and without them.
-    A text with a cue also gives its `_stretches`.
+    So that other words on its line cannot dilute a notice, sentences with a cue and `_stretches` count too.
     """
 
     def of_lines(lines: Column) -> Column:
@@ -112,7 +110,8 @@ def _passages(text: Column, is_license_file: Column, outlines: Column) -> Column
         return F.concat(of_lines(lines), bind(F.filter(lines, lambda line: line.rlike(r"\p{L}")), of_lines))
 
     def of_text(lowered: Column) -> Column:
-        cued = F.concat(bind(F.split(lowered, "\n"), with_and_without_blanks), _stretches(lowered, outlines))
+        by_line = bind(F.split(lowered, "\n"), with_and_without_blanks)
+        cued = F.concat(by_line, F.filter(F.split(lowered, _SENTENCE_END), _has_cue), _stretches(lowered, outlines))
         found = F.when(lowered.rlike(_WRAPPED_CUE), cued).otherwise(F.array())
         return F.array_distinct(F.array_compact(F.array_append(found, F.when(is_license_file, lowered))))
 
@@ -162,8 +161,12 @@ def match_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
 
 
 def _strongest(*columns: str) -> Column:
-    """Of several findings, the `columns` of the one with most evidence. A full header so beats a line within it."""
-    return F.min_by(F.struct(*columns), F.struct(-F.col("evidence"), *columns))
+    """Of several findings, the `columns` of the one with most evidence. A full header so beats a line within it.
+
+    "All rights reserved" often stands before the grant of a licence, so it yields to any that is recognised.
+    """
+    grants = ~F.col("license").isin(PROPRIETARY, UNRECOGNISED)
+    return F.min_by(F.struct(*columns), F.struct(~grants, -F.col("evidence"), *columns))
 
 
 def _nearest_license_files(files: DataFrame) -> DataFrame:
@@ -191,9 +194,9 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_simi
     `NOASSERTION`, and hands that down instead of a licence from further up.
 
     Notices are found anywhere in a text of any length. Of several, the one with most evidence counts, and
-    then the first identifier. A null or empty text can only inherit. A null path lies in the root, and null
-    repositories are one. Every row gives one row, also if it is repeated or has no id. No rows give no
-    rows. Other columns are ignored, whatever their names.
+    then the first identifier, but "All rights reserved" yields to any licence. A null or empty text can only
+    inherit. A null path lies in the root, and null repositories are one. Every row gives one row, also if it
+    is repeated or has no id. No rows give no rows. Other columns are ignored, whatever their names.
     """
     templates = common_templates(files.sparkSession) if templates is None else templates
     parts = F.filter(F.split(F.coalesce("path", F.lit("")), r"[/\\]"), lambda part: ~part.isin("", "."))
