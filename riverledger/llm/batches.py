@@ -15,20 +15,18 @@ _SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def in_small_batches(operator: Callable[P, T]) -> Callable[P, T]:
-    """Limit Arrow batches to `BATCH_BYTES` while `operator` runs, in the session of its first DataFrame.
+    """Have `operator` limit Arrow batches to `BATCH_BYTES` in the session of its first DataFrame.
 
     Spark's default suits narrow rows. With texts, each task would hold 64 MB off the heap, and again in its worker.
+    The limit stays, since results may be computed much later. One that the session has set for itself is respected.
     """
 
     @wraps(operator)
     def bounded(*arguments: P.args, **options: P.kwargs) -> T:
         frames = (value for value in (*arguments, *options.values()) if isinstance(value, DataFrame))
         settings = next(frames).sparkSession.conf
-        before = settings.get(_SETTING)
-        settings.set(_SETTING, BATCH_BYTES)
-        try:
-            return operator(*arguments, **options)
-        finally:
-            settings.set(_SETTING, before)
+        if settings.get(_SETTING, None) is None:
+            settings.set(_SETTING, BATCH_BYTES)
+        return operator(*arguments, **options)
 
     return bounded
