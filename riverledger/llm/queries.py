@@ -1,10 +1,13 @@
 """Ready-made queries. Each takes a session and a folder with one Parquet table, `<name>.parquet`, per input."""
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverledger.execution import new_folder, union_all
 from riverledger.llm import (
+    collocations,
     decontamination,
     language,
     mixing,
@@ -24,6 +27,9 @@ MIX_MAX_COPIES = 2
 # A fifth of the labels are kept from the quality ranker, to measure it by.
 _HELD_OUT = "crc32(CAST(doc_id AS string)) % 5 = 0"
 
+# What `phrase_collocations` returns, in DuckDB's SQL over a view `documents`. It is written to be read, not to scale.
+PHRASE_COLLOCATIONS_SQL = (resources.files(__package__) / "sql" / "phrase_collocations.sql").read_text(encoding="utf-8")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of `documents`, `labels`, `benchmark`, `pages` and `conversations`."""
@@ -92,3 +98,8 @@ def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = language.document_evidence(read_table(spark, data_dir, "documents"))
     pages = language.page_evidence(read_table(spark, data_dir, "pages"))
     return language.identify_languages(union_all([docs, pages]), ["doc_id", "page_id"])
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations among the phrases of two to four words that occur 30 times."""
+    return collocations.mine_collocations(read_table(spark, data_dir, "documents"))
