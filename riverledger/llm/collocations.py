@@ -27,13 +27,26 @@ SCORE_SCALE = 1_000_000
 # The mean distance between triggers. Shorter chunks find more repeats, but spend more words on overlaps.
 CHUNK_WORDS = 32
 
-# There is a bucket for so much text, which bounds the distinct phrases that are added up in one place.
-BUCKET_BYTES = 10 * 2**20
+# A language has a bucket for so much of its text, which bounds the distinct phrases that are added up in one place.
+BUCKET_BYTES = 8 * 2**20
+
+# So many of the largest languages are measured. The others get as many buckets as the last of these.
+MEASURED_LANGUAGES = 1000
 
 # About the most phrases that are ranked in one task.
 HEAT_PHRASES = 200_000
 
 
+def _language() -> Column:
+    return F.coalesce(F.make_valid_utf8("lang"), F.lit(UNKNOWN_LANGUAGE)).alias("lang")
+
+
+def _buckets(docs: DataFrame) -> dict[str, int]:
+    sizes = docs.groupBy(_language()).agg(F.sum(F.octet_length("text")).alias("size"))
+    largest = sizes.orderBy(F.desc("size")).take(MEASURED_LANGUAGES)
+    return {lang: (size or 0) // BUCKET_BYTES + 1 for lang, size in largest}
+
+
 @in_small_batches
 def chunk_dictionary(docs: DataFrame, max_words: int = 4, chunk_words: int = CHUNK_WORDS) -> DataFrame:
     """The distinct chunks per `lang`, each with its `frequency` in the parse and the leading words that it `owns`.
@@ -43,9 +56,8 @@ def chunk_dictionary(docs: DataFrame, max_words: int = 4, chunk_words: int = CHU
     """
     if max_words < 2:
         raise ValueError("Phrases have at least two words.")
-    lang = F.coalesce(F.make_valid_utf8("lang"), F.lit(UNKNOWN_LANGUAGE)).alias("lang")
     parse = partial(chunks.parse, overlap=max_words - 1, mean_words=chunk_words)
-    parsed = docs.select(lang, whole_text()).mapInArrow(parse, "lang string, chunk string, owns bigint")
+    parsed = docs.select(_language(), whole_text()).mapInArrow(parse, "lang string, chunk string, owns bigint")
     return parsed.groupBy(parsed.columns).agg(F.count("*").alias("frequency"))
 
 
@@ -61,12 +73,10 @@ def count_phrases(
     def add_up(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return phrases.add_up(blocks, min_count)
 
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(math.ceil(size / BUCKET_BYTES), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return (
         chunk_dictionary(docs, max_words, chunk_words)
         .sortWithinPartitions("lang")
-        .mapInArrow(partial(phrases.count_in_chunks, longest=max_words, buckets=buckets), phrases.BLOCK_SCHEMA)
+        .mapInArrow(partial(phrases.count_in_chunks, longest=max_words, buckets=_buckets(docs)), phrases.BLOCK_SCHEMA)
         .groupBy("lang", "n_words", "bucket")
         .applyInArrow(add_up, "lang string, n_words bigint, phrase string, count bigint")
     )

@@ -4,7 +4,7 @@ Most phrases are short and occur once, so a row for each would be mostly overhea
 travel in blocks instead: the compressed lines and counts of those that have the same language, length and bucket.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import pairwise
 
 import numpy as np
@@ -80,13 +80,16 @@ def _blocks(share: pa.RecordBatch, longest: int, buckets: int) -> Iterator[tuple
             yield length, int(bucket[first]), compress(own_lines), compress(counts[first:last].tobytes())
 
 
-def count_in_chunks(batches: Iterable[pa.RecordBatch], longest: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def count_in_chunks(
+    batches: Iterable[pa.RecordBatch], longest: int, buckets: Mapping[str, int]
+) -> Iterator[pa.RecordBatch]:
     """Blocks of the phrases that start at the words which each `chunk` `owns`, counted `frequency` times.
 
-    The phrase of no words counts once per word.
+    The phrase of no words counts once per word. A language that `buckets` lacks gets the least number in it.
     """
+    fewest = min(buckets.values(), default=1)
     for share in _shares(batches):
-        columns = list(zip(*_blocks(share, longest, buckets)))
+        columns = list(zip(*_blocks(share, longest, buckets.get(share["lang"][0].as_py(), fewest))))
         lang = pa.repeat(share["lang"][0], len(columns[0]))
         yield pa.record_batch([lang, *map(pa.array, columns)], ["lang", "n_words", "bucket", "phrases", "counts"])
     pa.default_memory_pool().release_unused()

@@ -54,7 +54,7 @@ def test_every_occurrence_is_counted_in_exactly_one_chunk(texts, longest, mean_w
     parsed = [own for own in chunks.parse([batch], longest - 1, mean_words) if own.num_rows]
     weighted = [own.append_column("frequency", pa.array([3] * own.num_rows)) for own in parsed]
     found = {}
-    for blocks in phrases.count_in_chunks(weighted, longest, buckets=3):
+    for blocks in phrases.count_in_chunks(weighted, longest, buckets={"yy": 3}):
         for row in range(blocks.num_rows):
             for counted in phrases.add_up([blocks.slice(row, 1)] * 2, min_count=1):
                 found |= zip(counted["phrase"].to_pylist(), counted["count"].to_pylist())
@@ -65,7 +65,7 @@ def test_partial_counts_are_added_up_on_the_way(monkeypatch):
     monkeypatch.setattr(phrases, "WAITING_COUNTS", 1)
     monkeypatch.setattr(phrases, "SHARE_BYTES", 1)
     entry = pa.record_batch({"lang": ["xx"], "chunk": ["a b a."], "owns": [3], "frequency": [2**40]})
-    words = [blocks.slice(1, 1) for blocks in phrases.count_in_chunks([entry] * 5, longest=2, buckets=1)]
+    words = [blocks.slice(1, 1) for blocks in phrases.count_in_chunks([entry] * 5, longest=2, buckets={"xx": 1})]
     assert len(words) == 5
     (counted,) = phrases.add_up(words, min_count=6 * 2**40)
     assert counted.to_pylist() == [{"lang": "xx", "n_words": 1, "phrase": "a", "count": 10 * 2**40}]
@@ -82,6 +82,8 @@ def test_a_shared_passage_enters_the_dictionary_once_wherever_it_stands(spark):
 
 def test_the_ranking_equals_brute_force(spark, monkeypatch, either_join):
     monkeypatch.setattr(collocations, "HEAT_PHRASES", 1)
+    monkeypatch.setattr(collocations, "BUCKET_BYTES", 1000)
+    monkeypatch.setattr(collocations, "MEASURED_LANGUAGES", 2)
     dice = random.Random(2)
     # Made-up phrases. Two tie in all but their bytes, which UTF-8 and UTF-16 order differently.
     parts = [*"abcdeABÉé", "new york", "New York City", "as well as", "a b c d e", "ha ha ha ha", ",", "!\n", "\t"]
