@@ -1,19 +1,20 @@
 """The archive as it stands: the input tables together with all that jobs have added to them."""
 
 import logging
-from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import asdict
 from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverledger.execution import Lookup, union_all
+from riverledger.execution import Lookup, no_rows, union_all
 from riverledger.functions.times import BASELINE_END, BASELINE_START, CADENCES, DAILY, HOURLY, MONTHLY, Cadence
 from riverledger.operators import replica, series, states
-from riverledger.sources import folders
-from riverledger.sources.inputs import Inputs
+from riverledger.sources import folders, inventory
+from riverledger.sources.inputs import SCHEMAS, Inputs
+from riverledger.sources.landing import RunoffLanding
 from riverledger.sources.ledger import Day, Parts, summarise_published
 from riverledger.sources.workspace import Workspace
 
@@ -23,17 +24,37 @@ log = logging.getLogger(__name__)
 class Archive(Inputs):
     """The input tables by name, with the stores, the snapshots and the published series as they have grown.
 
-    Without `work_dir` the workspace is a new folder, so these are the input tables themselves.
+    Without `work_dir` the workspace is a new folder, so these are the input tables themselves. The published folder
+    and the other `Places` are those attached to the workspace, unless they are given.
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, work_dir: str | None = None, published_dir: str | None = None
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        work_dir: str | None = None,
+        published_dir: str | None = None,
+        **places: str | None,
     ):
-        super().__init__(spark, data_dir)
-        self.inputs, self.work = Inputs(spark, data_dir), Workspace.open(spark, work_dir)
-        self.public = self.work.published(published_dir)
-        self.store = {cadence: self.work.store(cadence, self.inputs) for cadence in CADENCES}
-        self._published_ledger = self.work.ledger("published")
+        self.work = Workspace.open(spark, work_dir)
+        self.places = self.work.places(published_dir=published_dir, **places)
+        super().__init__(spark, data_dir, self.places.runoff_dir)
+        self.inputs, self.loads = Inputs(spark, data_dir, self.runoff_dir), self.work.loads()
+        self.public = self.work.published(self.places.published_dir)
+        self.store = {cadence: self.work.store(cadence, self.inputs, self.loads) for cadence in CADENCES}
+        self.published_ledger = self.work.ledger("published")
+        self._dismissal = self.work.note("dismissed_snapshots")
+
+    def attached(self) -> "Archive":
+        """This archive, once its `Places` are recorded for all later jobs. Jobs that publish or seed begin with it."""
+        self.work.attach(**asdict(self.places))
+        return self
+
+    def landing(self) -> RunoffLanding | None:
+        return self.inputs.landing()
+
+    def fingerprint(self, *names: str) -> str:
+        return self.inputs.fingerprint(*names)
 
     def raw(self, name: str) -> DataFrame:
         if name == "channel_states":
@@ -44,7 +65,7 @@ class Archive(Inputs):
         for store in self.store.values():
             if store.name == name and folders.exists(self.spark, store.table.path):
                 return store.read()
-        return super().raw(name)
+        return self.inputs.raw(name)
 
     def high_water(self) -> datetime | None:
         """The last stored hour."""
@@ -54,17 +75,39 @@ class Archive(Inputs):
         """Every river's state at `moment`, from its region's published snapshot or else its local one."""
         return states.starting_state(self["channel_states"], self["river_network"], moment)
 
+    def dismiss_snapshots(self, high_water: datetime | None) -> None:
+        """Stop using the saved local snapshots of other hours than `high_water`, until the input table changes.
+
+        One that is ahead of the store does not follow from its flows, even once the store has reached its hour.
+        """
+        files = self.fingerprint("channel_states")
+        if high_water and self._dismissal.read({}).get("files") != files:
+            self._dismissal.write({"files": files, "except_at": str(high_water)})
+
     def steps(self, cadence: Cadence) -> DataFrame:
         """A store's steps according to its ledger, and those that seeding has left out. Some may be repeated."""
         return self.with_archived(cadence, self.store[cadence].summary().where("axis = 'time'").select("step_time"))
 
     def published_summary(self) -> DataFrame:
         """The steps and rivers of the published series. Only chunks that are new or have changed are read."""
-        return self._published_ledger.read(self._published_parts())
+        return self.published_ledger.read(self.published_parts())
 
     def published_days(self) -> list[Day]:
         """The days in each chunk of the published series."""
-        return self._published_ledger.days(self._published_parts())
+        return self.published_ledger.days(self.published_parts())
+
+    def published_parts(self) -> Parts:
+        """The chunks of the published series, each named by a digest of its files."""
+        if not self._has_written_copy():
+            return {self.fingerprint("published_series"): lambda: summarise_published(self["published_series"])}
+        table = self.public.series
+        table.finish_upserts()
+
+        def summarise(chunk: str) -> DataFrame:
+            return summarise_published(table.read_folders([f"{table.path}/{chunk}"]))
+
+        chunks = inventory.digests(self.spark, table.path, table.folder_names(), depth=2)
+        return {folders.digest(digest): partial(summarise, chunk) for chunk, digest in chunks.items()}
 
     def with_archived(self, cadence: Cadence, rows: DataFrame) -> DataFrame:
         """`rows` of a store, and the published values that seeding has left out of it, if any."""
@@ -103,26 +146,26 @@ class Archive(Inputs):
     def _has_written_copy(self) -> bool:
         return self.public.series.is_complete() or "published_series" not in self
 
-    def _published_parts(self) -> Parts:
-        if not self._has_written_copy():
-            return {self.fingerprint("published_series"): lambda: summarise_published(self["published_series"])}
-        table, chunks = self.public.series, defaultdict(list)
-        table.finish_upserts()
-        for file in folders.data_files(self.spark, table.path):
-            chunks[file[0].rpartition("/river_range=")[0]].append(file)
-
-        def summarise(folder: str) -> DataFrame:
-            return summarise_published(table.read_folders([folder]))
-
-        return {folders.digest(files): partial(summarise, folder) for folder, files in chunks.items()}
-
     def _snapshots(self) -> DataFrame:
-        """The saved snapshots and the final states of routing, which replace a region's saved ones of the same time."""
-        saved = super().raw("channel_states")
+        """The saved snapshots, the imported ones and the final states of routing. Later kinds replace earlier ones.
+
+        The last two kinds know their rivers, and bring a `river_id` column.
+        """
+        imported, keyed = self.work.imported_states, []
+        if imported.folder_names():
+            keyed.append((imported.read(), ["vpu", "site", "state_token"]))
         sites = {states.LOCAL: self.work.final_states, states.PUBLISHED: self.public.final_states}
-        if not any(table.folder_names() for table in sites.values()):
-            return saved
-        routed = union_all(table.read().withColumn("site", F.lit(site)) for site, table in sites.items())
-        replaced = Lookup(routed.select("vpu", "state_token").distinct())
-        positioned = routed.join(self["river_network"], ["vpu", "river_id"]).select(saved.columns)
-        return positioned.unionByName(saved.join(replaced.for_join(), ["vpu", "state_token"], "left_anti"))
+        if any(table.folder_names() for table in sites.values()):
+            routed = union_all(table.read().withColumn("site", F.lit(site)) for site, table in sites.items())
+            keyed.append((routed, ["vpu", "state_token"]))
+
+        has_none = keyed and "channel_states" not in self
+        saved = no_rows(self.spark, SCHEMAS["channel_states"]) if has_none else self.inputs.raw("channel_states")
+        if (dismissal := self._dismissal.read()) and dismissal["files"] == self.fingerprint("channel_states"):
+            saved = saved.where(states.is_retained(datetime.fromisoformat(dismissal["except_at"])))
+        for newer, keys in keyed:
+            replaced = Lookup(newer.select(keys).distinct())
+            positioned = newer.join(self["river_network"], ["vpu", "river_id"])
+            own = positioned.select("vpu", "site", "state_token", "ordinal", "q", "river_id")
+            saved = union_all([own, saved.join(replaced.for_join(), keys, "left_anti")])
+        return saved

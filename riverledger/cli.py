@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
-from riverledger.plans.catalog import QUERIES
+from riverledger.plans.catalog import COMMANDS
 from riverledger.session import build_session
 
 
@@ -19,23 +19,26 @@ _STRICT_RUN = "strict_update_run"
 _READERS: dict[object, Callable] = {int: int, date: date.fromisoformat, datetime: _utc_time}
 
 
+def _option(parameter: inspect.Parameter) -> dict[str, object]:
+    if parameter.annotation is bool:
+        return {"action": "store_true"}
+    if parameter.default is parameter.empty:
+        return {"required": True}
+    default = "now" if parameter.name == "as_of" else parameter.default
+    return {"type": _READERS.get(parameter.annotation, str), "default": default, "help": "default: %(default)s"}
+
+
 def build_parser() -> argparse.ArgumentParser:
     """A subcommand per query, with an option for each of its parameters."""
     parser = argparse.ArgumentParser(prog="riverledger", description="Run a job or query on a river-discharge archive.")
     commands = parser.add_subparsers(dest="query", required=True, metavar="query")
-    for name, query in QUERIES.items():
+    for name, query in COMMANDS.items():
         summary = inspect.getdoc(query)
         command = commands.add_parser(name, help=summary.splitlines()[0].replace("%", "%%"), description=summary)
-        command.add_argument("--data-dir", required=True, help="the folder of input tables")
         command.add_argument("--output", help="a new folder for the result as Parquet; without it, rows are shown")
         command.add_argument("--master", help="the Spark master, unless spark-submit gives it")
-        for parameter in list(inspect.signature(query).parameters.values())[2:]:
-            command.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                type=_READERS.get(parameter.annotation, str),
-                default="now" if parameter.name == "as_of" else parameter.default,
-                help="default: %(default)s",
-            )
+        for parameter in list(inspect.signature(query).parameters.values())[1:]:
+            command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
     commands.choices["weekly_update_run"].add_argument(
         "--strict", action="store_true", help=f"stop at any finding and exit with 1, as {_STRICT_RUN} does"
     )
@@ -50,7 +53,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     query, output, master = (options.pop(name) for name in ("query", "output", "master"))
     if options.pop("strict", False):
         query = _STRICT_RUN
-    result = QUERIES[query](build_session(master), **options)
+    result = COMMANDS[query](build_session(master), **options)
     if output:
         result.write.parquet(output)
     else:

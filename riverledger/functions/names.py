@@ -25,6 +25,11 @@ def runoff_name(discharge_file: str) -> Column:
     return F.when(F.col(discharge_file).startswith(DISCHARGE_PREFIX), renamed)
 
 
+def unescaped(name: Column) -> Column:
+    """A file or folder name with its percent escapes decoded; as it stands if they are malformed."""
+    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
+
+
 def natural_key(name: str) -> Column:
     """A sort key that compares runs of digits as numbers, so that `redo2` precedes `redo10`.
 

@@ -1,7 +1,7 @@
 """Extending the hourly, daily and monthly stores.
 
-Two stores cannot be committed together. So the store that decides what is still to do is always
-written last, and the other skips rows that it has already.
+Hours and their daily means are one load, which readers see whole or not at all. Of the two monthly layouts, the one
+that decides what is still to do is committed last, and the other skips the values that it has already.
 """
 
 from collections.abc import Collection, Sequence
@@ -15,6 +15,7 @@ from riverledger.execution import checkpoint, concurrently, measuring
 from riverledger.functions.times import DAILY, HOURLY, MONTHLY, ONE_HOUR, instant
 from riverledger.jobs.refusals import Refusals
 from riverledger.operators import admission, histories, series, staged, store_checks, strips
+from riverledger.sources.river_store import RiverStore
 from riverledger.sources.stores import SeriesStore
 from riverledger.sources.workspace import Workspace
 
@@ -43,29 +44,30 @@ def append_discharge(
 ) -> DataFrame:
     """Append the routed files that pass validation, and their daily means. Returns the rows added.
 
-    `high_water` is the last stored hour before this append. Passing the same one again after a stop
-    also repairs an append that was cut off while its folders were being moved into place.
+    `high_water` is the last stored hour before this append. Passing the same one again adds nothing twice.
     """
     refusals = discharge_refusals(routed, work)
     verdicts, packed = judge_discharge(routed, hourly, high_water, refusals)
     names = admission.admitted_names(verdicts)
     accepted = packed.where(F.col("file_name").isin(names))
-    added = {HOURLY: hourly.read().limit(0), DAILY: daily.read().limit(0)}
-
-    def append_days() -> None:
-        if names:
-            means = series.as_series(series.daily_means(accepted), "flow_date")
-            added[DAILY] = daily.append(means, (high_water + ONE_HOUR).date())
-
-    concurrently(
-        work.spark,
-        append_days,
-        lambda: work.report("routed_files_set_aside", verdicts.where("verdict != 'admitted'")),
-        lambda: refusals.record(verdicts),
-    )
-    if names:
-        added[HOURLY] = hourly.append(strips.unpack(accepted, HOURLY), high_water + ONE_HOUR, rebalance=False)
-    return store_checks.stacked(added)
+    means = series.as_series(series.daily_means(accepted), "flow_date")
+
+    def note_verdicts() -> None:
+        work.report("routed_files_set_aside", verdicts.where("verdict != 'admitted'"))
+        refusals.record(verdicts)
+
+    if not names:
+        note_verdicts()
+        return store_checks.stacked({HOURLY: hourly.read_load(), DAILY: daily.read_load()})
+    first_hour = high_water + ONE_HOUR
+    with hourly.loads.load() as load_id:
+        hours, days, _ = concurrently(
+            work.spark,
+            lambda: hourly.append(strips.unpack(accepted, HOURLY), first_hour, rebalance=False, load_id=load_id),
+            lambda: daily.append(means, first_hour.date(), load_id=load_id),
+            note_verdicts,
+        )
+    return store_checks.stacked({HOURLY: hours, DAILY: days})
 
 
 def verify_stores(hourly: SeriesStore, daily: SeriesStore, work: Workspace) -> None:
@@ -102,30 +104,44 @@ def ready_months(archive: Archive, due: Sequence[date], for_grading: bool = Fals
     """The `due` months that can be averaged, and if need be graded, although seeding has left out old values."""
     if not any(archive.store[cadence].is_partial() for cadence in (DAILY, MONTHLY)):
         return list(due)
+    needs_baseline = for_grading and not archive.places.thresholds_file
     return hold_back(
         archive.work,
         due,
         daily_values_unavailable=archive.unavailable_months(DAILY),
-        baseline_unavailable=due if for_grading and archive.absent_baseline() else (),
+        baseline_unavailable=due if needs_baseline and archive.absent_baseline() else (),
     )
 
 
-def lay_out_by_river(by_month: SeriesStore, work: Workspace, new: DataFrame | None = None) -> None:
-    """Give the by-river store the `new` rows. It is built whole at first, and again when the history has changed."""
-    by_river, rows = work.monthly_by_river(), by_month.read() if new is None else by_month.read().unionByName(new)
-    is_fresh = by_river.table.rebuild(by_month.origin(), lambda: by_river.overwrite(histories.pack(rows)))
-    if not is_fresh and new is not None:
-        paired = histories.side_by_side(histories.pack(new), by_river.read())
-        by_river.upsert(histories.levelled(paired).where("sent_months > 0"))
+def lay_out_by_river(
+    by_month: SeriesStore, work: Workspace, new: DataFrame | None = None, months: Collection[date] = ()
+) -> None:
+    """Give the by-river store the `new` rows of `months`. It is built whole at first, and when the history changes."""
+    by_river = work.monthly_by_river()
+    if by_river.basis() != by_month.origin():
+        rows = by_month.read() if new is None else by_month.read().unionByName(new)
+        by_river.overwrite(histories.pack(rows), by_month.origin())
+    elif new is not None:
+        extend_histories(by_river, new, months)
+
+
+def extend_histories(store: RiverStore, rows: DataFrame, months: Collection[date]) -> None:
+    """Add the monthly `rows` of `months` to a by-river store, less the values that it has already."""
+    store.upsert(histories.changes(histories.side_by_side(histories.pack(rows), store.read(months))))
 
 
 def append_months(archive: Archive, means: DataFrame, months: Sequence[date]) -> DataFrame:
     """Append the rivers' `means` in `months` to both monthly layouts, and return them."""
-    by_month = archive.store[MONTHLY]
+    by_month, work = archive.store[MONTHLY], archive.work
     if months:
         means = checkpoint(means)
-        lay_out_by_river(by_month, archive.work, series.as_series(means, "month_start"))
-        by_month.append(series.as_series(means, "month_start"), min(months))
-    elif archive.work.monthly_by_river().exists():
-        lay_out_by_river(by_month, archive.work)
+        rows = series.as_series(means, "month_start")
+        with archive.loads.load() as load_id:
+            concurrently(
+                archive.spark,
+                lambda: lay_out_by_river(by_month, work, rows, months),
+                lambda: by_month.append(rows, min(months), load_id=load_id),
+            )
+    elif work.monthly_by_river().exists():
+        lay_out_by_river(by_month, work)
     return means

@@ -16,12 +16,13 @@ _FETCHED_LOAD = "fetched"
 
 def fetch_monthly_store(archive: Archive) -> bool:
     """Copy the by-month store whole into the workspace, once. Tells whether it is there, and reports it if not."""
-    store = archive.work.store(MONTHLY)
+    store = archive.work.store(MONTHLY, loads=archive.loads)
     if not store.is_marked(FETCHED) and store.name in archive.inputs:
         tasks = archive.spark.sparkContext.defaultParallelism
         rows = series.drop_copies(archive.inputs[store.name], MONTHLY)
         arranged = rows.repartitionByRange(tasks, "step_time", "river_id")
-        store.append(arranged, None, rebalance=False, load_id=_FETCHED_LOAD)
+        with archive.loads.load(_FETCHED_LOAD) as load_id:
+            store.append(arranged, None, rebalance=False, load_id=load_id)
         folders.mark(archive.spark, f"{store.table.path}/{FETCHED}")
     absent = archive.spark.range(int(not store.is_marked(FETCHED))).select(F.lit(store.name).alias("table_name"))
     archive.work.report("stores_not_fetched", absent)

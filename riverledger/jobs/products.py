@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame
 
 from riverledger.archive import Archive
-from riverledger.execution import concurrently
+from riverledger.execution import concurrently, local_rows, no_rows
+from riverledger.functions import grid
 from riverledger.operators import basins, maps, series, shapes, status
+from riverledger.sources import inventory, supplied
 from riverledger.sources.workspace import Workspace
 
+_COVER_CRS = "cover_crs"
+
 
 def build_thresholds(monthly: DataFrame, pairs: DataFrame, work: Workspace) -> DataFrame:
     """Overwrite and return the thresholds table; report listed rivers without history and failed repairs."""
@@ -23,6 +27,18 @@ def build_thresholds(monthly: DataFrame, pairs: DataFrame, work: Workspace) -> D
     return limits
 
 
+def install_thresholds(archive: Archive) -> DataFrame:
+    """Make the supplied thresholds the workspace's own, and return them. Those that don't increase are reported."""
+    work, path = archive.work, archive.places.thresholds_file
+
+    def install() -> None:
+        work.thresholds.overwrite(supplied.read_thresholds(archive.spark, path))
+        work.report("thresholds_not_increasing", status.disordered(work.thresholds.read()))
+
+    work.thresholds.rebuild(inventory.fingerprint(archive.spark, path), install)
+    return work.thresholds.read()
+
+
 def grade_basins(river_months: DataFrame, pairs: DataFrame, work: Workspace) -> DataFrame:
     """Sum monthly river flows by basin and grade them against the written thresholds."""
     return status.grade(basins.sum_rivers(river_months, pairs), work.thresholds.read())
@@ -36,19 +52,35 @@ def decode_outlines(stored: DataFrame, work: Workspace) -> DataFrame:
     return outlines
 
 
-def build_pixel_cover(stored: DataFrame, work: Workspace) -> DataFrame:
+def build_pixel_cover(stored: DataFrame, work: Workspace, crs: str = grid.CRS) -> DataFrame:
     """Write and return the pixels of each basin. Outlines rarely change, so all months' maps share the table."""
     work.pixel_cover.overwrite(shapes.covered_pixels(decode_outlines(stored, work)))
+    work.note(_COVER_CRS).write(crs)
     return work.pixel_cover.read()
 
 
+def _cover_from_file(path: str, work: Workspace) -> None:
+    """Outlines that are not in longitude and latitude are reported and cover nothing, since none is reprojected."""
+    geometry = supplied.describe_outlines(work.spark, path)
+    refused = [(path, geometry.crs, geometry.fault)] if geometry.fault else []
+    work.report("outlines_refused", local_rows(work.spark, refused, "path string, crs string, reason string"))
+    if refused:
+        work.pixel_cover.overwrite(no_rows(work.spark, work.pixel_cover.schema))
+    else:
+        build_pixel_cover(supplied.read_outlines(work.spark, path, geometry), work, geometry.crs)
+
+
 def refresh_pixel_cover(archive: Archive) -> DataFrame:
-    """The pixel cover, which is built again if the outlines have changed."""
-    cover = archive.work.pixel_cover
-    cover.rebuild(archive.fingerprint("basin_shapes"), lambda: build_pixel_cover(archive["basin_shapes"], archive.work))
+    """The pixel cover of the supplied outlines, or else of the stored ones. It is built again if they have changed."""
+    work, cover = archive.work, archive.work.pixel_cover
+    if path := archive.places.outlines_file:
+        cover.rebuild(inventory.fingerprint(archive.spark, path), lambda: _cover_from_file(path, work))
+    else:
+        cover.rebuild(archive.fingerprint("basin_shapes"), lambda: build_pixel_cover(archive["basin_shapes"], work))
     return cover.read()
 
 
 def write_maps(graded: DataFrame, work: Workspace) -> None:
     """Paint the graded months on the written pixel cover and store their tiles. Other months stay as they are."""
-    work.map_tiles.replace_partitions(maps.pack_tiles(maps.paint(graded, work.pixel_cover.read())))
+    painted = maps.paint(graded, work.pixel_cover.read())
+    work.map_tiles.replace_partitions(maps.pack_tiles(painted, work.note(_COVER_CRS).read(grid.CRS)))

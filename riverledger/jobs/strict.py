@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from riverledger.execution import concurrently
+from riverledger.jobs.river_copy import BY_RIVER
 from riverledger.jobs.weekly import WeeklyRun
 
 log = logging.getLogger(__name__)
@@ -53,10 +54,15 @@ class StrictRun(WeeklyRun):
     def _reported(self, name: str, weight: str = "1") -> int:
         return self.work.findings(name).selectExpr(f"coalesce(sum({weight}), 0)").first()[0]
 
+    def _replica_violations(self) -> int:
+        """A by-river copy that has yet to be written only repeats the findings on the monthly series."""
+        counts = self.public.monthly_by_river().exists() or f"store_name != '{BY_RIVER}'"
+        return self._reported("replica_differences", f"if({counts}, only_local + only_published, 0)")
+
     def _route_pending(self) -> None:
         if "violations" not in self.record:
             counting = {
-                "replica": lambda: self._reported("replica_differences", "only_local + only_published"),
+                "replica": self._replica_violations,
                 "state": lambda: self._reported("regions_without_snapshot"),
                 "due": lambda: self._reported("nothing_to_request"),
                 "runoff_present": lambda: int(self.admitted.isEmpty()),

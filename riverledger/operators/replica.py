@@ -26,6 +26,7 @@ CHUNK_STEPS = 1024
 OPEN_STEPS = 128
 
 ROW_KEY = ["store_name", "time_chunk", "river_id"]
+STORE_NAMES = tuple(cadence.name for cadence in CADENCES)
 
 
 def unpack_chunks(published: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def axes(steps: DataFrame, rivers: DataFrame) -> DataFrame:
     return union_all(rows.withColumn("axis", F.lit(axis)) for axis, rows in both.items())
 
 
-def compare_axes(local: DataFrame, published: DataFrame) -> DataFrame:
+def compare_axes(local: DataFrame, published: DataFrame, stores: Sequence[str] = STORE_NAMES) -> DataFrame:
     """Per store and axis, how the working store and its copy differ as sets, from their `axes` by `store_name`."""
     members = union_all(
         rows.select("store_name", "axis", "step_time", "river_id", F.lit(rows is local).alias("is_local"))
@@ -81,7 +82,7 @@ def compare_axes(local: DataFrame, published: DataFrame) -> DataFrame:
             F.expr("count_if(NOT here) AS only_published"),
         )
     )
-    names = ", ".join(f"('{cadence.name}', '{axis}')" for cadence in CADENCES for axis in ("time", "river"))
+    names = ", ".join(f"('{store}', '{axis}')" for store in stores for axis in ("time", "river"))
     expected = published.sparkSession.sql(f"VALUES {names} AS axes(store_name, axis)")
     compared = expected.join(counts, ["store_name", "axis"], "left").fillna(0)
     return compared.withColumn("ok", F.expr("only_local = 0 AND only_published = 0"))

@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 from riverledger.execution import Lookup, union_all
 from riverledger.functions.grid import CRS
 from riverledger.functions.times import instant, time_token, token_time
+from riverledger.operators.running import with_preceding
 from riverledger.operators.salting import lookup_join
 
 LOCAL = "local"
 PUBLISHED = "published"
 
+# Rivers are numbered in buckets of the ordinals that differ only in so many last bits.
+_BUCKET_BITS = 14
+
 # The WGS 84 grid mapping, and the attributes of the forecast model's columns under the CF conventions.
 _GRID_MAPPING = {
     "crs": CRS,
@@ -48,10 +52,21 @@ def snapshots_at(saved: DataFrame, network: DataFrame, moment: datetime | None)
 
 
 def with_river_ids(saved: DataFrame, network: DataFrame) -> DataFrame:
-    """Add the river at each saved value's position in its region, or null."""
+    """Add the river at each saved value's position in its region, or null. Values that name their river keep it."""
+    if "river_id" in saved.columns:
+        unnamed = saved.where("river_id IS NULL").drop("river_id")
+        return with_river_ids(unnamed, network).unionByName(saved.where("river_id IS NOT NULL"))
     return saved.join(network.select("vpu", "ordinal", "river_id"), ["vpu", "ordinal"], "left")
 
 
+def row_positions(network: DataFrame) -> DataFrame:
+    """Each river's `row_position` in its region, from 0, by ordinal and then by id. No task sorts a whole region."""
+    bucket, order = F.shiftright("ordinal", _BUCKET_BITS), ["ordinal", "river_id"]
+    rivers = network.select("vpu", *order)
+    counted = with_preceding(rivers, "row_position", F.sum, F.lit(1), keys=["vpu"], bucket=bucket, order=order)
+    return counted.fillna(0, "row_position").drop("ordinal")
+
+
 def _copies(snapshots: DataFrame) -> DataFrame:
     return snapshots.groupBy("vpu").agg(
         F.bool_or(F.col("site") == LOCAL).alias("has_local"),

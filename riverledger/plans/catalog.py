@@ -4,17 +4,25 @@ import inspect
 import re
 from collections.abc import Callable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from riverledger.plans import checks, drainage, flows, maps, status, streams, update
+from riverledger.plans import checks, drainage, flows, maps, status, streams, update, upkeep
 
-QUERIES: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in (update, checks, status, maps, drainage, flows, streams)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def _public_functions(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+# Queries need only the folder of input tables. The further commands need other paths.
+QUERIES = _public_functions(update, checks, status, maps, drainage, flows, streams)
+COMMANDS = QUERIES | _public_functions(upkeep)
 
 _SQL_FOLDER = resources.files(__package__) / "sql"
 

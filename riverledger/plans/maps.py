@@ -62,7 +62,8 @@ def publish_status_maps(
 ) -> DataFrame:
     """Paint the new months, copy the maps that the published folder lacks or holds differently, and list its tiles."""
     work = Workspace.open(spark, work_dir)
-    public = work.published(published_dir)
+    work.attach(published_dir=published_dir)
+    public = work.published()
     _written_tiles(data_dir, work)
     publish.publish_folders(work.map_tiles, public.map_tiles, work.map_tiles.folder_values())
     return maps.tile_inventory(public.map_tiles.read())

@@ -66,9 +66,13 @@ def grade_new_months(spark: SparkSession, data_dir: str, work_dir: str | None =
     Basins without thresholds for the calendar month are left out.
     """
     archive = Archive(spark, data_dir, work_dir)
-    means, _ = concurrently(
-        spark, lambda: _new_month_means(archive), lambda: build_basin_thresholds(spark, data_dir, archive.work.root)
-    )
+
+    def thresholds() -> DataFrame:
+        if archive.places.thresholds_file:
+            return products.install_thresholds(archive)
+        return build_basin_thresholds(spark, data_dir, archive.work.root)
+
+    means, _ = concurrently(spark, lambda: _new_month_means(archive), thresholds)
     return products.grade_basins(means, archive["basin_rivers"], archive.work)
 
 

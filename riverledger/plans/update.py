@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverledger.archive import Archive
-from riverledger.execution import concurrently
-from riverledger.functions.times import DAILY, HOURLY
-from riverledger.jobs import append, cluster, ingest, prepare, publish, route
+from riverledger.execution import checkpoint, concurrently
+from riverledger.functions.times import DAILY, HOURLY, MONTHLY
+from riverledger.jobs import append, clearing, cluster, ingest, prepare, publish, route
+from riverledger.jobs.river_copy import RiverCopyCheck
 from riverledger.jobs.strict import StrictRun
 from riverledger.jobs.weekly import WeeklyRun
 from riverledger.operators import histories, series, states
@@ -26,13 +27,16 @@ def weekly_update_run(
     published_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     lag_days: int = LAG_DAYS,
+    runoff_dir: str | None = None,
 ) -> DataFrame:
     """Take the archive one scheduled run forward, from landed runoff to published stores and maps.
 
     The result has each basin's flow and class in the months that this run added. After a stop, the same
-    call finishes the run; after that it changes nothing until an input does. See `jobs.weekly`.
+    call finishes the run; after that it changes nothing until an input does. The workspace remembers the published
+    folder, and the `runoff_dir` of separately landed files, for all later jobs. See `jobs.weekly`.
     """
-    return WeeklyRun(Archive(spark, data_dir, work_dir, published_dir), as_of, lag_days).run()
+    archive = Archive(spark, data_dir, work_dir, published_dir, runoff_dir=runoff_dir).attached()
+    return WeeklyRun(archive, as_of, lag_days).run()
 
 
 def strict_update_run(
@@ -42,6 +46,7 @@ def strict_update_run(
     published_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     lag_days: int = LAG_DAYS,
+    runoff_dir: str | None = None,
 ) -> DataFrame:
     """Make the scheduled run, but stop it at any finding, and return a verdict on each of its eight checks.
 
@@ -49,7 +54,48 @@ def strict_update_run(
     is admitted, no runoff file is refused, and all `regions` can be routed. After it: every file gets through
     the `append`, and the `stores` have no gap or missing value. As a command it exits with 1 if one has `failed`.
     """
-    return StrictRun(Archive(spark, data_dir, work_dir, published_dir), as_of, lag_days).run_checked()
+    archive = Archive(spark, data_dir, work_dir, published_dir, runoff_dir=runoff_dir).attached()
+    return StrictRun(archive, as_of, lag_days).run_checked()
+
+
+def weekly_run_summary(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    published_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    lag_days: int = LAG_DAYS,
+    runoff_dir: str | None = None,
+) -> DataFrame:
+    """Make the scheduled run, and account for it in a row for each of the four stores.
+
+    A row has the steps and rivers that the published copy lacked beforehand, the rows that the run added with the sum
+    of their flows, and the copy's last step afterwards.
+    """
+    archive = Archive(spark, data_dir, work_dir, published_dir, runoff_dir=runoff_dir).attached()
+    run = WeeklyRun(archive, as_of, lag_days)
+    run.run()
+    return run.summary()
+
+
+def clear_used_up_data(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    published_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    lag_days: int = LAG_DAYS,
+    runoff_dir: str | None = None,
+) -> DataFrame:
+    """Make the scheduled run, then free the workspace of what the run wrote and no later one needs.
+
+    There is a row per admitted runoff file, per region's flows from one, and per region's snapshot. Runoff and flows
+    up to the last stored hour are `removed`, as are the snapshots of all other hours, but only once the stores are
+    published. What an earlier application wrote is reported as `expired` instead. See `jobs.clearing`.
+    """
+    archive = Archive(spark, data_dir, work_dir, published_dir, runoff_dir=runoff_dir).attached()
+    WeeklyRun(archive, as_of, lag_days).run()
+    return clearing.clear_workspace(archive)
 
 
 def start_new_cluster(
@@ -61,7 +107,7 @@ def start_new_cluster(
     daily values are partly archived is `held_back`. Without the monthly store nothing is `graded`. Afterwards
     the weekly run needs none of the three input stores.
     """
-    return cluster.start_cluster(Archive(spark, data_dir, work_dir, published_dir))
+    return cluster.start_cluster(Archive(spark, data_dir, work_dir, published_dir).attached())
 
 
 def seed_working_stores(
@@ -72,9 +118,10 @@ def seed_working_stores(
     The archived chunk stays behind, and a store that is there already is not touched. The result is the
     stores as read back, with a null `q` wherever the copy has a step but no value for it.
     """
-    archive = Archive(spark, data_dir, work_dir, published_dir)
+    archive = Archive(spark, data_dir, work_dir, published_dir).attached()
     prepare.seed_stores(archive["published_series"], archive.work)
-    return archive.work.stores.read().drop("month_start", "load_id")
+    committed = archive.work.stores.read().where(F.col("load_id").isin(archive.loads.committed))
+    return committed.drop("month_start", "load_id")
 
 
 def prepare_run_state(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -132,7 +179,7 @@ def ingest_runoff(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     others are reported with a reason.
     """
     archive = Archive(spark, data_dir, work_dir)
-    return ingest.admit_runoff(archive["runoff_grid"], archive.high_water(), archive.work)
+    return ingest.admit_runoff(archive.landing() or archive["runoff_grid"], archive.high_water(), archive.work)
 
 
 def _routing_run(archive: Archive) -> route.RoutingRun:
@@ -146,8 +193,9 @@ def _routing_run(archive: Archive) -> route.RoutingRun:
         prepare.install_regions(archive)
         return prepare.read_regions(archive.work)
 
+    input_files = archive.fingerprint(*route.ROUTED_FROM)
     (state, high_water), (network, weights) = concurrently(archive.spark, start, regions)
-    basis = folders.digest("landed", high_water, archive.fingerprint(*route.ROUTED_FROM))
+    basis = folders.digest("landed", high_water, input_files)
     return route.RoutingRun(archive["runoff_grid"], network, weights, state, high_water, basis=basis)
 
 
@@ -244,7 +292,7 @@ def publish_stores(
     A value is an `insert` if the copy lacks its step and an `update` if the copy has another value there.
     Archived steps are never sent, and nothing is withdrawn.
     """
-    return publish.publish_stores(Archive(spark, data_dir, work_dir, published_dir))
+    return publish.publish_stores(Archive(spark, data_dir, work_dir, published_dir).attached())
 
 
 def publish_river_histories(
@@ -255,10 +303,10 @@ def publish_river_histories(
     Per published river: the months that it was lacking, had extra or held changed beforehand, which are also
     reported one by one, how many were sent, and its history as it then stands. Archived months are never sent.
     """
-    archive = Archive(spark, data_dir, work_dir, published_dir)
+    archive = Archive(spark, data_dir, work_dir, published_dir).attached()
     months = append.ready_months(archive, archive.due_months())
     append.append_months(archive, archive.month_means(months), months)
-    paired = publish.compare_histories(archive, archive["monthly_discharge"], archive["published_series"])
+    paired = checkpoint(publish.compare_histories(archive, archive["monthly_discharge"], archive["published_series"]))
     differing = archive.work.report("monthly_layouts_differ", histories.differences(paired, months))
     publish.send_histories(archive, paired)
     kinds = {f"{kind}_months": kind for kind in ("lacking", "extra", "changed")}
@@ -270,3 +318,18 @@ def publish_river_histories(
         .fillna(0, list(kinds))
         .join(histories.overview(archive.public.monthly_by_river().read()), "river_id")
     )
+
+
+def audit_river_histories(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, published_dir: str | None = None
+) -> DataFrame:
+    """Find each river-month that the published by-river store is `lacking`, has `extra` or holds `changed`.
+
+    Hash trees lead to the ranges of rivers and the months that differ from the working store, and only these are read.
+    Archived values are not compared. A store that does not exist yet is first laid out from its monthly series.
+    """
+    archive = Archive(spark, data_dir, work_dir, published_dir)
+    append.lay_out_by_river(archive.store[MONTHLY], archive.work)
+    if not (copy := archive.public.monthly_by_river()).exists():
+        copy.overwrite(histories.from_chunks(archive["published_series"]), like=archive.work.monthly_by_river())
+    return archive.work.report("by_river_differences", RiverCopyCheck(archive).differences())

@@ -1,44 +1,72 @@
 """The few file-system calls that jobs need, on whichever Hadoop file system holds the path."""
 
 import hashlib
+import re
 from contextlib import closing
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+# The files and folders that this application has made. Nothing else can be removed.
+_own: set[str] = set()
+
+
+def _hadoop(spark: SparkSession, name: str) -> Any:
+    return getattr(spark._jvm, f"org.apache.hadoop.{name}")
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _hadoop(spark, "fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """A path in full, with its scheme and with escapes."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def depth(spark: SparkSession, path: str) -> int:
+    """How many names lead from the root of the file system to a path."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).depth()
+
+
+def literal(name: str) -> str:
+    """A name as Spark's readers must be given it, so that they don't take it for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", name)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _locate(spark, path)
     return system.exists(location)
 
 
+def _paths(spark: SparkSession, statuses: Any) -> list[str]:
+    """The paths of a listing. They are fetched as one text, since each call to the JVM costs a round trip."""
+    paths = getattr(spark._jvm, "scala.Predef").genericWrapArray(_hadoop(spark, "fs.FileUtil").stat2Paths(statuses))
+    return list(filter(None, paths.mkString("\0").split("\0")))
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The sorted names directly inside a folder; none if it is absent."""
     system, location = _locate(spark, path)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    return sorted(child.rpartition("/")[2] for child in _paths(spark, system.listStatus(location)))
 
 
-def data_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
-    """The path, size and modification time of each file at or below `path` that Spark would read, sorted."""
-    system, location = _locate(spark, path)
-    found, waiting = [], [system.getFileStatus(location)] if system.exists(location) else []
-    while waiting:
-        status = waiting.pop()
-        if status.isFile():
-            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
-        else:
-            waiting += [
-                inner for inner in system.listStatus(status.getPath()) if inner.getPath().getName()[0] not in "._"
-            ]
-    return sorted(found)
+def below(spark: SparkSession, path: str, levels: int) -> list[str]:
+    """The sorted partition folders that lie `levels` below a folder, as `a=1/b=2`. Their files are not listed."""
+    system, found = _locate(spark, path)
+    if not system.exists(found):
+        return []
+    is_partition, util = _hadoop(spark, "fs.GlobFilter")("[!._]*=*"), _hadoop(spark, "fs.FileUtil")
+    for _ in range(levels - 1):
+        found = util.stat2Paths(system.listStatus(found, is_partition))
+    return sorted("/".join(own.split("/")[-levels:]) for own in _paths(spark, system.listStatus(found, is_partition)))
 
 
 def digest(*facts: object) -> str:
@@ -46,11 +74,6 @@ def digest(*facts: object) -> str:
     return hashlib.blake2b(repr(facts).encode(), digest_size=12).hexdigest()
 
 
-def fingerprint(spark: SparkSession, *paths: str) -> str:
-    """A `digest` that changes when a data file below `paths` comes, goes or is written again. No file is opened."""
-    return digest(*(data_files(spark, path) for path in paths))
-
-
 def create(spark: SparkSession, path: str) -> None:
     """Make a folder and its parents, unless they are there."""
     system, location = _locate(spark, path)
@@ -85,14 +108,32 @@ def move_into_place(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Cannot move {source} to {target}.")
 
 
+def note_own(*paths: str) -> None:
+    """Record files or folders that this application makes where there were none."""
+    _own.update(paths)
+
+
+def is_own(path: str) -> bool:
+    """Whether this application has made `path`, or a folder above it."""
+    names = path.split("/")
+    return ".." not in names and not _own.isdisjoint(accumulate(names, "{}/{}".format))
+
+
+def _locate_own(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    if not is_own(path):
+        raise PermissionError(f"{path} was not made by this application.")
+    return _locate(spark, path)
+
+
 def remove(spark: SparkSession, path: str) -> None:
-    """Drop a file or folder. Only for uniquely named ones that this application has made."""
-    system, location = _locate(spark, path)
+    """Drop a file or folder that `is_own`."""
+    system, location = _locate_own(spark, path)
     system.cancelDeleteOnExit(location)
     system.delete(location, True)
+    _own.discard(path)
 
 
 def remove_at_exit(spark: SparkSession, path: str) -> None:
-    """Drop a folder when the application ends. Only for uniquely named folders that it has just made."""
-    system, location = _locate(spark, path)
+    """Drop a folder that `is_own` when the application ends."""
+    system, location = _locate_own(spark, path)
     system.deleteOnExit(location)

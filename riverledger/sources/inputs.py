@@ -1,20 +1,19 @@
 """The archive's input tables. They are read with declared schemas and never written."""
 
-from dataclasses import dataclass
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverledger.functions.times import CADENCES, Cadence
-from riverledger.sources import folders
+from riverledger.sources import folders, inventory
+from riverledger.sources.landing import GRID_SCHEMA, RunoffLanding
 
 _SERIES = "river_id bigint, step_time timestamp_ntz, q float"
 
 SCHEMAS = {
     "runoff_files": "file_name string, landed_at timestamp_ntz",
-    "runoff_grid": (
-        "cell_id bigint, valid_time timestamp_ntz, latitude double, longitude double, ro float, file_name string"
-    ),
+    "runoff_grid": f"{GRID_SCHEMA}, file_name string",
     "river_network": "river_id bigint, vpu bigint, ordinal bigint, downstream_id bigint, k_s double, x double",
     "grid_weights": "river_id bigint, vpu bigint, cell_id bigint, area_m2 double",
     "channel_states": "vpu bigint, site string, state_token string, ordinal bigint, q float",
@@ -33,6 +32,9 @@ SCHEMAS = {
 
 MEASURES = ("q", "ro", "k_s", "x", "area_m2")
 
+# The tables that a landing folder stands in for.
+_LANDED = ("runoff_files", "runoff_grid")
+
 
 def clean_measures(rows: DataFrame) -> DataFrame:
     """Widen the measures to double and turn NaN into null.
@@ -44,22 +46,39 @@ def clean_measures(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.expr(f"nanvl(double({name}), null)") for name in present})
 
 
-@dataclass
 class Inputs:
-    """A folder with one Parquet file or dataset, `<name>.parquet`, per table."""
+    """A folder with one Parquet file or dataset, `<name>.parquet`, per table.
+
+    With a `runoff_dir`, the two runoff tables come from the separate files there instead. A table is listed when it is
+    first needed and never again, so all steps that share this object see the same files.
+    """
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str, runoff_dir: str | None = None):
+        self.spark, self.folder, self.runoff_dir = spark, folder, runoff_dir
+        self._opened: dict[str, DataFrame] = {}
+        self._digests: dict[str, str | None] = {}
+        self._landing: RunoffLanding | None = None
+        self._opening, self._listing = threading.Lock(), threading.RLock()
 
     def __getitem__(self, name: str) -> DataFrame:
         return clean_measures(self.raw(name))
 
     def __contains__(self, name: str) -> bool:
-        return folders.exists(self.spark, self._path(name))
+        return self._is_landed(name) or folders.exists(self.spark, self._path(name))
 
     def raw(self, name: str) -> DataFrame:
         """A table exactly as stored, for checks that tell NaN from null."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        with self._opening:
+            if name not in self._opened:
+                self._opened[name] = self._open(name)
+        return self._opened[name]
+
+    def landing(self) -> RunoffLanding | None:
+        """The separately landed runoff files, if runoff comes that way."""
+        with self._listing:
+            if self.runoff_dir and not self._landing:
+                self._landing = RunoffLanding(self.spark, self.runoff_dir)
+        return self._landing
 
     def stores(self) -> dict[Cadence, DataFrame]:
         """The hourly, daily and monthly discharge."""
@@ -70,8 +89,23 @@ class Inputs:
         return self["monthly_discharge"]
 
     def fingerprint(self, *names: str) -> str:
-        """A digest of the files of some input tables, which changes when any of them does."""
-        return folders.fingerprint(self.spark, *map(self._path, names))
+        """A digest of the files of some input tables, which changes when any of them does. One job lists them all."""
+        with self._listing:
+            unlisted = [name for name in names if name not in self._digests]
+            entries = (f"{name}.parquet" for name in unlisted if not self._is_landed(name) and name in self)
+            found = inventory.digests(self.spark, self.folder, entries)
+            for name in unlisted:
+                landed = self._is_landed(name) and folders.digest(self.landing().digests)
+                self._digests[name] = landed or found.get(f"{name}.parquet")
+        return folders.digest(*map(self._digests.get, names))
+
+    def _is_landed(self, name: str) -> bool:
+        return bool(self.runoff_dir) and name in _LANDED
+
+    def _open(self, name: str) -> DataFrame:
+        if self._is_landed(name):
+            return self.landing().files() if name == "runoff_files" else self.landing().read()
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

@@ -27,7 +27,14 @@ class Note:
         if value != self.read():
             draft = f"{self.path}/draft-{uuid.uuid4().hex}"
             folders.write_text(self.spark, draft, json.dumps(value))
-            folders.move_into_place(self.spark, draft, f"{self.path}/{self._version() + 1}")
+            version = f"{self.path}/{self._version() + 1}"
+            folders.move_into_place(self.spark, draft, version)
+            folders.note_own(version)
+
+    def superseded(self) -> list[str]:
+        """The files of earlier versions and of unfinished drafts."""
+        latest = str(self._version())
+        return [f"{self.path}/{name}" for name in folders.children(self.spark, self.path) if name != latest]
 
     def _version(self) -> int:
         return max((int(name) for name in folders.children(self.spark, self.path) if name.isdigit()), default=0)

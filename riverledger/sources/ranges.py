@@ -2,7 +2,7 @@
 
 import math
 from bisect import bisect_left
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +42,11 @@ class RiverRanges:
         """The range of one river, from 0."""
         return bisect_left(self.bounds, river_id)
 
+    def overlapping(self, other: "RiverRanges", numbers: Iterable[int]) -> set[int]:
+        """The ranges that share an id with some ranges of `other`."""
+        ends = [-math.inf, *other.bounds, math.inf]
+        return {own for n in numbers for own in range(self.number(ends[n] + 1), self.number(ends[n + 1]) + 1)}
+
     def place(self, rows: DataFrame) -> DataFrame:
         """Add each row's `river_range`, found by bisection."""
 

@@ -1,21 +1,19 @@
-"""The working discharge stores: series that only ever grow, and the monthly one once more by river."""
+"""The working discharge stores: series that only ever grow."""
 
-import re
-import uuid
+import threading
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverledger.execution import checkpoint
 from riverledger.functions.times import instant, month_of
-from riverledger.sources import folders
+from riverledger.sources import folders, inventory
 from riverledger.sources.inputs import Inputs
 from riverledger.sources.ledger import Ledger, Parts, summarise_series
-from riverledger.sources.ranges import RiverRanges
+from riverledger.sources.loads import Loads, load_of
 from riverledger.sources.tables import Table
 
 KEY = ["river_id", "step_time"]
@@ -27,18 +25,24 @@ FETCHED = "_FETCHED"
 _HISTORY = "history"
 
 
+def _month(folder: str) -> date:
+    return date.fromisoformat(folder.partition("/")[0].removeprefix("month_start="))
+
+
 class SeriesStore:
     """One value per river and step: the read-only input table `name`, if there is one, plus what has been appended.
 
     An existing archive thus becomes a store without being copied. A store that was seeded or fetched
     stands alone instead. Every append goes to folders of its own, by month, so stored files are never
-    rewritten and a failed append cannot damage them.
+    rewritten and a failed append cannot damage them. It is seen once `loads` has committed it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, ledger: Ledger, inputs: Inputs | None, name: str):
+    def __init__(self, spark: SparkSession, path: str, ledger: Ledger, loads: Loads, inputs: Inputs | None, name: str):
         schema = "river_id bigint, step_time timestamp_ntz, q double, month_start date, load_id string"
         self.spark, self.table = spark, Table(spark, path, schema, ("month_start", "load_id"))
-        self.ledger, self.inputs, self.name = ledger, inputs, name
+        self.ledger, self.loads, self.inputs, self.name = ledger, loads, inputs, name
+        self._digests: dict[str, str | None] = {}
+        self._listing = threading.Lock()
 
     def is_marked(self, marker: str) -> bool:
         """Whether the store is `SEEDED`, or `FETCHED`."""
@@ -54,37 +58,38 @@ class SeriesStore:
 
     def read(self, since: date | datetime | None = None) -> DataFrame:
         """All rows, or those from `since` on. Older months are skipped, as is an input table known to be older."""
-        appended, history = self.table.read(), self._history()
         if since is None:
-            return self._rows(appended, bool(history))
-        first_day = date(since.year, since.month, since.day)
+            return self._rows(self._read(self._folders()), self._has_history())
+        first_day, history = date(since.year, since.month, since.day), self._history()
         has_ended = all(map(self.ledger.has, history)) and all(own.day < first_day for own in self.ledger.days(history))
-        recent = appended.where(F.col("month_start") >= first_day.replace(day=1))
+        recent = self._read(own for own in self._folders() if _month(own) >= first_day.replace(day=1))
         return self._rows(recent, not has_ended).where(F.col("step_time") >= instant(since))
 
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The rows on some days, from only the parts that have any."""
         wanted = set(days)
-        sources = {own.part.partition("-")[0] for own in self.ledger.days(self._parts()) if own.day in wanted}
-        appended = self.table.read({day.replace(day=1) for day in wanted}).where(F.col("load_id").isin(sources))
+        sources = {own.part.partition("-")[0] for own in self.ledger.days(self.parts()) if own.day in wanted}
+        months = {day.replace(day=1) for day in wanted}
+        appended = self._read(own for own in self._folders() if _month(own) in months and load_of(own) in sources)
         return self._rows(appended, _HISTORY in sources).where(F.to_date("step_time").isin(wanted))
 
-    def read_load(self, load_id: str) -> DataFrame:
-        """The rows that one append added."""
-        return self.table.read().where(F.col("load_id") == load_id).select(*KEY, "q")
+    def read_load(self, *load_ids: str) -> DataFrame:
+        """The rows that some loads have written, committed or not."""
+        written = folders.below(self.spark, self.table.path, 2)
+        return self._read(own for own in written if load_of(own) in load_ids).select(*KEY, "q")
 
     def last_step(self) -> datetime | None:
         """The latest stored step, read from the newest month only."""
-        return self.read(max(self.table.folder_dates(), default=None)).agg(F.max("step_time")).first()[0]
+        return self.read(max(map(_month, self._folders()), default=None)).agg(F.max("step_time")).first()[0]
 
     def summary(self) -> DataFrame:
         """The ledger's rows for the whole store. Only parts that are new or have changed are read."""
-        return self.ledger.read(self._parts()).drop("store_name", "time_chunk")
+        return self.ledger.read(self.parts()).drop("store_name", "time_chunk")
 
     def checksums(self) -> dict[date, int]:
         """A checksum of each day's values, from the ledger."""
         totals: dict[date, int] = defaultdict(int)
-        for own in self.ledger.days(self._parts()):
+        for own in self.ledger.days(self.parts()):
             totals[own.day] += own.checksum
         return dict(sorted(totals.items()))
 
@@ -93,74 +98,49 @@ class SeriesStore:
     ) -> DataFrame:
         """Add those of `rows`, all at or after `since`, that the store lacks, and return them as written.
 
-        Repeating an append, also one that was interrupted, therefore adds nothing twice.
+        Repeating an append therefore adds nothing twice. It is a load of its own, unless it is given an open one.
         """
+        if load_id is None:
+            with self.loads.load() as load_id:
+                return self.append(rows, since, rebalance, load_id)
         stored = self.read(since).select(KEY)
         if not stored.isEmpty():
             rows = rows.join(stored.distinct(), KEY, "left_anti")
-        load_id = load_id or uuid.uuid4().hex
         placed = rows.withColumns({"month_start": month_of("step_time"), "load_id": F.lit(load_id)})
         self.table.replace_partitions(placed, rebalance)
         return self.read_load(load_id)
 
-    def _history(self) -> Parts:
-        """The input table as a part, if it counts."""
-        if self.inputs is None or self.name not in self.inputs or any(map(self.is_marked, (SEEDED, FETCHED))):
-            return {}
-        return {f"{_HISTORY}-{self.inputs.fingerprint(self.name)}": lambda: summarise_series(self.inputs[self.name])}
+    def parts(self) -> Parts:
+        """The input table and the committed loads, each named by a digest of its files."""
 
-    def _parts(self) -> Parts:
         def summarise(load_id: str) -> DataFrame:
             return summarise_series(self.read_load(load_id))
 
-        loads = defaultdict(list)
-        for file in folders.data_files(self.spark, self.table.path):
-            loads[re.findall(r"/load_id=(\w+)/", file[0])[-1]].append(file)
-        appended = {
-            f"{load_id}-{folders.digest(files)}": partial(summarise, load_id) for load_id, files in loads.items()
-        }
+        present, loads = self._folders(), defaultdict(list)
+        with self._listing:
+            unlisted = dict.fromkeys(own for own in present if own not in self._digests)
+            self._digests |= unlisted | inventory.digests(self.spark, self.table.path, unlisted, depth=2)
+        for own in present:
+            loads[load_of(own)].append(self._digests[own])
+        appended = {f"{name}-{folders.digest(files)}": partial(summarise, name) for name, files in loads.items()}
         return {**self._history(), **appended}
 
-    def _rows(self, appended: DataFrame, with_history: bool) -> DataFrame:
-        rows = appended.select(*KEY, "q")
-        return self.inputs[self.name].unionByName(rows) if with_history else rows
+    def _has_history(self) -> bool:
+        return self.inputs is not None and self.name in self.inputs and not any(map(self.is_marked, (SEEDED, FETCHED)))
 
+    def _history(self) -> Parts:
+        """The input table as a part, if it counts."""
+        if not self._has_history():
+            return {}
+        return {f"{_HISTORY}-{self.inputs.fingerprint(self.name)}": lambda: summarise_series(self.inputs[self.name])}
 
-class RiverStore:
-    """A monthly store with one row per river, which holds its whole history as lists in time order.
+    def _folders(self) -> list[str]:
+        committed = set(self.loads.committed)
+        return [own for own in folders.below(self.spark, self.table.path, 2) if load_of(own) in committed]
 
-    Rivers lie in a folder per range of ids and are sorted within files, so reading one opens one folder
-    however many rivers and months there are. `archived` marks the months that are never changed.
-    """
+    def _read(self, own_folders: Iterable[str]) -> DataFrame:
+        return self.table.read_folders([f"{self.table.path}/{own}" for own in own_folders])
 
-    def __init__(self, spark: SparkSession, path: str):
-        lists = "month_starts array<date>, q_values array<double>, archived array<boolean>"
-        self.spark, self._ranges = spark, f"{path}.ranges"
-        self.table = Table(spark, path, f"river_id bigint, {lists}, river_range int", ("river_range",), ("river_id",))
-
-    def exists(self) -> bool:
-        """Whether the store has been written in full."""
-        return self.table.is_complete()
-
-    def read(self) -> DataFrame:
-        """All rivers' histories, after completing an interrupted change."""
-        self.table.finish_upserts()
-        return self.table.read().drop("river_range")
-
-    def read_river(self, river_id: int) -> DataFrame:
-        """One river's history."""
-        number = RiverRanges.recorded(self.spark, self._ranges).number(river_id)
-        return self.table.read([number]).where(F.col("river_id") == river_id).drop("river_range")
-
-    def overwrite(self, histories: DataFrame) -> None:
-        """Make `histories` the whole store."""
-        self.table.overwrite(self._placed(histories))
-
-    def upsert(self, histories: DataFrame) -> None:
-        """Replace or add the histories of some rivers. Ranges without one of them are left alone."""
-        if not (placed := self._placed(histories)).isEmpty():
-            self.table.upsert(placed, ["river_id"])
-
-    def _placed(self, histories: DataFrame) -> DataFrame:
-        histories = checkpoint(histories)
-        return RiverRanges.open(self.spark, self._ranges, lambda: histories).place(histories)
+    def _rows(self, appended: DataFrame, with_history: bool) -> DataFrame:
+        rows = appended.select(*KEY, "q")
+        return self.inputs[self.name].unionByName(rows) if with_history else rows

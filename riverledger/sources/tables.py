@@ -50,14 +50,16 @@ class Table:
             [f"{self.path}/{name}" for name in self.folder_names() if _folder_value(name) in wanted]
         )
 
-    def read_folders(self, paths: Sequence[str]) -> DataFrame:
-        """The rows below some of the table's folders."""
+    def read_folders(self, paths: Sequence[str], with_files: bool = False) -> DataFrame:
+        """The rows below some of the table's folders; `with_files` adds their files' `location` and `size_bytes`."""
         if not paths:
-            return no_rows(self.spark, self.schema)
+            return no_rows(self.spark, self.schema + (", location string, size_bytes bigint" if with_files else ""))
         fields = StructType.fromDDL(self.schema)
         # Spark reads the folder of an empty string back as null.
         text_keys = {f.name for f in fields if f.name in self.partitions and f.dataType.typeName() == "string"}
         columns = [f"coalesce({name}, '') AS {name}" if name in text_keys else name for name in fields.names]
+        if with_files:
+            columns += ["_metadata.file_path AS location", "_metadata.file_size AS size_bytes"]
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths).selectExpr(*columns)
 
     def is_complete(self) -> bool:
@@ -72,6 +74,10 @@ class Table:
         """The values of the first partition column, as text, without opening a file."""
         return [_folder_value(name) for name in self.folder_names()]
 
+    def folder_paths(self) -> dict[str, str]:
+        """The folder of each of the `folder_values`."""
+        return {_folder_value(name): f"{self.path}/{name}" for name in self.folder_names()}
+
     def folder_dates(self) -> list[date]:
         """`folder_values` of a table that is partitioned by a date, ascending."""
         return [date.fromisoformat(value) for value in self.folder_values()]
@@ -82,7 +88,9 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Replace the partitions that `rows` fall in and leave all others alone."""
+        before = set(self.folder_names())
         self._writer(rows, rebalance).option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        folders.note_own(*(f"{self.path}/{name}" for name in self.folder_names() if name not in before))
 
     def rebuild(self, basis: str, build: Callable[[], object]) -> bool:
         """Have `build` overwrite the table if `basis`, a digest of its inputs, has changed, and tell whether it has."""
@@ -118,6 +126,7 @@ class Table:
         touched = Lookup(changes.select(*self.partitions).distinct()).for_join()
         kept = self.read().join(touched, list(self.partitions), "left_semi").join(changes, list(keys), "left_anti")
         entry = self._journal_entry(uuid.uuid4().hex)
+        folders.note_own(entry.path, entry.path + _APPLIED)
         entry.overwrite(kept.unionByName(changes.select(kept.columns)))
         self._apply(entry)
         for path in (entry.path, entry.path + _APPLIED):

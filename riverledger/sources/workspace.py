@@ -1,7 +1,7 @@
 """The folder that jobs write to, and every table in it."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +10,10 @@ from riverledger.execution import measuring, new_folder
 from riverledger.functions.times import Cadence
 from riverledger.sources.inputs import Inputs
 from riverledger.sources.ledger import Ledger
+from riverledger.sources.loads import Loads
 from riverledger.sources.notes import Note
-from riverledger.sources.stores import RiverStore, SeriesStore
+from riverledger.sources.river_store import RiverStore
+from riverledger.sources.stores import SeriesStore
 from riverledger.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -88,6 +90,19 @@ class Published(Outputs):
     )
 
 
+@dataclass(frozen=True)
+class Places:
+    """The folders and files outside a workspace that its jobs use. Each is optional."""
+
+    published_dir: str | None = None
+    runoff_dir: str | None = None
+    """Separately landed runoff files, instead of the two runoff tables."""
+    thresholds_file: str | None = None
+    """Prebuilt thresholds for grading new months, instead of those of the stored baseline."""
+    outlines_file: str | None = None
+    """GeoParquet outlines for the status maps, instead of the table of shapes."""
+
+
 class Workspace(Outputs):
     """The working stores and everything that jobs hand to each other."""
 
@@ -104,6 +119,9 @@ class Workspace(Outputs):
         "state_token",
         "vpu",
     )
+    imported_states = declared(
+        "river_id bigint, vpu bigint, site string, q double, state_token string", "state_token", "site", "vpu"
+    )
     cold_states = declared("river_id bigint, vpu bigint, inflow_m3s double, q double", "vpu")
     runoff_requests = declared("file_name string, first_day date, last_day date, day_count int, request string")
     admitted_runoff = declared(
@@ -137,20 +155,42 @@ class Workspace(Outputs):
         "basin_id bigint, cell_row int, cell_col int, cell_id bigint, cell_share double, area_m2 double"
     )
     drought_members = declared("basin_id bigint, month_start date, first_month date, first_basin_id bigint")
+    file_inventory = declared(
+        "side string, root string, path string, size_bytes bigint, modified_ns bigint, checksum string, "
+        "folder_pair string",
+        "folder_pair",
+    )
+    compaction_report = declared(
+        "store_name string, files_before bigint, bytes_before bigint, files_after bigint, bytes_after bigint"
+    )
 
     @classmethod
     def open(cls, spark: SparkSession, root: str | None = None) -> "Workspace":
         """The workspace at `root`, or a new one in the cluster's shared folder."""
         return cls(spark, root or new_folder(spark, "workspace"))
 
+    def places(self, **chosen: str | None) -> Places:
+        """The `Places` that are attached to the workspace, except where others are `chosen`."""
+        attached = Places(**self.note("places").read({}))
+        return replace(attached, **{name: path or None for name, path in chosen.items() if path is not None})
+
+    def attach(self, **chosen: str | None) -> None:
+        """Record some `Places`, so that every later job on the workspace uses them without being told."""
+        if (places := self.places(**chosen)) != self.places():
+            self.note("places").write(asdict(places))
+
     def published(self, root: str | None = None) -> Published:
-        """The published folder at `root`; by default a sibling of the workspace."""
-        return Published(self.spark, root or f"{self.root.rstrip('/')}-published")
+        """The published folder at `root`; by default the attached one, or else a sibling of the workspace."""
+        return Published(self.spark, root or self.places().published_dir or f"{self.root.rstrip('/')}-published")
+
+    def loads(self) -> Loads:
+        """The appends to the working stores that count as of now."""
+        return Loads(self.spark, self.stores.path)
 
-    def store(self, cadence: Cadence, inputs: Inputs | None = None) -> SeriesStore:
+    def store(self, cadence: Cadence, inputs: Inputs | None = None, loads: Loads | None = None) -> SeriesStore:
         """A working store laid out by month. If `inputs` has the matching table, that is its history."""
-        path = f"{self.stores.path}/store_name={cadence.name}"
-        return SeriesStore(self.spark, path, self.ledger(cadence.name), inputs, f"{cadence.name}_discharge")
+        path, ledger = f"{self.stores.path}/store_name={cadence.name}", self.ledger(cadence.name)
+        return SeriesStore(self.spark, path, ledger, loads or self.loads(), inputs, f"{cadence.name}_discharge")
 
     def ledger(self, name: str) -> Ledger:
         """The summaries of a store. They can be deleted at the price of reading the store once more."""

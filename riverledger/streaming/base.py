@@ -8,20 +8,14 @@ replace whole folders, so a batch that is run again changes nothing.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
-from datetime import date
-from functools import partial
 from typing import Any, ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from riverledger.execution import measuring, releasing
+from riverledger.execution import releasing
 from riverledger.sources import folders
 from riverledger.sources.inputs import SCHEMAS, clean_measures
-from riverledger.sources.ranges import RiverRanges
-from riverledger.sources.tables import Table
 from riverledger.sources.workspace import Folder
 
 
@@ -71,61 +65,3 @@ class StreamJob(Folder, ABC):
         finally:
             for query in queries:
                 query.stop()
-
-
-class StripLog:
-    """All the strips that have arrived, in a folder per period and batch."""
-
-    folder_columns: ClassVar[tuple[str, ...]] = ("period",)
-
-    def __init__(self, spark: SparkSession, path: str, keys: str):
-        schema = f"{keys}, present int, valid int, slots array<double>, period date, batch_id bigint"
-        self.table = Table(spark, path, schema, (*self.folder_columns, "batch_id"))
-
-    def record(self, strips: DataFrame, batch_id: int) -> list[date]:
-        """Log a batch's strips, and return the periods that they touch."""
-        return self._write(strips, batch_id, F.col("period"))
-
-    def _write(self, strips: DataFrame, batch_id: int, folder: Column) -> list:
-        arranged = strips.hint("rebalance", *self.folder_columns).withColumn("batch_id", F.lit(batch_id))
-        write = partial(self.table.replace_partitions, rebalance=False)
-        _, seen = measuring(write, arranged, folders=F.collect_set(folder))
-        return sorted(seen["folders"])
-
-    def periods(self) -> list[date]:
-        """The periods with any strip, ascending."""
-        return self.table.folder_dates()
-
-    def read(self, periods: Iterable[date]) -> DataFrame:
-        """The strips of the given periods."""
-        return self.table.read(periods)
-
-    def read_from(self, first: date) -> DataFrame:
-        """The strips of all periods from `first` on."""
-        return self.read(period for period in self.periods() if period >= first)
-
-
-class RiverLog(StripLog):
-    """A log of routed discharge, with a folder per range of rivers within each day."""
-
-    folder_columns = ("period", "river_range")
-
-    def __init__(self, spark: SparkSession, path: str, ranges: RiverRanges):
-        super().__init__(spark, path, "file_name string, river_id bigint, river_range int")
-        self.ranges = ranges
-
-    def record_ranges(self, strips: DataFrame, batch_id: int) -> dict[date, list[int]]:
-        """Log a batch's strips, and return the ranges that they touch on each day, the earliest day first."""
-        touched: dict[date, list[int]] = {}
-        for folder in self._write(self.ranges.place(strips), batch_id, self._folder()):
-            day, number = folder.split()
-            touched.setdefault(date.fromisoformat(day), []).append(int(number))
-        return touched
-
-    def read_ranges(self, wanted: dict[date, list[int]]) -> DataFrame:
-        """The strips of the given ranges on each day. No other folder is read."""
-        names = [f"{day} {number}" for day, numbers in wanted.items() for number in numbers]
-        return self.read(wanted).where(self._folder().isin(names))
-
-    def _folder(self) -> Column:
-        return F.concat_ws(" ", *self.folder_columns)

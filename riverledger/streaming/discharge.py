@@ -11,7 +11,8 @@ from riverledger.operators import series, spells, staged, strips
 from riverledger.sources.inputs import Inputs
 from riverledger.sources.ranges import RiverRanges
 from riverledger.sources.workspace import declared
-from riverledger.streaming.base import RiverLog, StreamJob
+from riverledger.streaming.base import StreamJob
+from riverledger.streaming.logs import RiverLog
 
 _SPELL = "river_id bigint, first_time timestamp_ntz, last_time timestamp_ntz, hour_count int, peak_q double"
 _FOLDERS = ("flow_date", "river_range")

@@ -10,7 +10,8 @@ from riverledger.functions.times import DAILY, days_in_month
 from riverledger.operators import basins, series, status, strips
 from riverledger.sources.inputs import Inputs
 from riverledger.sources.workspace import declared
-from riverledger.streaming.base import StreamJob, StripLog
+from riverledger.streaming.base import StreamJob
+from riverledger.streaming.logs import StripLog
 
 
 class _DailyFollower(StreamJob):
@@ -20,7 +21,7 @@ class _DailyFollower(StreamJob):
 
     def __init__(self, inputs: Inputs, root: str):
         super().__init__(inputs.spark, root)
-        self.log = StripLog(self.spark, f"{root}/log", "river_id bigint")
+        self.log = StripLog(self.spark, f"{root}/log", "river_id bigint", DAILY)
 
     def open_months(self) -> list[date]:
         """The latest month that has arrived, unless some river has its last day. All others are closed."""

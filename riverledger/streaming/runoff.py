@@ -13,7 +13,8 @@ from riverledger.operators import inflow, routing, runoff, series, states, strip
 from riverledger.operators.blocks import BLOCK_RIVERS
 from riverledger.sources.inputs import Inputs
 from riverledger.sources.workspace import declared
-from riverledger.streaming.base import StreamJob, StripLog
+from riverledger.streaming.base import StreamJob
+from riverledger.streaming.logs import StripLog
 
 log = logging.getLogger(__name__)
 

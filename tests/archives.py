@@ -1,10 +1,12 @@
 """Small archives for the tests. Every row, file name and damaged shape in them is made up."""
 
+import json
 import math
 import random
 import struct
 from datetime import datetime, timedelta
 from pathlib import Path
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -51,6 +53,28 @@ def write(tables: Tables, folder: Path) -> str:
     return str(folder)
 
 
+def land_runoff(rows: list[tuple], folder: Path) -> str:
+    """Write runoff rows as a file per name, without the name as a column."""
+    folder.mkdir(exist_ok=True)
+    for name in {row[-1] for row in rows}:
+        own = arrow("runoff_grid", [row for row in rows if row[-1] == name]).drop_columns("file_name")
+        pq.write_table(own, folder / f"{quote(name, safe=' +[]')}.parquet")
+    return str(folder)
+
+
+def write_thresholds(rows: list[tuple], path: Path) -> str:
+    pq.write_table(arrow("month bigint, basin_id bigint, 0.1 double, 0.25 double, 0.75 double, 0.9 double", rows), path)
+    return str(path)
+
+
+def write_outlines(rows: list[tuple], path: Path, **column: object) -> str:
+    """Write basin ids and shapes as GeoParquet, with `column` as further metadata of the geometry."""
+    geo = {"primary_column": "the.outline", "columns": {"the.outline": {"encoding": "WKB"} | column}}
+    outlines = arrow("basin_id bigint, the.outline binary", rows)
+    pq.write_table(outlines.replace_schema_metadata({"geo": json.dumps(geo)}), path)
+    return str(path)
+
+
 def read(folder: str | Path, *names: str) -> Tables:
     return {
         name: [tuple(row.values()) for row in pq.read_table(Path(folder, f"{name}.parquet")).to_pylist()]

@@ -4,7 +4,9 @@ from pathlib import Path
 import pytest
 
 from riverledger.session import build_session
+from riverledger.sources import ranges
 from tests import archives
+from tests.sites import Site
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -45,3 +47,9 @@ def untidy_dir(tmp_path_factory) -> str:
 def table(spark):
     """Build a DataFrame from tuples, with the schema of an input table or a given one."""
     return lambda schema, rows: archives.frame(spark, schema, rows)
+
+
+@pytest.fixture
+def site(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ranges, "RANGE_RIVERS", 1)
+    return Site(spark, tmp_path)

@@ -1,12 +1,12 @@
 from datetime import UTC, date, datetime, timedelta
 
 from riverledger import cli
-from riverledger.plans.catalog import QUERIES
+from riverledger.plans.catalog import COMMANDS
 from tests.comparing import assert_same_rows
 
 
 def test_the_help_lists_every_query():
-    assert set(QUERIES) <= set(cli.build_parser().format_help().split())
+    assert set(COMMANDS) <= set(cli.build_parser().format_help().split())
 
 
 def test_a_run_is_as_of_now_unless_told_otherwise():
@@ -20,3 +20,9 @@ def test_options_reach_the_query_and_its_result_is_written(spark, untidy_dir, tm
     cli.main(["plan_runoff_requests", "--data-dir", untidy_dir, "--output", f"{tmp_path}/due", *timing])
     due = spark.read.parquet(f"{tmp_path}/due").select("first_day", "last_day")
     assert_same_rows(due, [(date(2020, 3, 29), date(2020, 3, 31))])
+
+
+def test_a_command_takes_its_own_paths_and_flags():
+    arguments = ["sync_folders", "--source-dir", "a", "--target-dir", "b", "--dry-run"]
+    options = vars(cli.build_parser().parse_args(arguments))
+    assert options.items() >= {"source_dir": "a", "target_dir": "b", "dry_run": True, "reread": False}.items()

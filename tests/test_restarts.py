@@ -32,12 +32,19 @@ def is_store(name):
 
 
 def test_a_stop_between_the_daily_and_the_hourly_append(spark, untidy_dir, work):
-    with stopping_at(SeriesStore, "append", when=is_store("hourly")), pytest.raises(Stop):
-        update.append_routed_discharge(spark, untidy_dir, work.root)
-    assert not work.store(DAILY).read().isEmpty()
+    earlier = Archive(spark, untidy_dir, work.root)
+    for name in ("hourly", "daily"):
+        with stopping_at(SeriesStore, "append", when=is_store(name)), pytest.raises(Stop):
+            update.append_routed_discharge(spark, untidy_dir, work.root)
+    assert all(files_in(work.store(cadence).table.path) for cadence in (HOURLY, DAILY))
+    stopped = Archive(spark, untidy_dir, work.root)
+    assert_same_rows(stacked(stopped.stores()), stacked(Inputs(spark, untidy_dir).stores()))
+    assert stopped.high_water() == datetime(2020, 3, 28, 23) and stopped.loads.abandoned()
 
     update.append_routed_discharge(spark, untidy_dir, work.root)
 
+    # A reader that began before the commit goes on seeing neither half.
+    assert_same_rows(stacked(earlier.stores()), stacked(stopped.stores()))
     appended = stacked({cadence: work.store(cadence).read() for cadence in (HOURLY, DAILY)})
     assert_matches_sql(appended, "append_routed_discharge", untidy_dir)
     assert not spark.read.parquet(f"{work.root}/reports/uneven_steps").where("store_name = 'daily'").isEmpty()

@@ -10,9 +10,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from riverledger.functions.times import HOURLY
+from riverledger.operators import staged, strips
 from riverledger.plans.catalog import plain_sql
-from riverledger.sources import ranges
+from riverledger.sources import folders, ranges
 from riverledger.sources.inputs import Inputs
+from riverledger.streaming import logs
 from riverledger.streaming.discharge import DischargeAppend, HighFlowSpells
 from riverledger.streaming.months import MonthlyClose, RunningBasinStatus
 from riverledger.streaming.replay import replay
@@ -218,3 +220,33 @@ def test_a_backlog_can_be_taken_in_bounded_batches(start, tmp_path):
     job.catch_up(str(tmp_path / "waiting"), batch_bytes=1)
     assert job.log.table.read().select("batch_id").distinct().count() == 2
     assert_same_rows(job.result(), [(1, date(2020, 4, 1), 29.5, 2)])
+
+
+@pytest.mark.parametrize("in_one_application", [True, False])
+def test_twenty_deliveries_for_a_day_are_read_from_few_folders(spark, table, tmp_path, monkeypatch, in_one_application):
+    log = logs.RiverLog(spark, f"{tmp_path}/log", ranges.RiverRanges((1,)))
+    rivers = [(1, 2)] * 3 + [(1,)] * 17
+    deliveries = [[(river, "a", river, START + n * HOUR, n, START) for river in own] for n, own in enumerate(rivers)]
+    if not in_one_application:
+        monkeypatch.setattr(folders, "note_own", lambda *paths: None)
+        deliveries = deliveries[: logs.MAX_ENTRIES + 2]
+
+    for batch_id, rows in enumerate(deliveries):
+        # The batch that merges the log is run twice, as after a stop.
+        for _ in range(1 + (batch_id == logs.MAX_ENTRIES)):
+            log.record_ranges(staged.file_strips(table("staged_discharge", rows)), batch_id)
+        assert len(log.read_ranges({START.date(): [0]}).inputFiles()) <= logs.MAX_ENTRIES
+
+    assert bool(log.superseded()) != in_one_application
+    log.compact()
+    assert log.files().count() == 2
+    logged = strips.unpack(log.read([START.date()]), HOURLY).select("river_id", "step_time", "q")
+    assert_same_rows(logged, [row[2:5] for rows in deliveries for row in rows])
+
+
+@pytest.mark.parametrize(
+    ("job_type", "name"), [(DischargeAppend, "stream_append_discharge"), (MonthlyClose, "stream_monthly_close")]
+)
+def test_late_rows_and_replayed_batches_count_after_every_merge(untidy, tmp_path, monkeypatch, job_type, name):
+    monkeypatch.setattr(logs, "MAX_ENTRIES", 1)
+    assert_matches_sql(replay_with_a_stop(job_type, untidy, tmp_path).result(), name, untidy.folder)
