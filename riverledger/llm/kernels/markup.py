@@ -25,12 +25,22 @@ ENDS = {
 # The tags, and the words in a class, id or role, by which markup sets furniture apart from content.
 FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select".split())
 FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs byline comment comments
-    complementary consent contentinfo cookie cookies copyright dialog footer header login masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar signup social
-    sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads advert advertisement adverts breadcrumb breadcrumbs byline comments complementary contentinfo footer login
+    masthead nav navbar newsletter pager pagination popup promo sidebar signup sponsored subscribe toolbar""".split()
+)
+
+# These mark furniture too, but may name a subject, as in `market-share`, if more than layout words stand beside them.
+EVERYDAY_WORDS = frozenset(
+    """advertising banner comment consent cookie cookies copyright dialog header menu modal navigation notice related
+    replies reply share sharing social sponsor widget""".split()
+)
+LAYOUT_WORDS = frozenset(
+    """area article articles author bar block body bottom box btn button buttons container content entry form icon icons
+    inner item items js left link links list main meta outer page panel post posts reader right section site stories
+    story text thread title tools top user wrap wrapper""".split()
 )
 CONTENT_WORDS = frozenset("article content entry post story".split())
+_SECTIONING_TAGS = frozenset("h2 h3 h4 h5 h6 section".split())
 _WRAPPER_TAGS = frozenset("article div form main section table td".split())
 
 _TAG = re.compile(
@@ -40,6 +50,7 @@ _TAG = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([\w:-]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _LAYOUT_FLAG = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S+")
 _SERIAL_NUMBER = re.compile(r"[-_]\d{3,}")
 
@@ -69,14 +80,24 @@ class Block(NamedTuple):
     token: int
 
 
+def _cues(labels: list[set[str]], may_be_content: bool) -> set[str]:
+    """The words that mark furniture, from those of each class, id and role."""
+    cues = set()
+    for words in labels:
+        names_subject = may_be_content and words - EVERYDAY_WORDS - LAYOUT_WORDS
+        cues |= words & FURNITURE_WORDS | (set() if names_subject else words & EVERYDAY_WORDS)
+    return cues
+
+
 def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
     """An element's name, and whether it is marked as furniture. An article's own header is not."""
     name, cues, words = "", FURNITURE_TAGS & {tag}, ()
     if attributes and (tag != "a" or "class" in attributes):
         values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-        labels = " ".join(values.get(key, "") for key in ("class", "id", "role"))
-        words = [word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", _LAYOUT_FLAG.sub("", labels))]
-        name, cues = _SERIAL_NUMBER.sub("", " ".join(labels.split()[:2])), cues | FURNITURE_WORDS.intersection(words)
+        given = " ".join(values.get(key, "") for key in ("class", "id", "role"))
+        labels = [set(map(str.lower, _LABEL_WORD.findall(own))) for own in _LAYOUT_FLAG.sub("", given).split()]
+        name, words = _SERIAL_NUMBER.sub("", " ".join(given.split()[:2])), set().union(*labels)
+        cues |= _cues(labels, in_article or tag in _SECTIONING_TAGS or tag not in BLOCK_TAGS)
         if "hidden" in values or re.search(r"display\s*:\s*none", values.get("style", "")):
             return name, True
     return name, bool(cues - {"header"} if in_article or CONTENT_WORDS.intersection(words) else cues)
@@ -143,7 +164,9 @@ class Page:
             # Articles after the first may be teasers or comments.
             self._landmarks -= {tag} & {"article"}
             self.elements.append(self.current)
-        mutes = furniture and tag not in BLOCK_TAGS
+        # In code, the class of a span names its syntax, such as a comment.
+        is_syntax = tag == "span" and (self._open_tags["pre"] or self._open_tags["code"])
+        mutes = furniture and tag not in BLOCK_TAGS and not is_syntax
         self._open.append((tag, mutes))
         self._open_tags[tag] += 1
         self._muted += mutes

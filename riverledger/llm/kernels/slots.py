@@ -19,9 +19,13 @@ MAX_LINK_SHARE = 0.6
 ARTICLE_WEIGHT = 4.0
 RECORD_WEIGHT = 0.25
 
+# A box beside the main one belongs to the article if it has this much prose of its own.
+MIN_SLOT_CHARS = 40
+
 _BOX_TAGS = frozenset(["article", "center", "div", "form", "main", "section", "td"])
 _PROSE_TAGS = frozenset(["blockquote", "p", "pre"])
 _HEADING_TAGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
+_LABEL_TAGS = _HEADING_TAGS - {"h1"} | {"caption", "dt", "th"}
 
 # How sites name the box of a whole article, and that of its opening paragraph.
 _ARTICLE_NAME = re.compile(r"(?i)(?<![a-z])(?:article|entry|post|story)(?![a-z])")
@@ -105,9 +109,11 @@ def _main_box(blocks: list[Block], slots: dict[Element, Element], template: dict
     return max(weights, key=weights.get)
 
 
-def _article(page: Page, box: Element, slots: dict[Element, Element], template: dict[int, dict]) -> set[Element]:
-    """The elements in `box` or in the article around it, less boxed records in a slot of their own, as comments are."""
-    inside = {next((outer for outer in _lineage(box) if outer.tag == "article"), box)}
+def _within(
+    page: Page, outer: set[Element], box: Element, slots: dict[Element, Element], template: dict[int, dict]
+) -> set[Element]:
+    """`box` and the elements in the `outer` ones, less boxed records in a slot of their own, as comments are."""
+    inside = set(outer)
     for element in page.elements:
         is_record = template.get(element.role, {}).get("is_record") and element.tag in ("article", "div")
         if element is box or element.parent in inside and not (is_record and slots[element] is not box):
@@ -115,6 +121,31 @@ def _article(page: Page, box: Element, slots: dict[Element, Element], template:
     return inside
 
 
+def _further_slots(blocks: list[Block], box: Element, headline: Element | None) -> set[Element]:
+    """The boxes beside `box` in which an article goes on that no element names as one.
+
+    Their parent must hold the `headline` or be named as an article. Then each section counts, and each other box
+    with enough loose prose. Sections that follow a section with the headline count wherever they lie.
+    """
+    frame, is_titled = box.parent, box in _lineage(headline)
+    is_framed = frame and (_ARTICLE_NAME.search(frame.name) or frame in _lineage(headline) and not is_titled)
+    sections, chars, child_of_frame = set(), Counter(), {frame: None, None: None}
+    for block in blocks:
+        path, element = [], block.element
+        while element not in child_of_frame:
+            path.append(element)
+            element = element.parent
+        child = path[-1] if path and element is frame else child_of_frame[element]
+        child_of_frame |= dict.fromkeys(path, child)
+        if child and child.position > (headline.position if headline else 0):
+            if child.tag == "section" and (is_framed or box.tag == "section"):
+                sections.add(child)
+            elif is_framed and block.element.parent is child and block.element.tag in _PROSE_TAGS:
+                chars[child] += len(block.text)
+    repeats = Counter(child.role for child in chars)
+    return sections | {child for child in chars if chars[child] >= MIN_SLOT_CHARS and repeats[child.role] == 1}
+
+
 def _surrounding_prose(page: Page, box: Element, headline: Element | None) -> set[Element]:
     """The lead and the loose paragraphs of an article whose greater part lies in the inner `box`.
 
@@ -137,7 +168,7 @@ def _surrounding_prose(page: Page, box: Element, headline: Element | None) -> se
 
 
 def main_text(page: Page, template: dict[int, dict]) -> str:
-    """The main slot's text, its headline and the prose around it, without template text, furniture and menus."""
+    """The text of the main slot and of the article around it, without template text, furniture and menus."""
     blocks = [block for block in page.blocks if not block.element.furniture and block.token not in template]
     chars, link_chars = _text_by_role(blocks)
     link_shares = {role: template.get(role, {}).get("link_share", link_chars[role] / chars[role]) for role in chars}
@@ -148,12 +179,26 @@ def main_text(page: Page, template: dict[int, dict]) -> str:
         return ""
     slots = _slots(page, template)
     box = _main_box(blocks, slots, template)
-    inside = _article(page, box, slots, template)
+    landmark = next((outer for outer in _lineage(box) if outer.tag in ("article", "main")), None)
+    inside = _within(page, {landmark or box}, box, slots, template)
     headlines = [block.element for block in blocks if block.element.tag == "h1"]
-    if inside.isdisjoint(headlines):
+    if not (headline := next((own for own in headlines if own in inside), None)):
         headline = next((own for own in reversed(headlines) if own.position < box.position), None)
         inside |= {headline, *_surrounding_prose(page, box, headline)}
-    return "\n".join(block.text for block in blocks if block.element in inside)
+    if not landmark and box.parent:
+        inside |= _within(page, _further_slots(blocks, box, headline), box, slots, template)
+    return _with_labels(page, {block.position for block in blocks if block.element in inside}, inside, template)
+
+
+def _with_labels(page: Page, kept: set[int], inside: set[Element], template: dict[int, dict]) -> str:
+    """The blocks at the `kept` positions, each led by the template's headings for it, such as "Ingredients"."""
+    texts, leads_in = [], False
+    for block in reversed(page.blocks):
+        own = block.element
+        is_label = block.token in template and own.tag in _LABEL_TAGS and own in inside and not own.furniture
+        if leads_in := block.position in kept or leads_in and is_label:
+            texts.append(block.text)
+    return "\n".join(reversed(texts))
 
 
 def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

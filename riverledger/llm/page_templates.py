@@ -3,7 +3,8 @@
 A *token* is an element, known by its path, or a block of text at such a path. Its *occurrence vector*
 tells how often it is on each page of the host. Tokens that one piece of a template produces share their
 vector, and so form an *equivalence class*. Classes that are frequent, keep their order and nest in one
-another make up the template. Text that is not part of it fills its slots, and one slot is the article.
+another make up the template. Text that is not part of it fills its slots, and the article is the fullest
+slot together with the others in the element that encloses it.
 
 A vector is never built: a sum of hashes stands for it, so a host's pages are aggregated like any rows.
 Pages with the same elements share a *layout*, and get only the classes of these elements. So what is joined

@@ -3,6 +3,7 @@
 import html
 import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given
@@ -115,6 +116,47 @@ def test_an_article_is_whole_even_if_most_of_it_lies_in_an_inner_box(layout):
     assert main_text(Page(source), {}) == "\n".join(["Title", "Lead", *body, "End"])
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main><h1>{}</h1><section id=a><p>{}</section><section id=related-work><p>{}</section><section><p>{}</main>",
+        "<div class=c1><h1>{}</h1><section id=a><p>{}</section><section id=b><p>{}</section><section><p>{}</div>",
+        "<div class=c1><section id=a><h1>{}</h1><p>{}</section><section id=b><p>{}<p>{}</section></div>",
+        "<div class=c1><h1>{}</h1><div class=c2><p>{}</div><div class=c3><p>{}<p>{}</div></div>",
+        "<main><div><h1>{}</h1><p>{}</div><div class=social-history><p>{}<p>{}</div><p class=share-box>Share</main>",
+    ],
+    ids=range(5),
+)
+def test_an_article_in_several_boxes_is_whole(layout):
+    dice = random.Random(6)
+    for _ in range(10):
+        parts = [" ".join(prose(dice, words).split()) for words in (5, *dice.choices(range(15, 90), k=3))]
+        source = f"<div class=c8><p>{prose(dice, 8)}</div>{layout.format(*parts)}<div class=c9><p>{prose(dice, 9)}"
+        assert main_text(Page(source), {}) == "\n".join(parts)
+
+
+def test_recurring_headings_stay_where_they_open_a_slot(pages):
+    dice, rows = random.Random(7), []
+    recipe = "<article><h1>{}</h1><h2>{}</h2><ul><li>{}</ul><h2>{}</h2><p>{}</p><h3>Enjoyed it?</h3></article>"
+    for _ in range(30):
+        parts = [prose(dice, 4), "Ingredients", prose(dice, 3), "Method", prose(dice, 12)]
+        rows.append(("https://food.example/", recipe.format(*parts), "\n".join(parts)))
+    assert tuples(extract_main_text(pages(rows)), "page_id", "text") == list(enumerate(text for *_, text in rows))
+
+
+def test_classes_are_the_tokens_with_equal_occurrence_vectors(pages, site):
+    own = [row for row in site if "codes" in row[0]]
+    parsed = [Page(source) for _, source, _ in own]
+    counts = [Counter([*(e.role for e in one.elements), *(b.token for b in one.blocks)]) for one in parsed]
+    by_vector, by_class = defaultdict(set), defaultdict(set)
+    for token in set().union(*counts):
+        if sum(token in of_page for of_page in counts) >= 4:
+            by_vector[tuple(of_page[token] for of_page in counts)].add(token)
+    for class_id, token in tuples(deduce_templates(pages(own)), "class_id", "token"):
+        by_class[class_id].add(token)
+    assert sorted(map(sorted, by_class.values())) == sorted(map(sorted, by_vector.values()))
+
+
 def test_other_boxes_under_the_headline_stay_out():
     body = " ".join(prose(random.Random(4), 80).split())
     comments = "<h3>2 so far</h3>" + "<div class=r><p>Well said</div>" * 2 + "<ol><li><p>Quite</ol>"
@@ -141,10 +183,12 @@ def test_copies_and_shared_passages_stay_in_the_article(pages):
             "see this and more of that",
         ),
         ("<nav><a>menu</a></nav><article></article><footer>small print</footer>", ""),
+        ('It has <span class="market-share">42%</span><a class="share-link">Share</a> of all', "It has 42% of all"),
+        ('<pre>x <span class="hljs-comment"># one</span> <span class=comment># two</span>', "x # one # two"),
         ("text<script>never closed", "text"),
         ("<div>" * 50_000 + "deep" + "</span>" * 50_000, "deep"),
     ],
-    ids=range(7),
+    ids=range(9),
 )
 def test_markup_is_read_leniently(source, text):
     assert main_text(Page(source), {}) == text
