@@ -13,9 +13,9 @@ from riverledger.llm.kernels.texts import slices, utf8_bytes
 
 BUCKETS = 2**16
 
-# A task hands on its counts once it holds this many samples (64 MB), and its likelihoods in batches of this many.
+# A task hands on its counts once it holds this many samples (64 MB), and scores texts in matrices of this size.
 HELD_SAMPLES = 128
-BATCH_LIKELIHOODS = 2**21
+BATCH_CELLS = 2**21
 
 # Every ASCII byte but a letter becomes a space.
 _FOLDED = np.array([byte if byte > 127 or chr(byte) in string.ascii_letters else 32 for byte in range(256)], np.uint32)
@@ -31,12 +31,6 @@ class LogRatios(NamedTuple):
     seen: np.ndarray
     unseen: float
 
-    def dense(self) -> np.ndarray:
-        """The log ratio of every bucket, followed by 0 for the bytes that are no letters."""
-        table = np.full(BUCKETS + 1, self.unseen, np.float32)
-        table[self.buckets], table[BUCKETS] = self.seen, 0
-        return table
-
 
 def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of the trigram around each byte, or `BUCKETS` if that is no letter, and the bounds of each text."""
@@ -70,14 +64,28 @@ def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from _count_rows(totals)
 
 
-def _scored(rows: pa.RecordBatch, table: list[LogRatios]) -> pa.RecordBatch:
+def _scored(rows: pa.RecordBatch, table: list[LogRatios]) -> Iterator[pa.RecordBatch]:
+    """Trigrams are counted once. A language then costs only the buckets that both it and these texts have shown."""
     buckets, bounds = _buckets(rows["text"])
-    sums = np.array([np.add.reduceat(ratios.dense().take(buckets), bounds[:-1], dtype=float) for ratios in table])
+    is_present = np.bincount(buckets, minlength=BUCKETS + 1) > 0
+    if len(rows) > 1 and len(rows) * max(is_present.sum(), len(table)) > BATCH_CELLS:
+        yield from _scored(rows.slice(0, len(rows) // 2), table)
+        yield from _scored(rows.slice(len(rows) // 2), table)
+        return
+    lines = np.cumsum(is_present) - 1
+    cells = (lines * len(rows))[buckets] + np.repeat(np.arange(len(rows)), np.diff(bounds))
+    counts = np.bincount(cells, minlength=is_present.sum() * len(rows)).reshape(-1, len(rows)).astype(float)
+    n_trigrams = np.diff(bounds) - counts[lines[BUCKETS]]
+    sums = np.empty((len(rows), len(table)))
+    for number, ratios in enumerate(table):
+        shown = is_present[ratios.buckets]
+        gains = ratios.seen[shown].astype(float) - ratios.unseen
+        sums[:, number] = ratios.unseen * n_trigrams + gains @ counts[lines[ratios.buckets[shown]]]
     offsets = np.arange(len(bounds), dtype=np.int32) * len(table)
-    return (
+    yield (
         rows.drop_columns(["text", "fold"])
-        .append_column("n_trigrams", pa.array(np.add.reduceat(buckets < BUCKETS, bounds[:-1], dtype=np.int64)))
-        .append_column("likelihoods", pa.ListArray.from_arrays(offsets, sums.T.ravel()))
+        .append_column("n_trigrams", pa.array(n_trigrams.astype(np.int64)))
+        .append_column("likelihoods", pa.ListArray.from_arrays(offsets, sums.ravel()))
     )
 
 
@@ -86,7 +94,4 @@ def score(batches: Iterable[pa.RecordBatch], log_ratios: Broadcast) -> Iterator[
     for batch in slices(batches):
         folds = batch["fold"].to_numpy()
         for fold in np.unique(folds):
-            rows, table = batch.filter(folds == fold), log_ratios.value[fold]
-            step = max(BATCH_LIKELIHOODS // len(table), 1)
-            for first in range(0, len(rows), step):
-                yield _scored(rows.slice(first, step), table)
+            yield from _scored(batch.filter(folds == fold), log_ratios.value[fold])

@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riverledger.execution import Lookup, materialize
+from riverledger.execution import Lookup, materialize, measuring
 from riverledger.llm.batches import in_small_batches
 from riverledger.llm.columns import bind, host_of, whole_text
 from riverledger.llm.documents import text_hash, without
@@ -51,6 +51,9 @@ COUNTRY_SUFFIXES = {
 # Before any text of a country suffix is seen, the odds of its usual language are multiplied by this.
 COUNTRY_ODDS = 20.0
 
+# The most counts that a model may bring to the driver and broadcast: about 250 languages with every bucket in use.
+MAX_MODEL_COUNTS = 2**25
+
 # At least this share of a language's trigram probabilities is spread evenly, for trigrams that it has not shown.
 _UNSEEN_SHARE = 0.01
 
@@ -61,7 +64,8 @@ _DECLARATIONS = (
     r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?([\w-]+)""",
     r"""(?i)<meta\b(?=[^<>]*content-language)[^<>]*?\scontent\s*=\s*["']?([\w-]+)""",
 )
-_MARKUP = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>|&#?\w+;"
+_MARKUP = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>"
+_UNDECODED = r"&#?\w+;|\xA0"
 _DOMAIN = r"([^.]+\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]+))$"
 
 
@@ -71,10 +75,22 @@ def document_evidence(docs: DataFrame) -> DataFrame:
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:
-    """Web pages as evidence: their visible text, the language that their markup declares, and their URL."""
+    """Web pages as evidence: their decoded visible text, the language that their markup declares, and their URL."""
     declared = F.coalesce(*(F.nullif(F.regexp_extract("html", pattern, 1), F.lit("")) for pattern in _DECLARATIONS))
-    text = F.regexp_replace("html", _MARKUP, " ")
-    return pages.select("page_id", text.alias("text"), declared.alias("declared"), F.col("url").alias("address"))
+    visible = pages.select(
+        "page_id",
+        F.regexp_replace("html", _MARKUP, " ").alias("text"),
+        declared.alias("declared"),
+        F.col("url").alias("address"),
+    )
+    decoded = F.try_reflect(F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), "text")
+    readable = F.regexp_replace(F.coalesce(decoded, "text"), _UNDECODED, " ")
+    return visible.withColumn("text", F.when(F.col("text").contains("&"), readable).otherwise(F.col("text")))
+
+
+def _codes(languages: Sequence[str]) -> Column:
+    """Language codes as a constant array, which takes one call to build however many they are."""
+    return F.array_remove(F.split(F.lit(" ".join(languages)), " "), "")
 
 
 def _declared() -> Column:
@@ -116,20 +132,22 @@ class TextModel:
     def fit(cls, evidence: DataFrame) -> "TextModel":
         """Count the trigrams of all texts that declare a language, however rare it is.
 
-        A language whose texts all fall into one fold has to be scored by these.
+        A language whose texts all fall into one fold has to be scored by these. Rather than leave languages out,
+        fitting fails if there are more than `MAX_MODEL_COUNTS`.
         """
         labelled = evidence.select(_declared(), _fold(), whole_text()).where("declared IS NOT NULL")
         codes = sorted(row.declared for row in labelled.select("declared").distinct().collect())
-        number = F.array_position(F.lit(codes).cast("array<string>"), F.col("declared")) - 1
+        number = F.array_position(_codes(codes), F.col("declared")) - 1
         totals = (
             labelled.select((2 * number + F.col("fold")).alias("sample"), "text")
             .mapInArrow(trigrams.count, "sample int, bucket int, count long")
             .groupBy("sample", "bucket")
-            .sum("count")
-            .toArrow()
-            .sort_by("sample")
+            .agg(F.sum("count").alias("count"))
         )
-        sample, bucket, count = (column.to_numpy() for column in totals.columns)
+        totals, seen = measuring(materialize, totals, counts=F.count("*"))
+        if seen["counts"] > MAX_MODEL_COUNTS:
+            raise ValueError(f"A model of {len(codes)} languages is too large to broadcast; clear the false codes.")
+        sample, bucket, count = (column.to_numpy() for column in totals.toArrow().sort_by("sample").columns)
         bounds = np.searchsorted(sample, np.arange(2 * len(codes) + 1))
         own = [_log_ratios(bucket[first:end], count[first:end]) for first, end in pairwise(bounds)]
         crossed = [own[at ^ 1] if len(own[at ^ 1].buckets) else own[at] for at in range(len(own))]
@@ -150,11 +168,11 @@ def _times(left: Column | str, right: Column | str) -> Column:
 
 
 def _likeliest(languages: Sequence[str], chances: str) -> Column:
-    return F.lit(list(languages))[F.array_position(chances, F.array_max(chances)).cast("int") - 1]
+    return _codes(languages)[F.array_position(chances, F.array_max(chances)).cast("int") - 1]
 
 
 def _favouring(languages: Sequence[str], favoured: Column, odds: float) -> Column:
-    return F.transform(F.lit(list(languages)), lambda code: F.when(code == favoured, odds).otherwise(1.0))
+    return F.transform(_codes(languages), lambda code: F.when(code == favoured, odds).otherwise(1.0))
 
 
 def host_odds(scored: DataFrame, languages: Sequence[str], smoothing: float) -> DataFrame:
@@ -204,13 +222,15 @@ def identify_languages(
 
     `evidence` has `text`, the `declared` language and an `address`, a URL or host name. Without a `model`,
     one is fitted on it. A declaration is taken to be right with the probability `declared_reliability`.
-    A text's own share is left out of its host's prior. A row is kept if its language is determined with
-    `min_confidence` and is among the `accepted` ones, by default all.
+    A text's own share is left out of its host's prior. A row is kept if its language is among the `accepted`
+    ones, with `min_confidence`.
+
+    By default all are accepted, also those that the model lacks. A text that is like no known language, and declares
+    none, is then `und` and `unmodelled` but kept. So how many other rows declare a language costs no clean text. What
+    goes are null and letterless texts, those torn between known languages, and those that declare one but fit none.
 
-    Texts of any length count in full. A null text, one without letters and one like no known language are
-    `und` and not kept, and so is every text if none declares a language. A null or unknown declaration is
-    no evidence, and null addresses share one host. Ties go to the first code. Every row gives one row. No
-    rows give no rows. Other columns are ignored, whatever their names.
+    Texts of any length count in full. A null or unknown declaration is no evidence, and null addresses share one host.
+    Ties go to the first code. Every row gives one row. No rows give no rows. Other columns are ignored.
     """
     if not 0 < declared_reliability < 1 or smoothing <= 0:
         raise ValueError("declared_reliability must lie between 0 and 1, and smoothing must be positive.")
@@ -225,13 +245,20 @@ def identify_languages(
         evidence.select(*carried, _fold(), whole_text())
         .mapInArrow(score, schema)
         .withColumn("by_text", F.when(F.col("n_trigrams") > 0, _normalised(relative)).otherwise(no_letters))
-        .drop("n_trigrams", "likelihoods")
+        .drop("likelihoods")
     )
 
     trust = declared_reliability / (1 - declared_reliability) * max(len(languages) - 1, 1)
     by_declaration = _favouring(languages, F.col("declared"), trust)
     by_host = F.zip_with("odds", "by_text", lambda odds, own: F.greatest(odds - own, F.lit(math.ulp(1.0))))
-    wanted = [code for code in languages[1:] if accepted is None or code in accepted]
+    is_unknown, has_letters = F.col("language") == UNDETERMINED, F.col("n_trigrams") > 0
+    declares_known = F.array_contains(_codes(languages), F.coalesce("declared", F.lit("")))
+    unmodelled = is_unknown & has_letters & ~declares_known
+    if accepted is None:
+        is_wanted = F.col("confidence") + F.col("posterior")[0] >= min_confidence
+        kept = unmodelled | ~is_unknown & is_wanted
+    else:
+        kept = ~is_unknown & F.col("language").isin(list(accepted)) & (F.col("confidence") >= min_confidence)
     return (
         lookup_join(scored, Lookup(host_odds(scored, languages, smoothing), packed="odds"), "host", spread="keys")
         .withColumn("by_host", by_host)
@@ -243,7 +270,8 @@ def identify_languages(
             "keys.*",
             "language",
             "confidence",
-            (F.col("language").isin(wanted) & (F.col("confidence") >= min_confidence)).alias("kept"),
+            kept.alias("kept"),
+            unmodelled.alias("unmodelled"),
             _likeliest(languages, "by_text").alias("text_language"),
             F.col("declared").alias("declared_language"),
             _likeliest(languages, "by_host").alias("host_language"),
@@ -254,13 +282,11 @@ def identify_languages(
 def keep_languages(docs: DataFrame, model: TextModel | None = None, **options) -> DataFrame:
     """The rows of `docs`, with all their columns, that `identify_languages` keeps with these `options`.
 
-    If no row declares a language and no `model` is given, there is nothing to judge by. That is logged,
-    and only the texts without letters go.
+    If no row declares a language and no `model` is given, there is nothing to judge by. That is logged.
     """
     evidence = document_evidence(docs)
     model = model or TextModel.fit(evidence)
     if model.languages == (UNDETERMINED,):
-        log.warning("no document declares a language, so none is dropped for its language")
-        return docs.where(F.col("text").rlike(r"\p{L}"))
+        log.warning("no document declares a language, so none can be identified")
     verdicts = identify_languages(evidence, ["doc_id", "text_hash"], model, **options)
     return without(docs, verdicts.where("NOT kept"))

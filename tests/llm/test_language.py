@@ -1,6 +1,8 @@
 """The languages and hosts here are made up."""
 
+import math
 import random
+from collections import Counter
 from itertools import product
 from string import ascii_lowercase
 
@@ -60,10 +62,13 @@ def test_markup_gives_the_declaration_and_the_visible_text(table):
         (1, None, "<HTML class=a LANG='pt-BR'><script>no</script><!-- no --><p>yes&nbsp;</p>"),
         (2, None, '<meta content="de" http-equiv="Content-Language">yes'),
         (3, None, "<p lang=fr>yes"),
+        (4, None, "&#1087;&#x440;&#1080; caf&eacute;s &lt;b&gt;&bogus;"),
+        (5, None, "yes&#x7FFFFFFF;"),
     ]
     evidence = language.page_evidence(table("page_id bigint, url string, html string", pages))
     found = tuples(evidence.withColumn("text", F.trim("text")), "page_id", "declared", "text")
-    assert found == [(1, "pt-BR", "yes"), (2, "de", "yes"), (3, None, "yes")]
+    assert found[:3] == [(1, "pt-BR", "yes"), (2, "de", "yes"), (3, None, "yes")]
+    assert found[3:] == [(4, None, "при cafés <b>"), (5, None, "yes")]
 
 
 def test_unknown_unsure_and_unwanted_texts_go(spark, corpus):
@@ -89,7 +94,8 @@ def test_a_language_with_only_a_few_short_texts_is_kept(spark, corpus):
         "Mia sorella lavora in una piccola scuola vicino alla stazione centrale.",
     ]
     rows = [(n, text, "it", "mixed") for n, text in enumerate(italian)]
-    kept = keep_languages(documents(spark, [*corpus, *rows, (9, "совсем другой язык " * 5, None, "mixed")]))
+    docs = documents(spark, [*corpus, *rows, (9, "совсем другой язык " * 5, None, "mixed")])
+    kept = keep_languages(docs, accepted=[*SYLLABLES, "it"])
     assert tuples(kept, "doc_id") == [(n,) for n, *_ in [*rows, *corpus]]
 
 
@@ -112,10 +118,49 @@ def test_a_corpus_without_any_declaration_is_not_emptied(spark, caplog):
     assert "no document declares a language" in caplog.text
 
 
+@pytest.mark.parametrize("declaring", ["en", "zz"])
+def test_clean_texts_stay_when_only_some_rows_declare_a_language(spark, corpus, declaring):
+    rows = [(1, "qqq www", "zz", "new"), *corpus]
+    docs = [(n, text, code if code == declaring else None, host) for n, text, code, host in rows]
+    unfit = [(2, "12 + 34", None), (3, "совсем другой язык " * 5, "en")][: 1 + (declaring == "en")]
+    assert tuples(keep_languages(documents(spark, docs + unfit)), "doc_id") == [(n,) for n, *_ in rows]
+
+
+def test_the_posterior_is_the_product_of_text_declaration_and_host(table, corpus):
+    model, dice = TextModel.fit(table(EVIDENCE, corpus)), random.Random(5)
+    model = TextModel(model.languages, model.log_ratios[:1] * 2)
+    words = [dice.choice(["er", "on", "in", NEUTRAL, "e"]) for _ in range(30)]
+    rows = [(n, word, dice.choice([None, *SYLLABLES]), dice.choice("ab")) for n, word in enumerate(words)]
+
+    def by_text(word):
+        trigrams = Counter(f" {word} "[at : at + 3].encode() for at in range(len(word)))
+        buckets = [(int.from_bytes(own) * 0x9E3779B1) % 2**32 >> 16 for own in trigrams.elements()]
+        tables = [(dict(zip(own.buckets.tolist(), own.seen.tolist())), own.unseen) for own in model.log_ratios[0]]
+        odds = np.array([math.exp(sum(seen.get(own, unseen) for own in buckets)) for seen, unseen in tables])
+        return odds / odds.sum()
+
+    shares, expected = list(map(by_text, words)), []
+    for (_, _, declared, host), own in zip(rows, shares):
+        prior, of_host = sum(shares) + 1, sum(share for share, row in zip(shares, rows) if row[3] == host)
+        for texts in (sum(shares), of_host, of_host):
+            prior = texts + 10 * prior / prior.sum()
+        odds = own * (prior - own) * [27 if code == declared else 1 for code in model.languages]
+        expected.append((model.languages[odds.argmax()], pytest.approx(odds.max() / odds.sum(), abs=2e-6)))
+    found = identify_languages(table(EVIDENCE, rows), ["doc_id"], model)
+    assert [row[1:] for row in tuples(found, "doc_id", "language", "confidence")] == expected
+
+
+def test_a_model_that_is_too_large_never_reaches_the_driver(table, corpus, monkeypatch):
+    monkeypatch.setattr(language, "MAX_MODEL_COUNTS", 100)
+    with pytest.raises(ValueError, match="too large"):
+        TextModel.fit(table(EVIDENCE, corpus))
+
+
 def test_ties_no_declarations_and_no_rows(table):
     twins = [(1, "same", "fr", "a"), (2, "same", "de", "a"), (3, "same", None, "a")]
     assert tuples(identify_languages(table(EVIDENCE, twins), ["doc_id"]), "doc_id", "language")[2] == (3, "de")
-    assert tuples(identify_languages(table(EVIDENCE, twins[2:]), ["doc_id"]), "language", "kept") == [("und", False)]
+    alone = identify_languages(table(EVIDENCE, twins[2:]), ["doc_id"])
+    assert tuples(alone, "language", "unmodelled", "kept") == [("und", True, True)]
     assert identify_languages(table(EVIDENCE, []), ["doc_id"]).isEmpty()
 
 
