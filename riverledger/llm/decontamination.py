@@ -2,7 +2,7 @@
 
 Items and documents become templates, in which those words are typed placeholders. Windows of the
 templates are hashed and joined. Matching windows at the same shift form a passage, which aligns the
-item's slots with the document's. A copy fills them consistently: one value always stands for one other.
+item's slots with the document's. A copy fills them consistently: one name or unit always stands for one other.
 A window that is mostly slots matches only if its surroundings do too, as far as it takes to hold four plain words.
 
 A formula, or a copy in title case, is nearly all placeholders and so leaves no template to go by. Each text is
@@ -30,21 +30,55 @@ MAX_BITMAP_POWER = 28
 
 _WINDOW = "filled boolean, n_tokens long, position long, window long, slots array<long>"
 _ROW = ["doc_id", "text_hash"]
-_READING = ["item_id", "form", "filled", "item_n_tokens"]
+_READING = ["item_id", "form", "filled", "item_n_tokens", "is_generic"]
 
 
-def _index(benchmark: DataFrame, window: int) -> DataFrame:
+def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """The items' windows, as written and in lower case. In a copy that is all in one case, no word is a name."""
     return (
         benchmark.select(F.col("item_id").cast("long"), whole_text())
-        .selectExpr("item_id", "explode(array(text, lower(text))) AS text")
+        .mapInArrow(canonical.with_families, "item_id long, text string, family long")
+        .selectExpr("item_id", "family", "explode(array(text, lower(text))) AS text")
         .distinct()
-        .select("item_id", F.xxhash64("text").alias("form"), "text")
-        .mapInArrow(partial(canonical.item_windows, width=window), f"item_id long, form long, {_WINDOW}")
+        .select("item_id", "family", F.xxhash64("text").alias("form"), "text")
+        .mapInArrow(partial(canonical.item_windows, width=window), f"item_id long, family long, form long, {_WINDOW}")
         .withColumnsRenamed({name: f"item_{name}" for name in ("n_tokens", "position", "slots")})
     )
 
 
+def _index(benchmark: DataFrame, window: int, max_sharing: int) -> DataFrame:
+    """The windows that tell an item from the others, with the `item_n_tokens` that they cover.
+
+    A window of more than `max_sharing` templates, as in a common instruction, says nothing of any one item and is
+    left out. An item that has no other kind keeps them all, and `is_generic`.
+    """
+    windows = materialize(_item_windows(benchmark, window))
+    sharing = windows.groupBy("window", "filled").agg((F.count_distinct("family") > max_sharing).alias("is_common"))
+    if not (common := Lookup(sharing.where("is_common"))).size:
+        return windows.withColumn("is_generic", F.lit(False))
+    of_item = "OVER (PARTITION BY item_id, form, filled)"
+    covered = "if(is_common, null, sequence(item_position, item_position + size(item_slots) - 1))"
+    return (
+        lookup_join(windows, common, ["window", "filled"], "left", "form")
+        .selectExpr(
+            "*",
+            f"size(array_distinct(flatten(collect_set({covered}) {of_item}))) AS own_tokens",
+            f"bool_or(is_common) {of_item} AS has_common",
+        )
+        .withColumn("is_generic", F.col("own_tokens") == 0)
+        .where("is_generic OR is_common IS NULL")
+        .withColumn("item_n_tokens", F.expr("if(has_common AND NOT is_generic, own_tokens, item_n_tokens)"))
+        .select(*windows.columns, "is_generic")
+    )
+
+
+@in_small_batches
+def unmatchable_items(benchmark: DataFrame, window: int = 8) -> DataFrame:
+    """The `item_id` of each item that has too few tokens to be looked for."""
+    ids = benchmark.select(F.col("item_id").cast("long"))
+    return ids.subtract(_item_windows(benchmark, window).select("item_id"))
+
+
 def _bitmap(index: Lookup) -> np.ndarray:
     """A bit for each value of a hash's leading bits, set if some window of the benchmark has that value."""
     power = min((max(index.size, 1) * BITS_PER_TOKEN - 1).bit_length(), MAX_BITMAP_POWER)
@@ -62,18 +96,20 @@ def _bitmap(index: Lookup) -> np.ndarray:
 def _passages(matches: DataFrame) -> DataFrame:
     """Per document, item and shift: the item's `tokens` that match, whether a slot `changed`, and the `consistency`.
 
-    A value that stands for several values of the other side is in conflict with all but one of them.
+    A name or unit that stands for several of the other side is in conflict with all but one of them. Numbers and
+    pronouns are free, since two of them may well be equal by chance.
     A group holds each of the item's windows at most once, however often the document's row is repeated.
     """
+    bound_types = (canonical.NAME, canonical.UNIT)
     aligned = "transform(slots, (value, at) -> struct(item_position + at AS token, item_slots[at] AS was, value))"
     return (
         matches.groupBy(*_ROW, *_READING, F.expr("position - item_position AS shift"))
         .agg(F.expr(f"flatten(collect_set({aligned})) AS aligned"))
         .withColumn("tokens", F.expr("array_distinct(aligned.token)"))
-        .withColumn("slots", F.expr("filter(aligned, token -> token.was != 0)"))
+        .withColumn("slots", F.expr(f"filter(aligned, token -> token.was & {canonical.TYPE_MASK} IN {bound_types})"))
         .selectExpr(
             "*",
-            "exists(slots, slot -> slot.was != slot.value) AS changed",
+            "exists(aligned, token -> token.was != token.value) AS changed",
             """2 * size(array_distinct(transform(slots, slot -> xxhash64(slot.was, slot.value))))
                  - size(array_distinct(slots.was)) - size(array_distinct(slots.value)) AS conflicts""",
         )
@@ -89,18 +125,21 @@ def find_leaks(
     min_tokens: int = 13,
     min_coverage: float = 0.7,
     min_consistency: float = 0.75,
+    max_sharing: int = 5,
 ) -> DataFrame:
     """A row per document and `item_id` that leaked into it, with `matched_tokens`, `coverage` and `reparameterised`.
 
     An item has leaked if windows of `window` tokens match `min_tokens` of its tokens, or `min_coverage`
-    of them, counting only passages in which `min_consistency` of the slots are filled without conflict.
+    of them, counting only passages in which `min_consistency` of the names and units are without conflict.
+    Wording that more than `max_sharing` different templates have in common does not count, so an instruction line
+    flags nothing. An item that is made of nothing else needs `min_coverage`.
     Case, spacing and punctuation do not matter. An item shorter than a window must match as a whole.
     One with fewer than four words besides its slots matches only with its own values, and one with fewer
-    than four tokens, or with a null text, matches nothing.
+    than four tokens, or with a null text, matches nothing; `unmatchable_items` lists these.
     """
     if window < canonical.MIN_LITERALS:
         raise ValueError(f"A window needs at least {canonical.MIN_LITERALS} tokens.")
-    index = Lookup(_index(benchmark, window), packed="item_slots")
+    index = Lookup(_index(benchmark, window, max_sharing), packed="item_slots")
     scan = partial(
         canonical.suspect_windows,
         widths=index.rows.agg(F.collect_set(F.size("item_slots"))).first()[0],
@@ -117,7 +156,7 @@ def find_leaks(
             F.expr("NOT bool_or(changed) AS verbatim"),
         )
         .withColumn("coverage", F.expr("matched_tokens / item_n_tokens"))
-        .where((F.col("matched_tokens") >= min_tokens) | (F.col("coverage") >= min_coverage))
+        .where((F.col("matched_tokens") >= min_tokens) & ~F.col("is_generic") | (F.col("coverage") >= min_coverage))
         .groupBy(*_ROW, "item_id")
         .agg(F.expr("max(struct(coverage, verbatim, matched_tokens)) AS best"))
         .selectExpr(*_ROW, "item_id", "best.matched_tokens", "best.coverage", "NOT best.verbatim AS reparameterised")

@@ -1,18 +1,19 @@
-"""Texts as templates: words in lower case, with typed placeholders in the slots of numbers, names and units."""
+"""Texts as templates: words in lower case, with typed placeholders for numbers, names, units and pronouns."""
 
 import string
 from collections.abc import Iterable, Iterator
-from itertools import product
+from itertools import pairwise, product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import Broadcast
 
 from riverledger.llm.kernels.texts import cut, slices, span_hashes, string_hashes, utf8_bytes, window_hashes
 
-# English number words, common units, and words that open a sentence without being a name.
+# English number words, common units, gendered pronouns, and words that open a sentence without being a name.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
     seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion
     dozen""".split()
@@ -21,17 +22,23 @@ UNITS = """% ° percent degree degrees cent cents dollar dollars euro euros poun
     mile miles mph kph mg g kg gram grams kilogram kilograms lb lbs oz ounce ounces ton tons
     ml l liter liters litre litres cup cups gallon gallons
     second seconds minute minutes hour hours day days week weeks month months year years""".split()
-OPENERS = """after an and as at before but by each find for from he her his how if in is it of on she so that the then
+PRONOUNS = "he him his himself she her hers herself".split()
+OPENERS = """after an and as at before but by each find for from how if in is it of on so that the then
     there they this to we what when where which while who why with you""".split()
 
 # A window is widened to this many words that are no placeholders, or any table of numbers would match any other.
 MIN_LITERALS = 4
 
-_LITERAL, _NUMBER, _UNIT, _NAME = range(4)
-_GAP, _LETTER, _DIGIT = range(3)
+# The types of token. A slot's value has its type in the last bits. Minus signs and slashes have to match like plain
+# words, but don't count as such, since dates and ranges are full of them.
+_LITERAL, _NUMBER, UNIT, NAME, _PRONOUN, _DIVIDER = range(6)
+TYPE_MASK = 7
+
+_GAP, _LETTER, _DIGIT, _SIGN = range(4)
 _BYTE_KINDS = np.full(256, _GAP, np.uint8)
 _BYTE_KINDS[[*f"{string.ascii_letters}$%".encode(), *range(128, 256)]] = _LETTER
 _BYTE_KINDS[[*string.digits.encode()]] = _DIGIT
+_BYTE_KINDS[[*b"+-*/^="]] = _SIGN
 
 _STANDS_ALONE = r"[\p{Sc}%°\p{Han}\p{Hiragana}\p{Katakana}]"
 _WIDE_GAP = r"[^\x00-\x7F\pL\pN\pM\p{Sc}°]"
@@ -47,18 +54,25 @@ class Tokens(NamedTuple):
 
 
 def _token_kinds(words: pa.Array, lowered: pa.Array) -> np.ndarray:
-    def among(known: list[str], pattern: str) -> pa.Array:
-        return pc.or_(pc.is_in(lowered, pa.array(known, lowered.type)), pc.match_substring_regex(words, pattern))
+    def among(known: list[str], pattern: str | None = None) -> pa.Array:
+        listed = pc.is_in(lowered, pa.array(known, lowered.type))
+        return pc.or_(listed, pc.match_substring_regex(words, pattern)) if pattern else listed
 
-    is_name = pc.and_not(pc.match_substring_regex(words, r"^\p{Lu}\p{Ll}"), among(OPENERS, "^$"))
-    tests = [among(NUMBER_WORDS, r"^\pN"), among(UNITS, r"^\p{Sc}"), is_name]
-    return np.select([test.to_numpy(zero_copy_only=False) for test in tests], [_NUMBER, _UNIT, _NAME], _LITERAL)
+    is_name = pc.and_not(pc.match_substring_regex(words, r"^\p{Lu}\p{Ll}"), among(OPENERS))
+    tests = {
+        _NUMBER: among(NUMBER_WORDS, r"^\pN"),
+        UNIT: among(UNITS, r"^\p{Sc}"),
+        _PRONOUN: among(PRONOUNS),
+        _DIVIDER: among(["-", "/"]),
+        NAME: is_name,
+    }
+    return np.select([test.to_numpy(zero_copy_only=False) for test in tests.values()], list(tests), _LITERAL)
 
 
 def readings(texts: pa.Array) -> tuple[Tokens, Tokens]:
     """The texts with placeholders, and with their slots filled in. Runs of letters or of digits are tokens.
 
-    Placeholders of one type in a row, as in a full name, are one slot.
+    So is a sign between two numbers. Placeholders of one type in a row, as in a full name, are one slot.
     """
     spaced = pc.replace_substring_regex(pc.replace_substring_regex(texts, _WIDE_GAP, " "), _STANDS_ALONE, r" \0 ")
     data, text_bounds = utf8_bytes(spaced)
@@ -70,6 +84,11 @@ def readings(texts: pa.Array) -> tuple[Tokens, Tokens]:
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
     pieces = np.flatnonzero(kinds[cuts[:-1]])
+    around = np.pad(kinds[cuts[pieces]], 1)
+    is_edge = np.zeros(len(pieces) + 1, bool)
+    is_edge[np.searchsorted(cuts[pieces], text_bounds)] = True
+    between_numbers = (around[:-2] == _DIGIT) & (around[2:] == _DIGIT) & ~is_edge[:-1] & ~is_edge[1:]
+    pieces = pieces[(around[1:-1] != _SIGN) | between_numbers]
     starts, ends = cuts[pieces], cuts[pieces + 1]
 
     words = cut(data, cuts).take(pieces).dictionary_encode()
@@ -83,7 +102,16 @@ def readings(texts: pa.Array) -> tuple[Tokens, Tokens]:
     types, hashes = types[firsts], np.add.reduceat(hashes, firsts)
     is_slot = types != _LITERAL
     bounds = np.searchsorted(starts[firsts], text_bounds)
-    return Tokens(np.where(is_slot, types, hashes), hashes * is_slot, bounds, filled=False), filled
+    template = np.where(is_slot & (types != _DIVIDER), types, hashes)
+    return Tokens(template, (hashes & ~np.uint64(TYPE_MASK) | types) * is_slot, bounds, filled=False), filled
+
+
+def with_families(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add `family`, a hash of each text's whole template."""
+    for batch in slices(batches):
+        tokens, _ = readings(batch["text"])
+        hashes = (xxhash.xxh3_64_intdigest(tokens.template[first:end]) >> 1 for first, end in pairwise(tokens.bounds))
+        yield batch.append_column("family", pa.array(hashes, pa.int64()))
 
 
 def _keys(tokens: Tokens, width: int, widen: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:

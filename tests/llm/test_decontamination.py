@@ -6,7 +6,7 @@ import re
 import pytest
 
 from riverledger.llm import decontamination, queries
-from riverledger.llm.decontamination import drop_contaminated, flag_contaminated
+from riverledger.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated, unmatchable_items
 from tests import archives
 from tests.llm.corpora import documents, prose, tuples, with_clashes
 
@@ -67,13 +67,62 @@ def test_a_word_for_word_copy_is_caught_whatever_looks_like_a_slot(spark, benchm
         (f"Practice Question {ORIGINAL}", 1),
         ("Homework: work out 12+45*317-88/31+19*7", 2),
         ("Quiz. Who painted the Night Watch in Amsterdam?", 3),
-        ("Work out 3 + 4 * 5 - 6 / 7 + 8 * 9, or ask Who Built The Long Bridge In Lisbon?", None),
+        ("Work out 3 * 4 + 5 / 6 - 7 * 8 + 9, or ask Who Built The Long Bridge In Lisbon?", None),
     ]
     flagged = flag_contaminated(documents(spark, [(n, text) for n, (text, _) in enumerate(cases)]), benchmark(items))
     expected = [(n, item, False) for n, (_, item) in enumerate(cases)]
     assert tuples(flagged, "doc_id", "item_id", "reparameterised") == expected
 
 
+def test_equal_numbers_pronouns_and_formulas_may_change(spark, benchmark):
+    fruit = "{} has {} apples, {} pears and {} plums. How many pieces of fruit does {} have in {} basket?"
+    formula, dates = "Work out {} + {} * {} - {} / {} + {} * {}.", "{0}-01-02 {0}-03-04 {0}-05-06 {0}-07-08"
+    items = [fruit.format("Tom", 2, 2, 2, "he", "his"), formula.format(*range(7)), f"Sort these {dates.format(1999)}"]
+    texts = [fruit.format("Sue", 4, 7, 9, "she", "her"), formula.format(*[31] * 7).replace(" * ", "*")]
+    docs = documents(spark, list(enumerate([*texts, f"Open on {dates.format(2024)}"])))
+    leaks = find_leaks(docs, benchmark(list(enumerate(items))))
+    assert tuples(leaks, "doc_id", "item_id", "coverage", "reparameterised") == [(0, 0, 1, True), (1, 1, 1, True)]
+    assert tuples(unmatchable_items(benchmark([*ITEMS, (6, "Too short")])), "item_id") == [(4,), (5,), (6,)]
+
+
+def test_a_common_instruction_flags_nothing(spark, benchmark, either_join):
+    dice = random.Random(2)
+    instruction = "Answer the following question step by step and put the final answer on a line of its own."
+    questions = [prose(dice, dice.choice([6, 20])) for _ in range(300)]
+    # Questions that differ only in their slots are one template, however many they are.
+    questions += [QUESTION.format("Al", n, "km", "Bo", 1, "km", "Bo", "Al", "km") for n in range(10)]
+    long = next(n for n, question in enumerate(questions) if len(question.split()) == 20)
+    texts = [f"{instruction} {prose(dice, 50)}" for _ in range(200)] + [questions[long], ORIGINAL]
+    texts += [f"{instruction} {question} {prose(dice, 9)}" for question in questions[:20]]
+    items = benchmark([(n, f"{instruction} {question}") for n, question in enumerate(questions)])
+
+    leaks = find_leaks(documents(spark, list(enumerate(texts))), items)
+
+    expected = [(200, long), *((201, n) for n in range(300, 310)), *((202 + n, n) for n in range(20))]
+    assert tuples(leaks, "doc_id", "item_id") == expected
+
+
+def test_changed_copies_match_as_many_tokens_as_by_brute_force(spark, benchmark):
+    dice, plain = random.Random(3), [f"{a}{b}x" for a in "bcdf" for b in "aeiou"]
+
+    def filled(template):
+        name = dice.choice(["Ann", "Bob", "Cem"])
+        return " ".join({"#": str(dice.randint(1, 3)), "@": name}.get(token, token) for token in template)
+
+    def matched(item, text):
+        windows = {tuple(text[at : at + 8]) for at in range(len(text))}
+        starts = [at for at in range(len(item) - 7) if tuple(item[at : at + 8]) in windows]
+        return len({at + step for at in starts for step in range(8)})
+
+    items = [[dice.choice(plain if at % 3 else "#@") for at in range(dice.randint(9, 40))] for _ in range(30)]
+    texts = [[token if dice.random() > 0.08 else "other" for token in dice.choice(items)] for _ in range(150)]
+    counts = ((n, k, matched(item, text)) for n, text in enumerate(texts) for k, item in enumerate(items))
+    expected = [(n, k, count) for n, k, count in counts if count >= 13 or count / len(items[k]) >= 0.7]
+    docs = documents(spark, list(enumerate(map(filled, texts))))
+    leaks = find_leaks(docs, benchmark(list(enumerate(map(filled, items)))))
+    assert 50 < len(expected) < 140 and tuples(leaks, "doc_id", "item_id", "matched_tokens") == expected
+
+
 def test_odd_rows_are_judged_by_their_own_text(spark, benchmark, monkeypatch):
     # So small a bitmap lets many windows through, and the join must turn them down.
     monkeypatch.setattr(decontamination, "MAX_BITMAP_POWER", 8)
