@@ -28,6 +28,16 @@ LICENSE_FILE = r"(?i)^(?:(?:un)?licen[cs]e|copying|copyright)(?:[-_][^.]*(?:\.\d
 # A block of lines goes on across at most this many lines without a cue.
 MAX_GAP = 2
 
+# The words that make one licence another. A notice must have the same of them as its template.
+VARIANT_WORDS = ("affero", "lesser", "nc", "nd", "noderivatives", "noderivs", "noncommercial", "sa", "sharealike")
+
+# What names a licence, whichever it is, and what denies one.
+_VERB = r"(?:licen[cs]ed|released|distributed|available|covered)\s+(?:under|by)"
+_GRANT = rf"spdx-license-identifier\s*:|{_VERB}(?:\s+[\w.()-]+){{0,8}}\s+(?:licen[cs]e|\w?gpl|cc[ -]by)"
+_DENIAL = rf"(?:not|n't|never|no longer)\s+(?:be(?:en)?\s+)?{_VERB}\b.*?(?=[.;!](?!\d)|\bbut\b|\n|$)"
+
+_VARIANT = rf"\b(?:{'|'.join(VARIANT_WORDS)}|library(?=\W+general))\b"
+_VERSION = r"(?:\bv(?:ersion)?\W{0,8}|\b(?=\d\.\d|\d\W+clause))(\d(?:\.[1-9])?)(?!\d)"
 _WRAPPED_CUE = "|".join(cue.replace(" ", r"\W+") for cue in CUES)
 _SENTENCE_END = r"[.!?]\s"
 _TERM = r"\d+(?:\.\d+)*+|\p{L}[\p{L}\d]*"
@@ -109,9 +119,13 @@ def _passages(text: Column, is_license_file: Column, outlines: Column) -> Column
     def with_and_without_blanks(lines: Column) -> Column:
         return F.concat(of_lines(lines), bind(F.filter(lines, lambda line: line.rlike(r"\p{L}")), of_lines))
 
-    def of_text(lowered: Column) -> Column:
+    def with_cues(lowered: Column) -> Column:
         by_line = bind(F.split(lowered, "\n"), with_and_without_blanks)
-        cued = F.concat(by_line, F.filter(F.split(lowered, _SENTENCE_END), _has_cue), _stretches(lowered, outlines))
+        return F.concat(by_line, F.filter(F.split(lowered, _SENTENCE_END), _has_cue), _stretches(lowered, outlines))
+
+    def of_text(lowered: Column) -> Column:
+        # A text that denies one licence is under some other, unnamed one.
+        cued = bind(F.regexp_replace(lowered, _DENIAL, "available under some other license"), with_cues)
         found = F.when(lowered.rlike(_WRAPPED_CUE), cued).otherwise(F.array())
         return F.array_distinct(F.array_compact(F.array_append(found, F.when(is_license_file, lowered))))
 
@@ -133,10 +147,17 @@ def match_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
     """For each `passage` that shares a term with a template: the nearest one's `license`, `similarity` and `evidence`.
 
     Inverse frequencies count the licences that use a term, so they stress what tells licences apart. A term
-    that none uses weighs as the rarest. `evidence` is the length of the template's vector that is matched.
+    that none uses weighs as the rarest. `evidence` is the length of the template's vector that is matched. A
+    passage with other `VARIANT_WORDS` than its nearest template, or without that one's version, is `NOASSERTION`.
     """
+    lowered = F.lower("text")
+    terms = F.struct(
+        F.sort_array(F.array_distinct(F.regexp_extract_all(lowered, F.lit(_VARIANT), 0))).alias("variant"),
+        F.array_distinct(F.regexp_extract_all(lowered, F.lit(_VERSION))).alias("versions"),
+    )
     distinct = templates.select("license", "text").dropna().distinct()
-    counted = materialize(_term_counts(distinct.withColumn("template", F.xxhash64("text")), "license", "template"))
+    named = distinct.withColumn("template", F.struct(F.xxhash64("text").alias("id"), terms.alias("terms")))
+    counted = materialize(_term_counts(named, "license", "template"))
     n_licenses = counted.select(F.count_distinct("license")).first()[0]
     users = Lookup(counted.groupBy("term").agg(F.count_distinct("license").alias("users")))
 
@@ -149,24 +170,29 @@ def match_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
         )
 
     postings = Lookup(unit_vectors(counted, "license", "template").toDF("license", "template", "term", "own", "length"))
+    agrees = "terms.variant = wanted.variant AND size(array_except(wanted.versions, terms.versions)) = 0"
+    nearest = "struct(license, similarity, evidence, template.terms AS wanted)"
     return (
         lookup_join(unit_vectors(_term_counts(passages, "passage"), "passage"), postings, "term", spread="passage")
         .groupBy("passage", "license", "template")
         .agg(F.expr("round(sum(weight * own), 9) AS similarity"), F.max("length").alias("length"))
         .withColumn("evidence", F.expr("round(similarity * length, 6)"))
         .groupBy("passage")
-        .agg(F.expr("min_by(struct(license, similarity, evidence), struct(-similarity, license, -evidence)) AS best"))
+        .agg(F.expr(f"min_by({nearest}, struct(-similarity, license, -evidence)) AS best"))
         .select("passage", "best.*")
+        .join(passages.select("passage", terms.alias("terms")), "passage")
+        .selectExpr("passage", f"if({agrees}, license, '{UNRECOGNISED}') AS license", "similarity", "evidence")
     )
 
 
 def _strongest(*columns: str) -> Column:
     """Of several findings, the `columns` of the one with most evidence. A full header so beats a line within it.
 
-    "All rights reserved" often stands before the grant of a licence, so it yields to any that is recognised.
+    "All rights reserved" often stands before the grant of a licence, so it yields to any that has evidence.
     """
-    grants = ~F.col("license").isin(PROPRIETARY, UNRECOGNISED)
-    return F.min_by(F.struct(*columns), F.struct(~grants, -F.col("evidence"), *columns))
+    yields = (F.col("license") == PROPRIETARY) | (F.col("evidence") == 0)
+    order = F.struct(yields, -F.col("evidence"), F.col("license") == UNRECOGNISED, *columns)
+    return F.min_by(F.struct(*columns), order)
 
 
 def _nearest_license_files(files: DataFrame) -> DataFrame:
@@ -191,7 +217,8 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_simi
     `origin` is `header`, `license_file`, `inherited` or `none`; `license_path` and `similarity` tell where the
     finding comes from and how close it is. `own_licenses` are the matches of all its passages. `templates`
     has `license` and `text`, by default `common_templates`. A licence file that resembles none of them is
-    `NOASSERTION`, and hands that down instead of a licence from further up.
+    `NOASSERTION`, and hands that down instead of a licence from further up. So is, rather than inheriting, a file
+    that names an unknown licence, an unknown version or variant of a known one, or only what it is not under.
 
     Notices are found anywhere in a text of any length. Of several, the one with most evidence counts, and
     then the first identifier, but "All rights reserved" yields to any licence. A null or empty text can only
@@ -216,13 +243,17 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_simi
 
     # Millions of files carry the same notice, so each distinct passage is compared once.
     passages = scanned.selectExpr("file", "explode(passages) AS text").withColumn("passage", F.unhex(F.md5("text")))
-    matches = match_templates(passages.select("passage", "text").distinct(), templates)
+    distinct = materialize(passages.select("passage", "text").distinct())
+    matches = match_templates(distinct, templates).where(F.col("similarity") >= min_similarity)
+    grants = distinct.where(F.col("text").rlike(_GRANT)).selectExpr(
+        "passage", f"'{UNRECOGNISED}' AS license", "double(null) AS similarity", "0D AS evidence"
+    )
     own = (
-        lookup_join(passages, Lookup(matches.where(F.col("similarity") >= min_similarity)), "passage", spread="file")
+        lookup_join(passages, Lookup(matches.unionByName(grants)), "passage", spread="file")
         .groupBy("file")
         .agg(
             _strongest("license", "similarity", "evidence").alias("best"),
-            F.sort_array(F.collect_set("license")).alias("own_licenses"),
+            F.array_remove(F.sort_array(F.collect_set("license")), UNRECOGNISED).alias("own_licenses"),
         )
         .select("file", "best.*", "own_licenses")
     )
