@@ -8,7 +8,7 @@ laid out depth first, without the quotes. No step holds a whole conversation, so
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riverledger.execution import materialize
+from riverledger.execution import Lookup, materialize
 from riverledger.llm.columns import bind, join_key, whole_text
 from riverledger.operators import paths
 from riverledger.operators.running import with_preceding
@@ -21,6 +21,7 @@ CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 TURN_BUCKET = 4096
 
 _MARKERS = r"^[ \t]{0,3}>[> \t]*"
+_BEFORE_FENCE = r"\r?\n(?= {0,3}```[^`\n]*(?:\n|\z))"
 _ATTRIBUTION = r"(?iu)(?:wrote|writes|said|schrieb.{0,80}|a écrit|escribió) ?:\s*$"
 _SENTENCE_END = r"(?<=[.!?])\s+"
 _MESSAGE = ["thread", "number"]
@@ -29,13 +30,21 @@ _MESSAGE = ["thread", "number"]
 def parse_quotes(text: Column) -> Column:
     """A text's passages in order, each with its quote `level` and its `text` without the markers.
 
-    Level 0 is the writer's own. A line such as "Kim wrote:" that introduces a deeper level is dropped.
+    Level 0 is the writer's own, as is everything between code fences. A line such as "Kim wrote:" that introduces a
+    deeper level is dropped.
     """
 
     def parsed(line: Column) -> Column:
         level = F.regexp_count(F.regexp_extract(line, _MARKERS, 0), F.lit(">"))
         return F.struct(level.alias("level"), F.regexp_replace(line, _MARKERS, "").alias("text"))
 
+    def parsed_lines(stretch: Column, number: Column) -> Column:
+        def of_line(line: Column) -> Column:
+            as_code = F.struct(F.lit(0).alias("level"), line.alias("text"))
+            return F.when(number % 2 == 0, parsed(line)).otherwise(as_code)
+
+        return F.transform(F.split(stretch, r"\r?\n"), of_line)
+
     def without_attributions(lines: Column) -> Column:
         def introduces(line: Column, at: Column) -> Column:
             following = F.get(lines, at + F.when(F.trim(F.get(lines, at + 1)["text"]) == "", 2).otherwise(1))
@@ -56,7 +65,9 @@ def parse_quotes(text: Column) -> Column:
 
         return F.zip_with(edges(-1), edges(1), passage)
 
-    return bind(bind(F.transform(F.split(text, r"\r?\n"), parsed), without_attributions), passages)
+    # With a line put in front, the stretches between fences are the odd ones even if the text opens with a fence.
+    padded = F.flatten(F.transform(F.split(F.concat(F.lit("\n"), text), _BEFORE_FENCE), parsed_lines))
+    return bind(bind(F.filter(padded, lambda _, at: at > 0), without_attributions), passages)
 
 
 def _units(passage: Column) -> Column:
@@ -91,15 +102,23 @@ def _numbered(messages: DataFrame) -> DataFrame:
 def _quoted_messages(numbered: DataFrame) -> DataFrame:
     """For each message with a quote that can be traced, the number of the message that it answers, as `quoted`.
 
-    That is the origin of most of its shallowest traced level. Among equals it is the latest.
+    That is the origin of most of its shallowest traced level. A sentence that several earlier messages have written
+    comes from the latest of them, and among equal origins it is the latest too.
     """
     units = materialize(
         numbered.selectExpr(*_MESSAGE, "inline(passages)").select(*_MESSAGE, "level", F.inline(_units(F.col("text"))))
     )
-    originals = units.where("level = 0").groupBy("thread", "hash").agg(F.min("number").alias("origin"))
+    traced = with_preceding(
+        units.withColumn("is_own", F.col("level") == 0),
+        "origin",
+        F.max,
+        F.when(F.col("is_own"), F.col("number")),
+        keys=["thread", "hash"],
+        bucket=F.floor(F.col("number") / TURN_BUCKET),
+        order=["number", "is_own"],
+    )
     return (
-        salted_join(units.where("level > 0"), originals, ["thread", "hash"], spread="number")
-        .where("origin < number")
+        traced.where("NOT is_own AND origin IS NOT NULL")
         .groupBy(*_MESSAGE, "level", "origin")
         .agg(F.sum("length").alias("length"))
         .groupBy(*_MESSAGE)
@@ -141,8 +160,8 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
     `messages` has `conv_id`, `turn`, `role` and `text`. A message's `number` is its place by turn, from 0,
     and `parent` is the number of the one that it answers: the one it quotes, in which case it is `linked`,
-    or else the one before it. `quote_depth` is its deepest quote level. Quotes that cannot be traced to an
-    earlier message of the conversation are dropped like the others.
+    or else the one before it. `quote_depth` is its deepest quote level. If none of a message's quotes can be
+    traced to an earlier one of the conversation, they come from elsewhere and stay in its text.
 
     Repeated rows count once. Messages with the same turn are ordered by role and text, and those without a
     turn come last. A null text is empty, and texts of any length count in full. Null conversation ids form
@@ -154,7 +173,8 @@ def link_replies(messages: DataFrame) -> DataFrame:
         .join(_quoted_messages(numbered), _MESSAGE, "left")
         .selectExpr(*_MESSAGE, "coalesce(quoted, nullif(number - 1, -1)) AS parent", "quoted IS NOT NULL AS linked")
     )
-    own = "transform(filter(passages, passage -> passage.level = 0), passage -> btrim(passage.text, '\\n'))"
+    own = """transform(filter(passages, passage -> passage.level = 0 OR NOT linked),
+        passage -> regexp_replace(btrim(passage.text, '\\n'), '(?md)^', repeat('> ', passage.level)))"""
     return numbered.join(replies.join(_depth_first(replies), _MESSAGE), _MESSAGE).selectExpr(
         "conv_id",
         "turn",
@@ -170,18 +190,28 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
 
 def format_conversations(linked: DataFrame, part_messages: int = 256, template: str = CHAT_TEMPLATE) -> DataFrame:
-    """The result of `link_replies` as one `text` per conversation, with its `turns` in reply order.
+    """The result of `link_replies` as a `text` per `branch` of a conversation, with its `turns` in reply order.
 
-    A conversation of more than `part_messages` messages continues in further rows, numbered by `part`.
-    Messages that consist of quotes alone are listed but not written. A null role is written as `unknown`.
+    Within a row every message answers the one before it. So a second reply to a message starts a new branch, which
+    repeats that message first, without counting it. Branches are numbered upwards, with gaps. One that goes deeper than
+    `part_messages` continues in further rows, numbered by `part`. Messages that consist of traced quotes alone are
+    listed but not written. A null role is written as `unknown`.
     """
     written = F.when(F.col("text") != "", F.format_string(template, F.coalesce("role", F.lit("unknown")), "text"))
+    row = {"branch": F.expr("position - depth"), "part": F.expr(f"depth div {part_messages}")}
+    messages = materialize(linked.withColumns({"text": written, "thread": join_key("conv_id"), **row}))
+    openings = materialize(
+        messages.where("branch > 0 OR part > 0").groupBy("thread", *row).agg(F.expr("min_by(parent, depth) AS number"))
+    )
+    answered = messages.join(Lookup(openings.select(_MESSAGE).distinct()).for_join(), _MESSAGE, "left_semi")
+    repeated = salted_join(openings, answered.drop(*row, "linked"), _MESSAGE, spread="branch")
     return (
-        linked.groupBy("conv_id", F.expr(f"position div {part_messages} AS part"))
+        messages.unionByName(repeated, allowMissingColumns=True)
+        .groupBy("conv_id", *row)
         .agg(
-            F.count("*").alias("n_messages"),
+            F.count("linked").alias("n_messages"),
             F.count_if("linked").alias("n_linked"),
-            F.sort_array(F.collect_list(F.struct("position", "turn", written.alias("text")))).alias("messages"),
+            F.sort_array(F.collect_list(F.struct("position", "turn", "text"))).alias("messages"),
         )
         .selectExpr("*", "messages.turn AS turns", "concat_ws('', messages.text) AS text")
         .drop("messages")

@@ -3,6 +3,7 @@
 import random
 import textwrap
 from collections import defaultdict
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,13 +41,21 @@ def test_a_thread_worked_out_by_hand(link):
         (1, 0, 10, 0, None, False, 0, "Which river is longest? I need to know\nby Friday."),
         (1, 1, 20, 1, 0, True, 1, "The Nile."),
         (1, 2, 40, 2, 1, True, 2, "Are you sure?"),
-        (1, 3, 50, 3, 3, False, 1, "Quite."),
+        (1, 3, 50, 3, 3, False, 1, "> Something that nobody said.\nQuite."),
         (1, 4, 30, 1, 0, True, 1, "Why the hurry?"),
-        (2, 0, 10, 0, None, False, 1, "Another conversation."),
+        (2, 0, 10, 0, None, False, 1, "> The Nile.\nAnother conversation."),
     ]
-    parts = tuples(format_conversations(linked, 3, "%s: %s|").where("conv_id = 1"), "part", "turns", "n_linked", "text")
-    assert [part[:3] for part in parts] == [(0, [10, 20, 40], 2), (1, [50, 30], 1)]
-    assert parts[1][3] == "bo: Quite.|cy: Why the hurry?|"
+    formatted = format_conversations(linked, 3, "%s: %s|").where("conv_id = 1")
+    parts = tuples(formatted, "branch", "part", "turns", "n_messages", "n_linked", "text")
+    assert [part[:5] for part in parts] == [(0, 0, [10, 20, 40], 3, 2), (0, 1, [40, 50], 1, 0), (3, 0, [10, 30], 1, 1)]
+    assert parts[2][5] == "ann: Which river is longest? I need to know\nby Friday.|cy: Why the hurry?|"
+
+
+def test_code_stays_and_a_repeated_sentence_links_to_its_latest_writer(link):
+    code = "```python\n>>> 1 + 2\n> Try it.\n```"
+    texts = ["Try it.", "Try it.", "No.", f"> Try it.\n{code}\n> Try it.", code]
+    linked = link([(1, turn, "user", text) for turn, text in enumerate(texts)])
+    assert tuples(linked, "turn", "parent", "linked", "text")[3:] == [(3, 1, True, code), (4, 3, False, code)]
 
 
 def test_a_large_rewrapped_tree_is_rebuilt(link, monkeypatch, either_join):
@@ -62,8 +71,11 @@ def test_a_large_rewrapped_tree_is_rebuilt(link, monkeypatch, either_join):
     def walk(n, depth):
         return [(n, depth, own[n]), *(entry for reply in replies[n] for entry in walk(reply, depth + 1))]
 
-    found = tuples(link(dice.sample(rows, len(rows))), "position", "turn", "depth", "text")
+    linked = link(dice.sample(rows, len(rows)))
+    found = tuples(linked, "position", "turn", "depth", "text")
     assert found == [(position, *entry) for position, entry in enumerate(walk(0, 0))]
+    written = [pair for (turns,) in tuples(format_conversations(linked, 4), "turns") for pair in pairwise(turns)]
+    assert sorted(written) == sorted((parent, reply) for parent in replies for reply in replies[parent])
 
 
 def test_odd_rows(link):
@@ -71,7 +83,8 @@ def test_odd_rows(link):
     rows = [(1, 0, "user", "hi")] * 2 + [(1, 0, "assistant", "tie"), (1, None, None, "last"), (1, 1, "user", None)]
     rows += [(None, 0, "user", long), (None, 1, "user", "other"), (None, 2, "user", textwrap.indent(long, ">"))]
     assert tuples(format_conversations(link(rows), template="%s:%s|"), "conv_id", "turns", "n_linked", "text") == [
-        (None, [0, 1, 2], 1, f"user:{long}|user:other|"),
+        (None, [0, 1], 0, f"user:{long}|user:other|"),
+        (None, [0, 2], 1, f"user:{long}|"),
         (1, [0, 0, 1, None], 0, "assistant:tie|user:hi|unknown:last|"),
     ]
 
