@@ -27,7 +27,7 @@ RULES = {
     "capitals": ("n_capitals", "word_chars"),
 }
 
-# Shares are rounded up to this many levels, which are the cutoffs that can be chosen.
+# Shares are rounded up to so many levels per unit, which are the possible cutoffs. Symbols per word may exceed 1.
 LEVELS = 1000
 
 
@@ -89,7 +89,7 @@ def measure_texts(docs: DataFrame, stratum: str = "lang") -> DataFrame:
 
 def _level(rule: str) -> Column:
     part, whole = RULES[rule]
-    return F.expr(f"if({part} = 0, 0, least(({LEVELS} * {part} - 1) div {whole} + 1, {LEVELS}))")
+    return F.expr(f"if({part} = 0, 0, ({LEVELS} * {part} - 1) div {whole} + 1)")
 
 
 def allowed_rejections(n: Column, risk: float, error: float) -> Column:
@@ -140,7 +140,7 @@ def certify_cutoffs(
     bounds = tests.rows.withColumn("allowed", allowed_rejections(F.col("n_good"), risk, error))
 
     downward = Window.partitionBy("key", "rule").orderBy(F.desc("level"))
-    next_level = F.lag("level", default=LEVELS).over(downward)
+    next_level = F.coalesce(F.lag("level").over(downward), F.greatest("level", F.lit(LEVELS)))
     return (
         counts.withColumn("key", join_key("stratum"))
         .join(bounds, ["key", "rule"])

@@ -71,6 +71,24 @@ def test_false_rejection_is_limited_in_every_stratum_even_where_rejecting_more_w
     assert rejected.keys() == reach.keys() and all(0.02 < share <= 0.05 for share in rejected.values())
 
 
+def test_the_cutoff_is_the_best_certified_one_also_above_one_symbol_per_word(table):
+    dice = random.Random(5)
+    good, bad = [dice.randrange(3000) for _ in range(900)], [dice.randrange(2500, 50_000) for _ in range(4000)]
+    rows = [(n, symbols, int(n < len(good))) for n, symbols in enumerate(good + bad)]
+    constants = {"n_words": 1000, "word_chars": 1, "n_lines": 1, "n_dup_lines": 0, "n_repeat_words": 0, "n_capitals": 0}
+    measured = table("doc_id bigint, n_symbols bigint, quality int", rows).withColumns(
+        {name: F.lit(value) for name, value in {**constants, "base_failed": False, "stratum": "all"}.items()}
+    )
+
+    def rejected(cutoff):
+        return sum(level > cutoff for level in good), sum(level > cutoff for level in bad)
+
+    tails = list(accumulate(math.comb(900, k) * 0.05**k * 0.95 ** (900 - k) for k in range(901)))
+    certified = [counts for counts in map(rejected, range(2000, 3100)) if tails[counts[0]] <= 0.05 / 4]
+    (found,) = certify_cutoffs(measured.drop("quality"), measured, 0.2).where("rule = 'symbols'").collect()
+    assert rejected(found.cutoff) == max(reversed(certified), key=lambda counts: counts[1] - counts[0])
+
+
 def test_verdicts_on_odd_rows(spark, table, either_join, capsys):
     dice = random.Random(3)
     good, shouted = prose(dice, 60), prose(dice, 60).upper()
