@@ -13,9 +13,10 @@ from riverledger.llm.queries import MIX_MAX_COPIES, MIX_VOLUME, MIX_WEIGHTS, rea
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language cannot be told with confidence, such as ties and null or letterless texts.
+    """Drop null and letterless texts, ties between languages, and texts that declare a language but fit none.
 
-    A null id, language or source is no reason to go, and repeated rows go or stay together.
+    A language that no row declares is no reason to go, nor is a null id, language or source. Repeated rows go or stay
+    together.
     """
     return language.keep_languages(docs)
 
@@ -31,7 +32,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item.
 
-    Each row is judged by its own text, also if its id is null or repeated. Null and empty texts stay.
+    Each row is judged by its own text, also if its id is null or repeated. Null and empty texts stay. Items
+    that tie all count, since any one is enough.
     """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
@@ -39,7 +41,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until the sources have their weights. Copies keep their id.
 
-    Null is the last source. Null and wordless texts go, and repeated rows are taken equally often.
+    Null is the last source. Null and wordless texts go. Only repeated rows tie, and they are taken equally often.
     """
     return mixing.mix_sources(docs, mixing.repeating_weights(docs, MIX_WEIGHTS), MIX_VOLUME, MIX_MAX_COPIES)
 
