@@ -10,12 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverledger.execution import Lookup, no_rows, union_all
-from riverledger.functions.times import BASELINE_END, BASELINE_START, CADENCES, DAILY, HOURLY, MONTHLY, Cadence
+from riverledger.functions.times import (
+    BASELINE_END,
+    BASELINE_START,
+    CADENCES,
+    DAILY,
+    HOURLY,
+    MONTHLY,
+    Cadence,
+    format_token,
+)
 from riverledger.operators import replica, series, states
 from riverledger.sources import folders, inventory
-from riverledger.sources.inputs import SCHEMAS, Inputs
+from riverledger.sources.inputs import SCHEMAS, Inputs, clean_measures
 from riverledger.sources.landing import RunoffLanding
 from riverledger.sources.ledger import Day, Parts, summarise_published
+from riverledger.sources.tables import Table
 from riverledger.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -73,7 +83,12 @@ class Archive(Inputs):
 
     def starting_state(self, moment: datetime | None) -> DataFrame:
         """Every river's state at `moment`, from its region's published snapshot or else its local one."""
-        return states.starting_state(self["channel_states"], self["river_network"], moment)
+        return states.starting_state(self.snapshots(moment), self["river_network"], moment)
+
+    def snapshots(self, moment: datetime | None) -> DataFrame:
+        """The `channel_states` of one moment. The folders that other weeks have left are not even listed."""
+        tokens = [format_token(moment)] if moment else []
+        return clean_measures(self._snapshots(tokens)).where(F.col("state_token").isin(tokens))
 
     def dismiss_snapshots(self, high_water: datetime | None) -> None:
         """Stop using the saved local snapshots of other hours than `high_water`, until the input table changes.
@@ -146,20 +161,24 @@ class Archive(Inputs):
     def _has_written_copy(self) -> bool:
         return self.public.series.is_complete() or "published_series" not in self
 
-    def _snapshots(self) -> DataFrame:
+    def _snapshots(self, tokens: Sequence[str] | None = None) -> DataFrame:
         """The saved snapshots, the imported ones and the final states of routing. Later kinds replace earlier ones.
 
         The last two kinds know their rivers, and bring a `river_id` column.
         """
+
+        def has_any(table: Table) -> bool:
+            return any(tokens is None or token in tokens for token in table.folder_values())
+
         imported, keyed = self.work.imported_states, []
-        if imported.folder_names():
-            keyed.append((imported.read(), ["vpu", "site", "state_token"]))
+        if has_any(imported):
+            keyed.append((imported.read(tokens), ["vpu", "site", "state_token"]))
         sites = {states.LOCAL: self.work.final_states, states.PUBLISHED: self.public.final_states}
-        if any(table.folder_names() for table in sites.values()):
-            routed = union_all(table.read().withColumn("site", F.lit(site)) for site, table in sites.items())
+        if any(map(has_any, sites.values())):
+            routed = union_all(table.read(tokens).withColumn("site", F.lit(site)) for site, table in sites.items())
             keyed.append((routed, ["vpu", "state_token"]))
 
-        has_none = keyed and "channel_states" not in self
+        has_none = "channel_states" not in self
         saved = no_rows(self.spark, SCHEMAS["channel_states"]) if has_none else self.inputs.raw("channel_states")
         if (dismissal := self._dismissal.read()) and dismissal["files"] == self.fingerprint("channel_states"):
             saved = saved.where(states.is_retained(datetime.fromisoformat(dismissal["except_at"])))

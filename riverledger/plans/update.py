@@ -135,7 +135,7 @@ def prepare_run_state(spark: SparkSession, data_dir: str, work_dir: str | None =
 
     def recover() -> DataFrame:
         network, high_water = archive["river_network"], archive.high_water()
-        snapshots = states.snapshots_at(archive["channel_states"], network, high_water)
+        snapshots = states.snapshots_at(archive.snapshots(high_water), network, high_water)
         return prepare.recover_state(snapshots, network, high_water, archive.work)
 
     state, _ = concurrently(spark, recover, lambda: prepare.check_replica(archive))

@@ -8,13 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from riverledger.jobs import clearing
-from riverledger.operators import histories
+from riverledger.operators import histories, maps
 from riverledger.plans import checks, update, upkeep
 from riverledger.sources import folders, inventory
-from tests.archives import DAY, HOUR, land_runoff
+from tests.archives import DAY, HOUR, land_runoff, write_outlines, write_thresholds
 from tests.comparing import assert_same_rows
 from tests.interrupting import Stop, files_in, stopping_at
-from tests.sites import FLOWS, GRADES, START, runoff, tidy
+from tests.sites import FLOWS, GRADES, MARCH, START, runoff, tidy
 
 
 def test_weeks_of_landed_files_with_one_published_folder(site, table, tmp_path, monkeypatch):
@@ -66,6 +66,20 @@ def test_weeks_of_landed_files_with_one_published_folder(site, table, tmp_path,
     assert site.run(update.audit_river_histories).where("river_id != 9").isEmpty()
 
 
+def test_a_run_grades_and_paints_from_supplied_files_without_any_baseline(site, tmp_path):
+    tables = tidy()
+    site.land(**{name: rows for name, rows in tables.items() if name != "basin_shapes"})
+    site.land(monthly_discharge=[(river, START.replace(month=1, day=1), 1.0) for river in FLOWS])
+    upkeep.configure_workspace(
+        site.spark,
+        site.work_dir,
+        thresholds_file=write_thresholds([(3, 1, 1.0, 2.0, 3.0, 5.0)], tmp_path / "thresholds.parquet"),
+        outlines_file=write_outlines([(basin, blob) for basin, _, blob in tables["basin_shapes"]], tmp_path / "shapes"),
+    )
+    assert_same_rows(site.run(), [(1, MARCH, 4, 4)])
+    assert_same_rows(maps.class_counts(site.archive.public.map_tiles.read()), [("2020-03", 4, 1, "OGC:CRS84")])
+
+
 def verdicts(cleared):
     return {(row.kind, row.item_name): row.verdict for row in cleared.collect()}
 
