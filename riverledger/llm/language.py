@@ -199,7 +199,8 @@ def host_odds(scored: DataFrame, languages: Sequence[str], smoothing: float) ->
     usual = F.create_map(
         *(F.lit(part) for code, suffixes in COUNTRY_SUFFIXES.items() for suffix in suffixes for part in (suffix, code))
     )
-    by_country = _times(_favouring(languages, usual[F.col("suffix")], COUNTRY_ODDS), F.lit([n + 1 for n in corpus]))
+    overall = F.expr(f"array({', '.join(f'{n + 1}D' for n in corpus)})")
+    by_country = _times(_favouring(languages, usual[F.col("suffix")], COUNTRY_ODDS), overall)
     odds = totals(hosts, "texts", "suffix").select("suffix", smoothed(by_country))
     domains = totals(hosts, "texts", "suffix", "domain")
     for level, parent, rows in (("domain", "suffix", domains), ("host", "domain", hosts)):
@@ -240,7 +241,7 @@ def identify_languages(
     schema = f"{evidence.select(carried).schema.toDDL()}, n_trigrams long, likelihoods array<double>"
     score = partial(trigrams.score, log_ratios=evidence.sparkSession.sparkContext.broadcast(model.log_ratios))
     relative = bind(F.array_max("likelihoods"), lambda best: F.transform("likelihoods", lambda own: F.exp(own - best)))
-    no_letters = F.lit([float(language == UNDETERMINED) for language in languages])
+    no_letters = F.transform(_codes(languages), lambda code: (code == UNDETERMINED).cast("double"))
     scored = materialize(
         evidence.select(*carried, _fold(), whole_text())
         .mapInArrow(score, schema)
