@@ -37,6 +37,7 @@ _GRANT = rf"spdx-license-identifier\s*:|{_VERB}(?:\s+[\w.()-]+){{0,8}}\s+(?:lice
 _DENIAL = rf"(?:not|n't|never|no longer)\s+(?:be(?:en)?\s+)?{_VERB}\b.*?(?=[.;!](?!\d)|\bbut\b|\n|$)"
 
 _VARIANT = rf"\b(?:{'|'.join(VARIANT_WORDS)}|library(?=\W+general))\b"
+_GNU_NAME = r"\bgnu\W+(?:\w+\W+)?general\b"
 _VERSION = r"(?:\bv(?:ersion)?\W{0,8}|\b(?=\d\.\d|\d\W+clause))(\d(?:\.[1-9])?)(?!\d)"
 _WRAPPED_CUE = "|".join(cue.replace(" ", r"\W+") for cue in CUES)
 _SENTENCE_END = r"[.!?]\s"
@@ -148,12 +149,14 @@ def match_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
 
     Inverse frequencies count the licences that use a term, so they stress what tells licences apart. A term
     that none uses weighs as the rarest. `evidence` is the length of the template's vector that is matched. A
-    passage with other `VARIANT_WORDS` than its nearest template, or without that one's version, is `NOASSERTION`.
+    passage with other `VARIANT_WORDS` or another version than its nearest template is `NOASSERTION`. So is one that
+    merely leaves out the name or version, but that has no evidence, since it may be a fragment of a fuller notice.
     """
     lowered = F.lower("text")
     terms = F.struct(
         F.sort_array(F.array_distinct(F.regexp_extract_all(lowered, F.lit(_VARIANT), 0))).alias("variant"),
         F.array_distinct(F.regexp_extract_all(lowered, F.lit(_VERSION))).alias("versions"),
+        lowered.rlike(_GNU_NAME).alias("names_gnu"),
     )
     distinct = templates.select("license", "text").dropna().distinct()
     named = distinct.withColumn("template", F.struct(F.xxhash64("text").alias("id"), terms.alias("terms")))
@@ -170,7 +173,9 @@ def match_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
         )
 
     postings = Lookup(unit_vectors(counted, "license", "template").toDF("license", "template", "term", "own", "length"))
-    agrees = "terms.variant = wanted.variant AND size(array_except(wanted.versions, terms.versions)) = 0"
+    has_version = "size(array_except(wanted.versions, terms.versions)) = 0"
+    agrees = f"terms.variant = wanted.variant AND {has_version} AND terms.names_gnu >= wanted.names_gnu"
+    differs = f"size(array_except(terms.variant, wanted.variant)) > 0 OR size(terms.versions) > 0 AND NOT {has_version}"
     nearest = "struct(license, similarity, evidence, template.terms AS wanted)"
     return (
         lookup_join(unit_vectors(_term_counts(passages, "passage"), "passage"), postings, "term", spread="passage")
@@ -181,7 +186,12 @@ def match_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
         .agg(F.expr(f"min_by({nearest}, struct(-similarity, license, -evidence)) AS best"))
         .select("passage", "best.*")
         .join(passages.select("passage", terms.alias("terms")), "passage")
-        .selectExpr("passage", f"if({agrees}, license, '{UNRECOGNISED}') AS license", "similarity", "evidence")
+        .selectExpr(
+            "passage",
+            f"if({agrees}, license, '{UNRECOGNISED}') AS license",
+            "similarity",
+            f"if({agrees} OR {differs}, evidence, 0) AS evidence",
+        )
     )
 
 
