@@ -120,7 +120,7 @@ def allot_copies(
     The sources share `volume` times all words by their `weight` in `weights`, but none gets more than
     `max_copies` times its own words; the excess is shared again. Also gives the document's `size` in
     words, its source's `source_size` and `target`, and the `inclusion` probability of one copy beyond
-    the whole ones. A source's words miss its target by at most half of one document.
+    the whole ones. A source's words miss its target by at most half of one document, unless rows are repeated.
 
     `priority` is an expression over `docs`, such as a quality score. By default it is the root of the
     size, so that chance decides least about the documents that would sway the total most.
@@ -128,7 +128,7 @@ def allot_copies(
     Null is a source like any other. A source without a positive weight gets nothing, and neither do null
     and wordless texts. Null, NaN and non-positive priorities count as the lowest. The draw is a hash of
     `seed`, id and text, so reruns agree and repeated rows are taken or left together. No rows give none.
-    Other columns pass through, whatever their names.
+    A text of any length is counted and taken whole. Other columns pass through, whatever their names.
     """
     if volume < 0 or max_copies < 1:
         raise ValueError("volume must not be negative, and max_copies must be at least 1.")

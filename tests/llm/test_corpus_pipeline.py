@@ -42,6 +42,12 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, data_dir, item):
     assert starts == tuple(accumulate(lengths[:-1], initial=0))
 
 
+def test_the_later_stages_take_null_and_empty_texts_too(spark, data_dir):
+    docs = documents(spark, [(1, None, None, None), (2, ""), (3, "two words")])
+    kept = {name: set(tuples(stage(spark, docs, data_dir), "doc_id")) for name, stage in corpus_pipeline.STAGES[1:]}
+    assert kept == dict.fromkeys(kept, {(1,), (2,), (3,)}) | {"source_mixing": {(3,)}}
+
+
 def test_no_documents(spark, data_dir):
     documents(spark, []).write.parquet(f"{data_dir}/documents.parquet")
     tokens = corpus_pipeline.run(spark, data_dir)

@@ -22,6 +22,17 @@ def test_the_weights_behind_noisy_preferences_are_recovered(table):
     assert Ranker.fit(described, preferences, max_pairs=20_000).weights == pytest.approx(weights, abs=0.08)
 
 
+def test_the_weights_minimise_the_logistic_loss_as_a_grid_search_does(table):
+    dice = np.random.default_rng(3)
+    features, pairs = dice.normal(size=(60, 2)), dice.integers(0, 60, (300, 2))
+    pairs = np.where((features[pairs, 0] @ [1, -1] > dice.logistic(size=300))[:, None], pairs, pairs[:, ::-1])
+    grid = np.mgrid[-2:2:0.02, -2:2:0.02].reshape(2, -1)
+    losses = np.logaddexp(0, (features[pairs[:, 1]] - features[pairs[:, 0]]) @ grid).mean(axis=0)
+    described = table("doc_id bigint, features array<float>", list(enumerate(features.tolist())))
+    fitted = Ranker.fit(described, table(PAIRS, pairs.tolist()))
+    assert fitted.weights == pytest.approx(grid[:, losses.argmin()], abs=0.02)
+
+
 def test_labels_give_a_bounded_number_of_good_over_bad_pairs(table):
     labels = [(n, int(n % 5 > 0)) for n in range(500)] + [(1, 0), (600, None), (None, 0)]
     pairs = tuples(preferences_from_labels(table(LABELS, labels), deals=4), "winner_id", "loser_id")
