@@ -13,11 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riverledger.execution import Lookup, materialize
+from riverledger.execution import materialize, measuring
 from riverledger.llm.batches import in_small_batches
 from riverledger.llm.columns import whole_text
 from riverledger.llm.kernels import chunks, phrases
-from riverledger.operators.salting import lookup_join
+from riverledger.operators.salting import salted_join
 
 UNKNOWN_LANGUAGE = "und"
 
@@ -103,10 +103,12 @@ def _outermost(candidates: DataFrame, nested_percent: int) -> DataFrame:
     )
 
 
-def _scored(candidates: DataFrame, counts: Lookup) -> DataFrame:
+def _scored(candidates: DataFrame, counts: DataFrame) -> DataFrame:
     """Add the counts `l` and `r` on either side of each candidate's weakest cut, its `score`, and the words `n`.
 
     Each side occurs at least as often as the whole, so it is among the `counts`. The left of cut 0 is the empty phrase.
+    That and the commonest words are part of very many candidates. The counts grow with the corpus, so the join is
+    salted rather than broadcast.
     """
     sides = (
         candidates.withColumn("words", F.split("phrase", " "))
@@ -120,7 +122,7 @@ def _scored(candidates: DataFrame, counts: Lookup) -> DataFrame:
         )
     )
     return (
-        lookup_join(sides, counts, ["lang", "part"], spread="phrase")
+        salted_join(sides, counts, ["lang", "part"], spread="phrase")
         .repartition("lang", "phrase")
         .groupBy("lang", "phrase", "a", "cut")
         .agg(F.expr("max(count) FILTER (WHERE side = 0) AS l"), F.expr("max(count) FILTER (WHERE side = 1) AS r"))
@@ -148,12 +150,12 @@ def _best(scored: DataFrame, top: int, at_most: int) -> DataFrame:
 
 def rank_phrases(counts: DataFrame, top: int = 2000, nested_percent: int = 80) -> DataFrame:
     """Rank the result of `count_phrases` as `mine_collocations` describes."""
-    known = Lookup(counts.selectExpr("lang", "phrase AS part", "n_words", "count"))
-    candidates = known.rows.where("n_words > 1").selectExpr(
+    known, seen = measuring(materialize, counts.withColumnRenamed("phrase", "part"), phrases=F.count("*"))
+    candidates = known.where("n_words > 1").selectExpr(
         "lang", "part AS phrase", "count AS a", "split(part, ' ') AS words"
     )
     scored = _scored(materialize(_outermost(candidates, nested_percent)), known)
-    return _best(scored, top, known.size).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    return _best(scored, top, seen["phrases"]).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
 def mine_collocations(
