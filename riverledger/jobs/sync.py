@@ -18,7 +18,8 @@ _UNCHANGED = ["side", "path", "size_bytes", "modified_ns"]
 def take_inventory(roots: dict[str, str], earlier: DataFrame) -> DataFrame:
     """The files of both folders, with a `checksum` wherever sizes alone cannot tell two apart.
 
-    A file that has the size and time of an `earlier` inventory keeps its checksum and is not opened.
+    A file that has the size and time of an `earlier` inventory keeps its checksum and is not opened. One that has
+    gone by the time it is opened is left out.
     """
     unfinished = (F.col("side") == TARGET) & F.col("path").rlike(rf"(^|/)\.[0-9a-f]{{64}}\{files.UNFINISHED}$")
     listed = materialize(
@@ -28,7 +29,7 @@ def take_inventory(roots: dict[str, str], earlier: DataFrame) -> DataFrame:
         .join(earlier.select(*_UNCHANGED, "checksum"), _UNCHANGED, "left")
     )
     is_unread = F.col("has_twin") & F.isnull("checksum")
-    hashed = inventory.with_checksums(listed.where(is_unread).select(_UNCHANGED), roots)
+    hashed = inventory.with_checksums(listed.where(is_unread).select(_UNCHANGED), roots).where("checksum IS NOT NULL")
     return materialize(hashed.unionByName(listed.where(~is_unread).drop("has_twin")))
 
 
@@ -43,12 +44,29 @@ def compare(listed: DataFrame) -> DataFrame:
     return ours.join(theirs, "path", "full").selectExpr("path", verdict, "source_bytes", "target_bytes")
 
 
+def _send(due: DataFrame, origin: str, destination: str) -> DataFrame:
+    """Copy some source files of an inventory, with the result of `files.copy`."""
+    listed = inventory.dealt_out(due.select("path", "size_bytes", "modified_ns"))
+    schema = "path string, size_bytes bigint, modified_ns bigint, checksum string, copied_ns bigint"
+    return materialize(listed.mapInArrow(partial(files.copy, source=origin, target=destination), schema))
+
+
+def _after_copying(listed: DataFrame, copied: DataFrame) -> DataFrame:
+    """The inventory with the `copied` files on both sides, under the checksum that copying has taken."""
+    sides = f"stack(2, '{SOURCE}', modified_ns, '{TARGET}', copied_ns) AS (side, modified_ns)"
+    level = copied.selectExpr("path", "size_bytes", "checksum", sides)
+    return union_all([listed.join(copied, "path", "left_anti"), level])
+
+
 def sync_folders(source: str, target: str, work: Workspace, dry_run: bool = False, reread: bool = False) -> DataFrame:
     """Copy the new and changed files of `source` to `target`, and return what `compare` has found beforehand.
 
     Nothing else is touched, so lost files stay. Readers of `target` see each file whole, before or after. The inventory
     is kept in the workspace as it stands after the copy, and the next call opens only files that differ from it in
     size or time, unless it is told to `reread` them all.
+
+    `source` may be in use. A file that changes or goes while the job runs is reported as `files_in_flux`, and the
+    target keeps what it had until a later call.
     """
     spark, roots = work.spark, {SOURCE: source, TARGET: target}
     origin, destination = (f"{folders.uri(spark, root).rstrip('/')}/" for root in roots.values())
@@ -63,12 +81,9 @@ def sync_folders(source: str, target: str, work: Workspace, dry_run: bool = Fals
     work.report("files_differ", verdicts.where("verdict != 'same'"))
     if not dry_run:
         due = listed.where(F.col("side") == SOURCE).join(verdicts.where("verdict != 'same'"), "path", "left_semi")
-        copies = inventory.dealt_out(due.select("path", "size_bytes", "checksum")).mapInArrow(
-            partial(files.copy, source=origin, target=destination),
-            "path string, size_bytes bigint, checksum string, modified_ns bigint",
-        )
-        copies = materialize(copies.withColumn("side", F.lit(TARGET)))
-        listed = union_all([listed.join(copies, ["side", "path"], "left_anti"), copies])
+        sent = _send(due, origin, destination)
+        work.report("files_in_flux", sent.where("checksum IS NULL").select("path"))
+        listed = _after_copying(listed, sent.where("checksum IS NOT NULL"))
     root = F.when(F.col("side") == SOURCE, origin).otherwise(destination)
     work.file_inventory.replace_partitions(listed.withColumns({"root": root, "folder_pair": F.lit(pair)}))
     return verdicts

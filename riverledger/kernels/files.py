@@ -3,7 +3,6 @@
 import hashlib
 import posixpath
 import re
-import shutil
 from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
@@ -41,16 +40,34 @@ def list_folders(batches: Iterable[pa.RecordBatch], roots: Mapping[str, str]) ->
             yield pa.RecordBatch.from_pylist(entries)
 
 
+def _read_through(reader: pa.NativeFile, writer: pa.NativeFile | None = None) -> str:
+    """The SHA-256 of a stream, whose bytes go to `writer` on the way."""
+    digest = hashlib.sha256()
+    while piece := reader.read(_PIECE_BYTES):
+        digest.update(piece)
+        if writer is not None:
+            writer.write(piece)
+    return digest.hexdigest()
+
+
+def _reader(system: fs.FileSystem, path: str) -> pa.NativeFile | None:
+    """A file's bytes as they are stored; None if it has gone since it was listed."""
+    try:
+        return system.open_input_stream(path, compression=None)
+    except FileNotFoundError:
+        return None
+
+
 def add_checksums(batches: Iterable[pa.RecordBatch], roots: Mapping[str, str]) -> Iterator[pa.RecordBatch]:
-    """Add the SHA-256 of each file as `checksum`."""
+    """Add the SHA-256 of each file as `checksum`, which is null if the file has gone."""
     opened = {side: _opened(root) for side, root in roots.items()}
 
-    def checksum(side: str, path: str) -> str:
-        (system, base), digest = opened[side], hashlib.sha256()
-        with system.open_input_stream(base + path, compression=None) as stream:
-            while piece := stream.read(_PIECE_BYTES):
-                digest.update(piece)
-        return digest.hexdigest()
+    def checksum(side: str, path: str) -> str | None:
+        system, base = opened[side]
+        if (reader := _reader(system, base + path)) is None:
+            return None
+        with reader:
+            return _read_through(reader)
 
     for batch in batches:
         checksums = map(checksum, batch["side"].to_pylist(), batch["path"].to_pylist())
@@ -58,27 +75,37 @@ def add_checksums(batches: Iterable[pa.RecordBatch], roots: Mapping[str, str]) -
 
 
 def copy(batches: Iterable[pa.RecordBatch], source: str, target: str) -> Iterator[pa.RecordBatch]:
-    """Copy each file to the same path below `target`, and add the copy's `modified_ns`.
+    """Copy each listed file to the same path below `target`, and add its `checksum` and the time `copied_ns`.
 
     It is written under a hidden name and then renamed. That name follows from the path, so the next attempt takes
-    over whatever a stopped one has left.
+    over whatever a stopped one has left. A file that has gone, or has been written to since its `size_bytes` and
+    `modified_ns` were listed, is not put in place, and both new columns are null.
     """
     (origin, source_base), (system, target_base) = _opened(source), _opened(target)
 
-    def send(path: str) -> int:
-        folder = posixpath.dirname(target_base + path)
-        draft = f"{folder}/.{hashlib.sha256(path.encode()).hexdigest()}{UNFINISHED}"
-        system.create_dir(folder)
-        with (
-            origin.open_input_stream(source_base + path, compression=None) as reader,
-            system.open_output_stream(draft, compression=None) as writer,
-        ):
-            shutil.copyfileobj(reader, writer, _PIECE_BYTES)
-        system.move(draft, target_base + path)
-        return system.get_file_info(target_base + path).mtime_ns
-
-    for batch in batches:
-        yield batch.append_column("modified_ns", pa.array(map(send, batch["path"].to_pylist()), pa.int64()))
+    def is_as_listed(file: dict) -> bool:
+        now = origin.get_file_info(source_base + file["path"])
+        # An object store may give whole seconds for one file, and finer times in a listing.
+        return now.size == file["size_bytes"] and (now.mtime_ns or 0) <= file["modified_ns"]
+
+    def send(file: dict) -> tuple[str | None, int | None]:
+        if not is_as_listed(file) or (reader := _reader(origin, source_base + file["path"])) is None:
+            return None, None
+        place = target_base + file["path"]
+        draft = f"{posixpath.dirname(place)}/.{hashlib.sha256(file['path'].encode()).hexdigest()}{UNFINISHED}"
+        with reader:
+            system.create_dir(posixpath.dirname(place))
+            with system.open_output_stream(draft, compression=None) as writer:
+                checksum = _read_through(reader, writer)
+        if not is_as_listed(file):
+            return None, None
+        system.move(draft, place)
+        return checksum, system.get_file_info(place).mtime_ns or 0
+
+    for batch in filter(len, batches):
+        checksums, times = zip(*map(send, batch.to_pylist()), strict=True)
+        with_checksum = batch.append_column("checksum", pa.array(checksums, pa.string()))
+        yield with_checksum.append_column("copied_ns", pa.array(times, pa.int64()))
 
 
 def footer_values(batches: Iterable[pa.RecordBatch], key: bytes) -> Iterator[pa.RecordBatch]:

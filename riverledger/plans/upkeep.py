@@ -42,7 +42,8 @@ def sync_folders(
     """Report each file of two folder trees as `new`, `changed`, `lost` or the `same`, and copy the first two kinds.
 
     Files may be of any number and kind, and are compared by content. Nothing is deleted. With the same `work_dir`, a
-    later call opens only the files whose size or time has changed, unless it is told to `reread` all.
+    later call opens only the files whose size or time has changed, unless it is told to `reread` all. A file that
+    changes during the call waits for the next one, and is listed in `reports/files_in_flux`.
     """
     return sync.sync_folders(source_dir, target_dir, Workspace.open(spark, work_dir), dry_run, reread)
 
