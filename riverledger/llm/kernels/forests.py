@@ -27,14 +27,21 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordB
 
 def _jaccard_test(shingles: np.ndarray, bounds: np.ndarray, least: Fraction) -> Callable[[int, np.ndarray], np.ndarray]:
     """A test of which other members are at least that similar to one member, on their full sets."""
-    distinct, codes = np.unique(shingles[bounds[0] : bounds[-1]], return_inverse=True)
+    _, codes, holders = np.unique(shingles[bounds[0] : bounds[-1]], return_inverse=True, return_counts=True)
     sets, sizes = np.split(codes, bounds[1:-1] - bounds[0]), np.diff(bounds)
+    shared = np.add.reduceat(holders[codes] > 1, bounds[:-1] - bounds[0], dtype=np.int64)
 
     def passing(member: int, others: np.ndarray) -> np.ndarray:
-        held = np.zeros(len(distinct), bool)
-        held[sets[member]] = True
-        common = np.array([np.count_nonzero(held[sets[other]]) for other in others.tolist()], np.int64)
-        return common * least.denominator >= (sizes[member] + sizes[others] - common) * least.numerator
+        def suffices(common: np.ndarray) -> np.ndarray:
+            return common * least.denominator >= (sizes[member] + sizes[others] - common) * least.numerator
+
+        # A pair shares no more than either shares with the whole tile. Only where that would do is it counted.
+        common = np.minimum(shared[member], shared[others])
+        if (hopeful := suffices(common)).any():
+            held = np.zeros(len(holders), bool)
+            held[sets[member]] = True
+            common[hopeful] = [np.count_nonzero(held[sets[other]]) for other in others[hopeful].tolist()]
+        return suffices(common)
 
     return passing
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from riverledger.llm.kernels.texts import run_bounds, slices, string_hashes, window_hashes
+from riverledger.llm.kernels.texts import run_bounds, slices, string_hashes, utf8_bytes, window_hashes
 
 # Shingles are permuted this many at a time, which keeps the products in the processor's cache.
 _STEP = 1024
@@ -51,3 +51,11 @@ def sketch(
             .append_column("signature", pa.array(map(signature, sets), pa.binary()))
             .append_column(name, pa.array(map(pack, sets), pa.binary()))
         )
+
+
+def postings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Unpack the `shingles` that `sketch` has made into a row per `shingle`."""
+    for batch in filter(len, batches):
+        data, offsets = utf8_bytes(batch["shingles"])
+        owners = np.repeat(np.arange(len(batch)), np.diff(offsets) // 8)
+        yield batch.drop_columns("shingles").take(owners).append_column("shingle", pa.array(data.view(np.int64)))

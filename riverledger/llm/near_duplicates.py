@@ -3,6 +3,7 @@
 1. Documents with equal sets are folded into one representative, so copies cost nothing further.
 2. The multi-index join sorts the representatives into neighbourhoods of close signatures.
 3. Only the members of a neighbourhood are shingled again. Its close pairs are confirmed on their sets.
+4. A large neighbourhood that only boilerplate holds together is split by rare shingles first, which loses no pair.
 """
 
 import math
@@ -18,6 +19,7 @@ from riverledger.llm.columns import whole_text
 from riverledger.llm.documents import one_row_per_id, without_ids
 from riverledger.llm.hamming import HammingIndex, neighbourhoods
 from riverledger.llm.kernels import forests, minhash
+from riverledger.llm.prefix_filter import split_by_rare_shingles
 from riverledger.llm.tiling import spanning_links
 from riverledger.operators.components import connected_components
 from riverledger.operators.salting import lookup_join
@@ -91,7 +93,9 @@ def near_duplicate_groups(
     )
     threshold = Fraction(similarity).limit_denominator()
     confirm = partial(forests.link_tiles, max_distance=index.max_distance, min_similarity=threshold)
-    components = connected_components(spanning_links(members, ["signature", "shingles"], confirm, BLOCK_SHINGLES))
+    split = partial(split_by_rare_shingles, similarity=threshold)
+    links = spanning_links(members, ["signature", "n_shingles", "shingles"], confirm, BLOCK_SHINGLES, split)
+    components = connected_components(links)
 
     grouped = Lookup(
         representatives.join(components, "node", "left")

@@ -7,6 +7,9 @@ The first pass takes each block alone, together with a few anchors that all bloc
 The members that this ties to the group's commonest root are *settled*: no link between two of them
 can change a component. The second pass compares the others with each other and with the settled ones.
 So no link that matters is lost, and a huge group of close copies costs linear work.
+
+A group whose members are alike but not linked stays mostly open, and its tiles would grow with its square.
+The caller can have such a group split into finer ones instead.
 """
 
 from collections.abc import Callable
@@ -21,6 +24,9 @@ from riverledger.operators.salting import lookup_join
 # About this many members of a crowded group are copied to all of its blocks.
 ANCHORS = 8
 
+# With more open blocks than this, splitting a group moves less data than pairing its blocks.
+MAX_OPEN_BLOCKS = 8
+
 
 def _linked(tiles: DataFrame, payload: list[str], link: Callable, *leading: Column) -> DataFrame:
     return (
@@ -43,43 +49,73 @@ def _single_blocks(members: DataFrame, crowded: Lookup) -> DataFrame:
 
 
 def _crowd(members: DataFrame, links: DataFrame, crowded: Lookup) -> DataFrame:
-    """The members of the crowded groups, each with whether the first pass has `settled` it."""
+    """The members of the crowded groups. Those tied to the commonest root are `settled`, or the passive if more."""
     followers = crowded.rows.join(links.groupBy("group", "root").count(), "group", "left")
-    commonest = Lookup(followers.groupBy("group").agg(F.expr("max(struct(count, root)).root AS root")))
+    commonest = followers.groupBy("group").agg(
+        F.expr("max(struct(count, root)).root AS root"),
+        F.expr("max(n_passive) > coalesce(max(count), 0) AS mostly_passive"),
+    )
     tied = links.distinct().withColumn("tied", F.lit(True))
     return (
-        lookup_join(members, commonest, "group", spread="node")
+        lookup_join(members, Lookup(commonest), "group", spread="node")
         .join(tied, ["group", "node", "root"], "left")
-        .withColumn("settled", F.expr("tied IS TRUE OR node <=> root"))
+        .withColumn("settled", F.expr("if(mostly_passive, passive, tied IS TRUE OR node <=> root)"))
     )
 
 
-def _block_pairs(marked: DataFrame, capacity: int) -> DataFrame:
-    """Tiles of each open block with every block. The open members' blocks are numbered before the settled ones'."""
+def _open_groups(marked: DataFrame, capacity: int) -> Lookup:
+    """The groups that have open members, with the number of blocks that these and the settled ones fill."""
     blocks = marked.groupBy("group").agg(
         F.expr(f"ceil(sum(if(settled, 0, weight)) / {capacity}) AS open_blocks"),
         F.expr(f"ceil(sum(if(settled, weight, 0)) / {capacity}) AS settled_blocks"),
     )
+    return Lookup(blocks.where("open_blocks > 0"))
+
+
+def _block_pairs(marked: DataFrame, groups: Lookup) -> DataFrame:
+    """Tiles of each open block with every block. The open members' blocks are numbered before the settled ones'."""
     own = "if(settled, open_blocks, 0) + pmod(xxhash64(node, group), if(settled, settled_blocks, open_blocks))"
     return (
-        lookup_join(marked, Lookup(blocks.where("open_blocks > 0")), "group", spread="node")
+        lookup_join(marked, groups, "group", spread="node")
         .withColumn("own", F.expr(own))
         .withColumn("other", F.expr("explode(sequence(0, open_blocks + if(settled, 0, settled_blocks) - 1))"))
         .selectExpr("*", "least(own, other) AS left", "greatest(own, other) AS right", "own <= other AS on_left")
     )
 
 
-def spanning_links(members: DataFrame, payload: list[str], link: Callable, capacity: int) -> DataFrame:
+def spanning_links(
+    members: DataFrame,
+    payload: list[str],
+    link: Callable,
+    capacity: int,
+    regroup: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Links of a `node` to a `root` that connect exactly what all links within the groups would connect.
 
     `members` has a row per `group` and `node`, with a positive `weight` and the `payload` columns that
-    the tile kernel `link` reads. A block weighs about `capacity`.
+    the tile kernel `link` reads. It may mark members as `passive` if links between those need not be found.
+    A block weighs about `capacity`.
+
+    `regroup` is for groups that share no node. It gets the members of those with more than `MAX_OPEN_BLOCKS`, and
+    gives the `group`, `node` and `passive` of finer groups that hold all their links.
     """
-    members = materialize(members)
-    sizes = members.groupBy("group").agg(F.count("*").alias("size"), F.ceil(F.sum("weight") / capacity).alias("blocks"))
+    members = materialize(members if "passive" in members.columns else members.withColumn("passive", F.lit(False)))
+    sizes = members.groupBy("group").agg(
+        F.count("*").alias("size"),
+        F.count_if("passive").alias("n_passive"),
+        F.ceil(F.sum("weight") / capacity).alias("blocks"),
+    )
     crowded = Lookup(sizes.where("blocks > 1"))
-    within = _linked(_single_blocks(members, crowded), payload, link, F.desc("anchor"))
+    links = _linked(_single_blocks(members, crowded), payload, link, F.desc("anchor"))
     if not crowded.size:
-        return within
-    within = materialize(within)
-    return within.unionByName(_linked(_block_pairs(_crowd(members, within, crowded), capacity), payload, link))
+        return links
+
+    links = materialize(links)
+    marked = _crowd(members, links, crowded)
+    groups = _open_groups(marked, capacity)
+    is_loose = F.col("open_blocks") > MAX_OPEN_BLOCKS
+    if regroup and (loose := Lookup(groups.rows.where(is_loose).select("group"))).size:
+        crowd = lookup_join(members, loose, "group", spread="node").select("node", "weight", *payload)
+        links = links.unionByName(spanning_links(regroup(crowd).join(crowd, "node"), payload, link, capacity))
+        groups = Lookup(groups.rows.where(~is_loose))
+    return links.unionByName(_linked(_block_pairs(marked, groups), payload, link)) if groups.size else links

@@ -1,15 +1,18 @@
 import random
 import string
+from collections import defaultdict
+from fractions import Fraction
 from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from riverledger.llm import hamming, near_duplicates, queries
+from riverledger.llm import hamming, near_duplicates, queries, tiling
 from riverledger.llm.hamming import HammingIndex
 from riverledger.llm.kernels import forests
 from riverledger.llm.near_duplicates import distance_for, drop_near_duplicates, near_duplicate_groups
+from riverledger.llm.prefix_filter import split_by_rare_shingles
 from riverledger.llm.tiling import spanning_links
 from tests import archives
 from tests.llm.corpora import documents, prose, tuples, words_of
@@ -65,6 +68,46 @@ def test_a_crowded_group_loses_no_link(spark, monkeypatch, either_join):
     assert groups(near_duplicate_groups(documents(spark, rows), 3, 0.85)) == expected
 
 
+def split(table, sets, similarity):
+    rows = [(node, len(own), np.array(sorted(own), np.uint64).tobytes()) for node, own in enumerate(sets)]
+    members = table("node bigint, n_shingles bigint, shingles binary", rows)
+    return tuples(split_by_rare_shingles(members, similarity), "group", "node", "passive")
+
+
+@pytest.mark.parametrize("max_open_blocks", [1, 1000], ids=["split", "paired"])
+def test_copies_are_found_among_documents_that_share_boilerplate(spark, monkeypatch, max_open_blocks):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 8000)
+    monkeypatch.setattr(tiling, "MAX_OPEN_BLOCKS", max_open_blocks)
+    dice = random.Random(4)
+    boilerplate = " ".join(f"b{n}" for n in range(150))
+    texts = [" ".join([boilerplate, *(f"w{n}.{k}" for k in range(dice.randint(16, 40)))]) for n in range(200)]
+    texts += [edited(dice, text, dice.randint(1, 6)) for text in texts[:60]] + [f"{boilerplate} a b c d e f g"]
+    rows = list(zip(dice.sample(range(-500, 500), len(texts)), texts))
+    expected = brute_force(rows, 3, 85)
+    assert 100 < sum(kept for *_, kept in expected) < 200
+    assert groups(near_duplicate_groups(documents(spark, rows), 3, 0.85)) == expected
+
+
+def test_every_similar_pair_meets_after_a_split(table):
+    dice, similarity = random.Random(5), Fraction(4, 5)
+    sets = [set(dice.sample(range(14), dice.randint(1, 12))) for _ in range(400)]
+    similar = {
+        (a, b) for a, b in combinations(range(400), 2) if len(sets[a] & sets[b]) >= similarity * len(sets[a] | sets[b])
+    }
+    members = defaultdict(dict)
+    for group, node, passive in split(table, sets, similarity):
+        members[group][node] = passive
+    met = {(a, b) for own in members.values() for a, b in combinations(sorted(own), 2) if not (own[a] and own[b])}
+    assert len(similar) > 100 and similar <= met
+
+
+def test_boilerplate_alone_brings_no_documents_together(table):
+    # Any two sets are 83% alike, but for the twins among the first hundred.
+    owners = [n - n % 2 if n < 100 else n for n in range(2000)]
+    sets = [{*range(100), *range(1000 + 10 * owner, 1010 + 10 * owner)} for owner in owners]
+    assert split(table, sets, Fraction(85, 100)) == [(owners[n], n, False) for n in range(100)]
+
+
 @pytest.mark.parametrize("chunk_errors", [0, 1, 2])
 def test_every_pair_within_the_distance_meets(spark, table, chunk_errors):
     index, dice, signatures = HammingIndex(24, 5, chunk_errors), np.random.default_rng(2), []
