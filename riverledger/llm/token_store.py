@@ -31,7 +31,8 @@ class Layout:
     """How the files are encoded and cut.
 
     `id_encoding` is `dictionary`, which suits subword ids, or `delta`, which suits ids that are close
-    to their neighbours. The other columns are always delta-encoded.
+    to their neighbours. The other columns are always delta-encoded. On average, a shard is made from at most
+    `shard_text_bytes` of text.
     """
 
     id_encoding: str = "dictionary"
@@ -39,6 +40,7 @@ class Layout:
     page_bytes: int = 2**18
     page_rows: int = 256
     compression: str = "zstd"
+    shard_text_bytes: int = 2**28
 
     def __post_init__(self):
         if self.id_encoding not in ("dictionary", "delta"):
@@ -60,6 +62,17 @@ class Layout:
         }
 
 
+def _in_shards(docs: DataFrame, text_bytes: int) -> DataFrame:
+    """The documents in order, with the number of their `shard`. A large corpus gets one per `text_bytes`."""
+    needed = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // text_bytes + 1
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text())
+    if needed > int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        ranged = texts.repartitionByRange(needed, "doc_id")
+    else:
+        ranged = texts.repartitionByRange("doc_id")
+    return ranged.sortWithinPartitions("doc_id", "text").select("doc_id", F.spark_partition_id().alias("shard"), "text")
+
+
 @in_small_batches
 def write_tokens(
     docs: DataFrame, folder: str, tokenizer_file: str | None = None, end_id: int = 0, layout: Layout = Layout()
@@ -68,7 +81,7 @@ def write_tokens(
 
     `tokenizer_file` is a file of the `tokenizers` library on the machine that submits the job, by default
     `DEFAULT_TOKENIZER` in the folder that the variable `TOKENIZER_DIR` names. It adds no special tokens.
-    There are at most `spark.sql.shuffle.partitions` shards.
+    The shards grow in number with the corpus, so that tasks and files keep the size that `layout` asks for.
 
     A null or empty text is the end id alone. Every row is written: null ids come first, and rows that share
     an id follow each other in the order of their texts. No rows give an empty store. Other columns are
@@ -79,10 +92,7 @@ def write_tokens(
     by_word = encoding.splits_at_words(json.loads(definition))
     tokenizer = spark.sparkContext.broadcast({"definition": definition, "by_word": by_word})
     (
-        docs.select(F.col("doc_id").cast("long"), whole_text())
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
-        .select("doc_id", F.spark_partition_id().alias("shard"), "text")
+        _in_shards(docs, layout.shard_text_bytes)
         .mapInArrow(partial(encoding.encode_shard, tokenizer=tokenizer, end_id=end_id), _TOKENS)
         .write.options(**layout.options())
         .parquet(f"{folder}/tokens")

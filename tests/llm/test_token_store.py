@@ -109,6 +109,18 @@ def test_selective_reads(spark, library, tmp_path, capsys):
     assert "EqualTo(doc_id,7)" in plan and "token_ids" not in plan
 
 
+def test_shards_grow_in_number_and_not_in_size(spark, library, tmp_path):
+    dice, folder = random.Random(5), str(tmp_path / "store")
+    rows = [(n, prose(dice, 20)) for n in range(600)]
+    wanted = 3 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    layout = Layout(shard_text_bytes=sum(len(text.encode()) for _, text in rows) // wanted + 1)
+    write_tokens(documents(spark, rows), folder, layout=layout)
+
+    sizes = [shard.n_docs for shard in token_store.read_shards(spark, folder).collect()]
+    assert len(sizes) == wanted and max(sizes) < 2 * len(rows) / wanted
+    assert stored_rows(spark, folder) == expected_rows(library, rows)
+
+
 def test_another_kind_of_tokenizer_gets_whole_texts(spark, tmp_path):
     other, rows = str(tokenizer_file("word_bpe_49k.json")), [(1, "Some  Words, and\nmore"), (2, None)]
     write_tokens(documents(spark, rows), str(tmp_path / "store"), other)
