@@ -20,6 +20,15 @@ def _opened(root: str) -> tuple[fs.FileSystem, str]:
     return system, f"{base.rstrip('/')}/"
 
 
+def open_file(location: str) -> pa.NativeFile | None:
+    """The file at a URI, for reading at any position; None if PyArrow has no way to it."""
+    try:
+        system, path = _opened(location)
+        return system.open_input_file(path.rstrip("/"))
+    except (pa.ArrowException, OSError):
+        return None
+
+
 def list_folders(batches: Iterable[pa.RecordBatch], roots: Mapping[str, str]) -> Iterator[pa.RecordBatch]:
     """The files and folders directly inside each folder. Its `side` names its root."""
     opened = {side: _opened(root) for side, root in roots.items()}

@@ -81,9 +81,7 @@ def runoff_handoff_check(spark: SparkSession, data_dir: str, work_dir: str | Non
 def runoff_admission_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Show which runoff files would be admitted, skipped or refused, and why, without ingesting any."""
     archive = Archive(spark, data_dir, work_dir)
-    landed = archive["runoff_grid"]
-    verdicts, _ = ingest.judge_runoff(landed, archive.high_water(), ingest.runoff_refusals(landed, archive.work))
-    return verdicts
+    return ingest.preview_runoff(archive.landing() or archive["runoff_grid"], archive.high_water(), archive.work)
 
 
 def runoff_value_check(spark: SparkSession, data_dir: str) -> DataFrame:

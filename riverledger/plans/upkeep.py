@@ -9,6 +9,7 @@ from riverledger.execution import local_rows
 from riverledger.jobs import clearing, compaction, map_archive, state_import, sync
 from riverledger.operators import maps
 from riverledger.sources.inputs import Inputs
+from riverledger.sources.landing import RunoffLanding
 from riverledger.sources.workspace import Workspace
 
 
@@ -48,6 +49,15 @@ def sync_folders(
     return sync.sync_folders(source_dir, target_dir, Workspace.open(spark, work_dir), dry_run, reread)
 
 
+def check_landed_files(spark: SparkSession, runoff_dir: str) -> DataFrame:
+    """Find the downloads that have to be fetched again: cut off, damaged, or without the columns of a runoff grid.
+
+    Each file has its parts and bytes, and either its rows or its `fault`. Ingest refuses a file for the same faults.
+    """
+    landing = RunoffLanding(spark, runoff_dir)
+    return landing.screen(landing.digests)
+
+
 def import_snapshots(spark: SparkSession, data_dir: str, states_dir: str, work_dir: str | None = None) -> DataFrame:
     """Take over snapshot files that hold only flows, matching their values to each region's rivers by row position.
 

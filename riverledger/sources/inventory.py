@@ -61,9 +61,9 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return data_files(spark, path).agg(listing_digest()).first()[0]
 
 
-def dealt_out(rows: DataFrame) -> DataFrame:
-    """Spread files or folders over the cluster by `path`. Their rows are tiny and say nothing of the work."""
-    return rows.repartition(_TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism, "path")
+def dealt_out(rows: DataFrame, key: str = "path", *more_keys: str) -> DataFrame:
+    """Spread files or folders over the cluster. Their rows are tiny and say nothing of the work."""
+    return rows.repartition(_TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism, key, *more_keys)
 
 
 def list_trees(spark: SparkSession, roots: Mapping[str, str]) -> DataFrame:

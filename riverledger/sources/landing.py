@@ -1,16 +1,28 @@
 """Runoff as a downloader leaves it: a file per request, whose name stands only in its path."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverledger.execution import Lookup, no_rows
 from riverledger.functions.names import unescaped
+from riverledger.kernels import screening
 from riverledger.sources import folders, inventory
 
 GRID_SCHEMA = "cell_id bigint, valid_time timestamp_ntz, latitude double, longitude double, ro float"
 
+# The Arrow types from which Spark can read each of these columns.
+_READABLE_TYPES = {
+    "cell_id": r"int\d+",
+    "valid_time": r"timestamp\[[mu]s.*",
+    "latitude": "float|double",
+    "longitude": "float|double",
+    "ro": "float",
+}
+_NEVER_NULL = ("cell_id", "valid_time", "latitude", "longitude")
+
 
 class RunoffLanding:
     """A folder as it is listed now. Each entry is a landed file: Parquet, or a folder of Parquet parts.
@@ -33,6 +45,36 @@ class RunoffLanding:
         written = "timestampadd(MICROSECOND, max(modified_ns) div 1000, TIMESTAMP_NTZ '1970-01-01') AS landed_at"
         return self._parts.rows.groupBy("file_name").agg(F.expr(written))
 
+    def screen(self, names: Collection[str]) -> DataFrame:
+        """Some files' `part_count` and `size_bytes`, and either their `row_count` or the `fault` that bars them.
+
+        A file is `unreadable` without a Parquet footer, may have `missing_columns` or `wrong_types`, is `damaged` if
+        a page fails to decode or to match its checksum, and has `missing_keys` if a row lacks its cell, time or place.
+        Of several faults the alphabetically first is named. Row groups are decoded side by side, so a file may be of
+        any size. Files that only Spark's readers can reach have neither a count nor a fault.
+        """
+        parts = self._parts.rows.where(F.col("file_name").isin(list(names)))
+        footers = partial(screening.row_groups, types=_READABLE_TYPES)
+        pages = partial(screening.decode, columns=list(_READABLE_TYPES), keys=_NEVER_NULL)
+        located = inventory.dealt_out(parts.select("file_name", "location"), "location")
+        pieces = inventory.dealt_out(located.mapInArrow(footers, screening.PIECE_SCHEMA), "location", "row_group")
+        return (
+            parts.unionByName(pieces.mapInArrow(pages, screening.PIECE_SCHEMA), allowMissingColumns=True)
+            .groupBy("file_name")
+            .agg(
+                F.count("size_bytes").alias("part_count"),
+                F.sum("size_bytes").alias("size_bytes"),
+                F.expr("if(count(fault) = 0, sum(row_count), null) AS row_count"),
+                F.min("fault").alias("fault"),
+            )
+        )
+
+    def faults(self, names: Collection[str]) -> dict[str, str]:
+        """The fault of each of the named files in which `screen` finds one."""
+        if not names:
+            return {}
+        return dict(self.screen(names).where("fault IS NOT NULL").select("file_name", "fault").collect())
+
     def read(self, names: Iterable[str] | None = None) -> DataFrame:
         """The rows of all files, or of the named ones, with their `file_name`. No other file is opened."""
         entries = [entry for name in (self.digests if names is None else names) for entry in self._entries[name]]
