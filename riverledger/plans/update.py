@@ -284,6 +284,17 @@ def rechunk_monthly_by_river(spark: SparkSession, data_dir: str, work_dir: str |
     return archive.work.river_histories.read()
 
 
+def basin_river_histories(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Fetch the whole monthly history of every river that a basin lists, as for the charts behind a status map.
+
+    Months and values are parallel lists in time order. They come from the by-river store, which is first laid out if
+    there is none, and of which only the ranges with such a river are opened.
+    """
+    archive = Archive(spark, data_dir, work_dir)
+    append.lay_out_by_river(archive.store[MONTHLY], archive.work)
+    return archive.work.monthly_by_river().read_rivers(archive["basin_rivers"]).drop("archived")
+
+
 def publish_stores(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, published_dir: str | None = None
 ) -> DataFrame:

@@ -84,7 +84,7 @@ def compact_histories(spark: SparkSession, data_dir: str, work_dir: str) -> Data
     """Merge the segments that monthly appends have left in the working and the published by-river store.
 
     Readers see the same values before, during and after it. The result has each store's files and bytes before
-    and after. Once a year keeps a river's history within thirteen files.
+    and after. Appends merge the small segments by themselves; this also merges the large ones, into one per range.
     """
     return compaction.compact_histories(Archive(spark, data_dir, work_dir))
 

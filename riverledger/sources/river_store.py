@@ -1,6 +1,6 @@
 """The monthly store laid out for reading one river's history."""
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from datetime import date
 from functools import partial
@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverledger.execution import measuring
+from riverledger.execution import Lookup, measuring
 from riverledger.sources import folders, inventory
 from riverledger.sources.notes import Note
 from riverledger.sources.ranges import RiverRanges
@@ -21,6 +21,21 @@ _SCHEMA = (
     "segment int, river_range int"
 )
 
+# An append that leaves a range with more pieces than this merges the small ones.
+MAX_PIECES = 8
+
+# A piece is small unless it has more than so many times the bytes of all later ones together.
+SIZE_RATIO = 2
+
+
+def first_small(sizes: Sequence[int]) -> int:
+    """The position from which pieces of these `sizes`, oldest first, are worth merging.
+
+    The sizes before it fall geometrically, so there are only logarithmically many, and a long history is not written
+    again until the later pieces have a good part of its size.
+    """
+    return next((n for n, size in enumerate(sizes) if size <= SIZE_RATIO * sum(sizes[n + 1 :])), len(sizes))
+
 
 class Piece(NamedTuple):
     """What one segment holds of one range of rivers, and the months that the segment spans."""
@@ -40,7 +55,8 @@ class RiverStore:
 
     Each write is a segment of its own, with a folder per range of ids and the rivers sorted within files. No file is
     ever written again, so a new month costs one month's rows. Readers merge the segments, the latest value of a month
-    winning, and need one folder of each for one river. `compact` brings that back to a single folder.
+    winning, and need one folder of each for one river. Appends keep these few by merging the recent, small ones now
+    and then, and `compact` brings them back to a single folder.
 
     A segment counts from the moment that the manifest names it. A stopped write therefore changes nothing.
     """
@@ -73,21 +89,28 @@ class RiverStore:
 
     def read(self, months: Collection[date] | None = None, ranges: Collection[int] | None = None) -> DataFrame:
         """All histories, or what they hold of some `months` or `ranges`. Pieces without any of these are not opened."""
-        wanted = [
-            piece
-            for piece in self.pieces()
-            if (ranges is None or piece.river_range in ranges)
-            and (months is None or any(piece.first_month <= month <= piece.last_month for month in months))
-        ]
-        return self.read_pieces(wanted, months).drop("river_range")
+        return self.read_pieces(self._holding(months, ranges), months).drop("river_range")
 
     def read_river(self, river_id: int) -> DataFrame:
         """One river's history."""
         return self.read(ranges=[self.ranges().number(river_id)]).where(F.col("river_id") == river_id)
 
-    def read_pieces(self, pieces: Sequence[Piece], months: Collection[date] | None = None) -> DataFrame:
+    def read_rivers(self, rivers: DataFrame, months: Collection[date] | None = None) -> DataFrame:
+        """The history of each stored river that `rivers` lists, once. The list may be of any length.
+
+        Only their ranges are opened, and other rivers are dropped before the segments are merged.
+        """
+        wanted = Lookup(rivers.select("river_id").dropna().distinct())
+        ranges = self.ranges().place(wanted.rows).agg(F.collect_set("river_range")).first()[0]
+        return self.read_pieces(self._holding(months, set(ranges)), months, wanted).drop("river_range")
+
+    def read_pieces(
+        self, pieces: Sequence[Piece], months: Collection[date] | None = None, rivers: Lookup | None = None
+    ) -> DataFrame:
         """The histories that some pieces make together, with their `river_range`."""
         rows = self.table.read_folders([f"{self.table.path}/{piece.folder}" for piece in pieces])
+        if rivers:
+            rows = rows.join(rivers.for_join(), "river_id", "left_semi")
         lists = {name: F.col("months")[name] for name in _LISTS}
         if months is not None:
             kept = F.filter(F.arrays_zip(*_LISTS), lambda month: month["month_starts"].isin(list(months)))
@@ -116,15 +139,11 @@ class RiverStore:
             self.overwrite(histories)
         else:
             self._manifest.write(manifest | {"segments": manifest["segments"] + self._write(histories)})
+            self._merge(self._small_pieces())
 
     def compact(self) -> None:
         """Merge the pieces of each range that has several. They stay for those who are reading, as `superseded`."""
-        manifest, pieces = self._manifest.read(), self.pieces()
-        split = {number for number, count in Counter(piece.river_range for piece in pieces).items() if count > 1}
-        if split:
-            merged = self._write(self.read(ranges=split))
-            left = [own | {"ranges": sorted(set(own["ranges"]) - split)} for own in manifest["segments"]]
-            self._manifest.write(manifest | {"segments": [own for own in left if own["ranges"]] + merged})
+        self._merge([piece for pile in self._piles(more_than=1) for piece in pile])
 
     def files(self) -> DataFrame:
         """The `inventory.data_files` that count."""
@@ -141,6 +160,40 @@ class RiverStore:
         live = {piece.folder for piece in self.pieces()}
         return [f"{self.table.path}/{own}" for own in folders.below(self.spark, self.table.path, 2) if own not in live]
 
+    def _holding(self, months: Collection[date] | None, ranges: Collection[int] | None) -> list[Piece]:
+        return [
+            piece
+            for piece in self.pieces()
+            if (ranges is None or piece.river_range in ranges)
+            and (months is None or any(piece.first_month <= month <= piece.last_month for month in months))
+        ]
+
+    def _piles(self, more_than: int) -> list[list[Piece]]:
+        """The pieces of each range that has so many, oldest first."""
+        by_range = defaultdict(list)
+        for piece in self.pieces():
+            by_range[piece.river_range].append(piece)
+        return [pile for pile in by_range.values() if len(pile) > more_than]
+
+    def _small_pieces(self) -> list[Piece]:
+        """In each range with more than `MAX_PIECES`, those from the `first_small` one on."""
+        if not (piles := self._piles(more_than=MAX_PIECES)):
+            return []
+        files = inventory.data_files(self.spark, self.table.path, (piece.folder for pile in piles for piece in pile))
+        sizes = dict(files.groupBy(F.substring_index("path", "/", 2)).sum("size_bytes").collect())
+        return [piece for pile in piles for piece in pile[first_small([sizes.get(own.folder, 0) for own in pile]) :]]
+
+    def _merge(self, pieces: Sequence[Piece]) -> None:
+        """Put one new segment in the place of some pieces. It outranks all others, so they must be a range's latest."""
+        if pieces:
+            manifest, gone = self._manifest.read(), {(piece.segment, piece.river_range) for piece in pieces}
+            merged = self._write(self.read_pieces(pieces).drop("river_range"))
+            left = [
+                own | {"ranges": [number for number in own["ranges"] if (own["number"], number) not in gone]}
+                for own in manifest["segments"]
+            ]
+            self._manifest.write(manifest | {"segments": [own for own in left if own["ranges"]] + merged})
+
     def _write(self, histories: DataFrame) -> list[dict]:
         """Write a segment under an unused number, and describe it for the manifest unless it is empty."""
         named = (segment["number"] for segment in self._manifest.read({}).get("segments", []))

@@ -1,5 +1,6 @@
 """The by-river store as it gains segments, is compacted, and is held against its published copy."""
 
+import math
 import random
 from datetime import date, datetime
 from pathlib import Path
@@ -12,7 +13,7 @@ from riverledger.archive import Archive
 from riverledger.jobs import append, compaction
 from riverledger.operators import histories
 from riverledger.plans import update
-from riverledger.sources import ranges
+from riverledger.sources import ranges, river_store
 from riverledger.sources.notes import Note
 from riverledger.sources.ranges import RiverRanges
 from riverledger.sources.workspace import Workspace
@@ -99,6 +100,59 @@ def test_a_compaction_touches_only_split_ranges_and_hides_no_row(store, extend,
     assert files_in(store.table.path) == written
 
 
+def test_appends_merge_small_pieces_and_leave_a_long_history_alone(work, extend, monkeypatch):
+    monkeypatch.setattr(river_store, "MAX_PIECES", 2)
+    dice, store = random.Random(2), work.monthly_by_river()
+    expected = {(river, step): dice.randrange(2**20) / 8 for river in RIVERS for step in months(1900, 2019)}
+    extend(store, [(*key, q) for key, q in expected.items()])
+    history = set(store.pieces())
+    deliveries = [
+        {(0, NEW[0]): 1.0, (0, OLD[0]): 2.0, (11, NEW[0]): 3.0},
+        {(0, NEW[0]): None, (1, NEW[1]): 4.0},
+        {(0, OLD[0]): 5.0, (2, NEW[2]): 6.0},
+    ]
+    *earlier, last = ([(*key, q) for key, q in changes.items()] for changes in deliveries)
+    for rows in earlier:
+        extend(store, rows)
+    assert len(store.read_river(0).inputFiles()) == 2
+
+    with stopping_at(river_store.RiverStore, "_merge"), pytest.raises(Stop):
+        extend(store, last)
+    assert len(store.read_river(0).inputFiles()) == 3
+    extend(store, last)
+
+    assert history < set(store.pieces()) and len(store.read_river(0).inputFiles()) == 2
+    for changes in deliveries:
+        expected |= changes
+    assert_same_rows(histories.unpack(store.read()), [(*key, q) for key, q in expected.items()])
+
+
+@pytest.mark.parametrize("history", [1, 1000])
+def test_a_century_of_appends_keeps_few_pieces_and_writes_a_month_few_times(history):
+    sizes, written, appends = [history], 0, 1200
+    for _ in range(appends):
+        sizes.append(1)
+        if len(sizes) > river_store.MAX_PIECES:
+            first = river_store.first_small(sizes)
+            sizes[first:] = [sum(sizes[first:])]
+            written += sizes[-1]
+        assert len(sizes) <= river_store.MAX_PIECES
+    assert written < appends * math.log2(appends)
+
+
+def test_listed_rivers_are_read_from_their_ranges_alone(store, extend, table):
+    added = [(river, NEW[0], 1.0) for river in RIVERS]
+    extend(store, added)
+    for path in Path(store.table.path).glob("*/river_range=1/*.parquet"):
+        make_unreadable(path)
+    listed = table("river_id bigint", [(0,), (0,), (11,), (99,), (None,)])
+
+    wanted = [row for row in HISTORY + added if row[0] in (0, 11)]
+    assert_same_rows(histories.unpack(store.read_rivers(listed)), wanted)
+    assert_same_rows(histories.unpack(store.read_rivers(listed, [NEW[0].date()])), wanted[-2:])
+    assert store.read_rivers(listed.limit(0)).isEmpty()
+
+
 def test_ranges_that_share_a_river():
     ours, theirs = RiverRanges((3, 7, 20)), RiverRanges((7, 10))
     for number in range(3):
