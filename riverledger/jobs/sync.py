@@ -46,8 +46,8 @@ def compare(listed: DataFrame) -> DataFrame:
 
 def _send(due: DataFrame, origin: str, destination: str) -> DataFrame:
     """Copy some source files of an inventory, with the result of `files.copy`."""
-    listed = inventory.dealt_out(due.select("path", "size_bytes", "modified_ns"))
-    schema = "path string, size_bytes bigint, modified_ns bigint, checksum string, copied_ns bigint"
+    listed = inventory.dealt_by_size(due.select("path", "size_bytes", "modified_ns"))
+    schema = "path string, size_bytes bigint, modified_ns bigint, is_blocked boolean, checksum string, copied_ns bigint"
     return materialize(listed.mapInArrow(partial(files.copy, source=origin, target=destination), schema))
 
 
@@ -66,7 +66,8 @@ def sync_folders(source: str, target: str, work: Workspace, dry_run: bool = Fals
     size or time, unless it is told to `reread` them all.
 
     `source` may be in use. A file that changes or goes while the job runs is reported as `files_in_flux`, and the
-    target keeps what it had until a later call.
+    target keeps what it had until a later call. Where one side has a file and the other a folder of the same name,
+    nothing is replaced, and the files concerned are reported as `files_blocked`.
     """
     spark, roots = work.spark, {SOURCE: source, TARGET: target}
     origin, destination = (f"{folders.uri(spark, root).rstrip('/')}/" for root in roots.values())
@@ -82,7 +83,8 @@ def sync_folders(source: str, target: str, work: Workspace, dry_run: bool = Fals
     if not dry_run:
         due = listed.where(F.col("side") == SOURCE).join(verdicts.where("verdict != 'same'"), "path", "left_semi")
         sent = _send(due, origin, destination)
-        work.report("files_in_flux", sent.where("checksum IS NULL").select("path"))
+        work.report("files_in_flux", sent.where("checksum IS NULL AND NOT is_blocked").select("path"))
+        work.report("files_blocked", sent.where("is_blocked").select("path"))
         listed = _after_copying(listed, sent.where("checksum IS NOT NULL"))
     root = F.when(F.col("side") == SOURCE, origin).otherwise(destination)
     work.file_inventory.replace_partitions(listed.withColumns({"root": root, "folder_pair": F.lit(pair)}))

@@ -4,6 +4,7 @@ import hashlib
 import posixpath
 import re
 from collections.abc import Iterable, Iterator, Mapping
+from functools import cache
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -88,7 +89,8 @@ def copy(batches: Iterable[pa.RecordBatch], source: str, target: str) -> Iterato
 
     It is written under a hidden name and then renamed. That name follows from the path, so the next attempt takes
     over whatever a stopped one has left. A file that has gone, or has been written to since its `size_bytes` and
-    `modified_ns` were listed, is not put in place, and both new columns are null.
+    `modified_ns` were listed, is not put in place, and both new columns are null. So it is with one that `is_blocked`:
+    the target has a folder of its name, or a file in the place of one of its folders.
     """
     (origin, source_base), (system, target_base) = _opened(source), _opened(target)
 
@@ -97,7 +99,19 @@ def copy(batches: Iterable[pa.RecordBatch], source: str, target: str) -> Iterato
         # An object store may give whole seconds for one file, and finer times in a listing.
         return now.size == file["size_bytes"] and (now.mtime_ns or 0) <= file["modified_ns"]
 
+    @cache
+    def can_be_folder(path: str) -> bool:
+        if not path:
+            return True
+        return can_be_folder(posixpath.dirname(path)) and not system.get_file_info(target_base + path).is_file
+
+    def is_blocked(path: str) -> bool:
+        has_room = can_be_folder(posixpath.dirname(path))
+        return not has_room or system.get_file_info(target_base + path).type == fs.FileType.Directory
+
     def send(file: dict) -> tuple[str | None, int | None]:
+        if file["is_blocked"]:
+            return None, None
         if not is_as_listed(file) or (reader := _reader(origin, source_base + file["path"])) is None:
             return None, None
         place = target_base + file["path"]
@@ -111,7 +125,8 @@ def copy(batches: Iterable[pa.RecordBatch], source: str, target: str) -> Iterato
         system.move(draft, place)
         return checksum, system.get_file_info(place).mtime_ns or 0
 
-    for batch in filter(len, batches):
+    for listed in filter(len, batches):
+        batch = listed.append_column("is_blocked", pa.array(map(is_blocked, listed["path"].to_pylist()), pa.bool_()))
         checksums, times = zip(*map(send, batch.to_pylist()), strict=True)
         with_checksum = batch.append_column("checksum", pa.array(checksums, pa.string()))
         yield with_checksum.append_column("copied_ns", pa.array(times, pa.int64()))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from riverledger.execution import local_rows, materialize, measuring, no_rows, union_all
 from riverledger.kernels import files
+from riverledger.operators.running import with_preceding
 from riverledger.sources import folders
 
 _DATA_FILES = "path string, location string, size_bytes bigint, modified_ns bigint"
@@ -20,6 +21,12 @@ _ENTRIES = "side string, path string, is_folder boolean, size_bytes bigint, modi
 # Files differ widely in size, so work on them is cut finer than the number of cores.
 _TASKS_PER_CORE = 2
 
+# A task reads about so many bytes of files, which bounds what its loss costs. Opening a file counts as so many more.
+TASK_BYTES = 2**30
+OPEN_COST_BYTES = 2**20
+
+_QUEUES = 4096
+
 
 def data_files(spark: SparkSession, root: str, entries: Iterable[str] | None = None) -> DataFrame:
     """The data files below `root`, or below some of its `entries`, which must exist. None is opened.
@@ -66,6 +73,19 @@ def dealt_out(rows: DataFrame, key: str = "path", *more_keys: str) -> DataFrame:
     return rows.repartition(_TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism, key, *more_keys)
 
 
+def dealt_by_size(listed: DataFrame) -> DataFrame:
+    """Spread files over tasks of equal work, as many as their `size_bytes` call for.
+
+    The files are lined up and the line is cut into equal shares, so no task exceeds its share by more than one file.
+    """
+    cost, queue = F.col("size_bytes") + OPEN_COST_BYTES, F.pmod(F.xxhash64("path"), F.lit(_QUEUES))
+    lined_up = with_preceding(listed, "ahead", F.sum, cost, keys=(), bucket=queue, order=["path"])
+    lined_up, seen = measuring(materialize, lined_up, total=F.sum(cost))
+    total, cores = seen["total"] or 0, listed.sparkSession.sparkContext.defaultParallelism
+    share = min(total // (_TASKS_PER_CORE * cores) + 1, TASK_BYTES)
+    return lined_up.repartitionById(total // share + 1, F.expr(f"int(coalesce(ahead, 0) div {share}L)")).drop("ahead")
+
+
 def list_trees(spark: SparkSession, roots: Mapping[str, str]) -> DataFrame:
     """Every file below some `roots`, with its root's key as `side`, its `path`, `size_bytes` and `modified_ns`.
 
@@ -85,4 +105,4 @@ def with_checksums(listed: DataFrame, roots: Mapping[str, str]) -> DataFrame:
     """Add to some rows of `list_trees` the `checksum` of each file's bytes."""
     uris = {side: folders.uri(listed.sparkSession, root) for side, root in roots.items()}
     schema = f"{listed.schema.toNullable().toDDL()}, checksum string"
-    return dealt_out(listed).mapInArrow(partial(files.add_checksums, roots=uris), schema)
+    return dealt_by_size(listed).mapInArrow(partial(files.add_checksums, roots=uris), schema)
