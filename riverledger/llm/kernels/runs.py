@@ -1,7 +1,8 @@
 """Finding the periodic runs in texts, as sequences of word ids."""
 
+import re
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,9 @@ Run = tuple[int, int, int]
 
 _RUN = pa.struct([(name, pa.int64()) for name in ("start", "length", "period")])
 
+_SPACES = " \t\n\v\f\r"
+_WORD_AFTER_SPACE = re.compile(f"[{_SPACES}]*[^{_SPACES}]+")
+
 
 def stable_segments(ids: np.ndarray, owners: np.ndarray, min_length: int, min_repeats: int) -> Iterator[slice]:
     """The stretches of at least `min_length` words in which every word occurs `min_repeats` times.
@@ -97,3 +101,20 @@ def find(batches: Iterable[pa.RecordBatch], min_length: int, min_repeats: int) -
             .append_column("runs", pa.array(ordered, pa.list_(_RUN)))
             .append_column("collapsed", pc.binary_join(left, " "))
         )
+
+
+def cut_repeats(texts: pa.Array, min_length: int, min_repeats: int) -> pa.Array:
+    """Each text less the words that collapsing drops and the white space before them; null if it has no run."""
+
+    def shortened(text: str, runs: list[dict]) -> str:
+        body = text.rstrip(_SPACES)
+        words = _WORD_AFTER_SPACE.findall(body)
+        kept = np.ones(len(words), bool)
+        for run in runs:
+            kept[run["start"] + run["period"] : run["start"] + run["length"]] = False
+        return "".join(compress(words, kept)) + text[len(body) :]
+
+    found = find([pa.record_batch({"text": texts})], min_length, min_repeats)
+    runs = (own for batch in found for own in batch["runs"].to_pylist())
+    cut = [shortened(text.as_py(), own) if own else None for text, own in zip(texts, runs, strict=True)]
+    return pa.array(cut, pa.string())

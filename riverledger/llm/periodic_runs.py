@@ -7,6 +7,7 @@ of ordinary prose. Only the segments that survive are scanned lag by lag. Nothin
 from collections.abc import Sequence
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -47,3 +48,21 @@ def find_periodic_runs(
     schema = StructType([*texts.drop("text").schema, *StructType.fromDDL(_FOUND)])
     found = texts.mapInArrow(partial(runs.find, min_length=min_length, min_repeats=min_repeats), schema)
     return found.withColumn("strongest", strongest("runs"))
+
+
+@in_small_batches
+def collapse_periodic_runs(docs: DataFrame, min_length: int = 24, min_repeats: int = 3) -> DataFrame:
+    """`docs`, with all their columns, after each run in `text` has been cut back to its first period.
+
+    The words are those that `find_periodic_runs` leaves, but each keeps the white space before it, so lines and
+    indentation survive. A text without runs stays byte for byte, as do null and empty ones. Texts may have any length.
+    Every row gives one row, repeated or not, and no rows give none. Other columns never reach Python.
+    """
+    if min_repeats < 3:
+        raise ValueError("A run has at least three periods.")
+
+    @F.arrow_udf("string")
+    def cut_repeats(texts: pa.Array) -> pa.Array:
+        return runs.cut_repeats(texts, min_length, min_repeats)
+
+    return docs.withColumn("text", F.coalesce(cut_repeats(whole_text()), "text"))

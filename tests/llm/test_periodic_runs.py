@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from riverledger.llm.kernels import runs
-from riverledger.llm.periodic_runs import find_periodic_runs
+from riverledger.llm.periodic_runs import collapse_periodic_runs, find_periodic_runs
 from tests.llm.corpora import documents, prose, tuples, words_of
 
 # Made-up texts of letters, with repeats nested in repeats.
@@ -118,3 +118,29 @@ def test_very_long_texts_and_periods(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert find_periodic_runs(documents(spark, [])).isEmpty()
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(REPETITIVE, min_size=1, max_size=4), st.sampled_from([" ", "\r\n", " \t", "\v\f", "\xa0 "]))
+def test_cutting_leaves_the_collapsed_words(letters, gap):
+    texts = [gap.join(own) for own in letters]
+    for text, cut in zip(texts, runs.cut_repeats(pa.array(texts), 24, 3).to_pylist()):
+        _, found, _, collapsed = plain_result(text)
+        assert (" ".join(words_of(cut)) == collapsed) if found else (cut is None)
+
+
+def test_collapsing_documents_keeps_their_layout_and_columns(spark):
+    long = prose(random.Random(9), 200_000)
+    # Made-up loops, each with what is left of it.
+    loops = {
+        "Title\n" + "\n  buy it now" * 20 + "\n\nThe end.\n": "Title\n\n  buy it now\n\nThe end.\n",
+        long + " ha" * 50_000: f"{long} ha",
+    }
+    texts = [*loops, *loops, None, "", " \n", "  two\r\n\tlines ", long]
+    docs = documents(spark, [(n % 2 or None, text) for n, text in enumerate(texts)])
+
+    collapsed = collapse_periodic_runs(docs)
+
+    expected = documents(spark, [(n % 2 or None, loops.get(text, text)) for n, text in enumerate(texts)])
+    assert collapsed.columns == docs.columns and tuples(collapsed, "*") == tuples(expected, "*")
+    assert collapse_periodic_runs(documents(spark, [])).isEmpty()
