@@ -11,7 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riverledger.execution import materialize
 from riverledger.llm.columns import WORD, bind
+from riverledger.operators.salting import salted_join
 
 # Hashes are uniform below this, and are written with so many hexadecimal digits.
 _HASH_RANGE = 2.0**63
@@ -125,3 +127,25 @@ def merge_sketches(parts: DataFrame, keys: Sequence[str], scheme: BottomK = Bott
         .agg(F.sort_array(F.collect_set("hash")).alias("sketch"))
     )
     return merged.select("group.*", "sketch", scheme.distinct_shingles("sketch").alias("distinct_shingles"))
+
+
+def compare_pairs(pairs: DataFrame, sketches: DataFrame, key: str = "doc_id", scheme: BottomK = BottomK()) -> DataFrame:
+    """For each distinct pair of `one` and `other`, their `resemblance` and how far each is contained in the other.
+
+    Both name a `key` of `sketches`, such as a page and its next crawl, or two sources. Sketches that share a key are
+    its parts, and are merged first. No text is read, and one key may be in any number of pairs. A pair with a null or
+    unknown key has null estimates. No pairs give no rows, and other columns are ignored.
+    """
+    wholes = materialize(merge_sketches(sketches.select(F.col(key).alias("key"), "sketch"), ["key"], scheme))
+    named = compared = materialize(pairs.select("one", "other").distinct())
+    for side, partner in (("one", "other"), ("other", "one")):
+        own = wholes.selectExpr(f"key AS {side}", f"sketch AS {side}_sketch")
+        compared = salted_join(compared, own, side, "left", spread=partner, counts=named.groupBy(side).count())
+    one, other = F.col("one_sketch"), F.col("other_sketch")
+    estimates = {
+        "resemblance": scheme.resemblance(one, other),
+        "one_in_other": scheme.containment(one, other),
+        "other_in_one": scheme.containment(other, one),
+    }
+    is_known = one.isNotNull() & other.isNotNull()
+    return compared.select("one", "other", *(F.when(is_known, value).alias(name) for name, value in estimates.items()))

@@ -88,3 +88,22 @@ def test_no_python_runs_and_only_merging_shuffles(spark, sample_dir, capsys):
 
 def test_no_documents_give_no_sketches(spark):
     assert merge_sketches(fingerprint_documents(documents(spark, [])), ["doc_id"]).isEmpty()
+
+
+def test_listed_pairs_are_compared_by_their_merged_sketches(spark, table, either_join):
+    words = words_of(prose(random.Random(8), 100))
+    parts = [(n, " ".join(words[n : 2 * n + 10])) for n in range(45)] + [(0, " ".join(words[30:70]))] * 2
+    sets = {key: set().union(*(shingles(text) for own, text in parts if own == key)) for key, _ in parts}
+    sketches = fingerprint_documents(documents(spark, [*parts, (50, None), (None, "no id")]))
+    known = [(0, n) for n in sets] + [(n, 7) for n in range(1, 45)]
+    pairs = table("one bigint, other bigint", [*known, (0, 1), (0, 99), (None, 0), (50, 50)])
+
+    compared = tuples(fingerprints.compare_pairs(pairs, sketches), "*")
+
+    def exact(one, other):
+        return tuple(len(one & other) / len(whole) for whole in (one | other, one, other))
+
+    odd = {(0, 99): (None,) * 3, (None, 0): (None,) * 3, (50, 50): (1.0, None, None)}
+    expected = {(one, other): exact(sets[one], sets[other]) for one, other in known} | odd
+    assert len(compared) == len(expected) and {row[:2]: row[2:] for row in compared} == expected
+    assert fingerprints.compare_pairs(pairs.limit(0), sketches).isEmpty()
