@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riverledger.archive import Archive
-from riverledger.execution import Lookup, concurrently, materialize
+from riverledger.execution import checkpoint, concurrently, materialize
 from riverledger.functions.times import MONTHLY
 from riverledger.jobs import products
 from riverledger.operators import basins, series, status
@@ -35,5 +35,5 @@ def backfill_maps(archive: Archive) -> DataFrame:
         for first in range(0, len(due), MAPS_PER_PASS):
             months = due[first : first + MAPS_PER_PASS]
             graded = status.grade(flows.where(F.col("month_start").between(months[0], months[-1])), limits)
-            products.write_maps(Lookup(graded).for_join(), work)
+            products.write_maps(checkpoint(graded), work)
     return work.map_tiles.read()

@@ -1,10 +1,12 @@
 import math
 import random
+import re
 import struct
 from collections import Counter, defaultdict
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from riverledger.jobs import products
 from riverledger.kernels.wkb import read_shape
@@ -208,6 +210,31 @@ def test_one_month_is_rewritten_alone_and_unpainted_pixels_read_as_zero(spark, t
     assert_same_rows(placement, [(-180.0, 90.0, 0.05, "EPSG:4326", 0)])
 
 
+def test_tiles_are_painted_in_draw_order_without_shuffling_pixels(table, capsys):
+    december, january = date(2019, 12, 1), date(2020, 1, 1)
+    places = {(1, 5): [(0, 511), (0, 512), (600, 3)], (2, 5): [(0, 511)], (3, 0): [(0, 510), (0, 511), (0, 512)]}
+    cover = table(
+        "basin_id bigint, draw_order bigint, pixel_row int, pixel_col int",
+        [(*basin, *pixel) for basin, pixels in places.items() for pixel in pixels],
+    )
+    graded = table(
+        "basin_id bigint, month_start date, status_class int",
+        [(1, december, 1), (2, december, 2), (3, december, 3), (3, january, 5), (9, date(2020, 2, 1), 4)],
+    )
+
+    tiles = maps.paint_tiles(graded, cover)
+
+    tiles.explain()
+    assert not re.search("Exchange .*pixel_col", capsys.readouterr().out)
+    tiles = tiles.withColumn("task", F.spark_partition_id()).localCheckpoint()
+    assert tiles.select("task").distinct().count() == 3
+    painted = [(december, 0, 510, 3), (december, 0, 511, 2), (december, 0, 512, 1), (december, 600, 3, 1)]
+    painted += [(january, 0, column, 5) for column in (510, 511, 512)]
+    assert_same_rows(maps.unpack_tiles(tiles), [(*pixel, *COLOURS[status]) for *pixel, status in painted])
+    counts = [("2019-12", 1, 2), ("2019-12", 2, 1), ("2019-12", 3, 1), ("2020-01", 5, 3)]
+    assert_same_rows(maps.class_counts(tiles).drop("crs"), counts)
+
+
 def test_drought_events(spark, data_dir, stored_shapes):
     graded = run_sql(plain_sql("basin_status_history"), data_dir).to_pylist()
     assert_same_rows(track_drought_events(spark, data_dir), brute_force.drought_events(stored_shapes, graded))
