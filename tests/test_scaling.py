@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riverledger import execution
-from riverledger.operators import network, paths, salting
+from riverledger.operators import blocks, network, paths, routing, runoff, salting
 from riverledger.plans.catalog import QUERIES
 from tests import archives
 from tests.comparing import assert_matches_sql
@@ -124,3 +124,18 @@ def test_thousands_of_file_names_are_never_gathered(spark, tmp_path, plan_of, na
     result = QUERIES[name](spark, archives.write(tables, tmp_path))
     assert not re.search("collect_list|SinglePartition", plan_of(result))
     assert_matches_sql(result, name, tmp_path)
+
+
+def test_routing_a_batch_broadcasts_neither_rivers_nor_runoff(table, plan_of, monkeypatch):
+    rivers = table("river_network", [(1, 1, 0, 2, 3600.0, 0.25), (2, 1, 1, None, 3600.0, 0.25)])
+    channels = routing.prepare_channels(rivers, table("grid_weights", [(1, 1, 9, 3600.0)]))
+    hours = archives.hours(datetime(2020, 3, 29), 24)
+    depths = runoff.effective_strips(table("runoff_grid", [(9, hour, 0.0, 0.0, 1.0, "a") for hour in hours]))
+    state, plans = table("river_id bigint, q double", [(1, 1.0), (2, 1.0)]), []
+    monkeypatch.setattr(blocks, "materialize", lambda rows: plans.append(plan_of(rows)) or execution.materialize(rows))
+    span = routing.Span(hours[0] - archives.HOUR, hours[0].date())
+
+    flows = routing.route(channels, depths, state, span)
+
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
+    assert [river.q for river in routing.final_state(flows, span).collect()] == pytest.approx([1, 1])
