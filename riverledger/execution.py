@@ -3,6 +3,7 @@
 Everything is written below the cluster's shared checkpoint folder, so it outlives any executor.
 """
 
+import math
 import tempfile
 import threading
 import uuid
@@ -29,6 +30,11 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # The most narrow rows that are ever broadcast, which is a few tens of megabytes.
 BROADCAST_ROWS = 1_000_000
 
+# About the most narrow rows that `tasks_for` gives a task, which sorts or groups them in some hundred megabytes,
+# and the fewest that are worth another task.
+ROWS_PER_TASK = 1_000_000
+_FEWEST_ROWS = 50_000
+
 _choosing_folder = threading.Lock()
 _interim_tables: ContextVar[list[str]] = ContextVar("interim_tables")
 
@@ -129,6 +135,20 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     return [step.result() for step in running]
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks should share `rows` rows.
+
+    Spark goes by compressed bytes, which say little about rows that are still packed or that repeat themselves.
+    """
+    worthwhile = min(math.ceil(rows / _FEWEST_ROWS), spark.sparkContext.defaultParallelism)
+    return max(math.ceil(rows / ROWS_PER_TASK), worthwhile, 1)
+
+
+def shared_out(table: DataFrame, *keys: str) -> DataFrame:
+    """A stored table partitioned by `keys` over as many tasks as its rows call for. They are counted first."""
+    return table.repartition(tasks_for(table.sparkSession, table.count()), *keys)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of `frames`, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
