@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverledger.execution import concurrently, materialize, measuring
@@ -35,14 +35,23 @@ def forecast_flows(monthly: DataFrame, first_forecast: date) -> DataFrame:
     This is a Thomas-Fiering model on ln(1 + q): a mean and a deviation per river and calendar month,
     and per river the share of a standardized anomaly that lasts into the next month. All of these are
     fitted on the earlier months only. A prediction sees nothing newer than the month before it.
+
+    The model is fitted on the yearly strips, which are sorted once. Only the years to predict are unpacked.
     """
     river = Window.partitionBy("river_id")
-    is_training = F.col("month_start") < first_forecast
-    paired = is_training & F.isnotnull("anomaly_before")
-    agreement = F.sum(F.when(paired, F.expr("anomaly * anomaly_before")).otherwise(0.0)).over(river)
-    evidence = F.sum(F.when(paired, F.expr("anomaly_before * anomaly_before")).otherwise(0.0)).over(river)
-    standardized = "coalesce(try_divide(log1p(q) - log_mean, log_spread), 0D)"
-    months = series.with_seasonal(
+    in_order = river.orderBy("period")
+
+    def over_training_pairs(product: str) -> Column:
+        term = f"if(sampled[{{i}}] IS NULL, 0D, coalesce({product}, 0D))"
+        return F.sum(F.expr(" + ".join(term.format(i=i) for i in range(MONTHLY.width)))).over(river)
+
+    agreement = over_training_pairs("anomalies[{i}] * anomalies_before[{i}]")
+    evidence = over_training_pairs("anomalies_before[{i}] * anomalies_before[{i}]")
+    standardized = "coalesce(try_divide(log1p(slots[{i}]) - log_mean[{i}], log_spread[{i}]), 0D)"
+    anomaly = f"if(slots[{{i}}] IS NULL, null, greatest(-{ANOMALY_LIMIT}, least({standardized}, {ANOMALY_LIMIT})))"
+    follows = F.lag("period").over(in_order) == F.add_months("period", -MONTHLY.width)
+    december = F.when(follows, F.lag(F.element_at("anomalies", -1)).over(in_order))
+    years = series.seasonal_strips(
         monthly.where("q >= 0"),
         date.min,
         first_forecast - ONE_DAY,
@@ -50,18 +59,24 @@ def forecast_flows(monthly: DataFrame, first_forecast: date) -> DataFrame:
         log_mean="avg(log1p({q}))",
         log_spread="stddev_pop(log1p({q}))",
     )
-    return (
-        months.withColumn("anomaly", F.expr(f"greatest(-{ANOMALY_LIMIT}, least({standardized}, {ANOMALY_LIMIT}))"))
-        .withColumn("anomaly_before", status.month_before("anomaly", "river_id"))
+    fitted = (
+        years.withColumn("anomalies", strips.per_slot(anomaly, MONTHLY))
+        .withColumn("anomalies_before", F.concat(F.array(december), F.slice("anomalies", 1, MONTHLY.width - 1)))
         .withColumn("persistence", (agreement + PRIOR_MONTHS * PRIOR_PERSISTENCE) / (evidence + PRIOR_MONTHS))
-        .where(~is_training & F.isnotnull("anomaly_before") & F.isnotnull("normal_q"))
+        .where(F.year("period") >= first_forecast.year)
+    )
+    expected = "log_mean[slot] + log_spread[slot] * persistence * anomalies_before[slot]"
+    return (
+        strips.unpack(fitted, MONTHLY)
+        .where("anomalies_before[slot] IS NOT NULL AND normal_q[slot] IS NOT NULL")
         .selectExpr(
             "river_id",
-            "month_start",
+            "add_months(period, slot) AS month_start",
             "q",
-            "normal_q",
-            "greatest(0D, expm1(log_mean + log_spread * persistence * anomaly_before)) AS predicted_q",
+            "normal_q[slot] AS normal_q",
+            f"greatest(0D, expm1({expected})) AS predicted_q",
         )
+        .where(F.col("month_start") >= first_forecast)
     )
 
 

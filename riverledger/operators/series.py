@@ -93,19 +93,27 @@ def strips_by_river(series: DataFrame, cadence: Cadence) -> DataFrame:
     return river_strips(series.where("q IS NOT NULL"), cadence).repartition("river_id")
 
 
-def with_seasonal(monthly: DataFrame, first: date, last: date, **aggregates: str) -> DataFrame:
-    """Each river's monthly values as `month_start` and `q`, next to aggregates of the same calendar month.
+def seasonal_strips(monthly: DataFrame, first: date, last: date, **aggregates: str) -> DataFrame:
+    """Each river's yearly strips in time order, with an array of each aggregate by calendar month.
 
-    An aggregate is SQL over `{q}`, and sees the months from `first` through `last`. It is taken on the
-    strips, which are a twelfth as many rows.
+    An aggregate is SQL over `{q}`, and sees the months from `first` through `last`, whose values are `sampled`.
     """
     sampled = f"if(add_months(period, {{i}}) BETWEEN DATE '{first}' AND DATE '{last}', slots[{{i}}], null)"
-    years = strips_by_river(monthly, MONTHLY).withColumn("sampled", strips.per_slot(sampled, MONTHLY))
+    years = strips_by_river(monthly, MONTHLY).sortWithinPartitions("river_id", "period")
+    years = years.withColumn("sampled", strips.per_slot(sampled, MONTHLY))
     by_slot = {
         name: strips.per_slot(aggregate.format(q="sampled[{i}]") + " OVER (PARTITION BY river_id)", MONTHLY)
         for name, aggregate in aggregates.items()
     }
-    return strips.unpack(years.withColumns(by_slot), MONTHLY).selectExpr(
+    return years.withColumns(by_slot)
+
+
+def with_seasonal(monthly: DataFrame, first: date, last: date, **aggregates: str) -> DataFrame:
+    """Each river's monthly values as `month_start` and `q`, next to aggregates of the same calendar month.
+
+    These are taken on the `seasonal_strips`, which are a twelfth as many rows.
+    """
+    return strips.unpack(seasonal_strips(monthly, first, last, **aggregates), MONTHLY).selectExpr(
         "river_id", "add_months(period, slot) AS month_start", "q", *(f"{name}[slot] AS {name}" for name in aggregates)
     )
 

@@ -173,3 +173,31 @@ def test_large_river_counts_are_close_and_ignore_repeats(spark):
     once, again = (sketches.yearly_river_counts({DAILY: store}).drop("row_count").first() for store in (rows, repeated))
     assert once == again
     assert (once.river_count, once.missing_rivers, once.dry_rivers) == pytest.approx((600_000, 200_000, 0), rel=0.05)
+
+
+def test_forecasts_cross_the_new_year_but_no_gap_and_sort_only_strips(table, capsys):
+    steps = [step for step in archives.months(2008, 2018) if step.year not in (2011, 2017) and step.month != 3]
+    stored = dict(zip(steps, np.random.default_rng(1).integers(0, 800, len(steps)) / 8, strict=True))
+    split = date(2015, 7, 1)
+    records = {
+        month: np.log1p([q for step, q in stored.items() if step.month == month and step.date() < split])
+        for month in {step.month for step in steps}
+    }
+    anomalies = {
+        step: np.clip((np.log1p(q) - records[step.month].mean()) / records[step.month].std(), -3, 3)
+        for step, q in stored.items()
+    }
+    before = {step: anomalies[last] for last, step in zip(steps, steps[1:]) if (step - last).days <= 31}
+    earlier, later = np.transpose([(before[step], anomalies[step]) for step in before if step.date() < split])
+    persistence = (earlier @ later + 6) / (earlier @ earlier + 12)
+    expected = [
+        (step.date(), max(0, np.expm1(records[step.month].mean() + records[step.month].std() * persistence * anomaly)))
+        for step, anomaly in before.items()
+        if step.date() >= split
+    ]
+
+    forecasts = models.forecast_flows(table("monthly_discharge", [(1, *month) for month in stored.items()]), split)
+
+    forecasts.explain()
+    assert capsys.readouterr().out.count("- Sort ") == 1
+    assert_same_rows(forecasts.select("month_start", "predicted_q"), expected)
