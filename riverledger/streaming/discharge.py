@@ -43,9 +43,9 @@ class DischargeAppend(StreamJob):
             lambda: self.log.record_ranges(staged.file_strips(batch.where(~is_stored)), batch_id),
             lambda: self.quarantine.replace_partitions(batch.where(is_stored).withColumn("batch_id", F.lit(batch_id))),
         )
-        won = staged.first_file_wins(self.log.read_ranges(touched))
-        merged = strips.merge(won, ["river_id", "river_range"], HOURLY)
-        packed = checkpoint(merged.hint("rebalance", "period", "river_range"))
+        # One shuffle serves to settle overlaps, to merge the files and to lay out the folders.
+        logged = strips.in_shares(self.log.read_ranges(touched), "period", "river_id")
+        packed = checkpoint(strips.merge(staged.first_file_wins(logged), ["river_id", "river_range"], HOURLY))
         hours = strips.unpack(packed, HOURLY).withColumnRenamed("period", "flow_date")
         concurrently(
             self.spark,

@@ -123,8 +123,9 @@ class StripLog:
         if made:
             rows = self._read([own for entry in made for own in shelves[entry.shelf]])
             last_batches = local_rows(self.spark, [entry[:2] for entry in made], "shelf string, batch_id bigint")
-            merged = strips.merge(rows, self.keys, self.cadence).withColumn("shelf", self._shelf())
-            self.merged.replace_partitions(merged.join(last_batches, "shelf"))
+            shares = strips.in_shares(rows, *dict.fromkeys([*self.folder_columns, *self.keys]))
+            merged = strips.merge(shares, self.keys, self.cadence).withColumn("shelf", self._shelf())
+            self.merged.replace_partitions(merged.join(F.broadcast(last_batches), "shelf"), rebalance=False)
             folders.note_own(*map(self._path, made))
         for path in filter(folders.is_own, map(self._path, set(entries).difference(_live([*entries, *made])))):
             folders.remove(self.spark, path)

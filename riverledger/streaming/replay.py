@@ -1,5 +1,6 @@
 """Feeding a stored table to a streaming job, for instance to backfill its tables."""
 
+from functools import partial
 from typing import Any, TypeVar
 
 from pyspark.sql import Column, DataFrame
@@ -31,14 +32,26 @@ def replay(job_type: type[Job], inputs: Inputs, root: str, arrival: Column, **op
         job, _ = concurrently(
             spark,
             lambda: job_type(inputs, root, **options),
-            lambda: waiting.overwrite(_in_parts(inputs.raw(job_type.source), arrival), rebalance=False),
+            lambda: _write_parts(_in_parts(inputs.raw(job_type.source), arrival), waiting),
         )
     for part in sorted(map(int, waiting.folder_values())):
-        folders.move_into_place(spark, f"{waiting.path}/part={part}", f"{landing}/part-{part}")
-        job.catch_up(landing)
+        if not waiting.read([part]).isEmpty():
+            folders.move_into_place(spark, f"{waiting.path}/part={part}", f"{landing}/part-{part}")
+            job.catch_up(landing)
     return job
 
 
+def _write_parts(rows: DataFrame, waiting: Table) -> None:
+    """Each part is copied by a scan of its own, since a single write would first sort the whole table by part."""
+
+    def write(part: int) -> None:
+        own = rows.where(F.coalesce("part", F.lit(0)) == part).drop("part")
+        Table(waiting.spark, f"{waiting.path}/part={part}", own.schema.toDDL()).overwrite(own)
+
+    concurrently(waiting.spark, *(partial(write, part) for part in range(DELIVERIES)))
+    folders.mark(waiting.spark, f"{waiting.path}/_SUCCESS")
+
+
 def _in_parts(rows: DataFrame, arrival: Column) -> DataFrame:
     """Give each `part` an equal share of the distinct arrival numbers. Rows that arrive together stay together."""
     rows = rows.withColumn("arrival", arrival)

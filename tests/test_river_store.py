@@ -16,6 +16,7 @@ from riverledger.plans import update
 from riverledger.sources import ranges, river_store
 from riverledger.sources.notes import Note
 from riverledger.sources.ranges import RiverRanges
+from riverledger.sources.tables import Table
 from riverledger.sources.workspace import Workspace
 from tests import archives
 from tests.archives import months
@@ -100,6 +101,25 @@ def test_a_compaction_touches_only_split_ranges_and_hides_no_row(store, extend,
     assert files_in(store.table.path) == written
 
 
+def test_histories_are_not_shuffled_again_to_be_written(work, table, extend, monkeypatch, capsys):
+    store, write, shuffles = work.monthly_by_river(), Table.replace_partitions, []
+
+    def counting(target, rows, rebalance):
+        rows.explain()
+        shuffles.append(capsys.readouterr().out.count("Exchange ") + rebalance)
+        write(target, rows, rebalance)
+
+    monkeypatch.setattr(Table, "replace_partitions", counting)
+    added = [(river, NEW[0], 1.0) for river in RIVERS]
+
+    append.write_histories(store, table("monthly_discharge", HISTORY))
+    extend(store, added)
+    store.compact()
+
+    assert (shuffles[0], shuffles[-1]) == (2, 1) and len(store.read().inputFiles()) == 3
+    assert_same_rows(histories.unpack(store.read()), HISTORY + added)
+
+
 def test_appends_merge_small_pieces_and_leave_a_long_history_alone(work, extend, monkeypatch):
     monkeypatch.setattr(river_store, "MAX_PIECES", 2)
     dice, store = random.Random(2), work.monthly_by_river()
