@@ -142,7 +142,7 @@ class StreamRouting(StreamJob):
         """The snapshot comes last, so that no later batch starts after days that are not stored."""
         days = flows.withColumn("flow_date", F.col("period"))
         summary = days.withColumns({"q_mean": strips.mean(HOURLY), "q_end": F.element_at("slots", -1)})
-        hours = strips.unpack(days.hint("rebalance", "flow_date"), HOURLY)
+        hours = strips.unpack(strips.in_shares(days, "flow_date", "river_id"), HOURLY)
         concurrently(
             self.spark,
             lambda: self.discharge.replace_partitions(hours, rebalance=False),

@@ -43,3 +43,9 @@ def test_resumed_routing_writes_in_shares(spark, data_dir, tmp_path):
     state = update.resume_routing_after_stop(spark, data_dir, f"{tmp_path}/work")
     assert_same_rows(state.select("river_id", "q"), [(river, 1.0) for river in RIVERS])
     assert rows_by_task(tmp_path / "work" / "routed_discharge") == [SHARE] * 4
+
+
+def test_one_region_and_file_is_written_in_shares(spark, data_dir, tmp_path):
+    flows = update.route_regions(spark, data_dir, f"{tmp_path}/work")
+    assert_same_rows(flows, [(river, hour, 1, 1.0) for river in RIVERS for hour in HOURS])
+    assert rows_by_task(tmp_path / "work" / "routed_discharge") == [SHARE] * 4
