@@ -60,10 +60,11 @@ def append_discharge(
         note_verdicts()
         return store_checks.stacked({HOURLY: hourly.read_load(), DAILY: daily.read_load()})
     first_hour = high_water + ONE_HOUR
+    rows = strips.unpack(strips.in_shares(accepted, "period", "river_id"), HOURLY)
     with hourly.loads.load() as load_id:
         hours, days, _ = concurrently(
             work.spark,
-            lambda: hourly.append(strips.unpack(accepted, HOURLY), first_hour, rebalance=False, load_id=load_id),
+            lambda: hourly.append(rows, first_hour, rebalance=False, load_id=load_id),
             lambda: daily.append(means, first_hour.date(), load_id=load_id),
             note_verdicts,
         )

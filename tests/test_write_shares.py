@@ -49,3 +49,9 @@ def test_one_region_and_file_is_written_in_shares(spark, data_dir, tmp_path):
     flows = update.route_regions(spark, data_dir, f"{tmp_path}/work")
     assert_same_rows(flows, [(river, hour, 1, 1.0) for river in RIVERS for hour in HOURS])
     assert rows_by_task(tmp_path / "work" / "routed_discharge") == [SHARE] * 4
+
+
+def test_hours_are_appended_in_shares(spark, data_dir, tmp_path):
+    added = update.append_routed_discharge(spark, data_dir, f"{tmp_path}/work").where("store_name = 'hourly'")
+    assert_same_rows(added.drop("store_name"), [(river, hour, 1.0) for river in RIVERS for hour in HOURS])
+    assert rows_by_task(tmp_path / "work" / "stores" / "store_name=hourly") == [SHARE] * 4
