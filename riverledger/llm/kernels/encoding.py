@@ -65,6 +65,8 @@ class Encoder:
         # The byte-level splitter always cuts before a word's white space, and after a letter unless another follows.
         data, bounds = utf8_bytes(texts)
         is_cut, is_letter = _word_starts(data), _IS_LETTER.take(data)
+        # White space that ends a text does not begin the next text's first word.
+        is_cut[bounds[bounds > 0] - 1] = False
         is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 128)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)

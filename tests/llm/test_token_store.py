@@ -57,6 +57,11 @@ def test_remembered_words_give_the_ids_of_the_whole_text(library, encoder, texts
     assert encoder.encode(pa.array(texts)).to_pylist() == [library.encode(text).ids for text in texts]
 
 
+def test_white_space_at_the_end_of_a_text_is_not_cut_by_the_next_text(library, encoder):
+    texts = ["", "\n\n", "0", "a\n\n", "", "b ", "c"]
+    assert encoder.encode(pa.array(texts)).to_pylist() == [library.encode(text).ids for text in texts]
+
+
 def test_a_full_memo_and_shared_slots_change_nothing(library, monkeypatch):
     monkeypatch.setattr(encoding, "MEMO_BYTES", 9000)
     monkeypatch.setattr(encoding, "_MEMO_SLOTS", 16)
