@@ -128,6 +128,7 @@ def lay_out_by_river(
 
 def write_histories(store: RiverStore, rows: DataFrame, basis: str = "") -> None:
     """Make the monthly `rows` a whole by-river store. The shuffle that gathers a river's years also lays it out."""
+    store.divide(rows)
     store.overwrite(histories.pack(rows, in_order=True), basis, rebalance=False)
 
 

@@ -8,7 +8,7 @@ windows over one river or over an axis stay small.
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverledger import execution
@@ -240,13 +240,19 @@ def month_lists(monthly: DataFrame, in_order: bool = False) -> DataFrame:
 
     With `in_order`, each partition holds a range of consecutive rivers.
     """
-    month = "if(getbit(present, {i}) = 1, struct(add_months(period, {i}) AS month_start, slots[{i}] AS q), null)"
+
+    def present(name: str) -> Column:
+        # Lambdas are interpreted, so a whole year goes past this one.
+        some = f"filter({name}, (entry, slot) -> getbit(present, slot) = 1)"
+        return F.expr(f"if(bit_count(present) = {MONTHLY.width}, {name}, {some}) AS {name}")
+
     years = river_strips(monthly, MONTHLY)
     return (
         (years.repartitionByRange("river_id") if in_order else years.repartition("river_id"))
+        .withColumn("starts", strips.per_slot("add_months(period, {i})", MONTHLY))
         .groupBy("river_id")
-        .agg(F.flatten(sorted_values(F.array_compact(strips.per_slot(month, MONTHLY)))).alias("months"))
-        .selectExpr("river_id", "months.month_start AS month_starts", "months.q AS q_values")
+        .agg(sorted_values(F.struct("period", present("starts"), present("slots"))).alias("years"))
+        .selectExpr("river_id", "flatten(years.starts) AS month_starts", "flatten(years.slots) AS q_values")
     )
 
 

@@ -146,6 +146,10 @@ class RiverStore:
             )
         return rows.select("river_id", *_LISTS, "river_range")
 
+    def divide(self, rivers: DataFrame) -> None:
+        """Cut the store's ranges evenly from the ids in `rivers`, unless it has them already."""
+        RiverRanges.open(self.spark, self._ranges, lambda: rivers)
+
     def overwrite(
         self, histories: DataFrame, basis: str = "", like: "RiverStore | None" = None, rebalance: bool = True
     ) -> None:
@@ -155,7 +159,7 @@ class RiverStore:
         """
         if like and like.exists() and not self.exists():
             Note(self.spark, self._ranges).write(list(like.ranges().bounds))
-        RiverRanges.open(self.spark, self._ranges, lambda: histories)
+        self.divide(histories)
         self._manifest.write({"basis": basis, "segments": self._write(histories, rebalance)})
 
     def upsert(self, histories: DataFrame) -> None:
