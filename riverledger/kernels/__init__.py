@@ -1,8 +1,8 @@
-"""The five things that run as Python inside tasks, because Spark SQL cannot express them.
+"""The six things that run as Python inside tasks, because Spark SQL cannot express them.
 
 They are the ordered sweep over one block of rivers, the decoding of well-known binary, the painting and reading
-of a map tile, the contraction of a share of a graph, and the handling of whole files. Each sees a bounded
-piece of data, which Spark cuts and distributes.
+of a map tile, the contraction of a share of a graph, the packing of a batch of steps into lists, and the handling of
+whole files. Each sees a bounded piece of data, which Spark cuts and distributes.
 """
 
 import sys
