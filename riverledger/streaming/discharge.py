@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from riverledger.execution import checkpoint, concurrently
@@ -38,11 +38,12 @@ class DischargeAppend(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         is_stored = F.col("step_time") <= instant(self.high_water) if self.high_water else F.lit(False)
-        touched, _ = concurrently(
-            self.spark,
-            lambda: self.log.record_ranges(staged.file_strips(batch.where(~is_stored)), batch_id),
-            lambda: self.quarantine.replace_partitions(batch.where(is_stored).withColumn("batch_id", F.lit(batch_id))),
-        )
+        arrived, seen = staged.file_strips(batch.withColumn("is_stored", is_stored), "is_stored"), Observation()
+        counted = arrived.observe(seen, F.count_if("is_stored").alias("stored"))
+        touched = self.log.record_ranges(counted.where("NOT is_stored").drop("is_stored"), batch_id)
+        # Only a batch with stored hours is read again. Spark drops the count from a plan that writes nothing.
+        if not touched or seen.get["stored"]:
+            self.quarantine.replace_partitions(batch.where(is_stored).withColumn("batch_id", F.lit(batch_id)))
         # One shuffle serves to settle overlaps, to merge the files and to lay out the folders.
         logged = strips.in_shares(self.log.read_ranges(touched), "period", "river_id")
         packed = checkpoint(strips.merge(staged.first_file_wins(logged), ["river_id", "river_range"], HOURLY))
