start_new_cluster: size the tasks that write stores by their rows

Symptom: The tasks that write the monthly and the seeded stores held more as the archive grew, so they would spill on a large one.
Evidence: Each sorts all its rows into month folders. The monthly store had one task per core, and the seeded stores were split by compressed bytes. On 0.07 GB these tasks held up to 185 MB and 134 MB.
Fix: Both writes are split by range, with a task for about every million rows. The fetched rows are counted in the checkpoint that later steps use, so the store is no longer read back to make it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1766 -> 1235 s, shuffle 5.84 -> 5.59 GB, spill 1.30 -> 0.45 GB, read 2.78 -> 2.02 GB, longest task 28 -> 17 s, peak JVM execution memory of a task 940 -> 805 MB; at 6 GB of input CPU 13092 -> 6416 s, shuffle 45.77 -> 38.78 GB, spill 30.57 -> 11.90 GB, read 16.88 -> 12.17 GB, longest task 114 -> 29 s, peak JVM execution memory of a task 1845 -> 1208 MB; with hot keys, at 1 GB of input CPU 1672 -> 1518 s, shuffle 5.69 -> 5.49 GB, spill 1.23 -> 0.35 GB, read 2.78 -> 2.02 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riverledger.archive import Archive
-from riverledger.execution import checkpoint, concurrently
+from riverledger.execution import checkpoint, concurrently, measuring, tasks_for
 from riverledger.functions.times import DAILY, MONTHLY
 from riverledger.jobs import append, prepare, products
 from riverledger.operators import basins, replica, series, status
@@ -14,19 +14,24 @@ from riverledger.sources.stores import FETCHED
 _FETCHED_LOAD = "fetched"
 
 
-def fetch_monthly_store(archive: Archive) -> bool:
-    """Copy the by-month store whole into the workspace, once. Tells whether it is there, and reports it if not."""
-    store = archive.work.store(MONTHLY, loads=archive.loads)
+def fetch_monthly_store(archive: Archive) -> tuple[bool, DataFrame]:
+    """Copy the by-month store whole into the workspace, once, and report it if that is not possible.
+
+    Returns whether it is there, and a checkpoint of the fetched rows. A task sorts all the rows that it writes into
+    month folders, so the number of tasks follows that of the rows.
+    """
+    store, fetched = archive.work.store(MONTHLY, loads=archive.loads), None
     if not store.is_marked(FETCHED) and store.name in archive.inputs:
-        tasks = archive.spark.sparkContext.defaultParallelism
-        rows = series.drop_copies(archive.inputs[store.name], MONTHLY)
-        arranged = rows.repartitionByRange(tasks, "step_time", "river_id")
+        rows, seen = measuring(checkpoint, series.drop_copies(archive.inputs[store.name], MONTHLY), size=F.count("*"))
+        # An empty store takes every row, so these need not be read back.
+        fetched = None if store.table.folder_names() else rows
+        arranged = rows.repartitionByRange(tasks_for(archive.spark, seen["size"]), "step_time", "river_id")
         with archive.loads.load(_FETCHED_LOAD) as load_id:
             store.append(arranged, None, rebalance=False, load_id=load_id)
         folders.mark(archive.spark, f"{store.table.path}/{FETCHED}")
     absent = archive.spark.range(int(not store.is_marked(FETCHED))).select(F.lit(store.name).alias("table_name"))
     archive.work.report("stores_not_fetched", absent)
-    return store.is_marked(FETCHED)
+    return store.is_marked(FETCHED), fetched or checkpoint(store.read_load(_FETCHED_LOAD))
 
 
 def start_cluster(archive: Archive) -> DataFrame:
@@ -35,8 +40,7 @@ def start_cluster(archive: Archive) -> DataFrame:
     A month that reaches into an archived chunk without values is held back for all rivers, and stays due.
     """
     work, published, pairs = archive.work, archive["published_series"], archive["basin_rivers"]
-    has_baseline = fetch_monthly_store(archive)
-    monthly = checkpoint(work.store(MONTHLY).read_load(_FETCHED_LOAD))
+    has_baseline, monthly = fetch_monthly_store(archive)
     daily = replica.published_values(published.where(F.col("store_name") == DAILY.name))
     due, unavailable, limits, _ = concurrently(
         archive.spark,
